@@ -1,0 +1,14 @@
+"""Folders that hold one Parquet file or dataset per table."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starloom import filesystem
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``folder/name.parquet``."""
+    return spark.read.parquet(filesystem.join(folder, f"{name}.parquet"))
+
+
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, folder, name) for name in names]
