@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.forecast.holt_winters import WEIGHTS, fit, predict
 from starloom.forecast.series import HOLDOUT, SEASON, holdout_split, missing_months, series_keys
+from starloom.workspace import materialize
 
 
 def forecast_errors(
@@ -54,3 +55,21 @@ def baseline_errors(series: DataFrame, holdout: int = HOLDOUT, season: int = SEA
         .withColumn("forecast", F.get("values", same_month))
     )
     return forecast_errors(months, series_keys(series))
+
+
+def model_skill(series: DataFrame, holdout: int = HOLDOUT, season: int = SEASON) -> DataFrame:
+    """``(keys..., model_mae, baseline_mae, skill)`` for every series that can be backtested.
+
+    ``skill`` is the share of the baseline's error that the model removes. Where it is negative,
+    repeating last year is the better forecast; it is null if that was already perfect.
+    """
+    keys, series = series_keys(series), materialize(series, "series")
+    model = backtest(series, holdout, season).select(*keys, F.col("mae").alias("model_mae"))
+    baseline = baseline_errors(series, holdout, season).select(*keys, F.col("mae").alias("baseline_mae"))
+    return (
+        model.unionByName(baseline, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.max("model_mae").alias("model_mae"), F.max("baseline_mae").alias("baseline_mae"))
+        .where(F.isnotnull("model_mae"))
+        .withColumn("skill", 1 - F.try_divide("model_mae", "baseline_mae"))
+    )

@@ -5,8 +5,10 @@ A series with a gap, or shorter than two seasons, gets no model and fails nothin
 plus season is continued exactly.
 """
 
+from statistics import NormalDist
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.forecast.series import SEASON, last_date, missing_months, series_keys
@@ -53,6 +55,32 @@ def forecast(series: DataFrame, horizon: int = HORIZON, season: int = SEASON) ->
     return predictions.select(*series_keys(series), "date", "n_months", "forecast", *WEIGHTS)
 
 
+def whole_number_forecast(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """``(keys..., date, target, weights...)`` for series of counts; halves go to the even number."""
+    return forecast(series, horizon).select(
+        *series_keys(series), "date", F.bround("forecast").alias("target"), *WEIGHTS
+    )
+
+
+def with_intervals(predictions: DataFrame, coverage: float = 0.95) -> DataFrame:
+    """Add ``lower`` and ``upper`` to the rows of ``predict``, assuming normal one-step errors.
+
+    An error ``j`` months back still moves a forecast by ``alpha * (1 + j * beta)``, plus ``gamma``
+    if it fell in the same month of a season, so the interval widens with the step.
+    """
+    season = F.size("seasonals")
+
+    def add_echo(total: Column, back: Column) -> Column:
+        same_month = F.when(back % season == 0, F.col("gamma")).otherwise(0)
+        echo = F.when(back == 0, 1).otherwise(F.col("alpha") * (1 + back * F.col("beta")) + same_month)
+        return total + echo * echo
+
+    growth = F.aggregate(F.sequence(F.lit(0), F.col("step") - 1), F.lit(0.0), add_echo)
+    one_step_variance = F.col("sse") / (F.col("n_months") - season)
+    margin = NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(one_step_variance * growth)
+    return predictions.withColumns({"lower": F.col("forecast") - margin, "upper": F.col("forecast") + margin})
+
+
 def anomalies(series: DataFrame, deviations: float = 3.0, season: int = SEASON) -> DataFrame:
     """``(keys..., date, target, fitted, is_anomaly, weights...)`` from the second season on.
 

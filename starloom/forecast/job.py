@@ -54,10 +54,7 @@ def run_forecast(
     series = materialize(reported_series(read_history(spark, history_path, keys), list(keys)), "series")
 
     def export_forecasts() -> DataFrame:
-        forecasts = holt_winters.forecast(series, horizon).select(
-            *keys, "date", F.bround("forecast").alias("target"), *holt_winters.WEIGHTS
-        )
-        forecasts = materialize(forecasts, "forecasts")
+        forecasts = materialize(holt_winters.whole_number_forecast(series, horizon), "forecasts")
         written = export_csv(forecasts.drop(*holt_winters.WEIGHTS), output_folder, "forecast")
         log.info("Forecast %d series for %d months", written // horizon, horizon)
         return forecasts

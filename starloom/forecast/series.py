@@ -132,5 +132,8 @@ def _filled(spans: DataFrame, keys: Sequence[str], filler: Column) -> DataFrame:
         return F.concat(gap, F.array(point["value"]))
 
     tail = F.array_repeat(filler, F.zeroifnull(since(F.try_element_at("points", F.lit(-1)), "last_date")))
-    values = F.concat(F.flatten(F.transform("points", gap_and_value)), tail)
+    is_complete = F.size("points") == months_from("first_date", "last_date") + 1
+    values = F.when(is_complete, F.col("points.value")).otherwise(
+        F.concat(F.flatten(F.transform("points", gap_and_value)), tail)
+    )
     return spans.select(*keys, "first_date", values.alias("values"))

@@ -13,11 +13,12 @@ EXACT = "decimal(24,6)"
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
 
-_NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+_PADDING = r"\p{IsWhite_Space}*+"
+_NUMBER = rf"\A{_PADDING}[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+{_PADDING}\z"
 
 # Most values look like this and can skip all further work.
 _PLAIN_AMOUNT = r"\A[0-9]++\.?+[0-9]*+\z"
-_PLAIN_ID = r"\A[1-9][0-9]*+\z"
+_PLAIN_ID = r"\A[1-9][0-9]{0,17}+(?:\z|\.[0-9]*+\z)"
 
 _TWENTIETH_DIGIT = r"\A([+-]?+[0.]*+(?:[0-9]\.?+){19})[0-9]"
 
@@ -27,10 +28,7 @@ def safe_numeric(text: Column) -> Column:
 
     Padding, a sign and an exponent are fine. Magnitudes of 10^18 and more are null.
     """
-    stripped = strip(text)
-    number = F.when(text.rlike(_PLAIN_AMOUNT), text).when(
-        stripped.rlike(_NUMBER), _with_tame_exponent(stripped, stripped)
-    )
+    number = F.when(text.rlike(_PLAIN_AMOUNT), text).otherwise(_if_number(text, strip(text)))
     return number.try_cast(EXACT)
 
 
@@ -49,11 +47,9 @@ def clean_id(text: Column) -> Column:
     # A 64-bit whole part has at most 19 digits. Zeroing the 20th cannot change it, and keeps the
     # decimal cast from carrying 7.999... up to 8.
     without_carry = F.regexp_replace(stripped, _TWENTIETH_DIGIT, r"$1\0")
-    whole = _with_tame_exponent(stripped, without_carry).try_cast("decimal(38,19)").try_cast("long")
-    return F.coalesce(
-        F.when(text.rlike(_PLAIN_ID), text).when(stripped.rlike(_NUMBER), whole.cast("string")),
-        stripped,
-    )
+    whole = _if_number(text, without_carry).try_cast("decimal(38,19)").try_cast("long")
+    plain = F.when(text.rlike(_PLAIN_ID), F.substring_index(text, ".", 1))
+    return F.coalesce(plain, whole.cast("string"), stripped)
 
 
 def money(amount: Column) -> Column:
@@ -76,10 +72,11 @@ def plain_number(value: Column) -> Column:
     return F.regexp_replace(value.try_cast(EXACT).cast("string"), r"0{1,5}\z", "")
 
 
-def _with_tame_exponent(number: Column, spelling: Column) -> Column:
-    """The spelling of a number, but ``0`` if it is vanishingly small and null if it is vast.
+def _if_number(text: Column, spelling: Column) -> Column:
+    """The spelling to cast if the text is a number, else null.
 
-    A decimal cast would otherwise try to write out every digit of a value like ``1e-99999999``.
+    A vanishingly small number is spelled ``0`` and a vast one is null. Even ``try_cast`` would
+    otherwise hang on ``1e-99999999`` and fail on ``1e2147483647``.
     """
-    magnitude = F.abs(number.try_cast("double"))
-    return F.when(magnitude < 1e-9, "0").when(magnitude < 1e20, spelling)
+    magnitude = F.abs(strip(text).try_cast("double"))
+    return F.when(text.rlike(_NUMBER), F.when(magnitude < 1e-9, "0").when(magnitude < 1e20, spelling))

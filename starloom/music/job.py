@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starloom.music import reports
-from starloom.session import run_together
+from starloom.session import map_together
 from starloom.sources.export import export_csv, read_export
 
 
@@ -32,5 +32,4 @@ def export_listening_reports(
         export_csv(report, folder, name)
         return read_export(spark, folder, name, report.schema)
 
-    saved = run_together(spark, (partial(export, name) for name in builders))
-    return dict(zip(builders, saved, strict=True))
+    return map_together(spark, export, builders)

@@ -7,7 +7,7 @@ validated. A key whose first row is invalid is therefore lost even if a later ro
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +25,8 @@ class CleaningRules:
     """How one table is cleaned.
 
     Attributes:
-        key: The business key. It must be present and not null.
+        key: The business key. It must be present and not null, and its converter must turn all
+            text into text.
         converters: For each known column, the expression that turns its text into a value.
             Columns without a converter pass through.
         required: Further columns that must be present and not null.
@@ -56,13 +57,28 @@ def convert(raw: DataFrame, rules: CleaningRules) -> DataFrame:
 
 def first_rows(raw: DataFrame, rules: CleaningRules, order: str = SOURCE_ORDER) -> DataFrame:
     """The converted first row of every key, valid or not."""
-    unmarked = _as_text(raw, rules).where(~_is_marked_bad(rules))
-    return keep_first(convert(unmarked, rules), rules.key, order).where(F.isnotnull(rules.key))
+    rows = _as_text(raw, rules).where(_has_usable_key(rules))
+    conversions = _conversions(rows, rules)
+    # The key cannot be null by now. Unless Spark can see that, each later join adds a null check
+    # that is pushed down to the scan and converts the key a second time.
+    conversions[rules.key] = F.coalesce(conversions[rules.key], F.lit(""))
+    return keep_first(rows.withColumns(conversions), rules.key, order)
 
 
 def valid_rows(converted: DataFrame, rules: CleaningRules) -> DataFrame:
     """The rows that have every required value and no negative amount."""
-    return converted.where(~_lacks_value(converted, rules) & ~_is_negative(converted, rules))
+    return converted.where(_is_valid(converted, rules))
+
+
+def count_outcomes(raw: DataFrame, rules: CleaningRules, order: str = SOURCE_ORDER) -> DataFrame:
+    """One row ``(rows_read, rows_kept, rows_dropped)``, from one pass that shuffles only the keys."""
+    rows = _as_text(raw, rules)
+    rows = rows.withColumns({"_marked": _is_marked_bad(rules), **_conversions(rows, rules)})
+    per_key = rows.groupBy(F.when(~F.col("_marked"), F.col(rules.key)).alias("key")).agg(
+        F.count("*").alias("rows"), F.min_by(_is_valid(rows, rules), order).alias("first_is_valid")
+    )
+    read, kept = F.zeroifnull(F.sum("rows")), F.count_if(F.isnotnull("key") & F.col("first_is_valid"))
+    return per_key.agg(read.alias("rows_read"), kept.alias("rows_kept"), (read - kept).alias("rows_dropped"))
 
 
 def rejected_rows(raw: DataFrame, rules: CleaningRules, order: str = SOURCE_ORDER) -> DataFrame:
@@ -72,24 +88,36 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules, order: str = SOURCE_ORDE
     ``missing_value`` and ``negative``. ``raw_record`` is a struct of the unconverted values.
     """
     rows = _as_text(raw, rules)
-    raw_record = F.struct("*").dropFields(order)
-    rows = rows.withColumns({"raw_record": raw_record, "_marked": _is_marked_bad(rules)})
-    rows = rows.withColumns(_conversions(rows, rules))
-    repeats = repeated_keys(rows.where("NOT _marked"), rules.key, F.min(order).alias("_first"))
+    before = {"raw_record": F.struct("*").dropFields(order), "_marked": _is_marked_bad(rules)}
+    flaw = F.when(_lacks_value(rows, rules), "missing_value").when(_is_negative(rows, rules), "negative")
+    rows = rows.withColumns({**before, **_conversions(rows, rules)}).select(
+        order, F.col(rules.key).alias("record_id"), flaw.alias("_flaw"), *before
+    )
+    repeats = repeated_keys(rows.where("NOT _marked"), "record_id", F.min(order).alias("_first"))
     reason = (
         F.when(F.col("_marked"), "bad_id")
-        .when(F.isnull(rules.key), "missing_key")
+        .when(F.isnull("record_id"), "missing_key")
         .when(F.col(order) > F.col("_first"), "duplicate")
-        .when(_lacks_value(rows, rules), "missing_value")
-        .when(_is_negative(rows, rules), "negative")
+        .otherwise(F.col("_flaw"))
     )
     return (
-        skew_join(rows, repeats.select(rules.key, "_first"), rules.key, "left")
-        .select(order, F.col(rules.key).alias("record_id"), reason.alias("reason"), "raw_record")
+        skew_join(rows, repeats, "record_id", "left", match_nulls=True)
+        .select(order, "record_id", reason.alias("reason"), "raw_record")
         .where(F.isnotnull("reason"))
     )
 
 
+def recoverable_keys(raw: DataFrame, rules: CleaningRules, order: str = SOURCE_ORDER) -> DataFrame:
+    """``(record_id, first_row, first_valid_row)`` for keys lost only to an invalid first row."""
+    rows = convert(_as_text(raw, rules).where(_has_usable_key(rules)), rules)
+    first_valid_row = F.min(F.when(_is_valid(rows, rules), F.col(order)))
+    return (
+        rows.groupBy(F.col(rules.key).alias("record_id"))
+        .agg(F.min(order).alias("first_row"), first_valid_row.alias("first_valid_row"))
+        .where("first_valid_row > first_row")
+    )
+
+
 def _as_text(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """The table under standard names, with text in every column that has a converter."""
     rows = standardize_columns(raw)
@@ -109,13 +137,27 @@ def _as_text(raw: DataFrame, rules: CleaningRules) -> DataFrame:
 
 
 def _conversions(rows: DataFrame, rules: CleaningRules) -> dict[str, Column]:
-    return {name: rules.converters[name](F.col(name)) for name in _present(rows, rules.converters)}
+    return {name: _applied(rules.converters[name], name) for name in _present(rows, rules.converters)}
+
+
+@lru_cache(maxsize=256)
+def _applied(converter: Callable[[Column], Column], name: str) -> Column:
+    """Expressions are immutable, and a large one takes hundreds of calls into the JVM to build."""
+    return converter(F.col(name))
+
+
+def _has_usable_key(rules: CleaningRules) -> Column:
+    return F.isnotnull(rules.key) & ~_is_marked_bad(rules)
 
 
 def _is_marked_bad(rules: CleaningRules) -> Column:
     return F.lit(False) if rules.bad_key is None else F.col(rules.key).eqNullSafe(rules.bad_key)
 
 
+def _is_valid(rows: DataFrame, rules: CleaningRules) -> Column:
+    return ~_lacks_value(rows, rules) & ~_is_negative(rows, rules)
+
+
 def _lacks_value(rows: DataFrame, rules: CleaningRules) -> Column:
     return _any_of(F.isnull(name) for name in _present(rows, rules.required + rules.non_negative))
 

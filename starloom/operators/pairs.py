@@ -37,11 +37,11 @@ def pairs_within(rows: DataFrame, keys: Keys, member: str, tile_size: int = TILE
     # merging them into a few tasks on the strength of their input size.
     meeting = [*keys, "_low", "_high"]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    meetings = (
-        invited.repartition(partitions, *meeting)
-        .groupBy(meeting)
-        .agg(F.min_by("_members", tile).alias("_left"), F.max_by("_members", tile).alias("_right"))
-    )
+    sides = [
+        F.first(F.when(tile == F.col(end), F.col("_members")), ignorenulls=True).alias(side)
+        for end, side in (("_low", "_left"), ("_high", "_right"))
+    ]
+    meetings = invited.repartition(partitions, *meeting).groupBy(meeting).agg(*sides)
     one, another = F.col("_one"), F.col("_another")
     return (
         meetings.withColumn("_one", F.explode("_left"))

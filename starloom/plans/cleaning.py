@@ -1,7 +1,6 @@
 """Queries that clean the shop's exports."""
 
 import uuid
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +8,7 @@ from starloom.plans.shop import Shop
 from starloom.retail import staging
 from starloom.retail.feeds import FEEDS
 from starloom.retail.tables import QUARANTINE
-from starloom.session import run_together
+from starloom.session import map_together
 from starloom.sources.sql import CatalogDatabase
 from starloom.sources.store import Store
 from starloom.workspace import scratch_folder
@@ -65,6 +64,11 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(QUARANTINE).drop("raw_data")
 
 
+def recoverable_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that cleaning loses to a broken first row, with the valid row sent later."""
+    return staging.recoverable_keys(Shop(spark, folder).raw_tables())
+
+
 def canonical_order_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The three ids of every raw order row, in the one spelling by which tables match."""
     orders = Shop(spark, folder).converted("orders")
@@ -89,7 +93,7 @@ def daily_volumes(spark: SparkSession, folder: str) -> DataFrame:
     def store(name: str) -> None:
         database.replace(FEEDS[name].staging.name, shop.cleaned(name))
 
-    run_together(spark, (partial(store, name) for name in ("orders", "payments", "events")))
+    map_together(spark, store, ("orders", "payments", "events"))
     return database.query(DAILY_VOLUMES)
 
 

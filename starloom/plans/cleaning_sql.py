@@ -47,6 +47,20 @@ REJECTED_ROWS = with_tables(
     )
 )
 
+_IS_NEGATIVE = {"orders": "quantity < 0 OR unit_price < 0", "payments": "amount < 0"}
+RECOVERABLE_KEYS = with_tables(
+    " UNION ALL ".join(
+        f"""
+        SELECT 'raw_{name}' AS table_name, {key} AS record_id, min(src_order) AS first_row,
+            min(src_order) FILTER (NOT ({_LACKS_VALUE[name]} OR {_IS_NEGATIVE.get(name, "false")}))
+                AS first_valid_row
+        FROM typed_{name} ANTI JOIN stg_{name} USING ({key})
+        WHERE {key} IS NOT NULL {"AND NOT marked" if name == "events" else ""}
+        GROUP BY {key} HAVING first_valid_row IS NOT NULL"""
+        for name, key in KEYS.items()
+    )
+)
+
 DAILY_VOLUMES = with_tables("""
     SELECT date_id,
         (SELECT count(*) FROM stg_orders WHERE order_timestamp::DATE = date_id) AS order_count,

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.forecast import demand, evaluation, holt_winters, series
+from starloom.plans.inputs import read_table, read_tables
 from starloom.plans.shop import Shop
-from starloom.sources.tables import read_table, read_tables
 
 # Alpha, beta and gamma for a forecast that skips the search.
 STANDARD_WEIGHTS = (0.3, 0.1, 0.2)
@@ -31,6 +31,17 @@ def standard_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return holt_winters.predict(models).select("series_id", "date", "forecast")
 
 
+def coming_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The next twelve months of every usable series as whole numbers, with fitted weights."""
+    return holt_winters.whole_number_forecast(_reported_series(spark, folder))
+
+
+def forecast_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """The next twelve months of every usable series, each with a 95% prediction interval."""
+    predictions = holt_winters.with_intervals(holt_winters.predict(fitted_models(spark, folder)))
+    return predictions.select("series_id", "date", "forecast", "lower", "upper")
+
+
 def backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How well each series' last 24 months are predicted from the months before."""
     return evaluation.backtest(_reported_series(spark, folder))
@@ -41,6 +52,11 @@ def baseline_errors(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.baseline_errors(_reported_series(spark, folder))
 
 
+def model_skill(spark: SparkSession, folder: str) -> DataFrame:
+    """By how much each series' model beats repeating last year, on the last 24 months."""
+    return evaluation.model_skill(_reported_series(spark, folder))
+
+
 def anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The months in which a series departs sharply from its fitted model."""
     return holt_winters.anomalies(_reported_series(spark, folder))

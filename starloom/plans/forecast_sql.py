@@ -1,5 +1,8 @@
 """DuckDB SQL for the results of the forecasting queries that involve no search for weights."""
 
+from starloom.plans.music_sql import TAGGED_PLAYS
+from starloom.plans.shop_sql import with_tables
+
 MONTHLY_GRID = """
     WITH reported AS (
         SELECT series_id, make_date(year, month, 1) AS date,
@@ -54,3 +57,11 @@ STANDARD_FORECAST = f"""
               WHERE length(y) > 0))
     SELECT series_id, (last_date + to_months(h::INT))::DATE AS date, l + h * b + s[h] AS forecast
     FROM (SELECT *, unnest(range(1, 13)) AS h FROM states WHERE length(y) = 0)"""
+
+MONTHLY_CATEGORY_REVENUE = with_tables("""
+    SELECT category, date_trunc('month', date_id) AS month, sum(total_amount) AS revenue
+    FROM fact_order JOIN dim_product USING (product_id) GROUP BY ALL""")
+
+MONTHLY_GENRE_REGION_LISTENS = f"""
+    SELECT genre, region, date_trunc('month', listen_time) AS month, count(*) AS listens
+    FROM ({TAGGED_PLAYS}) WHERE region IS NOT NULL AND listen_time IS NOT NULL GROUP BY ALL"""

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.identity import customers, links, products
+from starloom.plans.inputs import read_table
 from starloom.plans.shop import Shop
 from starloom.sources.store import Store
-from starloom.sources.tables import read_table
 
 
 def resolve_linked_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.music import estimates, job, reports
 from starloom.operators.sets import union_all
-from starloom.sources.tables import read_table, read_tables
+from starloom.plans.inputs import read_table, read_tables
 from starloom.workspace import scratch_folder
 
 MUSIC_TABLES = ("listening_logs", "songs", "albums", "artists", "song_artists")

@@ -75,3 +75,15 @@ FREQUENT_SONGS = """
     SELECT song_id, count(*) AS listens, (sum(count(*)) OVER ())::BIGINT AS total_listens
     FROM listening_logs WHERE song_id IS NOT NULL
     GROUP BY song_id QUALIFY listens * 1000 >= total_listens"""
+
+# The exact figures that the estimates are held against.
+EXACT_GENRE_LISTENERS = f"""
+    SELECT genre, coalesce(month, 'all') AS period, count(DISTINCT user_id) AS listeners
+    FROM (SELECT *, strftime(listen_time, '%Y-%m') AS month FROM ({TAGGED_PLAYS}))
+    WHERE user_id IS NOT NULL AND listen_time IS NOT NULL GROUP BY genre, ROLLUP (month)"""
+
+PLAY_COUNTS_PER_REGION = """
+    SELECT region, list(plays ORDER BY plays) AS play_counts
+    FROM (SELECT region, song_id, count(*) AS plays FROM listening_logs
+          WHERE song_id IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL)
+    GROUP BY region"""

@@ -18,6 +18,26 @@ def error_log(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(ERROR_LOG)
 
 
+def invalid_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned customers whose email is missing or has no at sign."""
+    return _after_cleaning(Shop(spark, folder), quality.INVALID_EMAIL)
+
+
+def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned orders that name a customer who does not exist."""
+    return _after_cleaning(Shop(spark, folder), quality.ORPHAN_ORDER)
+
+
+def orphan_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned payments that name an order which does not exist."""
+    return _after_cleaning(Shop(spark, folder), quality.ORPHAN_PAYMENT)
+
+
+def orphan_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned events that name a customer who does not exist."""
+    return _after_cleaning(Shop(spark, folder), quality.ORPHAN_EVENT)
+
+
 def duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of a repeated customer id, before cleaning hides the repeats."""
     return _before_cleaning(Shop(spark, folder), quality.DUPLICATE_CUSTOMER)
@@ -43,6 +63,10 @@ def monthly_error_rates(spark: SparkSession, folder: str) -> DataFrame:
     return audits.monthly_error_rates(Shop(spark, folder).raw_tables())
 
 
+def _after_cleaning(shop: Shop, check: quality.Check) -> DataFrame:
+    return quality.violations({feed.name: shop.cleaned(feed.name) for feed in check.inputs}, [check])
+
+
 def _before_cleaning(shop: Shop, *checks: quality.Check) -> DataFrame:
     tables = {feed.name: shop.converted(feed.name) for check in checks for feed in check.inputs}
     return quality.violations(tables, checks, carry=[SOURCE_ORDER])

@@ -3,6 +3,10 @@
 from starloom.plans.shop_sql import KEYS, with_tables
 
 ERROR_LOG = with_tables("FROM violations")
+INVALID_EMAILS = with_tables("FROM violations WHERE table_name = 'stg_customers'")
+ORPHAN_ORDERS = with_tables("FROM violations WHERE table_name = 'stg_orders'")
+ORPHAN_PAYMENTS = with_tables("FROM violations WHERE table_name = 'stg_payments'")
+ORPHAN_EVENTS = with_tables("FROM violations WHERE table_name = 'stg_events'")
 
 DUPLICATE_CUSTOMERS = with_tables("""
     SELECT 'stg_customers' AS table_name, src_order, customer_id AS record_id,

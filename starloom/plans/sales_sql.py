@@ -67,3 +67,9 @@ PRODUCT_CONVERSION = with_tables("""
     LEFT JOIN fact_order o
         ON o.product_id = v.product_id AND o.customer_id = v.customer_id AND o.date_id >= first_view
     GROUP BY v.product_id""")
+
+# The exact totals that the quantile estimates are held against.
+ORDER_VALUES_PER_MONTH = with_tables("""
+    SELECT year(date_id) AS year, month(date_id) AS month,
+        list(total_amount ORDER BY total_amount) AS totals
+    FROM fact_order WHERE total_amount IS NOT NULL GROUP BY ALL""")

@@ -1,17 +1,17 @@
 """The shop's exports in a folder of tables, seen at each stage of the warehouse."""
 
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import cleaning
+from starloom.plans.inputs import read_table
 from starloom.retail import staging, star
 from starloom.retail.feeds import FEEDS
 from starloom.retail.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_EVENT, FACT_ORDER, FACT_PAYMENT
 from starloom.retail.warehouse import Warehouse
-from starloom.session import run_together
+from starloom.session import map_together
 from starloom.sources.store import Store
-from starloom.sources.tables import read_table
 
 
 class Shop:
@@ -42,11 +42,7 @@ class Shop:
     def staged(self, *names: str) -> Warehouse:
         """A new scratch warehouse in which the named exports, or all five, are staged."""
         store = Store.scratch(self.spark)
-
-        def stage(name: str) -> None:
-            staging.stage(store, name, self.raw(name))
-
-        run_together(self.spark, (partial(stage, name) for name in names or FEEDS))
+        map_together(self.spark, lambda name: staging.stage(store, name, self.raw(name)), names or FEEDS)
         return Warehouse(store)
 
     @cached_property

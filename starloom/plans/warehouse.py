@@ -5,10 +5,13 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.shop import Shop
+from starloom.retail import star
+from starloom.retail.integrity import check_integrity
 from starloom.retail.tables import (
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
+    ETL_CONTROL,
     FACT_EVENT,
     FACT_ORDER,
     FACT_PAYMENT,
@@ -57,6 +60,20 @@ def load_fact_event(spark: SparkSession, folder: str) -> DataFrame:
     return _loaded(warehouse, FACT_EVENT, DIM_CUSTOMER, DIM_PRODUCT)
 
 
+def load_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """The high-water marks that a load stores for the next one, with the rows loaded up to each."""
+    warehouse = Shop(spark, folder).staged("customers", "orders", "payments", "events")
+    warehouse.load(star.TIME_COLUMNS)
+    return warehouse.store.read(ETL_CONTROL)
+
+
+def warehouse_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star schema, then check every primary and foreign key on what was stored."""
+    warehouse = Shop(spark, folder).staged()
+    warehouse.load()
+    return check_integrity(warehouse.store)
+
+
 def _loaded(warehouse: Warehouse, table: Table, *dimensions: Table) -> DataFrame:
     warehouse.load([*dimensions, table])
     return warehouse.store.read(table)

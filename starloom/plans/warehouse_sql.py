@@ -24,3 +24,28 @@ FIRST_LOAD = with_tables(f"""
     UNION ALL SELECT 'dim_product', count(*) - 1, count(*), NULL FROM dim_product
     UNION ALL SELECT 'dim_date', count(*), count(*), NULL FROM dim_date
     {_FACT_LOADS}""")
+
+STORED_MARKS = f"""
+    SELECT table_name, mark AS last_load_date, inserted AS rows_loaded
+    FROM ({FIRST_LOAD}) WHERE mark IS NOT NULL AND inserted > 0"""
+
+# Each table's primary key, followed by its foreign keys.
+_KEYS = {
+    "dim_customer": ["customer_id"],
+    "dim_product": ["product_id"],
+    "dim_date": ["date_id"],
+    "fact_order": ["order_id", "customer_id", "product_id", "date_id"],
+    "fact_payment": ["payment_id", "customer_id", "date_id"],
+    "fact_event": ["event_id", "customer_id", "product_id", "date_id"],
+}
+INTACT_KEYS = with_tables(
+    " UNION ALL ".join(
+        f"""
+        SELECT '{table}' AS table_name, '{key}' AS column_name,
+            '{"foreign_key" if place else "primary_key"}' AS rule,
+            count(*) AS rows_checked, 0::BIGINT AS violations
+        FROM {table}"""
+        for table, keys in _KEYS.items()
+        for place, key in enumerate(keys)
+    )
+)

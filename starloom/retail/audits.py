@@ -3,8 +3,7 @@
 Each takes ``raw``, a mapping from feed name to raw table.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from starloom.operators.joins import orphans
 from starloom.operators.sets import union_all
 from starloom.retail import quality
 from starloom.retail.feeds import CUSTOMERS, EVENTS, FEEDS, ORDERS, PRODUCTS, Feed
-from starloom.session import run_together
+from starloom.session import map_together
 from starloom.workspace import materialize
 
 ORDER_STATUSES = ("placed", "shipped", "delivered", "cancelled", "returned")
@@ -74,7 +73,7 @@ def broken_business_rules(
         )
 
     stray_events = _breaking(orphans(events, products, "product_id"), "product_id", "unknown_product")
-    return report(ORDERS, _per_broken_rule(orders, order_rules), bad_order_value).unionByName(
+    return report(ORDERS, _per_finding(orders, _findings(order_rules)), bad_order_value).unionByName(
         report(EVENTS, stray_events, F.col("product_id"))
     )
 
@@ -85,13 +84,13 @@ def broken_constraints(raw: Mapping[str, DataFrame]) -> DataFrame:
     The rules are ``not_null``, ``primary_key``, ``foreign_key``, ``length`` and ``range``. Parquet
     enforces none of them, so they are audited instead.
     """
-    converted = {name: convert(rows, FEEDS[name].rules) for name, rows in raw.items()}
+    checked = _stored_per_feed(raw, _with_row_findings)
     return union_all(
         offenders.select(
             F.lit(FEEDS[name].raw_name).alias("table_name"), SOURCE_ORDER, "column_name", "rule"
         )
-        for name in converted
-        for offenders in _constraint_offenders(FEEDS[name], converted)
+        for name in checked
+        for offenders in _constraint_offenders(FEEDS[name], checked)
     )
 
 
@@ -101,9 +100,6 @@ def monthly_error_rates(raw: Mapping[str, DataFrame]) -> DataFrame:
     Rejected rows are those that cleaning drops. Flagged rows are kept, but have a violation.
     """
 
-    def cleaned_once(name: str) -> DataFrame:
-        return materialize(clean(raw[name], FEEDS[name].rules), name)
-
     def tally(name: str, rows: DataFrame, outcome: str) -> DataFrame:
         return rows.select(
             F.lit(FEEDS[name].raw_name).alias("table_name"),
@@ -111,8 +107,7 @@ def monthly_error_rates(raw: Mapping[str, DataFrame]) -> DataFrame:
             F.lit(outcome).alias("outcome"),
         )
 
-    spark = next(iter(raw.values())).sparkSession
-    kept = dict(zip(raw, run_together(spark, (partial(cleaned_once, name) for name in raw)), strict=True))
+    kept = _stored_per_feed(raw, lambda rows, feed: clean(rows, feed.rules))
     tallies = []
     for name in raw:
         tallies += [tally(name, raw[name], "read"), tally(name, kept[name], "kept")]
@@ -135,31 +130,48 @@ def monthly_error_rates(raw: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _constraint_offenders(feed: Feed, converted: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
-    rows, key = converted[feed.name], feed.rules.key
-    row_rules = {}
+def _stored_per_feed(
+    raw: Mapping[str, DataFrame], prepare: Callable[[DataFrame, Feed], DataFrame]
+) -> dict[str, DataFrame]:
+    """Prepare each export once and store it; converting text costs more than all the checks on it."""
+    spark = next(iter(raw.values())).sparkSession
+    return map_together(spark, lambda name: materialize(prepare(raw[name], FEEDS[name]), name), raw)
+
+
+def _with_row_findings(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Each row's keys, and as ``findings`` the constraints that it breaks all by itself."""
+    rows, rules = convert(raw, feed.rules), {}
     for column in rows.columns:
-        if column == key or column in NOT_NULL:
-            row_rules[column, "not_null"] = F.isnull(column)
+        if column == feed.rules.key or column in NOT_NULL:
+            rules[column, "not_null"] = F.isnull(column)
         if column in MAX_LENGTHS:
-            row_rules[column, "length"] = F.length(column) > MAX_LENGTHS[column]
+            rules[column, "length"] = F.length(column) > MAX_LENGTHS[column]
         if column in MAGNITUDE_LIMITS:
-            row_rules[column, "range"] = F.abs(column) >= MAGNITUDE_LIMITS[column]
-    yield _per_broken_rule(rows, row_rules)
+            rules[column, "range"] = F.abs(column) >= MAGNITUDE_LIMITS[column]
+    keys = [column for column in rows.columns if column == feed.rules.key or column in FOREIGN_KEYS]
+    return rows.select(SOURCE_ORDER, *keys, _findings(rules).alias("findings"))
+
+
+def _constraint_offenders(feed: Feed, checked: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
+    rows, key = checked[feed.name], feed.rules.key
+    yield _per_finding(rows, F.col("findings"))
     yield _breaking(flag_duplicates(rows.where(F.isnotnull(key)), key), key, "primary_key")
     for column, parent in FOREIGN_KEYS.items():
-        if column in rows.columns and parent is not feed and parent.name in converted:
-            parents = converted[parent.name].select(column).distinct()
+        if column in rows.columns and parent is not feed and parent.name in checked:
+            parents = checked[parent.name].select(column).distinct()
             yield _breaking(orphans(rows, parents, column), column, "foreign_key")
 
 
-def _per_broken_rule(rows: DataFrame, rules: Mapping[tuple[str, str], Column]) -> DataFrame:
-    """Each row once for every ``(column_name, rule)`` whose condition it meets, in one pass."""
-    findings = [
-        F.when(condition, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
-        for (column, rule), condition in rules.items()
-    ]
-    return rows.select("*", F.inline(F.array(*findings))).where(F.isnotnull("rule"))
+def _findings(rules: Mapping[tuple[str, str], Column]) -> Column:
+    """The ``column:rule`` of every condition that a row meets, separated by spaces."""
+    return F.concat_ws(" ", *(F.when(broken, ":".join(label)) for label, broken in rules.items()))
+
+
+def _per_finding(rows: DataFrame, findings: Column) -> DataFrame:
+    """Each row once per finding, with its ``column_name`` and ``rule``."""
+    parts = F.split("finding", ":")
+    each = rows.withColumn("finding", F.explode(F.split(F.nullif(findings, F.lit("")), " ")))
+    return each.withColumns({"column_name": parts[0], "rule": parts[1]})
 
 
 def _breaking(offenders: DataFrame, column: str, rule: str) -> DataFrame:

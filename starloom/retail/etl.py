@@ -40,11 +40,14 @@ def run_etl(source_folder: str, warehouse: Warehouse, sources: Iterable[Source]
     """
     store = warehouse.store
     extraction = extract_all(store.spark, source_folder, sources, sink=partial(staging.stage, store))
+    if not extraction.loaded:
+        log.error("No source could be read, so there is nothing to load")
+        return EtlRun()
     return _check_and_load(extraction.loaded, warehouse)
 
 
 def run_etl_on_tables(raw: Mapping[str, DataFrame], warehouse: Warehouse) -> EtlRun:
-    """The same job for exports that are already tables with a ``src_order``, named by feed."""
+    """Stage, check and load exports that are already tables with a ``src_order``, named by feed."""
     return _check_and_load(staging.stage_all(warehouse.store, raw), warehouse)
 
 
@@ -69,9 +72,6 @@ def store_summary(store: Store) -> DataFrame:
 
 
 def _check_and_load(staged: Mapping[str, DataFrame], warehouse: Warehouse) -> EtlRun:
-    if not staged:
-        log.error("No source could be read, so there is nothing to load")
-        return EtlRun()
     warehouse.create()
     run_time = utc_now()
     check = partial(quality.log_violations, warehouse.store, staged, run_time)

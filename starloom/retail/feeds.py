@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from starloom.functions.dates import safe_timestamp
 from starloom.functions.numbers import clean_id, safe_numeric, safe_quantity
 from starloom.functions.text import clean_lower, clean_text, clean_upper, parse_flag
-from starloom.operators.cleaning import CleaningRules
+from starloom.operators.cleaning import SOURCE_ORDER, CleaningRules
 from starloom.retail import tables
 from starloom.sources.extract import Source
 from starloom.sources.store import Table
@@ -19,6 +19,8 @@ from starloom.sources.xlsx import read_xlsx
 
 @dataclass(frozen=True, eq=False)
 class Feed:
+    """One export. ``file_name`` is a file, or a folder of files, inside the source folder."""
+
     name: str
     file_name: str
     reader: Callable[..., DataFrame]
@@ -29,6 +31,12 @@ class Feed:
     def raw_name(self) -> str:
         return f"raw_{self.name}"
 
+    @property
+    def raw_schema(self) -> str:
+        """The export as a table: each row's source position and export date, then its text."""
+        fields = ", ".join(f"{name} string" for name in self.staging.columns)
+        return f"{SOURCE_ORDER} bigint, export_date date, {fields}"
+
     @property
     def source(self) -> Source:
         return Source(self.name, self.file_name, self.reader, list(self.staging.columns))

@@ -5,6 +5,8 @@ are the deliberate exceptions. None of them moves a mark, and each can be repeat
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import timestamp_literal
 from starloom.operators.sets import union_all
 from starloom.retail import star
-from starloom.retail.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_EVENT, FACT_ORDER, FACTS
+from starloom.retail.tables import DIM_CUSTOMER, FACTS
 from starloom.retail.warehouse import Mark, Warehouse
 from starloom.sources.store import Table
 from starloom.workspace import materialize
@@ -53,25 +55,24 @@ def backfill(warehouse: Warehouse, table: Table) -> DataFrame:
     return store.read(table).join(missing.select(key), key, "left_semi")
 
 
-def rekey_unknown(warehouse: Warehouse, table: Table = FACT_ORDER) -> DataFrame:
-    """Give stored orders or events that point to ``UNKNOWN`` their real customer and product.
+def rekey_unknown(warehouse: Warehouse, table: Table) -> DataFrame:
+    """Give the stored facts that point to ``UNKNOWN`` their real customer and product.
 
     Late and undated customers are added to their dimension first. A key changes only if the
-    staged record names a member that the dimension now holds. Returns the changed rows as stored.
+    staged record leads to a member that the dimension now holds. Returns the changed rows as stored.
     """
-    if table not in (FACT_ORDER, FACT_EVENT):
-        raise ValueError(f"Only orders and events name a customer and a product, not {table.name}")
     backfill(warehouse, DIM_CUSTOMER)
-    store, key = warehouse.store, list(table.key)
-    dimensions = {"customer_id": store.read(DIM_CUSTOMER), "product_id": store.read(DIM_PRODUCT)}
-
-    unresolved = store.read(table).where(~star.is_known("customer_id") | ~star.is_known("product_id"))
-    unresolved = unresolved.withColumnsRenamed({name: f"stored_{name}" for name in dimensions})
-    retried = unresolved.join(warehouse.staged(table).select(*key, *dimensions), key)
-    retried = star.resolve_keys(retried, **dimensions).withColumns(
-        {name: F.coalesce(F.nullif(f"stored_{name}", F.lit(star.UNKNOWN)), name) for name in dimensions}
+    store, key, members = warehouse.store, list(table.key), list(star.dimensions_of(table))
+
+    unresolved = store.read(table).where(reduce(or_, (~star.is_known(name) for name in members)))
+    retried = warehouse.rows_for(table, warehouse.staged(table).join(unresolved, key, "left_semi"))
+    retried = retried.select(*key, F.struct(*members).alias("now"))
+    found = {name: ~star.is_known(name) & star.is_known(f"now.{name}") for name in members}
+    changed = (
+        unresolved.join(retried, key)
+        .where(reduce(or_, found.values()))
+        .withColumns({name: F.when(found[name], F.col("now")[name]).otherwise(F.col(name)) for name in found})
     )
-    changed = retried.where("customer_id != stored_customer_id OR product_id != stored_product_id")
     changed = materialize(changed.select(*table.columns), "rekeyed")
 
     store.update(table, changed)

@@ -4,8 +4,7 @@ Functions that cover several exports take ``raw``, a mapping from feed name to r
 """
 
 import logging
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +14,9 @@ from starloom.operators import cleaning
 from starloom.operators.sets import union_all
 from starloom.retail.feeds import FEEDS
 from starloom.retail.tables import QUARANTINE
-from starloom.session import run_together
+from starloom.session import map_together
 from starloom.sources.store import Store
+from starloom.workspace import has_rows
 
 log = logging.getLogger(__name__)
 
@@ -39,45 +39,33 @@ def stage_all(store: Store, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame
     """Stage the exports that came, and return their cleaned rows. An empty one has not come."""
 
     def stage_if_present(name: str) -> DataFrame | None:
-        if name in raw and not raw[name].isEmpty():
+        if name in raw and has_rows(raw[name]):
             return stage(store, name, raw[name])
         log.warning("Skipping the source %s: it is %s", name, "empty" if name in raw else "missing")
         return None
 
-    staged = run_together(store.spark, (partial(stage_if_present, name) for name in FEEDS))
-    return {name: rows for name, rows in zip(FEEDS, staged, strict=True) if rows is not None}
+    staged = map_together(store.spark, stage_if_present, FEEDS)
+    return {name: rows for name, rows in staged.items() if rows is not None}
 
 
 def cleaning_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
     """``(table_name, rows_read, rows_kept, rows_dropped)`` for each export."""
+    return _for_each_export(raw, cleaning.count_outcomes)
 
-    def tally(name: str, rows: DataFrame, kept: bool) -> DataFrame:
-        return rows.agg(F.count("*").alias("rows")).withColumns(
-            {"table_name": F.lit(FEEDS[name].raw_name), "kept": F.lit(kept)}
-        )
-
-    tallies = [tally(name, rows, False) for name, rows in raw.items()]
-    tallies += [tally(name, cleaning.clean(rows, FEEDS[name].rules), True) for name, rows in raw.items()]
-    return (
-        union_all(tallies)
-        .groupBy("table_name")
-        .agg(F.min_by("rows", "kept").alias("rows_read"), F.max_by("rows", "kept").alias("rows_kept"))
-        .withColumn("rows_dropped", F.col("rows_read") - F.col("rows_kept"))
-    )
+
+def recoverable_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """The records that were lost to a broken first row although a valid one was sent later."""
+    return _for_each_export(raw, cleaning.recoverable_keys)
 
 
 def rejected_rows(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Every raw row that cleaning drops, with the reason and its raw values as JSON."""
-    return union_all(
-        cleaning.rejected_rows(rows, FEEDS[name].rules).select(
-            F.lit(FEEDS[name].raw_name).alias("table_name"),
-            cleaning.SOURCE_ORDER,
-            "record_id",
-            "reason",
-            row_to_json(["raw_record.*"]).alias("raw_data"),
-        )
-        for name, rows in raw.items()
-    )
+
+    def rejected(rows: DataFrame, rules: cleaning.CleaningRules) -> DataFrame:
+        found = cleaning.rejected_rows(rows, rules)
+        return found.withColumn("raw_data", row_to_json(["raw_record.*"])).drop("raw_record")
+
+    return _for_each_export(raw, rejected)
 
 
 def quarantine(store: Store, raw: Mapping[str, DataFrame]) -> int:
@@ -86,3 +74,12 @@ def quarantine(store: Store, raw: Mapping[str, DataFrame]) -> int:
     ``src_order`` must be a number here; for records read from files, see ``with_row_numbers``.
     """
     return store.append(QUARANTINE, rejected_rows(raw))
+
+
+def _for_each_export(
+    raw: Mapping[str, DataFrame], report: Callable[[DataFrame, cleaning.CleaningRules], DataFrame]
+) -> DataFrame:
+    return union_all(
+        report(rows, FEEDS[name].rules).select(F.lit(FEEDS[name].raw_name).alias("table_name"), "*")
+        for name, rows in raw.items()
+    )

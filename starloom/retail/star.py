@@ -40,6 +40,11 @@ def is_known(key: str) -> Column:
     return F.col(key) != UNKNOWN
 
 
+def dimensions_of(fact: Table) -> dict[str, Table]:
+    """The keys of a fact table that may point to a placeholder, each with its dimension."""
+    return {key: dimension for dimension in PLACEHOLDERS for key in dimension.key if key in fact.columns}
+
+
 def placeholder(spark: SparkSession, dimension: Table) -> DataFrame:
     row = [PLACEHOLDERS[dimension].get(name) for name in dimension.columns]
     return small_frame(spark, [row], dimension.schema)

@@ -9,7 +9,6 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from starloom.retail.tables import (
     FACT_ORDER,
     FACT_PAYMENT,
 )
-from starloom.session import run_together, small_frame
+from starloom.session import map_together, small_frame
 from starloom.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -96,12 +95,14 @@ class Warehouse:
         targets, run_time = list(targets), run_time or utc_now()
         self.store.create([*targets, ETL_CONTROL])
         marks = self.marks()
-        loads = []
+        loads = {}
         for group in (tables.DIMENSIONS, tables.FACTS):
-            due = [table for table in group if table in targets]
-            steps = (partial(self._load_table, table, marks[table], run_time) for table in due)
-            loads += run_together(self.store.spark, steps)
-        return loads
+            loads |= map_together(
+                self.store.spark,
+                lambda table: self._load_table(table, marks[table], run_time),
+                (table for table in group if table in targets),
+            )
+        return list(loads.values())
 
     def marks(self) -> dict[Table, Mark]:
         """The mark of every table of the star schema; one never stored is at 1900-01-01."""
@@ -120,6 +121,19 @@ class Warehouse:
         """The staged rows that a dimension or fact table is loaded from."""
         return self.store.read(STAGED_IN[table])
 
+    def rows_for(self, table: Table, cleaned: DataFrame) -> DataFrame:
+        """Cleaned rows as the table would store them now, given its dimensions and the staged orders."""
+        if table is DIM_CUSTOMER:
+            return star.customer_members(cleaned)
+        if table is DIM_PRODUCT:
+            return star.product_members(cleaned)
+        if table is FACT_PAYMENT:
+            facts = star.with_paying_customer(star.payment_facts(cleaned), self.staged(FACT_ORDER))
+        else:
+            facts = star.order_facts(cleaned) if table is FACT_ORDER else star.event_facts(cleaned)
+        dimensions = {key: self.store.read(dimension) for key, dimension in star.dimensions_of(table).items()}
+        return star.resolve_keys(facts, **dimensions)
+
     def insert(self, table: Table, cleaned: DataFrame) -> int:
         """Insert the cleaned rows whose key is new, whatever the mark, and return their number."""
         return self.append(table, self.store.unstored(table, cleaned))
@@ -130,7 +144,7 @@ class Warehouse:
             if not self.store.has_rows(table):
                 self.store.append(table, star.placeholder(self.store.spark, table))
             cleaned = cleaned.where(star.is_known(*table.key))
-        return self.store.append(table, self._shape(table, cleaned))
+        return self.store.append(table, self.rows_for(table, cleaned))
 
     def insert_dates(self, moments: Iterable[DataFrame]) -> int:
         """Add to the calendar the new dates of some one-column tables of timestamps."""
@@ -168,15 +182,3 @@ class Warehouse:
             return run_time
         newest = self.staged(table).agg(F.max(star.TIME_COLUMNS[table])).first()[0]
         return max(mark.time, newest or mark.time)
-
-    def _shape(self, table: Table, cleaned: DataFrame) -> DataFrame:
-        if table is DIM_CUSTOMER:
-            return star.customer_members(cleaned)
-        if table is DIM_PRODUCT:
-            return star.product_members(cleaned)
-        customers = self.store.read(DIM_CUSTOMER)
-        if table is FACT_PAYMENT:
-            facts = star.with_paying_customer(star.payment_facts(cleaned), self.staged(FACT_ORDER))
-            return star.resolve_keys(facts, customer_id=customers)
-        facts = star.order_facts(cleaned) if table is FACT_ORDER else star.event_facts(cleaned)
-        return star.resolve_keys(facts, customer_id=customers, product_id=self.store.read(DIM_PRODUCT))

@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # No result depends on these settings; they make sure that hot join keys are split.
@@ -39,6 +41,14 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
     return [step.result() for step in running]
 
 
+def map_together(
+    spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Run one step for each of some items at once, as ``run_together`` does."""
+    items = list(items)
+    return dict(zip(items, run_together(spark, (partial(step, item) for item in items)), strict=True))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of rows, such as a run's statuses, as a DataFrame that needs no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from starloom import filesystem
 from starloom.session import small_frame
-from starloom.workspace import RowCounter, checkpoint
+from starloom.workspace import RowCounter, checkpoint, has_rows
 
 log = logging.getLogger(__name__)
 
@@ -100,7 +100,7 @@ def _run_report(
 ) -> tuple[str, str | None, int]:
     try:
         result = checkpoint(spark.sql(sql))
-        if result.isEmpty():
+        if not has_rows(result):
             log.info("The report %s has no rows", name)
             return "empty", None, 0
         written = export_csv(result, folder, name, byte_order_mark=True, single_file=single_file)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom import filesystem
 from starloom.session import run_together
 from starloom.sources.xlsx import UNREADABLE_WORKBOOK
-from starloom.workspace import materialize
+from starloom.workspace import has_rows, materialize
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +77,7 @@ def _extract(spark: SparkSession, folder: str, source: Source, sink: Sink) -> Da
         return "missing"
     try:
         records = source.reader(spark, path, source.columns)
-        return "empty" if records.isEmpty() else sink(source.name, records)
+        return sink(source.name, records) if has_rows(records) else "empty"
     except (PySparkException, Py4JJavaError) as error:
         for line in str(error).splitlines():
             if any(f"[{condition}" in line for condition in _READ_FAILURES):

@@ -6,23 +6,21 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.columns import quoted
-from starloom.workspace import RowCounter, materialize
+from starloom.workspace import has_rows, materialize
 
 
 class Database(ABC):
     """Named tables that can be replaced, appended to and queried."""
 
-    def replace(self, table: str, rows: DataFrame) -> int:
-        """Replace a table and return its new size. No rows leave it as it was.
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Replace a table. No rows leave it as it was.
 
         The rows are computed before the old table is touched, so a failure on the way costs
         nothing and they may derive from that table.
         """
-        counter = RowCounter()
-        rows = materialize(counter.attach(rows), "replacement")
-        if counter.count:
+        rows = materialize(rows, "replacement")
+        if has_rows(rows):
             self._write(table, rows, "overwrite")
-        return counter.count
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if absent."""
@@ -47,6 +45,12 @@ class CatalogDatabase(Database):
             args={"location": str(location)},
         )
 
+    def replace(self, table: str, rows: DataFrame) -> None:
+        if self.spark.catalog.tableExists(self._qualified(table)):
+            super().replace(table, rows)
+        else:
+            self._write(table, rows, "errorifexists")
+
     def query(self, sql: str) -> DataFrame:
         """The result of Spark SQL in which plain table names mean this database's tables."""
         catalog = self.spark.catalog
@@ -58,7 +62,10 @@ class CatalogDatabase(Database):
             catalog.setCurrentDatabase(previous)
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        rows.write.saveAsTable(f"{quoted(self.name)}.{quoted(table)}", format="parquet", mode=mode)
+        rows.write.saveAsTable(self._qualified(table), format="parquet", mode=mode)
+
+    def _qualified(self, table: str) -> str:
+        return f"{quoted(self.name)}.{quoted(table)}"
 
 
 class JdbcDatabase(Database):

@@ -7,7 +7,7 @@ whose ``dropDuplicates`` would also pick an arbitrary row within a batch.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.operators.cleaning import SOURCE_ORDER, first_rows, valid_rows
 from starloom.operators.joins import absent_from
 from starloom.retail.feeds import Feed
-from starloom.session import run_together
+from starloom.session import map_together
 from starloom.sources.batches import BatchTable
 from starloom.sources.store import Store, Table
 from starloom.streaming.arrivals import Landing, drain
@@ -46,14 +46,13 @@ def drain_cleaned(
     share one checkpoint and one sequence of batches.
     """
     streams = [
-        landing.stream(state.spark, feed.name, _raw_schema(feed)).withColumn("feed", F.lit(feed.name))
+        landing.stream(state.spark, feed.name, feed.raw_schema).withColumn("feed", F.lit(feed.name))
         for feed in feeds
     ]
     together = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), streams)
 
     def clean_and_handle(arrived: DataFrame, number: int) -> None:
-        steps = (partial(_admit, arrived, feed, _seen(state, feed), number) for feed in feeds)
-        run_together(state.spark, steps)
+        map_together(state.spark, lambda feed: _admit(arrived, feed, _seen(state, feed), number), feeds)
         handle(CleanedBatch(state, number))
 
     drain(together, state, clean_and_handle)
@@ -75,7 +74,3 @@ def _admit(arrived: DataFrame, feed: Feed, seen: BatchTable, number: int) -> Non
 
 def _seen(state: Store, feed: Feed) -> BatchTable:
     return BatchTable(state, Table(f"first_{feed.name}", feed.staging.columns, feed.staging.key))
-
-
-def _raw_schema(feed: Feed) -> str:
-    return ", ".join([f"{SOURCE_ORDER} bigint", *(f"{name} string" for name in feed.staging.columns)])

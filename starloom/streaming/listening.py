@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.music import reports
+from starloom.music import reports, tables
 from starloom.sources.batches import UpsertTable
 from starloom.sources.store import Store, Table
 from starloom.streaming.arrivals import Landing, drain, job_state
 
-PLAYS = "plays"
-PLAY_SCHEMA = "user_id bigint, song_id bigint, listen_time timestamp_ntz, region string"
+PLAY_FEED = "plays"
 
 MONTHLY_LISTENS = Table(
     "monthly_listens", {"year_month": "string", "total_listens": "bigint"}, key=("year_month",)
@@ -26,7 +25,7 @@ def update_monthly_listens(landing: Landing, store: Store) -> DataFrame:
 
     The state is one counter per month, so it needs no watermark and no play is ever too late.
     """
-    counts = reports.listens_per_month(landing.stream(store.spark, PLAYS, PLAY_SCHEMA))
+    counts = reports.listens_per_month(landing.stream(store.spark, PLAY_FEED, tables.PLAYS))
     state = job_state(store, MONTHLY_LISTENS.name)
     drain(counts, state, lambda report, _: store.replace(MONTHLY_LISTENS, report), "complete")
     return store.read(MONTHLY_LISTENS).orderBy("year_month")
@@ -44,5 +43,5 @@ def update_genre_region_listens(landing: Landing, store: Store, songs: DataFrame
         listens = reports.listens_per_genre(plays, songs, "region")
         report.accumulate(listens, batch, F.sum("total_listens").alias("total_listens"))
 
-    drain(landing.stream(store.spark, PLAYS, PLAY_SCHEMA), job_state(store, report.table.name), add)
+    drain(landing.stream(store.spark, PLAY_FEED, tables.PLAYS), job_state(store, report.table.name), add)
     return report.read().orderBy("genre", "region")

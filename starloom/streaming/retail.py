@@ -4,8 +4,6 @@ Arrival, not a time mark, decides what is new, so late records count however old
 works off what has arrived and stops; run it on a schedule, or again after any failure.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from starloom.retail import analytics, quality, reports, star
 from starloom.retail.feeds import EVENTS, ORDERS, PAYMENTS
 from starloom.retail.tables import DIM_CUSTOMER, ERROR_LOG, FACT_EVENT, FACT_ORDER, STG_CUSTOMERS
 from starloom.retail.warehouse import Warehouse, utc_now
-from starloom.session import run_together
+from starloom.session import map_together
 from starloom.sources.batches import UpsertTable
 from starloom.sources.store import Store, Table
 from starloom.streaming.arrivals import Landing, job_state
@@ -55,8 +53,7 @@ def load_arrivals(landing: Landing, warehouse: Warehouse) -> None:
     def load(batch: CleanedBatch) -> None:
         new = {table: batch.new(feed).where(star.is_after_mark(table)) for table, feed in feeds.items()}
         warehouse.insert_dates(rows.select(star.TIME_COLUMNS[table]) for table, rows in new.items())
-        inserts = (partial(warehouse.insert, table, rows) for table, rows in new.items())
-        run_together(warehouse.store.spark, inserts)
+        map_together(warehouse.store.spark, lambda table: warehouse.insert(table, new[table]), new)
 
     drain_cleaned(landing, list(feeds.values()), job_state(warehouse.store, "facts"), load)
 

@@ -54,6 +54,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def has_rows(rows: DataFrame) -> bool:
+    """Stops at the first partition with a row, whereas ``isEmpty`` starts a task on every one."""
+    return bool(rows.select().take(1))
+
+
 class RowCounter:
     """Counts rows while they are written, which saves a second pass.
 
