@@ -33,7 +33,7 @@ def run_etl(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Load the orders and events that arrived since the last run."""
+    """Load the records that arrived since the last run."""
     load_arrivals(Landing(args.landing, args.files_per_batch), Warehouse(Store(spark, args.store)))
     return True
 

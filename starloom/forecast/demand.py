@@ -9,11 +9,11 @@ from starloom.music.reports import listens_per_genre
 
 
 def category_revenue_series(fact_order: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Monthly revenue per product category. Products without a category form one series."""
+    """Monthly revenue per product category. Unknown and uncategorised products form one series."""
     revenue = (
         fact_order.groupBy("product_id", month_of("date_id").alias("month"))
         .agg(F.sum("total_amount").alias("revenue"))
-        .join(dim_product, "product_id")
+        .join(dim_product, "product_id", "left")
         .groupBy("category", "month")
         .agg(F.sum("revenue").alias("revenue"))
     )

@@ -116,4 +116,6 @@ def _with_models(series: DataFrame, weights: Weights | None, season: int, keep_f
         return fit_batch(values, season, weights, keep_fitted)
 
     usable = series.where((F.size("values") >= 2 * season) & (missing_months() == 0))
-    return usable.withColumn("model", fit_models("values"))
+    # The fit is deterministic, but if Spark knows that, it copies the call into every later filter
+    # on the model and so fits each series twice.
+    return usable.withColumn("model", fit_models.asNondeterministic()("values"))

@@ -48,6 +48,7 @@ def frequent_songs(plays: DataFrame, share: float = 0.001) -> DataFrame:
         F.count("*").alias("listens")
     )
     least = Fraction(str(share))
+    # One count per candidate and one for all other songs together, so the list is bounded.
     return (
         counts.agg(F.collect_list(F.struct("*")).alias("songs"), F.sum("listens").alias("total_listens"))
         .select(F.inline("songs"), "total_listens")

@@ -63,9 +63,12 @@ def _roots_per_vertex(edges: DataFrame, edges_in_memory: int) -> DataFrame:
     of chunks, whatever its degree.
     """
     kind = edges.schema["a"].dataType.simpleString()
+    # The sort makes a task that is run again after a lost executor cut the same chunks. Roots from
+    # two different cuts, each read by some of the next stage's tasks, would not fit together.
     placed = (
         edges.withColumn("anchor", F.least(F.xxhash64("a"), F.xxhash64("b")))
         .hint("rebalance", "anchor")
+        .sortWithinPartitions("anchor", "a", "b")
         .drop("anchor")
     )
     merge = partial(_merge_in_chunks, chunk_size=edges_in_memory)

@@ -1,17 +1,15 @@
 """Queries that clean the shop's exports."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.shop import Shop
 from starloom.retail import staging
-from starloom.retail.feeds import FEEDS
+from starloom.retail.feeds import EVENTS, ORDERS, PAYMENTS
 from starloom.retail.tables import QUARANTINE
 from starloom.session import map_together
 from starloom.sources.sql import CatalogDatabase
 from starloom.sources.store import Store
-from starloom.workspace import scratch_folder
+from starloom.workspace import materialize
 
 DAILY_VOLUMES = """
 SELECT CAST(moment AS DATE) AS date_id,
@@ -88,13 +86,13 @@ def parsed_event_times(spark: SparkSession, folder: str) -> DataFrame:
 def daily_volumes(spark: SparkSession, folder: str) -> DataFrame:
     """Store three staging tables in a SQL database, and query it for their rows per date."""
     shop = Shop(spark, folder)
-    database = CatalogDatabase(spark, f"staging_{uuid.uuid4().hex}", scratch_folder(spark, "database"))
-
-    def store(name: str) -> None:
-        database.replace(FEEDS[name].staging.name, shop.cleaned(name))
-
-    map_together(spark, store, ("orders", "payments", "events"))
-    return database.query(DAILY_VOLUMES)
+    with CatalogDatabase.scratch(spark) as database:
+        map_together(
+            spark,
+            lambda feed: database.replace(feed.staging.name, shop.cleaned(feed.name)),
+            (ORDERS, PAYMENTS, EVENTS),
+        )
+        return materialize(database.query(DAILY_VOLUMES), "daily-volumes")
 
 
 def _staging_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

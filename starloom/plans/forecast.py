@@ -65,7 +65,7 @@ def anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def category_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The next twelve months of revenue for each product category."""
     shop = Shop(spark, folder)
-    revenue = demand.category_revenue_series(shop.fact_order("product_id"), shop.dim_product)
+    revenue = demand.category_revenue_series(shop.fact_order(), shop.dim_product)
     return holt_winters.forecast(revenue)
 
 

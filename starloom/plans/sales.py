@@ -55,14 +55,14 @@ def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
 def category_city_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Quarterly sales by product category and customer city."""
     shop = Shop(spark, folder)
-    orders = shop.fact_order("customer_id", "product_id")
+    orders = shop.fact_order("customer_id")
     return analytics.category_city_revenue(orders, shop.dim_customer, shop.dim_product)
 
 
 def product_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """For each product, the share of its viewers who went on to order it."""
-    shop, keys = Shop(spark, folder), ("customer_id", "product_id")
-    return analytics.product_conversion(shop.fact_event(*keys), shop.fact_order(*keys))
+    shop = Shop(spark, folder)
+    return analytics.product_conversion(shop.fact_event("customer_id", "product_id"), shop.fact_order())
 
 
 def order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:

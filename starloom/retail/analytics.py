@@ -73,7 +73,7 @@ def category_city_revenue(
     """Orders, units, revenue and distinct customers per quarter, product category and city."""
     quarter = [F.year("date_id").alias("year"), F.quarter("date_id").alias("quarter")]
     per_customer = (
-        skew_join(fact_order, dim_product.select("product_id", "category"), "product_id")
+        skew_join(fact_order, dim_product.select("product_id", "category"), "product_id", "left")
         .groupBy(*quarter, "category", "customer_id")
         .agg(
             F.count("*").alias("order_count"),

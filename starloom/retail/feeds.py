@@ -1,4 +1,4 @@
-"""The shop's five exports: how each is read, how it is cleaned and where it is staged."""
+"""The shop's five exports: how each is read, how it is cleaned and which tables it fills."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -26,6 +26,7 @@ class Feed:
     reader: Callable[..., DataFrame]
     rules: CleaningRules
     staging: Table
+    target: Table
 
     @property
     def raw_name(self) -> str:
@@ -58,6 +59,7 @@ CUSTOMERS = Feed(
         },
     ),
     staging=tables.STG_CUSTOMERS,
+    target=tables.DIM_CUSTOMER,
 )
 PRODUCTS = Feed(
     name="products",
@@ -76,6 +78,7 @@ PRODUCTS = Feed(
         required=("product_name",),
     ),
     staging=tables.STG_PRODUCTS,
+    target=tables.DIM_PRODUCT,
 )
 ORDERS = Feed(
     name="orders",
@@ -98,6 +101,7 @@ ORDERS = Feed(
         always_present=("customer_id",),
     ),
     staging=tables.STG_ORDERS,
+    target=tables.FACT_ORDER,
 )
 PAYMENTS = Feed(
     name="payments",
@@ -117,6 +121,7 @@ PAYMENTS = Feed(
         non_negative=("amount",),
     ),
     staging=tables.STG_PAYMENTS,
+    target=tables.FACT_PAYMENT,
 )
 EVENTS = Feed(
     name="events",
@@ -135,7 +140,9 @@ EVENTS = Feed(
         bad_key="BAD_ID",
     ),
     staging=tables.STG_EVENTS,
+    target=tables.FACT_EVENT,
 )
 
-FEEDS = {feed.name: feed for feed in (CUSTOMERS, PRODUCTS, ORDERS, PAYMENTS, EVENTS)}
-SOURCES = tuple(feed.source for feed in FEEDS.values())
+ALL_FEEDS = (CUSTOMERS, PRODUCTS, ORDERS, PAYMENTS, EVENTS)
+FEEDS = {feed.name: feed for feed in ALL_FEEDS}
+SOURCES = tuple(feed.source for feed in ALL_FEEDS)

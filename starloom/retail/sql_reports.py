@@ -32,5 +32,5 @@ def export_reports(
     """
     if reports is None:
         reports = [SqlReport(sales_report_sql(name), name) for name in SALES_REPORTS]
-    store.create_views([*tables.STAR_SCHEMA, *tables.STAGING_TABLES, tables.ERROR_LOG])
-    return run_reports(store.spark, reports, folder, single_file=single_file)
+    with store.views([*tables.STAR_SCHEMA, *tables.STAGING_TABLES, tables.ERROR_LOG]):
+        return run_reports(store.spark, reports, folder, single_file=single_file)

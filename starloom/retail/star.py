@@ -32,7 +32,9 @@ FIRST_MARK = datetime(1900, 1, 1)
 
 
 def is_after_mark(table: Table, mark: datetime = FIRST_MARK) -> Column:
-    """Whether a staged row is strictly newer than the table's mark."""
+    """Whether a staged row is strictly newer than the table's mark; always so if it has none."""
+    if table not in TIME_COLUMNS:
+        return F.lit(True)
     return F.col(TIME_COLUMNS[table]) > timestamp_literal(mark)
 
 

@@ -14,28 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.retail import star, tables
-from starloom.retail.tables import (
-    DIM_CUSTOMER,
-    DIM_DATE,
-    DIM_PRODUCT,
-    ETL_CONTROL,
-    FACT_EVENT,
-    FACT_ORDER,
-    FACT_PAYMENT,
-)
+from starloom.retail.feeds import ALL_FEEDS
+from starloom.retail.tables import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, ETL_CONTROL, FACT_ORDER, FACT_PAYMENT
 from starloom.session import map_together, small_frame
 from starloom.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
-STAGED_IN = {
-    DIM_CUSTOMER: tables.STG_CUSTOMERS,
-    DIM_PRODUCT: tables.STG_PRODUCTS,
-    FACT_ORDER: tables.STG_ORDERS,
-    FACT_PAYMENT: tables.STG_PAYMENTS,
-    FACT_EVENT: tables.STG_EVENTS,
-}
-
+STAGED_IN = {feed.target: feed.staging for feed in ALL_FEEDS}
 
 @dataclass(frozen=True)
 class LoadPolicy:
@@ -50,6 +36,9 @@ class LoadPolicy:
     include_undated: bool = False
 
 
+STRICT = LoadPolicy()
+
+
 @dataclass(frozen=True)
 class Mark:
     """A table's high-water mark, and how many rows had been loaded when it was stored."""
@@ -80,7 +69,7 @@ def utc_now() -> datetime:
 class Warehouse:
     """The star schema in a store, loaded from the staging tables of the same store."""
 
-    def __init__(self, store: Store, policy: LoadPolicy = LoadPolicy()) -> None:
+    def __init__(self, store: Store, policy: LoadPolicy = STRICT) -> None:
         self.store = store
         self.policy = policy
 
@@ -121,30 +110,30 @@ class Warehouse:
         """The staged rows that a dimension or fact table is loaded from."""
         return self.store.read(STAGED_IN[table])
 
-    def rows_for(self, table: Table, cleaned: DataFrame) -> DataFrame:
-        """Cleaned rows as the table would store them now, given its dimensions and the staged orders."""
+    def rows_for(self, table: Table, cleaned: DataFrame, orders: Table = tables.STG_ORDERS) -> DataFrame:
+        """Cleaned rows as the table would store them now. Payments find their customer in ``orders``."""
         if table is DIM_CUSTOMER:
             return star.customer_members(cleaned)
         if table is DIM_PRODUCT:
             return star.product_members(cleaned)
         if table is FACT_PAYMENT:
-            facts = star.with_paying_customer(star.payment_facts(cleaned), self.staged(FACT_ORDER))
+            facts = star.with_paying_customer(star.payment_facts(cleaned), self.store.read(orders))
         else:
             facts = star.order_facts(cleaned) if table is FACT_ORDER else star.event_facts(cleaned)
         dimensions = {key: self.store.read(dimension) for key, dimension in star.dimensions_of(table).items()}
         return star.resolve_keys(facts, **dimensions)
 
-    def insert(self, table: Table, cleaned: DataFrame) -> int:
+    def insert(self, table: Table, cleaned: DataFrame, orders: Table = tables.STG_ORDERS) -> int:
         """Insert the cleaned rows whose key is new, whatever the mark, and return their number."""
-        return self.append(table, self.store.unstored(table, cleaned))
+        return self.append(table, self.store.unstored(table, cleaned), orders)
 
-    def append(self, table: Table, cleaned: DataFrame) -> int:
+    def append(self, table: Table, cleaned: DataFrame, orders: Table = tables.STG_ORDERS) -> int:
         """Store cleaned rows that are known to be new. A dimension first gets its placeholder."""
         if table in star.PLACEHOLDERS:
             if not self.store.has_rows(table):
                 self.store.append(table, star.placeholder(self.store.spark, table))
             cleaned = cleaned.where(star.is_known(*table.key))
-        return self.store.append(table, self.rows_for(table, cleaned))
+        return self.store.append(table, self.rows_for(table, cleaned, orders))
 
     def insert_dates(self, moments: Iterable[DataFrame]) -> int:
         """Add to the calendar the new dates of some one-column tables of timestamps."""

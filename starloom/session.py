@@ -1,8 +1,9 @@
 """Session settings, and helpers for running work in a session."""
 
 import sys
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -15,12 +16,14 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these settings; they make sure that hot join keys are split.
+# No result depends on these settings, only speed.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark otherwise averages block sizes, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Lets a task keep a sketch per group in memory; by default it sorts its input after 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
 
@@ -29,6 +32,22 @@ def session_builder(name: str = "starloom") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent steps at once, so that the tail of one job does not idle the cluster.
 

@@ -50,6 +50,9 @@ def export_csv(
     Spreadsheet programs need the ``byte_order_mark`` to recognise UTF-8.
     """
     location = export_location(folder, name)
+    stored = filesystem.names_in(rows.sparkSession, location)
+    if not all(entry.startswith(("part-", "_SUCCESS", "_temporary")) for entry in stored):
+        raise ValueError(f"{location} exists and is not an earlier export, so it is left alone")
     if byte_order_mark:
         rows = rows.toDF(BYTE_ORDER_MARK + rows.columns[0], *rows.columns[1:])
     if single_file:

@@ -1,12 +1,14 @@
 """SQL databases as a source and a sink: a database of Spark's catalog, or one reached by JDBC."""
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.columns import quoted
-from starloom.workspace import has_rows, materialize
+from starloom.workspace import has_rows, materialize, scratch_folder
 
 
 class Database(ABC):
@@ -45,6 +47,16 @@ class CatalogDatabase(Database):
             args={"location": str(location)},
         )
 
+    @classmethod
+    @contextmanager
+    def scratch(cls, spark: SparkSession) -> Iterator["CatalogDatabase"]:
+        """A new database in scratch space, which leaves the catalog again after the block."""
+        database = cls(spark, f"scratch_{uuid.uuid4().hex}", scratch_folder(spark, "database"))
+        try:
+            yield database
+        finally:
+            spark.sql(f"DROP DATABASE {database.name} CASCADE")
+
     def replace(self, table: str, rows: DataFrame) -> None:
         if self.spark.catalog.tableExists(self._qualified(table)):
             super().replace(table, rows)

@@ -9,8 +9,10 @@ A store expects one writing job at a time.
 """
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,7 +98,7 @@ class Store:
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows and return their number."""
-        return self.write_load(table, rows, uuid.uuid4().hex)
+        return self.write_load(table, rows, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
 
     def insert_if_absent(self, table: Table, rows: DataFrame) -> int:
         """Add the rows with a new key, given once each, and return their number."""
@@ -133,10 +135,14 @@ class Store:
             unchanged = stored.where(folder.isin(touched)).join(changed, key, "left_anti")
             self._write(table, unchanged.unionByName(placed).select(stored.columns))
 
-    def create_views(self, tables: Iterable[Table]) -> None:
-        """Make the tables, as they are now, available to SQL in this session under their names."""
-        for table in tables:
-            self.read(table).createOrReplaceTempView(table.name)
+    @contextmanager
+    def views(self, tables: Iterable[Table]) -> Iterator[None]:
+        """Within the block, SQL in this session can name the tables, as they are at its start."""
+        with ExitStack() as cleanup:
+            for table in tables:
+                self.read(table).createTempView(table.name)
+                cleanup.callback(self.spark.catalog.dropTempView, table.name)
+            yield
 
     def _write(self, table: Table, rows: DataFrame) -> int:
         counter = RowCounter()

@@ -4,9 +4,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starloom import filesystem
-from starloom.sources.store import Store
+from starloom.session import settings
+from starloom.sources.store import Store, Table
 
 
 @dataclass(frozen=True)
@@ -37,23 +39,30 @@ def job_state(store: Store, job: str) -> Store:
     return Store(store.spark, filesystem.join(store.root, "streams", job))
 
 
-def drain(
-    stream: DataFrame,
-    state: Store,
-    handle: Callable[[DataFrame, int], object],
-    output_mode: str = "append",
-) -> None:
+def drain(stream: DataFrame, state: Store, handle: Callable[[DataFrame, int], object]) -> None:
     """Pass everything that arrived since the last run to ``handle(rows, batch)``, then stop.
 
     A batch that was cut short comes again, with the same rows and number, on the next run.
     """
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", filesystem.join(state.root, "checkpoint"))
-        .foreachBatch(handle)
-        .trigger(availableNow=True)
-        .start()
-    )
+    _finish(_start(stream.writeStream.foreachBatch(handle), state))
+
+
+def drain_aggregate(aggregate: DataFrame, store: Store, table: Table, state_partitions: int) -> None:
+    """Bring a streaming aggregate up to date, replacing a table with it after each batch, then stop."""
+    writer = aggregate.writeStream.outputMode("complete")
+    writer = writer.foreachBatch(lambda rows, _: store.replace(table, rows))
+    # A query keeps one state store per shuffle partition that the session has when it first starts.
+    with settings(store.spark, {"spark.sql.shuffle.partitions": state_partitions}):
+        query = _start(writer, job_state(store, table.name))
+    _finish(query)
+
+
+def _start(writer: DataStreamWriter, state: Store) -> StreamingQuery:
+    location = filesystem.join(state.root, "checkpoint")
+    return writer.option("checkpointLocation", location).trigger(availableNow=True).start()
+
+
+def _finish(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:

@@ -62,14 +62,9 @@ def _admit(arrived: DataFrame, feed: Feed, seen: BatchTable, number: int) -> Non
     """Store the first row of each key that no earlier batch had."""
     raw = arrived.where(F.col("feed") == feed.name).select(SOURCE_ORDER, *feed.staging.columns)
     firsts = first_rows(raw, feed.rules)
-    if not seen.batches(before=number):
-        seen.write(firsts, number)
-        return
-    firsts.persist()
-    try:
-        seen.write(absent_from(firsts, seen.rows_of(0, number - 1), feed.rules.key), number)
-    finally:
-        firsts.unpersist()
+    if seen.batches(before=number):
+        firsts = absent_from(firsts, seen.rows_of(0, number - 1), feed.rules.key)
+    seen.write(firsts, number)
 
 
 def _seen(state: Store, feed: Feed) -> BatchTable:

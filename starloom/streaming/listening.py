@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.music import reports, tables
 from starloom.sources.batches import UpsertTable
 from starloom.sources.store import Store, Table
-from starloom.streaming.arrivals import Landing, drain, job_state
+from starloom.streaming.arrivals import Landing, drain, drain_aggregate, job_state
 
 PLAY_FEED = "plays"
 
@@ -26,8 +26,7 @@ def update_monthly_listens(landing: Landing, store: Store) -> DataFrame:
     The state is one counter per month, so it needs no watermark and no play is ever too late.
     """
     counts = reports.listens_per_month(landing.stream(store.spark, PLAY_FEED, tables.PLAYS))
-    state = job_state(store, MONTHLY_LISTENS.name)
-    drain(counts, state, lambda report, _: store.replace(MONTHLY_LISTENS, report), "complete")
+    drain_aggregate(counts, store, MONTHLY_LISTENS, state_partitions=4)
     return store.read(MONTHLY_LISTENS).orderBy("year_month")
 
 

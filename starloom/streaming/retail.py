@@ -4,14 +4,25 @@ Arrival, not a time mark, decides what is new, so late records count however old
 works off what has arrived and stops; run it on a schedule, or again after any failure.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import EXACT, MONEY_TOTAL, money_total
 from starloom.operators.joins import skew_join
 from starloom.retail import analytics, quality, reports, star
-from starloom.retail.feeds import EVENTS, ORDERS, PAYMENTS
-from starloom.retail.tables import DIM_CUSTOMER, ERROR_LOG, FACT_EVENT, FACT_ORDER, STG_CUSTOMERS
+from starloom.retail.feeds import ALL_FEEDS, EVENTS, ORDERS, PAYMENTS, Feed
+from starloom.retail.tables import (
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    ERROR_LOG,
+    FACTS,
+    FACT_EVENT,
+    FACT_ORDER,
+    FACT_PAYMENT,
+    STG_CUSTOMERS,
+)
 from starloom.retail.warehouse import Warehouse, utc_now
 from starloom.session import map_together
 from starloom.sources.batches import UpsertTable
@@ -43,19 +54,26 @@ MATCHED_PAYMENTS = Table(
 )
 
 
-def load_arrivals(landing: Landing, warehouse: Warehouse) -> None:
-    """Load newly arrived orders and events into their fact tables, and their dates before them.
+def load_arrivals(landing: Landing, warehouse: Warehouse, feeds: Sequence[Feed] = ALL_FEEDS) -> None:
+    """Load the newly arrived records of some feeds into the star schema, dimensions first.
 
-    Keys are resolved against the customer and product dimensions as they are stored at the time.
+    A fact's keys are resolved against the dimensions as they are stored by then. A batch is no full
+    export, so a payment finds its customer among all stored orders rather than in staging.
     """
-    feeds = {FACT_ORDER: ORDERS, FACT_EVENT: EVENTS}
+    spark = warehouse.store.spark
 
     def load(batch: CleanedBatch) -> None:
-        new = {table: batch.new(feed).where(star.is_after_mark(table)) for table, feed in feeds.items()}
-        warehouse.insert_dates(rows.select(star.TIME_COLUMNS[table]) for table, rows in new.items())
-        map_together(warehouse.store.spark, lambda table: warehouse.insert(table, new[table]), new)
+        new = {feed.target: batch.new(feed).where(star.is_after_mark(feed.target)) for feed in feeds}
+
+        def insert(table: Table) -> None:
+            warehouse.insert(table, new[table], orders=FACT_ORDER)
+
+        if moments := [new[fact].select(star.TIME_COLUMNS[fact]) for fact in FACTS if fact in new]:
+            warehouse.insert_dates(moments)
+        for group in ([DIM_CUSTOMER, DIM_PRODUCT], [FACT_ORDER, FACT_EVENT], [FACT_PAYMENT]):
+            map_together(spark, insert, (table for table in group if table in new))
 
-    drain_cleaned(landing, list(feeds.values()), job_state(warehouse.store, "facts"), load)
+    drain_cleaned(landing, feeds, job_state(warehouse.store, "star_schema"), load)
 
 
 def log_orphan_events(landing: Landing, store: Store) -> None:

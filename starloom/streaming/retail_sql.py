@@ -1,6 +1,10 @@
 """DuckDB SQL for the final state of the shop's streams that equal no batch query."""
 
-from starloom.plans.shop_sql import with_tables
+from starloom.plans.shop_sql import FIRST_MARK, payment_facts, with_tables
+
+PAYMENTS_OF_STORED_ORDERS = with_tables(f"""
+    {payment_facts("stg_payments", "fact_order", "dim_customer")}
+    WHERE payment_timestamp > {FIRST_MARK}""")
 
 MATCHED_PAYMENTS = with_tables("""
     SELECT payment_id, p.order_id, amount, o.order_id IS NOT NULL AS matched, customer_id,

@@ -3,11 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from starloom.session import session_builder
+from starloom.session import map_together, session_builder
 from starloom.sources.store import Store
 from tests.made_up_tables import write_awkward_tables, write_empty_tables
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import assert_matches_sql
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +52,19 @@ def folder(request) -> str:
     return request.getfixturevalue(f"{request.param}_folder")
 
 
+@pytest.fixture
+def check_on_every_folder(spark, sample_folder, awkward_folder, empty_folder):
+    """Compare a query with its SQL on each kind of table folder, side by side to save time."""
+
+    def check(query, sql, ordered=False, without=()):
+        def check_one(folder):
+            assert_matches_sql(query(spark, folder).drop(*without), sql, folder, ordered=ordered)
+
+        map_together(spark, check_one, [sample_folder, awkward_folder, empty_folder])
+
+    return check
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, tmp_path / "store")

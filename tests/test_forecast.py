@@ -13,8 +13,8 @@ import pytest
 from starloom.forecast import evaluation, holt_winters, job, series
 from starloom.plans import forecast, forecast_sql
 from starloom.plans.inputs import read_table
-from starloom.session import small_frame
-from tests.support import column, database, settings, tuples
+from starloom.session import settings, small_frame
+from tests.support import column, database, tuples
 
 SEASONALS = [5, -3, 8, 0, -10, 2, 7, -6, 1, 4, -9, 1]
 

@@ -11,8 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions import dates, numbers, text
-from starloom.session import small_frame
-from tests.support import settings
+from starloom.session import settings, small_frame
 
 NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 

@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starloom.operators import components, dedup, joins, pairs, ranking
-from starloom.session import small_frame
-from tests.support import column, settings, smallest_reachable, tuples
+from starloom.session import settings, small_frame
+from tests.support import column, smallest_reachable, tuples
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

@@ -93,16 +93,15 @@ VIOLATIONS = {
 
 
 @pytest.mark.parametrize("query", IN_ORDER)
-def test_sorted_report(spark, folder, query):
-    assert_matches_sql(query(spark, folder), IN_ORDER[query], folder, ordered=True)
+def test_sorted_report(check_on_every_folder, query):
+    check_on_every_folder(query, IN_ORDER[query], ordered=True)
 
 
 @pytest.mark.parametrize("query", IN_ANY_ORDER)
-def test_result(spark, folder, query):
-    assert_matches_sql(query(spark, folder), IN_ANY_ORDER[query], folder)
+def test_result(check_on_every_folder, query):
+    check_on_every_folder(query, IN_ANY_ORDER[query])
 
 
 @pytest.mark.parametrize("query", VIOLATIONS)
-def test_violations(spark, folder, query):
-    found = query(spark, folder).drop("id", "error_timestamp", "raw_data")
-    assert_matches_sql(found, VIOLATIONS[query], folder)
+def test_violations(check_on_every_folder, query):
+    check_on_every_folder(query, VIOLATIONS[query], without=["id", "error_timestamp", "raw_data"])

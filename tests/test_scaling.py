@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import components, dedup, joins, pairs
-from starloom.plans import cleaning, identity, music, quality, sales
-from tests.support import executed_plan, settings
+from starloom.plans import cleaning, forecast, identity, music, quality, sales
+from starloom.session import settings
+from starloom.workspace import checkpoint
+from tests.support import executed_plan, tuples
 
 ROWS = 300_000
 
@@ -68,6 +70,21 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     assert 2 < len(passes) < 15
 
 
+def test_a_pass_is_repeatable_whatever_order_its_edges_are_fetched_in(spark):
+    chain = spark.range(2000).selectExpr("id AS a", "id + 1 AS b").coalesce(1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        first, again = (
+            components._roots_per_vertex(checkpoint(chain.orderBy(order)), edges_in_memory=100)
+            for order in (F.asc("a"), F.hash("a"))
+        )
+        assert tuples(first) == tuples(again)
+
+
+@pytest.mark.parametrize("query", [forecast.backtest, forecast.anomalies, forecast.forecast_intervals])
+def test_each_series_is_fitted_once(spark, sample_folder, query):
+    assert executed_plan(query(spark, sample_folder)).count("ArrowEvalPython") == 1
+
+
 def test_a_small_batch_does_not_shuffle_the_history(spark):
     history, batch = spark.range(5_000_000), spark.range(4_999_990, 5_000_010)
     plan = executed_plan(joins.absent_from(batch, history, "id"))

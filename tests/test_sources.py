@@ -8,12 +8,12 @@ from pathlib import Path
 import pytest
 
 from starloom.retail.feeds import SOURCES
+from starloom.session import settings
 from starloom.sources.extract import extract_all
 from starloom.sources.order import with_row_numbers
 from starloom.sources.text_files import NULL_TOKENS, read_csv, read_json, read_json_lines, read_xml
 from starloom.sources.xlsx import read_xlsx
 from tests.made_up_tables import ODD_TEXTS
-from tests.support import settings
 
 
 def in_file_order(records) -> list[tuple]:

@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from starloom import workspace
-from starloom.session import run_together, small_frame
+from starloom.session import run_together, settings, small_frame
 from starloom.sources import export
 from starloom.sources.batches import UpsertTable
 from starloom.sources.export import SqlReport
 from starloom.sources.sql import CatalogDatabase, JdbcDatabase
 from starloom.sources.store import Table
 from tests.made_up_tables import ODD_TEXTS
-from tests.support import column, executed_plan, settings, tuples
+from tests.support import column, executed_plan, tuples
 
 PLAIN = Table("plain", {"k": "bigint", "v": "string"}, key=("k",))
 BY_TENS = Table("by_tens", PLAIN.columns, PLAIN.key, partitions={"tens": "k div 10"})
@@ -114,6 +114,13 @@ def test_an_export_is_standard_csv_in_order(spark, tmp_path):
     assert all(path.read_bytes().startswith(b"k,v\n") for path in data_files(tmp_path))
 
 
+def test_an_export_replaces_nothing_but_an_export(tmp_path, rows):
+    (tmp_path / "history.csv").write_text("kept")
+    with pytest.raises(ValueError, match="not an earlier export"):
+        export.export_csv(rows("a", 1), tmp_path, "history")
+    assert (tmp_path / "history.csv").read_text() == "kept"
+
+
 def test_reports_go_on_after_a_failure_and_replace_only_what_they_write(spark, tmp_path):
     output = tmp_path / "new" / "folder"
     export.run_reports(spark, [SqlReport("SELECT 'old' AS v")] * 4, output)

@@ -11,7 +11,16 @@ from pyspark.errors import StreamingQueryException
 from starloom.plans import music_sql, quality_sql, sales_sql, warehouse_sql
 from starloom.plans.inputs import read_table
 from starloom.plans.shop import Shop
-from starloom.retail.tables import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, ERROR_LOG, FACT_EVENT, FACT_ORDER
+from starloom.retail.feeds import EVENTS, FEEDS, ORDERS
+from starloom.retail.tables import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    ERROR_LOG,
+    FACT_EVENT,
+    FACT_ORDER,
+    FACT_PAYMENT,
+)
 from starloom.retail.warehouse import Warehouse
 from starloom.streaming import listening, retail, retail_sql
 from starloom.streaming.arrivals import Landing
@@ -67,7 +76,7 @@ def store_with_dimensions(spark, awkward_folder):
 
 def test_facts(deliveries, store_with_dimensions, awkward_folder):
     def job(landing, store):
-        retail.load_arrivals(landing, Warehouse(store))
+        retail.load_arrivals(landing, Warehouse(store), [ORDERS, EVENTS])
 
     store = store_with_dimensions
     deliveries.run_with_a_stop(job, store, ["orders", "events"], stop_after="fact_order")
@@ -77,6 +86,21 @@ def test_facts(deliveries, store_with_dimensions, awkward_folder):
     assert column(store.read(DIM_DATE), "date_id") == sorted(dates)
 
 
+def test_the_whole_star_schema_can_be_streamed(deliveries, store, awkward_folder):
+    for feeds in (FEEDS.keys() - {"payments"}, ["payments"]):
+        for feed in feeds:
+            deliveries.land(feed, *range(PARTS))
+        retail.load_arrivals(Landing(deliveries.landing.folder), Warehouse(store))
+    for table, sql in [
+        (DIM_CUSTOMER, warehouse_sql.DIM_CUSTOMER),
+        (DIM_PRODUCT, warehouse_sql.DIM_PRODUCT),
+        (FACT_ORDER, warehouse_sql.FACT_ORDER),
+        (FACT_EVENT, warehouse_sql.FACT_EVENT),
+        (FACT_PAYMENT, retail_sql.PAYMENTS_OF_STORED_ORDERS),
+    ]:
+        assert_matches_sql(store.read(table), sql, awkward_folder)
+
+
 def test_orphan_events(deliveries, store_with_dimensions, awkward_folder):
     deliveries.run_with_a_stop(retail.log_orphan_events, store_with_dimensions, ["events"], "error_log")
     logged = store_with_dimensions.read(ERROR_LOG).select("table_name", "record_id", "error_message")

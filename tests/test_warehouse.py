@@ -177,7 +177,6 @@ def test_a_failed_staging_write_fails_the_run(store, tmp_path):
 def test_the_sql_reports_equal_the_dataframe_reports(spark, awkward_folder):
     warehouse = Shop(spark, awkward_folder).staged()
     warehouse.load()
-    warehouse.store.create_views(tables.STAR_SCHEMA)
     customers, products, _, orders, _, events = map(warehouse.store.read, tables.STAR_SCHEMA)
     expected = [
         reports.top_customers(orders, customers),
@@ -186,9 +185,11 @@ def test_the_sql_reports_equal_the_dataframe_reports(spark, awkward_folder):
         reports.top_customer_activity(orders, events),
         reports.customers_without_orders(customers, orders),
     ]
-    for name, report in zip(sql_reports.SALES_REPORTS, expected, strict=True):
-        result = spark.sql(sql_reports.sales_report_sql(name))
-        assert (result.dtypes, result.collect()) == (report.dtypes, report.collect())
+    with warehouse.store.views(tables.STAR_SCHEMA):
+        for name, report in zip(sql_reports.SALES_REPORTS, expected, strict=True):
+            result = spark.sql(sql_reports.sales_report_sql(name))
+            assert (result.dtypes, result.collect()) == (report.dtypes, report.collect())
+    assert not spark.catalog.tableExists("fact_order")
 
 
 def test_unknown_can_be_left_out_of_rankings(spark, awkward_folder):
