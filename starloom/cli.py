@@ -29,7 +29,7 @@ Command = Callable[[SparkSession, argparse.Namespace], bool]
 def run_etl(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Read the export files, stage and check them, and load the warehouse."""
     policy = LoadPolicy(timedelta(days=args.lookback_days), args.include_undated)
-    return bool(etl.run_etl(args.sources, Warehouse(Store(spark, args.store), policy)).sources_read)
+    return bool(etl.run_etl(spark, args.sources, args.store, policy).sources_read)
 
 
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -52,9 +52,7 @@ def run_reports(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Export the standing sales reports, or a folder of .sql files, as CSV."""
     reports = reports_in(spark, args.queries) if args.queries else None
     store = Store(spark, args.store)
-    outcomes = sql_reports.export_reports(store, args.output, reports, single_file=args.single_file).collect()
-    for outcome in outcomes:
-        log.info("Report %d: %s, %d rows", outcome.query_no, outcome.status, outcome.row_count)
+    outcomes = sql_reports.export_reports(store, args.output, reports, single_file=args.single_file)
     return bool(outcomes) and all(outcome.status != "failed" for outcome in outcomes)
 
 

@@ -29,10 +29,12 @@ class ForecastRun:
     status: DataFrame
 
 
-def read_history(spark: SparkSession, path: str, keys: Mapping[str, str] = SERIES_ID) -> DataFrame:
+def read_history(
+    spark: SparkSession, path: str, keys: Mapping[str, str] = SERIES_ID, *, multiline: bool = True
+) -> DataFrame:
     """Read CSV history by column name. A value that is not of its declared type is null."""
     types = {**keys, **HISTORY_COLUMNS}
-    text = read_csv(spark, path, list(types))
+    text = read_csv(spark, path, list(types), multiline=multiline)
     return text.select(*(F.col(name).try_cast(kind).alias(name) for name, kind in types.items()))
 
 
@@ -43,15 +45,18 @@ def run_forecast(
     keys: Mapping[str, str] = SERIES_ID,
     horizon: int = holt_winters.HORIZON,
     holdout: int = HOLDOUT,
+    *,
+    multiline: bool = True,
 ) -> ForecastRun:
     """Backtest every series, refit it on its whole history and export the coming months.
 
     ``keys`` gives the names and types of the columns that tell series apart; with none, the file
     is one series. Three exports are written: ``forecast.csv`` with whole numbers (halves go to
     even), ``backtest.csv`` with the errors on the holdout, and ``status.csv``, which also says
-    why a series has no forecast.
+    why a series has no forecast. ``multiline`` is as for ``read_csv``.
     """
-    series = materialize(reported_series(read_history(spark, history_path, keys), list(keys)), "series")
+    history = read_history(spark, history_path, keys, multiline=multiline)
+    series = materialize(reported_series(history, list(keys)), "series")
 
     def export_forecasts() -> DataFrame:
         forecasts = materialize(holt_winters.whole_number_forecast(series, horizon), "forecasts")

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from functools import lru_cache, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.columns import standardize_columns
+from starloom.operators.columns import standardize_columns, with_columns_once
 from starloom.operators.dedup import keep_first, repeated_keys
 from starloom.operators.joins import skew_join
 
@@ -25,8 +25,7 @@ class CleaningRules:
     """How one table is cleaned.
 
     Attributes:
-        key: The business key. It must be present and not null, and its converter must turn all
-            text into text.
+        key: The business key. It must be present and not null.
         converters: For each known column, the expression that turns its text into a value.
             Columns without a converter pass through.
         required: Further columns that must be present and not null.
@@ -56,13 +55,15 @@ def convert(raw: DataFrame, rules: CleaningRules) -> DataFrame:
 
 
 def first_rows(raw: DataFrame, rules: CleaningRules, order: str = SOURCE_ORDER) -> DataFrame:
-    """The converted first row of every key, valid or not."""
+    """The converted first row of every key, valid or not.
+
+    Only the key is converted before the shuffle. The other columns follow once the repeats are
+    gone and the rows are spread evenly, however few or uneven the source files are.
+    """
     rows = _as_text(raw, rules).where(_has_usable_key(rules))
     conversions = _conversions(rows, rules)
-    # The key cannot be null by now. Unless Spark can see that, each later join adds a null check
-    # that is pushed down to the scan and converts the key a second time.
-    conversions[rules.key] = F.coalesce(conversions[rules.key], F.lit(""))
-    return keep_first(rows.withColumns(conversions), rules.key, order)
+    keyed = rows.withColumn(rules.key, conversions.pop(rules.key, F.col(rules.key)))
+    return with_columns_once(keep_first(keyed, rules.key, order), conversions).where(F.isnotnull(rules.key))
 
 
 def valid_rows(converted: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -137,12 +138,13 @@ def _as_text(raw: DataFrame, rules: CleaningRules) -> DataFrame:
 
 
 def _conversions(rows: DataFrame, rules: CleaningRules) -> dict[str, Column]:
-    return {name: _applied(rules.converters[name], name) for name in _present(rows, rules.converters)}
+    spark = rows.sparkSession
+    return {name: _applied(spark, rules.converters[name], name) for name in _present(rows, rules.converters)}
 
 
 @lru_cache(maxsize=256)
-def _applied(converter: Callable[[Column], Column], name: str) -> Column:
-    """Expressions are immutable, and a large one takes hundreds of calls into the JVM to build."""
+def _applied(spark: SparkSession, converter: Callable[[Column], Column], name: str) -> Column:
+    """Kept per session, because a large expression takes hundreds of calls into the JVM to build."""
     return converter(F.col(name))
 
 

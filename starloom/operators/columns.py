@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import ship_with_tasks
@@ -34,6 +34,17 @@ def conform_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` for costly expressions that later filters and joins will test.
+
+    Spark moves a filter below a projection by copying the expressions into it, and so computes
+    them twice. It never does that if part of the projection is non-deterministic, hence the
+    always-true test on the partition id. Unused columns are still pruned.
+    """
+    fenced = rows.withColumns({**columns, "_partition": F.spark_partition_id()})
+    return fenced.where("_partition >= 0").drop("_partition")
+
+
 def zero_if_null(rows: DataFrame, *names: str) -> DataFrame:
     """Turn the nulls that an outer join leaves in counts and sums into zeros of the same type."""
     return rows.withColumns({name: F.zeroifnull(name) for name in names})

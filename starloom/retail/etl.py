@@ -5,14 +5,14 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import MONEY_TOTAL
 from starloom.operators.sets import union_all
 from starloom.retail import quality, staging, star, tables
 from starloom.retail.feeds import SOURCES
-from starloom.retail.warehouse import TableLoad, Warehouse, utc_now
+from starloom.retail.warehouse import STRICT, LoadPolicy, TableLoad, Warehouse, utc_now
 from starloom.session import run_together
 from starloom.sources.extract import Source, extract_all
 from starloom.sources.store import Store, Table
@@ -31,19 +31,25 @@ class EtlRun:
     loads: list[TableLoad] = field(default_factory=list)
 
 
-def run_etl(source_folder: str, warehouse: Warehouse, sources: Iterable[Source] = SOURCES) -> EtlRun:
-    """Run the daily job on the export files in a folder.
+def run_etl(
+    spark: SparkSession,
+    source_folder: str,
+    store_folder: str,
+    policy: LoadPolicy = STRICT,
+    sources: Iterable[Source] = SOURCES,
+) -> EtlRun:
+    """Run the daily job on the export files in one folder, against the store in another.
 
     A missing, empty or unreadable export is skipped: its previous staging table stays, and the
     checks that need it do not run. If none can be read, nothing is written. After a failure, run
     the job again; no warehouse row is lost or doubled.
     """
-    store = warehouse.store
-    extraction = extract_all(store.spark, source_folder, sources, sink=partial(staging.stage, store))
+    store = Store(spark, store_folder)
+    extraction = extract_all(spark, source_folder, sources, sink=partial(staging.stage, store))
     if not extraction.loaded:
         log.error("No source could be read, so there is nothing to load")
         return EtlRun()
-    return _check_and_load(extraction.loaded, warehouse)
+    return _check_and_load(extraction.loaded, Warehouse(store, policy))
 
 
 def run_etl_on_tables(raw: Mapping[str, DataFrame], warehouse: Warehouse) -> EtlRun:

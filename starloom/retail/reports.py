@@ -1,8 +1,10 @@
 """The five standing sales reports over the star schema.
 
-All statuses and currencies count, unconverted. Facts are aggregated before a dimension is joined,
-so a customer or product with a third of all orders is one row by then. ``UNKNOWN`` competes like
-any member, which shows how much business is unattributed, unless ``exclude_unknown`` is set.
+All statuses and currencies count, unconverted. ``UNKNOWN`` competes like any member, which shows
+how much business is unattributed, unless ``exclude_unknown`` is set.
+
+Facts are aggregated before a dimension is joined, so a customer or product with a third of all
+orders is one row by then. All that is broadcast is a ranking's own ``k`` rows.
 """
 
 from pyspark.sql import DataFrame
@@ -19,7 +21,7 @@ def top_customers(
 ) -> DataFrame:
     """The ``k`` customers who spent the most."""
     return (
-        _top_spenders(fact_order, k, exclude_unknown)
+        F.broadcast(_top_spenders(fact_order, k, exclude_unknown))
         .join(dim_customer, "customer_id")
         .select("customer_id", "full_name", "total_spent")
         .transform(top_k, "total_spent", "customer_id", k)
@@ -51,7 +53,7 @@ def top_products(
         F.sum("quantity").alias("total_quantity_sold"), F.count("*").alias("number_of_orders")
     )
     return (
-        top_k(sales, "total_quantity_sold", "product_id", k)
+        F.broadcast(top_k(sales, "total_quantity_sold", "product_id", k))
         .join(dim_product, "product_id")
         .select("product_id", "product_name", "category", "total_quantity_sold", "number_of_orders")
         .transform(top_k, "total_quantity_sold", "product_id", k)
@@ -64,12 +66,12 @@ def top_customer_activity(
     """The date of the last event of each of the ``k`` biggest spenders, in order of spend."""
     spenders = _top_spenders(fact_order, k, exclude_unknown)
     activity = (
-        fact_event.join(spenders, "customer_id", "left_semi")
+        fact_event.join(F.broadcast(spenders), "customer_id", "left_semi")
         .groupBy("customer_id")
         .agg(F.max("date_id").alias("last_activity_date"))
     )
     return (
-        spenders.join(activity, "customer_id", "left")
+        spenders.join(F.broadcast(activity), "customer_id", "left")
         .transform(top_k, "total_spent", "customer_id", k)
         .select("customer_id", "last_activity_date")
     )

@@ -7,7 +7,7 @@ WITH spend AS (
     LIMIT 5
 ),
 activity AS (
-    SELECT customer_id, max(date_id) AS last_activity_date
+    SELECT /*+ BROADCAST(spend) */ customer_id, max(date_id) AS last_activity_date
     FROM fact_event SEMI JOIN spend USING (customer_id)
     GROUP BY customer_id
 )

@@ -3,10 +3,8 @@
 from collections.abc import Iterable
 from importlib.resources import files
 
-from pyspark.sql import DataFrame
-
 from starloom.retail import tables
-from starloom.sources.export import SqlReport, run_reports
+from starloom.sources.export import ReportOutcome, SqlReport, run_reports
 from starloom.sources.store import Store
 
 SALES_REPORTS = (
@@ -25,12 +23,12 @@ def sales_report_sql(name: str) -> str:
 
 def export_reports(
     store: Store, folder: str, reports: Iterable[SqlReport] | None = None, *, single_file: bool = False
-) -> DataFrame:
+) -> list[ReportOutcome]:
     """Run SQL over the store's tables and export the results as ``run_reports`` describes.
 
     Queries name the star, staging and log tables plainly. The default is the standing reports.
     """
     if reports is None:
         reports = [SqlReport(sales_report_sql(name), name) for name in SALES_REPORTS]
-    with store.views([*tables.STAR_SCHEMA, *tables.STAGING_TABLES, tables.ERROR_LOG]):
-        return run_reports(store.spark, reports, folder, single_file=single_file)
+    session = store.sql_session([*tables.STAR_SCHEMA, *tables.STAGING_TABLES, tables.ERROR_LOG])
+    return run_reports(session, reports, folder, single_file=single_file)

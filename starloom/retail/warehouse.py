@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 STAGED_IN = {feed.target: feed.staging for feed in ALL_FEEDS}
 
+
 @dataclass(frozen=True)
 class LoadPolicy:
     """Which staged rows a load considers besides those after the mark.

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom import filesystem
-from starloom.session import small_frame
 from starloom.workspace import RowCounter, checkpoint, has_rows
 
 log = logging.getLogger(__name__)
@@ -35,6 +35,15 @@ class SqlReport:
     name: str | None = None
 
 
+class ReportOutcome(NamedTuple):
+    """What became of a report: it was ``written``, or was ``empty``, or ``failed``."""
+
+    query_no: int
+    status: str
+    file_name: str | None = None
+    row_count: int = 0
+
+
 def export_csv(
     rows: DataFrame,
     folder: str,
@@ -74,19 +83,17 @@ def export_location(folder: str, name: str) -> str:
 
 def run_reports(
     spark: SparkSession, reports: Iterable[SqlReport], folder: str, *, single_file: bool = False
-) -> DataFrame:
+) -> list[ReportOutcome]:
     """Run SQL reports in order and export each result that has rows, with a byte order mark.
 
     A report that fails is logged and the others still run. Neither a failed nor an empty report
-    touches its earlier export. Returns ``(query_no, status, file_name, row_count)`` with the
-    status ``written``, ``empty`` or ``failed``.
+    touches its earlier export.
     """
     filesystem.make_folder(spark, folder)
-    outcomes = [
-        (number, *_run_report(spark, report.sql, folder, report.name or f"query_{number}", single_file))
+    return [
+        _run_report(spark, number, report, folder, single_file)
         for number, report in enumerate(reports, start=1)
     ]
-    return small_frame(spark, outcomes, "query_no int, status string, file_name string, row_count long")
 
 
 def reports_in(spark: SparkSession, folder: str) -> list[SqlReport]:
@@ -99,18 +106,20 @@ def reports_in(spark: SparkSession, folder: str) -> list[SqlReport]:
 
 
 def _run_report(
-    spark: SparkSession, sql: str, folder: str, name: str, single_file: bool
-) -> tuple[str, str | None, int]:
+    spark: SparkSession, number: int, report: SqlReport, folder: str, single_file: bool
+) -> ReportOutcome:
+    name = report.name or f"query_{number}"
     try:
-        result = checkpoint(spark.sql(sql))
+        result = checkpoint(spark.sql(report.sql))
         if not has_rows(result):
             log.info("The report %s has no rows", name)
-            return "empty", None, 0
+            return ReportOutcome(number, "empty")
         written = export_csv(result, folder, name, byte_order_mark=True, single_file=single_file)
-        return "written", _file_name(name), written
     except (PySparkException, Py4JJavaError, ValueError) as error:
         log.error("The report %s failed: %s", name, error)
-        return "failed", None, 0
+        return ReportOutcome(number, "failed")
+    log.info("Wrote %d rows of the report %s", written, name)
+    return ReportOutcome(number, "written", _file_name(name), written)
 
 
 def _file_name(name: str) -> str:

@@ -1,5 +1,6 @@
 """SQL databases as a source and a sink: a database of Spark's catalog, or one reached by JDBC."""
 
+import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.columns import quoted
 from starloom.workspace import has_rows, materialize, scratch_folder
 
+_SWITCHING_DATABASE = threading.Lock()
+
 
 class Database(ABC):
     """Named tables that can be replaced, appended to and queried."""
@@ -66,12 +69,13 @@ class CatalogDatabase(Database):
     def query(self, sql: str) -> DataFrame:
         """The result of Spark SQL in which plain table names mean this database's tables."""
         catalog = self.spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(self.name)
-        try:
-            return self.spark.sql(sql)
-        finally:
-            catalog.setCurrentDatabase(previous)
+        with _SWITCHING_DATABASE:
+            previous = catalog.currentDatabase()
+            catalog.setCurrentDatabase(self.name)
+            try:
+                return self.spark.sql(sql)
+            finally:
+                catalog.setCurrentDatabase(previous)
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         rows.write.saveAsTable(self._qualified(table), format="parquet", mode=mode)

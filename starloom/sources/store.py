@@ -9,8 +9,7 @@ A store expects one writing job at a time.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -135,14 +134,18 @@ class Store:
             unchanged = stored.where(folder.isin(touched)).join(changed, key, "left_anti")
             self._write(table, unchanged.unionByName(placed).select(stored.columns))
 
-    @contextmanager
-    def views(self, tables: Iterable[Table]) -> Iterator[None]:
-        """Within the block, SQL in this session can name the tables, as they are at its start."""
-        with ExitStack() as cleanup:
-            for table in tables:
-                self.read(table).createTempView(table.name)
-                cleanup.callback(self.spark.catalog.dropTempView, table.name)
-            yield
+    def sql_session(self, tables: Iterable[Table]) -> SparkSession:
+        """A session with this one's settings in which SQL can name the tables, as they are now.
+
+        Being separate, it neither hides nor collides with views of the same names.
+        """
+        session = self.spark.newSession()
+        for name, value in self.spark.conf.getAll.items():
+            if session.conf.isModifiable(name):
+                session.conf.set(name, value)
+        for table in tables:
+            Store(session, self.root).read(table).createTempView(table.name)
+        return session
 
     def _write(self, table: Table, rows: DataFrame) -> int:
         counter = RowCounter()

@@ -1,5 +1,6 @@
 """Reading newly arrived files as a stream, and working such a stream off."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,6 +11,8 @@ from starloom import filesystem
 from starloom.session import settings
 from starloom.sources.store import Store, Table
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -52,7 +55,7 @@ def drain_aggregate(aggregate: DataFrame, store: Store, table: Table, state_part
     writer = aggregate.writeStream.outputMode("complete")
     writer = writer.foreachBatch(lambda rows, _: store.replace(table, rows))
     # A query keeps one state store per shuffle partition that the session has when it first starts.
-    with settings(store.spark, {"spark.sql.shuffle.partitions": state_partitions}):
+    with _STARTING, settings(store.spark, {"spark.sql.shuffle.partitions": state_partitions}):
         query = _start(writer, job_state(store, table.name))
     _finish(query)
 

@@ -18,7 +18,6 @@ from starloom.plans import (
     warehouse,
     warehouse_sql,
 )
-from tests.support import assert_matches_sql
 
 IN_ORDER = {
     sales.top_customers: sales_sql.TOP_CUSTOMERS,

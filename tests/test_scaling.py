@@ -91,6 +91,17 @@ def test_a_small_batch_does_not_shuffle_the_history(spark):
     assert re.search("BroadcastHashJoin .* LeftSemi", plan)
 
 
+@pytest.mark.parametrize("query", [sales.top_customers, sales.top_products, sales.top_customer_activity])
+def test_rankings_broadcast_only_their_top_rows(spark, sample_folder, query):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(query(spark, sample_folder))
+    assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plan)
+    broadcasts = plan.split("BroadcastExchange")[1:]
+    assert broadcasts
+    for below in broadcasts:
+        assert re.search(r"TakeOrderedAndProject\(limit=|LeftSemi", below.partition("FileScan")[0])
+
+
 def test_only_the_needed_columns_are_read(spark, sample_folder):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         listens = executed_plan(music.monthly_listens(spark, sample_folder))
@@ -104,7 +115,7 @@ def test_only_the_needed_columns_are_read(spark, sample_folder):
     [
         cleaning.cleaning_counts,
         quality.broken_business_rules,
-        sales.top_customer_activity,
+        sales.customers_without_orders,
         sales.customer_summary,
         sales.category_city_revenue,
         sales.product_conversion,

@@ -132,7 +132,7 @@ def test_reports_go_on_after_a_failure_and_replace_only_what_they_write(spark, t
         SqlReport("SELECT 'я' AS v", "named"),
         SqlReport("SELECT 1 AS v", "../outside"),
     ]
-    assert tuples(export.run_reports(spark, reports, output)) == [
+    assert export.run_reports(spark, reports, output) == [
         (1, "failed", None, 0),
         (2, "written", "query_2.csv", 3),
         (3, "failed", None, 0),

@@ -148,30 +148,30 @@ def test_the_integrity_check_finds_what_a_careless_writer_did(spark, store):
     ]
 
 
-def test_an_unreadable_export_keeps_its_staging_table(store, tmp_path):
+def test_an_unreadable_export_keeps_its_staging_table(spark, store, tmp_path):
     record = '{"order_id": 1.0, "product_id": 2, "unit_price": 5, "order_timestamp": "2024-01-01"}'
     (tmp_path / "orders.json").mkdir()
     (tmp_path / "orders.json" / "1.json").write_text(f"[{record}]")
-    assert etl.run_etl(tmp_path, Warehouse(store)).sources_read == ["orders"]
+    assert etl.run_etl(spark, tmp_path, store.root).sources_read == ["orders"]
 
     (tmp_path / "orders.json" / "2.json").write_text("[{")
     (tmp_path / "customers.csv").write_text("Customer ID,Full Name\n1,First\n1.0,Second\n")
-    assert etl.run_etl(tmp_path, Warehouse(store)).sources_read == ["customers"]
+    assert etl.run_etl(spark, tmp_path, store.root).sources_read == ["customers"]
     assert column(store.read(tables.STG_ORDERS), "order_id") == ["1"]
     assert column(store.read(tables.STG_CUSTOMERS), "full_name") == ["First"]
 
 
-def test_nothing_is_written_without_a_source(store, tmp_path):
+def test_nothing_is_written_without_a_source(spark, store, tmp_path):
     (tmp_path / "customers.csv").write_text("customer_id\n")
-    assert etl.run_etl(tmp_path, Warehouse(store)) == etl.EtlRun()
+    assert etl.run_etl(spark, tmp_path, store.root) == etl.EtlRun()
     assert not Path(store.root).exists()
 
 
-def test_a_failed_staging_write_fails_the_run(store, tmp_path):
+def test_a_failed_staging_write_fails_the_run(spark, store, tmp_path):
     (tmp_path / "customers.csv").write_text("customer_id\n1\n")
     Path(store.root).write_text("a file where the folder should be")
     with pytest.raises(Exception, match="not a directory"):
-        etl.run_etl(tmp_path, Warehouse(store))
+        etl.run_etl(spark, tmp_path, store.root)
 
 
 def test_the_sql_reports_equal_the_dataframe_reports(spark, awkward_folder):
@@ -185,10 +185,10 @@ def test_the_sql_reports_equal_the_dataframe_reports(spark, awkward_folder):
         reports.top_customer_activity(orders, events),
         reports.customers_without_orders(customers, orders),
     ]
-    with warehouse.store.views(tables.STAR_SCHEMA):
-        for name, report in zip(sql_reports.SALES_REPORTS, expected, strict=True):
-            result = spark.sql(sql_reports.sales_report_sql(name))
-            assert (result.dtypes, result.collect()) == (report.dtypes, report.collect())
+    session = warehouse.store.sql_session(tables.STAR_SCHEMA)
+    for name, report in zip(sql_reports.SALES_REPORTS, expected, strict=True):
+        result = session.sql(sql_reports.sales_report_sql(name))
+        assert (result.dtypes, result.collect()) == (report.dtypes, report.collect())
     assert not spark.catalog.tableExists("fact_order")
 
 
