@@ -20,6 +20,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
 
+def total_size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files under a folder; 0 if there is no such path."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength() if system.exists(path) else 0
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, path = _resolve(spark, folder)
     if not system.mkdirs(path):

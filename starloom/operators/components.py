@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import skew_join
+from starloom.operators.salting import SALT, Salting, spark_splits_hot_keys
 from starloom.session import ship_with_tasks
 from starloom.workspace import RowCounter, materialize
 
@@ -63,14 +64,15 @@ def _roots_per_vertex(edges: DataFrame, edges_in_memory: int) -> DataFrame:
     of chunks, whatever its degree.
     """
     kind = edges.schema["a"].dataType.simpleString()
+    edges = edges.withColumn("anchor", F.least(F.xxhash64("a"), F.xxhash64("b")))
+    if spark_splits_hot_keys(edges.sparkSession):
+        placed = edges.hint("rebalance", "anchor")
+    else:
+        hubs = Salting(edges, ["anchor"], min_rows=edges_in_memory)
+        placed = hubs.spread(edges).repartition("anchor", SALT)
     # The sort makes a task that is run again after a lost executor cut the same chunks. Roots from
     # two different cuts, each read by some of the next stage's tasks, would not fit together.
-    placed = (
-        edges.withColumn("anchor", F.least(F.xxhash64("a"), F.xxhash64("b")))
-        .hint("rebalance", "anchor")
-        .sortWithinPartitions("anchor", "a", "b")
-        .drop("anchor")
-    )
+    placed = placed.sortWithinPartitions("anchor", "a", "b").select("a", "b")
     merge = partial(_merge_in_chunks, chunk_size=edges_in_memory)
     return (
         placed.mapInArrow(merge, f"vertex {kind}, root {kind}")

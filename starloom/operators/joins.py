@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.salting import SALT, Salting, spark_splits_hot_keys
+
 Keys = str | Sequence[str]
 
 
@@ -19,23 +21,26 @@ def key_list(keys: Keys) -> list[str]:
 def skew_join(
     rows: DataFrame, other: DataFrame, keys: Keys, how: str = "inner", *, match_nulls: bool = False
 ) -> DataFrame:
-    """``rows.join(other, keys, how)``, in a form whose hot keys Spark is always able to split.
+    """``rows.join(other, keys, how)``, with the rows of a hot key spread over many tasks.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle and
     no later step relies on the join's partitioning. A plain join loses that as soon as ``other``
     was grouped or deduplicated by the same key, which is the usual case for a dimension, and one
     task then gets the whole hot key. Null-safe equality partitions by expressions of its own, so
-    both conditions hold whatever comes before and after.
+    both conditions hold whatever comes before and after. Without adaptive execution, the hot keys
+    are salted instead.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, with the hot keys in ``rows``.
     Null keys match nothing unless ``match_nulls`` is set.
     """
-    other_keys = {key: f"_other_{key}" for key in key_list(keys)}
+    keys = key_list(keys)
     if not match_nulls:
-        for key in other_keys:
+        for key in keys:
             other = other.where(F.isnotnull(key))
-    equal = [F.equal_null(key, other_key) for key, other_key in other_keys.items()]
-    return rows.join(other.withColumnsRenamed(other_keys), equal, how).drop(*other_keys.values())
+    if spark_splits_hot_keys(rows.sparkSession):
+        return _null_safe_join(rows, other, keys, how)
+    salting = Salting(rows, keys)
+    return _null_safe_join(salting.spread(rows), salting.replicate(other), [*keys, SALT], how).drop(SALT)
 
 
 def lookup_or_default(rows: DataFrame, dimension: DataFrame, key: str, default: str) -> DataFrame:
@@ -66,3 +71,9 @@ def absent_from(batch: DataFrame, history: DataFrame, keys: Keys) -> DataFrame:
     keys = key_list(keys)
     known = history.select(keys).join(batch.select(keys), keys, "left_semi")
     return batch.join(known, keys, "left_anti").select(batch.columns)
+
+
+def _null_safe_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
+    other_keys = {key: f"_other_{key}" for key in keys}
+    equal = [F.equal_null(key, other_key) for key, other_key in other_keys.items()]
+    return rows.join(other.withColumnsRenamed(other_keys), equal, how).drop(*other_keys.values())

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import Keys, key_list
-from starloom.workspace import RowCounter, materialize
+from starloom.session import small_frame
+from starloom.workspace import materialize
 
 
 def largest_first(measure: str, tie_break: str) -> list[Column]:
@@ -41,29 +42,39 @@ def top_fraction(rows: DataFrame, measure: str, tie_break: str, fraction: float)
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"The fraction must lie between 0 and 1, not {fraction}")
-    counter = RowCounter()
-    ranked = rows.orderBy(largest_first(measure, tie_break)).withColumns(
+    ranked = rank_rows(rows, largest_first(measure, tie_break), "_rank")
+    wanted = math.ceil(ranked.count() * Fraction(str(fraction)))
+    return ranked.where(F.col("_rank") <= wanted).drop("_rank")
+
+
+def rank_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number rows from 1 in an order without ties, by a range sort over many tasks."""
+    in_ranges = rows.orderBy(*order).withColumns(
         {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     )
-    ranked = materialize(counter.attach(ranked), "ranking")
-    wanted = math.ceil(counter.count * Fraction(str(fraction)))
-    numbered = number_rows(ranked, F.col("_range"), F.col("_position"), "_rank")
-    return numbered.where(F.col("_rank") <= wanted).select(rows.columns)
+    stored = materialize(in_ranges, "ranking")
+    return number_rows(stored, F.col("_range"), F.col("_position"), name).drop("_range", "_position")
 
 
 def number_rows(rows: DataFrame, block: Column, position: Column, name: str) -> DataFrame:
-    """Number rows from 1, by block and then by position, leaving them where they are.
+    """Number rows from 1, by block and then by position.
 
-    A block is what one task produced, such as a file split or a sorted range, and positions must
-    be consecutive within it. Only the list of block sizes is ever sorted. The rows are read
-    twice, so they should be stored.
+    A block is what one task produced, such as a file split or a sorted range. As in
+    ``zipWithIndex``, one count per block is collected and turned into offsets. Only if positions
+    have gaps are the blocks shuffled, to close them. The rows are read twice, so store them first.
     """
     rows = rows.withColumn("_block", block)
-    blocks = rows.groupBy("_block").agg(F.count("*").alias("size"), F.max(position).alias("last"))
-    rows_so_far = F.sum("size").over(Window.orderBy("_block"))
-    shifts = blocks.select("_block", (rows_so_far - F.col("last")).alias("_shift"))
+    blocks = rows.groupBy("_block").agg(F.count("*"), F.min(position), F.max(position)).collect()
+    has_gaps = any(last - first >= size for _, size, first, last in blocks)
+    if has_gaps:
+        position = F.row_number().over(Window.partitionBy("_block").orderBy(position))
+    shifts, rows_so_far = [], 0
+    for block_id, size, _, last in sorted(blocks):
+        rows_so_far += size
+        shifts.append((block_id, rows_so_far - (size if has_gaps else last)))
+    schema = f"_block {rows.schema['_block'].dataType.simpleString()}, _shift long"
     return (
-        rows.join(materialize(shifts, "block-shifts"), "_block")
+        rows.join(small_frame(rows.sparkSession, shifts, schema), "_block")
         .withColumn(name, position + F.col("_shift"))
         .drop("_block", "_shift")
     )

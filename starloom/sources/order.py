@@ -15,7 +15,7 @@ from starloom.workspace import materialize
 
 
 def place_in_file(file: Column, position: Column, split: Column | None = None) -> Column:
-    """The ``src_order`` of a record. Positions must be consecutive within a split of a file."""
+    """The ``src_order`` of a record, from its position within a file or within one split of it."""
     split = F.lit(0) if split is None else split
     return F.struct(
         file.alias("file"), split.cast("long").alias("split"), position.cast("long").alias("position")
@@ -31,10 +31,13 @@ def place_in_scan() -> Column:
     )
 
 
+def number_in_file_order(records: DataFrame, name: str) -> DataFrame:
+    """Store a reader's records, and add their number from 1."""
+    place = F.col(SOURCE_ORDER)
+    return number_rows(materialize(records, "records"), place.dropFields("position"), place["position"], name)
+
+
 def with_row_numbers(records: DataFrame, name: str = "row_no") -> DataFrame:
-    """Replace the ``src_order`` of a reader's unfiltered result with a leading number from 1."""
+    """Replace the ``src_order`` of a reader's records with a leading number from 1."""
     fields = [quoted(field) for field in records.columns if field != SOURCE_ORDER]
-    place = F.col(SOURCE_ORDER)
-    parsed = materialize(records, "records")
-    numbered = number_rows(parsed, place.dropFields("position"), place["position"], name)
-    return numbered.select(name, *fields)
+    return number_in_file_order(records, name).select(name, *fields)

@@ -1,0 +1,68 @@
+"""Reading one huge file with many tasks, although quoted text may contain its record terminator.
+
+Spark cuts the file at every terminator, which any task can do on its own. A piece with an odd
+number of quotes opens or closes a quoted text, so, in file order, the first and second such piece
+bound one record, the third and fourth the next, and so on. Only those pieces are shuffled, to be
+glued together again.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starloom import filesystem
+from starloom.operators.cleaning import SOURCE_ORDER
+from starloom.operators.ranking import rank_rows
+from starloom.sources.order import number_in_file_order, place_in_scan
+from starloom.workspace import has_rows, materialize
+
+# A record of more pieces than this points to a stray quote, not to a long text.
+_MOST_PIECES = 10_000
+
+
+@dataclass(frozen=True)
+class RecordSyntax:
+    """The character that ends a record, and patterns for a whole record and an escaped character."""
+
+    terminator: str
+    record: str
+    escape: str | None = None
+
+
+def has_file_above(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether the file, or any file of the folder, has more bytes than ``size``."""
+    if filesystem.total_size(spark, path) <= size:
+        return False
+    return has_rows(spark.read.format("binaryFile").load(path).where(F.col("length") > size))
+
+
+def split_records(spark: SparkSession, path: str, syntax: RecordSyntax) -> DataFrame | None:
+    """``(text, src_order)`` for every record of the files, without its terminator.
+
+    Returns ``None`` if any of the input does not keep to the syntax. It cannot then be cut safely
+    and has to be read from start to end.
+    """
+    scan = spark.read.text(path, lineSep=syntax.terminator)
+    unescaped = F.regexp_replace("value", syntax.escape, "") if syntax.escape else F.col("value")
+    is_bound = (F.regexp_count(unescaped, F.lit('"')) % 2 == 1).alias("is_bound")
+    pieces = scan.select(F.col("value").alias("text"), is_bound, place_in_scan())
+    pieces = number_in_file_order(pieces, "piece")
+
+    bounds = rank_rows(pieces.where("is_bound").select("piece"), ["piece"], "bound")
+    spans = bounds.groupBy(F.ceil(F.col("bound") / 2).alias("span")).agg(
+        F.min("piece").alias("first"), F.max("piece").alias("last")
+    )
+    if has_rows(spans.where(F.col("last") - F.col("first") >= _MOST_PIECES)):
+        return None
+
+    cut = materialize(spans.select("span", F.explode(F.sequence("first", "last")).alias("piece")), "spans")
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "text")))["text"]
+    glued = (
+        pieces.join(cut, "piece")
+        .groupBy("span", f"{SOURCE_ORDER}.file")
+        .agg(F.array_join(in_order, syntax.terminator).alias("text"), F.min(SOURCE_ORDER).alias(SOURCE_ORDER))
+    )
+    whole = pieces.join(cut, "piece", "left_anti")
+    records = whole.select("text", SOURCE_ORDER).union(glued.select("text", SOURCE_ORDER))
+    return None if has_rows(records.where(~F.col("text").rlike(rf"\A(?:{syntax.record})\z"))) else records

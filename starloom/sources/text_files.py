@@ -4,21 +4,36 @@ Each takes a file or a folder of files and returns every field as text, exactly
 ``src_order``. Types are left to cleaning, so that one bad value cannot retype a column.
 """
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from starloom.functions.text import null_if_in
+from starloom.operators.cleaning import SOURCE_ORDER
 from starloom.operators.columns import quoted, standard_name, standardize_columns
 from starloom.sources.order import place_in_file, place_in_scan
+from starloom.sources.splitting import RecordSyntax, has_file_above, split_records
+from starloom.workspace import has_rows, materialize
 
 # The CSV field values that mean "no value".
 NULL_TOKENS = ("", "N/A", "n/a", "NA", "NaN", "nan", "NULL", "null", "None")
 
+# The file sizes in bytes from which the extra passes of ``split_records`` are worth their cost.
+SPLIT_CSV_ABOVE = 2**31
+SPLIT_JSON_ABOVE = 2**27
+
+_CSV_FIELD = r'(?:(?:"[^"]*+")++|[^"\r\n{separator}]*+)'
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# An object without nested values, with the bracket or comma before it; or else the array's end.
+_JSON_ARRAY_END = r"\s*+\[?\s*+\]\s*+"
+_FLAT_JSON = RecordSyntax("}", rf'\s*+[\[,]\s*+\{{(?:[^"{{]++|{_JSON_STRING})*+|{_JSON_ARRAY_END}', r"\\.")
+
 # From the end of the last match: everything up to the next number outside a string, and the number.
-_NEXT_JSON_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
+_NEXT_JSON_NUMBER = rf'\G((?:[^"0-9-]++|{_JSON_STRING})*+)([0-9-][0-9.eE+-]*+)'
 
 
 def text_schema(columns: Sequence[str]) -> StructType:
@@ -33,14 +48,15 @@ def read_csv(
     separator: str = ",",
     null_tokens: Sequence[str] = NULL_TOKENS,
     multiline: bool = True,
+    split_above: int = SPLIT_CSV_ABOVE,
 ) -> DataFrame:
     """Read UTF-8 CSV files that all have the same header, under standardised column names.
 
     Declared ``columns`` are found by name, wherever they stand; one that the header lacks stays
     absent. Without them every column is returned.
 
-    A file whose quoted fields may hold line breaks cannot be split, so it is read by one task.
-    Pass ``multiline=False`` for exports without such fields, and large files are read in parallel.
+    Quoted fields may hold line breaks, so each file is read by one task unless one has more than
+    ``split_above`` bytes. If no field does, ``multiline=False`` splits files at no extra cost.
     """
     reader = spark.read.options(
         header=True, sep=separator, escape='"', multiLine=multiline, enforceSchema=False
@@ -52,23 +68,29 @@ def read_csv(
     if columns is not None:
         wanted = [name for column in columns for name in header if standard_name(name) == column]
     fields = [null_if_in(F.col(quoted(name)), null_tokens).alias(name) for name in wanted]
-    records = reader.schema(text_schema(header)).csv(path)
-    return standardize_columns(records.select(*fields, place_in_scan()))
+    records = None
+    if multiline and has_file_above(spark, path, split_above):
+        records = _split_csv(spark, path, header, separator)
+    if records is None:
+        records = reader.schema(text_schema(header)).csv(path).select("*", place_in_scan())
+    return standardize_columns(records.select(*fields, SOURCE_ORDER))
 
 
-def read_json(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_json(
+    spark: SparkSession, path: str, columns: Sequence[str], *, split_above: int = SPLIT_JSON_ABOVE
+) -> DataFrame:
     """Read UTF-8 files that each hold one JSON array of records. Numbers keep their exact digits.
 
-    An array cannot be split and is parsed in memory, so a large export must come as many
-    documents, or as JSON Lines. A malformed document fails the read.
+    A document is parsed in the memory of one task. If one has more than ``split_above`` bytes and
+    no record has nested objects, they are cut into records instead. Malformed input fails the read.
     """
-    # Spark's multi-line reader either goes back to the file for the text of every number, which is
-    # twenty times slower, or passes it through a double. Quoting the numbers first avoids both.
-    document = F.regexp_replace(F.ltrim("value", F.lit("\ufeff")), _NEXT_JSON_NUMBER, '$1"$2"')
-    records = F.from_json(document, ArrayType(text_schema(columns)), {"mode": "FAILFAST"})
+    if has_file_above(spark, path, split_above) and (records := _split_json(spark, path, columns)):
+        return records
+    document = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
+    parsed = _parse_json(document, ArrayType(text_schema(columns)))
     return (
         spark.read.text(path, wholetext=True)
-        .select(F.col("_metadata.file_path"), F.posexplode(records).alias("position", "record"))
+        .select(F.col("_metadata.file_path"), F.posexplode(parsed).alias("position", "record"))
         .select("record.*", place_in_file(F.col("file_path"), F.col("position")))
     )
 
@@ -90,3 +112,46 @@ def read_xml(spark: SparkSession, path: str, columns: Sequence[str], *, element:
     )
     fields = [F.nullif(quoted(name), F.lit("")).alias(name) for name in columns]
     return records.select(*fields, place_in_scan())
+
+
+def _split_csv(spark: SparkSession, path: str, header: list[str], separator: str) -> DataFrame | None:
+    """The records of strictly quoted files with equal headers; ``None`` for any others."""
+    comma = re.escape(separator)
+    field = _CSV_FIELD.format(separator=comma)
+    syntax = RecordSyntax("\n", rf"{field}(?:{comma}{field})*+\r?")
+    if (lines := split_records(spark, path, syntax)) is None:
+        return None
+    lines = lines.withColumn("text", F.rtrim("text", F.lit("\r"))).where("text != ''")
+    first_line = F.min(F.struct(SOURCE_ORDER, "text")).alias("line")
+    openings = lines.where(f"{SOURCE_ORDER}.split = 0").groupBy(f"{SOURCE_ORDER}.file")
+    headers = materialize(openings.agg(first_line).select("line.*"), "headers")
+    if headers.select("text").distinct().count() > 1:
+        return None
+    cells = F.regexp_extract_all(F.concat("text", F.lit(separator)), F.lit(f"({field}){comma}"))
+    records = lines.join(headers, SOURCE_ORDER, "left_anti").select(cells.alias("cells"), SOURCE_ORDER)
+    values = (_unquoted(F.get("cells", place)).alias(name) for place, name in enumerate(header))
+    return records.select(*values, SOURCE_ORDER)
+
+
+def _unquoted(cell: Column) -> Column:
+    inside = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), inside).otherwise(cell)
+
+
+def _split_json(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame | None:
+    """The records of complete arrays of flat objects; ``None`` for any other input."""
+    if (pieces := split_records(spark, path, _FLAT_JSON)) is None:
+        return None
+    is_end = ~F.col("text").contains("{")
+    files = pieces.groupBy(f"{SOURCE_ORDER}.file").agg(F.count_if(is_end).alias("ends"))
+    if has_rows(files.where("ends != 1")):
+        return None
+    record = F.concat(F.substr("text", F.instr("text", "{")), F.lit("}"))
+    parsed = _parse_json(record, text_schema(columns))
+    return pieces.where(~is_end).select(F.inline(F.array(parsed)), SOURCE_ORDER)
+
+
+def _parse_json(text: Column, schema: DataType) -> Column:
+    # Spark's readers of whole documents either pass a number through a double or go back to the
+    # file for its text, which is twenty times slower. Quoting the numbers first avoids both.
+    return F.from_json(F.regexp_replace(text, _NEXT_JSON_NUMBER, '$1"$2"'), schema, {"mode": "FAILFAST"})

@@ -23,12 +23,17 @@ CLUSTER = {
 }
 
 
+@pytest.fixture(params=["true", "false"], ids=["adaptive", "salted"])
+def cluster(request, spark):
+    with settings(spark, {**CLUSTER, "spark.sql.adaptive.enabled": request.param}):
+        yield
+
+
 @pytest.fixture(params=[1, None], ids=["hot key", "hot null"])
-def hot(request, spark):
+def hot(request, spark, cluster):
     """Rows ``(k, v)`` of which a third have the same key."""
     key = F.when(F.col("id") % 3 == 0, request.param).otherwise(F.col("id"))
-    with settings(spark, CLUSTER):
-        yield spark.range(0, ROWS, 1, 16).select(key.alias("k"), F.xxhash64("id").alias("v"))
+    return spark.range(0, ROWS, 1, 16).select(key.alias("k"), F.xxhash64("id").alias("v"))
 
 
 def busiest_share(result) -> float:
@@ -44,6 +49,22 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_split_it(spark, hot):
     assert busiest_share(joins.skew_join(hot, dimension, "k", "left")) < 0.1
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_spreading_a_hot_key_changes_no_row(spark, hot, how):
+    other = spark.range(ROWS).selectExpr("CAST(id div 2 AS INT) AS k", "id AS w")
+    spread, plain = (
+        result.agg(F.count("*"), F.sum(F.hash(*result.columns))).first()
+        for result in (joins.skew_join(hot, other, "k", how), hot.join(other, "k", how))
+    )
+    assert spread == plain
+
+
+def test_the_edges_of_a_hub_are_merged_in_many_tasks(spark, cluster):
+    star = spark.range(0, ROWS, 1, 16).selectExpr(f"{ROWS}L AS a", "id AS b")
+    labels = components.connected_components(star, "a", "b", edges_in_memory=20_000)
+    assert tuples(labels.groupBy("component").count()) == [(0, ROWS + 1)]
+
+
 def test_a_hot_group_is_labelled_and_flagged_by_many_tasks(hot):
     assert busiest_share(dedup.with_group_minimum(hot, "k", "v", "least")) < 0.1
     assert busiest_share(dedup.flag_duplicates(hot, "k")) < 0.1

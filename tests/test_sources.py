@@ -15,6 +15,8 @@ from starloom.sources.text_files import NULL_TOKENS, read_csv, read_json, read_j
 from starloom.sources.xlsx import read_xlsx
 from tests.made_up_tables import ODD_TEXTS
 
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8k"}
+
 
 def in_file_order(records) -> list[tuple]:
     numbered = sorted(map(tuple, with_row_numbers(records).collect()))
@@ -85,6 +87,43 @@ def test_json_keeps_the_text_of_numbers_and_strings(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_huge_csv_file_is_read_by_many_tasks(spark, tmp_path, line_end):
+    rows = [(left, right) for left in [*ODD_TEXTS, "a\n" * 3000] for right in ODD_TEXTS]
+    for name, part in [("b.csv", rows[100:]), ("a.csv", rows[:100])]:
+        with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file, delimiter="^", lineterminator=line_end).writerows([("A", "b\nb"), [], *part])
+    with settings(spark, SMALL_SPLITS):
+        records = read_csv(spark, str(tmp_path), separator="^", split_above=1000)
+        assert records.rdd.getNumPartitions() > 5
+    assert in_file_order(records) == [tuple(None if v in NULL_TOKENS else v for v in row) for row in rows]
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+def test_a_huge_json_array_is_read_by_many_tasks(spark, tmp_path, indent):
+    texts = [*ODD_TEXTS, "}", "},{", '\\"}', "}\\", "}" * 9000]
+    objects = [{"a": left, "b": right, "c": [1]} for left in texts for right in texts[:-1]]
+    write(tmp_path / "1.json", "[ ]\n")
+    write(tmp_path / "2.json", json.dumps(objects[:-40], indent=indent))
+    with settings(spark, SMALL_SPLITS):
+        records = read_json(spark, str(tmp_path), ["a", "b"], split_above=1000)
+        assert records.rdd.getNumPartitions() > 5
+    assert in_file_order(records) == [(record["a"], record["b"]) for record in objects[:-40]]
+
+
+@pytest.mark.parametrize("rows", [['5" disk,1', "x,2"], ['5" disk,1', "x,2", '3" disk,3']])
+def test_a_huge_csv_file_with_stray_quotes_is_read_from_start_to_end(spark, tmp_path, rows):
+    records = read_csv(spark, write(tmp_path / "a.csv", "\n".join(["a,b", *rows])), split_above=1)
+    assert in_file_order(records) == [tuple(row.split(",")) for row in rows]
+
+
+def test_a_huge_json_array_that_cannot_be_cut_is_read_whole(spark, tmp_path):
+    nested = write(tmp_path / "1.json", '[{"x": [{"a": 0}, {"a": 0}], "a": 1}, {"a": 2}]')
+    assert in_file_order(read_json(spark, nested, ["a"], split_above=1)) == [("1",), ("2",)]
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_json(spark, write(tmp_path / "2.json", '[{"a": 1}, {"a": 2}'), ["a"], split_above=1).collect()
+
+
 def test_xml_fields_are_children_or_attributes_at_any_depth(spark, tmp_path):
     document = """<?xml version="1.0" encoding="UTF-8"?>
         <events>
