@@ -81,18 +81,21 @@ class Warehouse:
     def load(
         self, targets: Iterable[Table] = tables.STAR_SCHEMA, run_time: datetime | None = None
     ) -> list[TableLoad]:
-        """Load the dimensions among ``targets`` and then the facts, each group side by side."""
+        """Store the dimensions among ``targets``, then the facts, then the marks."""
         targets, run_time = list(targets), run_time or utc_now()
         self.store.create([*targets, ETL_CONTROL])
         marks = self.marks()
-        loads = {}
+        spark, inserted = self.store.spark, {}
+
+        def store_rows(table: Table) -> int:
+            return self._insert_due_rows(table, marks[table])
+
+        def conclude(table: Table) -> TableLoad:
+            return self._conclude(table, inserted[table], marks[table], run_time)
+
         for group in (tables.DIMENSIONS, tables.FACTS):
-            loads |= map_together(
-                self.store.spark,
-                lambda table: self._load_table(table, marks[table], run_time),
-                (table for table in group if table in targets),
-            )
-        return list(loads.values())
+            inserted |= map_together(spark, store_rows, (table for table in group if table in targets))
+        return list(map_together(spark, conclude, inserted).values())
 
     def marks(self) -> dict[Table, Mark]:
         """The mark of every table of the star schema; one never stored is at 1900-01-01."""
@@ -138,18 +141,20 @@ class Warehouse:
 
     def insert_dates(self, moments: Iterable[DataFrame]) -> int:
         """Add to the calendar the new dates of some one-column tables of timestamps."""
-        days = star.calendar_days(moments)
-        return self.store.append(DIM_DATE, days.join(self.store.read(DIM_DATE), "date_id", "left_anti"))
+        return self.store.insert_if_absent(DIM_DATE, star.calendar_days(moments))
 
-    def _load_table(self, table: Table, mark: Mark, run_time: datetime) -> TableLoad:
+    def _insert_due_rows(self, table: Table, mark: Mark) -> int:
         if table is DIM_DATE:
-            inserted = self.insert_dates(
-                self.staged(fact).select(star.TIME_COLUMNS[fact]) for fact in tables.FACTS
-            )
-        else:
-            inserted = self.insert(table, self._due_rows(table, mark))
-        row_count = self.store.count(table)
+            moments = (self.staged(fact).select(star.TIME_COLUMNS[fact]) for fact in tables.FACTS)
+            return self.insert_dates(moments)
+        due = star.is_after_mark(table, max(mark.time - self.policy.lookback, star.FIRST_MARK))
+        if table is DIM_CUSTOMER and self.policy.include_undated:
+            due |= F.isnull(star.TIME_COLUMNS[table])
+        return self.insert(table, self.staged(table).where(due))
 
+    def _conclude(self, table: Table, inserted: int, mark: Mark, run_time: datetime) -> TableLoad:
+        """Move the mark of a table that has grown since the mark was stored."""
+        row_count = self.store.count(table)
         # Comparing counts, rather than asking whether this run inserted anything, also moves the
         # mark that an earlier run left behind when it stopped just after storing its rows.
         rows_loaded = row_count - (table in star.PLACEHOLDERS)
@@ -159,14 +164,6 @@ class Warehouse:
         log.info("Loaded %d new rows into %s", inserted, table.name)
         return TableLoad(table.name, inserted, row_count, mark.time if table in star.TIME_COLUMNS else None)
 
-    def _due_rows(self, table: Table, mark: Mark) -> DataFrame:
-        if table not in star.TIME_COLUMNS:
-            return self.staged(table)
-        due = star.is_after_mark(table, max(mark.time - self.policy.lookback, star.FIRST_MARK))
-        if self.policy.include_undated:
-            due |= F.isnull(star.TIME_COLUMNS[table])
-        return self.staged(table).where(due)
-
     def _next_mark_time(self, table: Table, mark: Mark, run_time: datetime) -> datetime:
         if table not in star.TIME_COLUMNS:
             return run_time

@@ -74,7 +74,7 @@ class Store:
                 raise ValueError(f"{table.name} is stored as ({stored}), not as ({table.schema})")
 
     def has_rows(self, table: Table) -> bool:
-        return any("=" in name for name in filesystem.names_in(self.spark, self.location(table)))
+        return bool(self._folders(table))
 
     def read(self, table: Table, where: Column | str | None = None) -> DataFrame:
         """The table's rows as of now; none if it is absent. ``where`` may name partitions."""
@@ -108,16 +108,18 @@ class Store:
 
         This is for unpartitioned tables that are only ever replaced.
         """
-        stored = {name for name in filesystem.names_in(self.spark, self.location(table)) if "=" in name}
-        if table.partitions or stored - {f"{LOAD}={_ONLY_LOAD}"}:
+        if table.partitions or self._folders(table) - {f"{LOAD}={_ONLY_LOAD}"}:
             raise ValueError(f"{table.name} is partitioned or appended to, so cannot be replaced")
         return self.write_load(table, rows, _ONLY_LOAD)
 
     def write_load(self, table: Table, rows: DataFrame, load: str) -> int:
         """Store rows under a load id and return their number. Repeating it doubles nothing."""
         folders = {name: F.expr(sql) for name, sql in table.partitions.items()}
-        rows = conform_columns(rows, table.columns).withColumns({**folders, LOAD: F.lit(load)})
-        return self._write(table, rows)
+        counter = RowCounter()
+        # The id is added last, where Spark can see that it is constant and need not be sorted by.
+        counted = counter.attach(conform_columns(rows, table.columns))
+        self._write(table, counted.withColumns({**folders, LOAD: F.lit(load)}))
+        return counter.count
 
     def update(self, table: Table, changed: DataFrame) -> None:
         """Replace the stored rows that have the keys of ``changed``, each where it is stored.
@@ -147,13 +149,9 @@ class Store:
             Store(session, self.root).read(table).createTempView(table.name)
         return session
 
-    def _write(self, table: Table, rows: DataFrame) -> int:
-        counter = RowCounter()
-        (
-            counter.attach(rows)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*table.partitions, LOAD)
-            .parquet(self.location(table))
-        )
-        return counter.count
+    def _folders(self, table: Table) -> set[str]:
+        return {name for name in filesystem.names_in(self.spark, self.location(table)) if "=" in name}
+
+    def _write(self, table: Table, rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*table.partitions, LOAD).parquet(self.location(table))

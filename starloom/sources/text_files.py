@@ -28,12 +28,13 @@ SPLIT_JSON_ABOVE = 2**27
 _CSV_FIELD = r'(?:(?:"[^"]*+")++|[^"\r\n{separator}]*+)'
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
-# An object without nested values, with the bracket or comma before it; or else the array's end.
+# An object without nested objects, with the bracket or comma before it; or else the array's end.
 _JSON_ARRAY_END = r"\s*+\[?\s*+\]\s*+"
 _FLAT_JSON = RecordSyntax("}", rf'\s*+[\[,]\s*+\{{(?:[^"{{]++|{_JSON_STRING})*+|{_JSON_ARRAY_END}', r"\\.")
 
-# From the end of the last match: everything up to the next number outside a string, and the number.
-_NEXT_JSON_NUMBER = rf'\G((?:[^"0-9-]++|{_JSON_STRING})*+)([0-9-][0-9.eE+-]*+)'
+# From the end of the last match: everything up to the next such token outside a string, and the token.
+_NEXT_JSON_NUMBER = rf'\G((?:[^"0-9-]++|-I|{_JSON_STRING})*+)([0-9-][0-9.eE+-]*+)'
+_NEXT_JSON_NAN = rf'\G((?:[^"N]++|{_JSON_STRING})*+)NaN'
 
 
 def text_schema(columns: Sequence[str]) -> StructType:
@@ -79,7 +80,9 @@ def read_csv(
 def read_json(
     spark: SparkSession, path: str, columns: Sequence[str], *, split_above: int = SPLIT_JSON_ABOVE
 ) -> DataFrame:
-    """Read UTF-8 files that each hold one JSON array of records. Numbers keep their exact digits.
+    """Read UTF-8 files that each hold one JSON array of records.
+
+    ``columns`` are the exact field names. Numbers keep their exact digits, and a bare ``NaN`` is null.
 
     A document is parsed in the memory of one task. If one has more than ``split_above`` bytes and
     no record has nested objects, they are cut into records instead. Malformed input fails the read.
@@ -152,6 +155,8 @@ def _split_json(spark: SparkSession, path: str, columns: Sequence[str]) -> DataF
 
 
 def _parse_json(text: Column, schema: DataType) -> Column:
+    has_nan = text.contains(":NaN") | text.contains(": NaN")
+    text = F.when(has_nan, F.regexp_replace(text, _NEXT_JSON_NAN, "$1null")).otherwise(text)
     # Spark's readers of whole documents either pass a number through a double or go back to the
     # file for its text, which is twenty times slower. Quoting the numbers first avoids both.
     return F.from_json(F.regexp_replace(text, _NEXT_JSON_NUMBER, '$1"$2"'), schema, {"mode": "FAILFAST"})

@@ -62,7 +62,7 @@ def has_rows(rows: DataFrame) -> bool:
 class RowCounter:
     """Counts rows while they are written, which saves a second pass.
 
-    Attach it last, directly before the write: only there does a retried task count once.
+    Attach it after the last shuffle: only in the writing stage does a retried task count once.
     """
 
     def __init__(self) -> None:

@@ -77,12 +77,15 @@ def test_order_survives_splitting_a_file(spark, tmp_path, kind):
 def test_json_keeps_the_text_of_numbers_and_strings(spark, tmp_path):
     numbers = '\N{BYTE ORDER MARK}[\n{"a": 9007199254740993.10, "x": [1]},\n{"b": -1E+2, "a": null}, {}]'
     write(tmp_path / "1.json", numbers)
-    write(tmp_path / "2.json", "[]")
+    write(tmp_path / "0.json", "[]")
+    write(tmp_path / "2.json", '[{"a": NaN, "b": "x: NaN"}, {"x": -Infinity, "a": 1.50}]')
     write(tmp_path / "3.json", json.dumps([{"a": text, "b": True} for text in [*ODD_TEXTS, '\\"7' * 9000]]))
     assert in_file_order(read_json(spark, str(tmp_path), ["a", "b"])) == [
         ("9007199254740993.10", None),
         (None, "-1E+2"),
         (None, None),
+        (None, "x: NaN"),
+        ("1.50", None),
         *((text, "true") for text in [*ODD_TEXTS, '\\"7' * 9000]),
     ]
 
