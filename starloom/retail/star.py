@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_parts, timestamp_literal
 from starloom.functions.numbers import line_total, money
-from starloom.operators.joins import lookup_or_default, skew_join
+from starloom.operators.joins import lookup_or_default, narrowed_to, skew_join
 from starloom.operators.sets import union_all
 from starloom.retail.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_EVENT, FACT_ORDER, FACT_PAYMENT
 from starloom.session import small_frame
@@ -92,7 +92,7 @@ def payment_facts(payments: DataFrame) -> DataFrame:
 
 def with_paying_customer(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Give payment facts the customer of their order, still to be resolved."""
-    ordered_by = orders.select("order_id", "customer_id")
+    ordered_by = narrowed_to(orders.select("order_id", "customer_id"), payments, "order_id")
     return skew_join(payments, ordered_by, "order_id", "left").select(*FACT_PAYMENT.columns)
 
 

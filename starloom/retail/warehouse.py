@@ -13,11 +13,13 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import fits_broadcast, narrowed_to
 from starloom.retail import star, tables
 from starloom.retail.feeds import ALL_FEEDS
 from starloom.retail.tables import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, ETL_CONTROL, FACT_ORDER, FACT_PAYMENT
 from starloom.session import map_together, small_frame
 from starloom.sources.store import Store, Table
+from starloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -124,8 +126,11 @@ class Warehouse:
             facts = star.with_paying_customer(star.payment_facts(cleaned), self.store.read(orders))
         else:
             facts = star.order_facts(cleaned) if table is FACT_ORDER else star.event_facts(cleaned)
-        dimensions = {key: self.store.read(dimension) for key, dimension in star.dimensions_of(table).items()}
-        return star.resolve_keys(facts, **dimensions)
+        members = {}
+        for key, dimension in star.dimensions_of(table).items():
+            stored = self.store.read(dimension).select(key)
+            members[key] = narrowed_to(stored, cleaned, key) if key in cleaned.columns else stored
+        return star.resolve_keys(facts, **members)
 
     def insert(self, table: Table, cleaned: DataFrame, orders: Table = tables.STG_ORDERS) -> int:
         """Insert the cleaned rows whose key is new, whatever the mark, and return their number."""
@@ -150,7 +155,11 @@ class Warehouse:
         due = star.is_after_mark(table, max(mark.time - self.policy.lookback, star.FIRST_MARK))
         if table is DIM_CUSTOMER and self.policy.include_undated:
             due |= F.isnull(star.TIME_COLUMNS[table])
-        return self.insert(table, self.staged(table).where(due))
+        rows = self.staged(table).where(due)
+        if mark.time > star.FIRST_MARK and table in star.TIME_COLUMNS and not fits_broadcast(rows):
+            # Spark takes the few rows after a mark to be as large as all of staging until they are stored.
+            rows = materialize(rows, "increment")
+        return self.insert(table, rows)
 
     def _conclude(self, table: Table, inserted: int, mark: Mark, run_time: datetime) -> TableLoad:
         """Move the mark of a table that has grown since the mark was stored."""

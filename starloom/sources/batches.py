@@ -4,12 +4,15 @@ Each batch writes only its own folder and reads only earlier ones. Running a bat
 stop at any point, therefore gives the same table: this is what makes the streams exactly-once.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom import filesystem
 from starloom.operators.dedup import keep_first
 from starloom.sources.store import LOAD, Store, Table
+from starloom.workspace import materialize
 
 
 class BatchTable:
@@ -30,7 +33,10 @@ class BatchTable:
 
     def rows_of(self, first: int, last: int) -> DataFrame:
         """What the batches from ``first`` to ``last`` wrote."""
-        return self.store.read(self.table, _batch_number().between(first, last))
+        return self._read(number for number in self.batches() if first <= number <= last).drop(LOAD)
+
+    def _read(self, batches: Iterable[int]) -> DataFrame:
+        return self.store.read_with_partitions(self.table, (f"{LOAD}={number}" for number in batches))
 
 
 class UpsertTable(BatchTable):
@@ -49,14 +55,14 @@ class UpsertTable(BatchTable):
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The newest row of each key, optionally as it was before a batch or for some keys only."""
         key = list(self.table.key)
-        batches = self.batches(before) or [-1]
-        first = max(filter(self._is_snapshot, batches), default=batches[0])
-        rows = self.store.read_with_partitions(self.table)
-        rows = rows.where(_batch_number().between(first, batches[-1]))
+        batches = self.batches(before)
+        snapshot = max(filter(self._is_snapshot, batches), default=0)
+        batches = [number for number in batches if number >= snapshot]
+        rows = self._read(batches)
         if keys is not None:
             rows = rows.join(keys, [rows[name].eqNullSafe(keys[name]) for name in key], "left_semi")
-        if first < batches[-1]:
-            rows = keep_first(rows, key, _batch_number().desc())
+        if len(batches) > 1:
+            rows = keep_first(rows, key, F.col(LOAD).cast("long").desc())
         return rows.drop(LOAD)
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
@@ -70,13 +76,13 @@ class UpsertTable(BatchTable):
     def accumulate(self, partial: DataFrame, batch: int, *merges: Column) -> None:
         """Fold one batch's partial aggregates into the stored ones, by aggregates such as sums."""
         if self.batches(before=batch):
-            stored = self.read(before=batch, keys=None if self._is_snapshot(batch) else partial)
+            if self._is_snapshot(batch):
+                stored = self.read(before=batch)
+            else:
+                partial = materialize(partial, "partial-aggregates")
+                stored = self.read(before=batch, keys=partial)
             partial = stored.unionByName(partial).groupBy(*self.table.key).agg(*merges)
         self.write(partial, batch)
 
     def _is_snapshot(self, batch: int) -> bool:
         return self.snapshot_every is not None and batch % self.snapshot_every == 0
-
-
-def _batch_number() -> Column:
-    return F.col(LOAD).cast("long")

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from starloom import filesystem
 from starloom.operators.columns import conform_columns, quoted
-from starloom.operators.joins import absent_from
+from starloom.operators.joins import absent_from, fits_broadcast
 from starloom.session import small_frame
-from starloom.workspace import RowCounter, scratch_folder
+from starloom.workspace import RowCounter, materialize, scratch_folder
 
 LOAD = "load"
 
@@ -81,19 +81,34 @@ class Store:
         rows = self.read_with_partitions(table)
         return (rows if where is None else rows.where(where)).drop(*table.partitions, LOAD)
 
-    def read_with_partitions(self, table: Table) -> DataFrame:
-        """The table's rows, followed by its partition columns and ``load``, all as text."""
+    def read_with_partitions(self, table: Table, folders: Iterable[str] | None = None) -> DataFrame:
+        """The table's rows, followed by its partition columns and ``load``, all as text.
+
+        Unlike a filter, naming ``folders`` spares listing the others and tells Spark the true size.
+        """
         schema = ", ".join([table.schema, *(f"{name} string" for name in (*table.partitions, LOAD))])
-        if not self.has_rows(table):
+        location = self.location(table)
+        if folders is None:
+            paths = [location] if self.has_rows(table) else []
+        else:
+            paths = [filesystem.join(location, folder) for folder in folders]
+        if not paths:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.location(table))
+        return self.spark.read.schema(schema).option("basePath", location).parquet(*paths)
 
     def count(self, table: Table) -> int:
         return self.read(table).count() if self.has_rows(table) else 0
 
     def unstored(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Those of the rows whose key the table does not hold yet."""
-        return absent_from(rows, self.read(table), table.key) if self.has_rows(table) else rows
+        """Those of the rows whose key the table does not hold yet.
+
+        Against a large table they are computed at once, so that it is scanned only one time.
+        """
+        if not self.has_rows(table):
+            return rows
+        keys = self.read(table).select(*table.key)
+        new = absent_from(rows, keys, table.key)
+        return new if fits_broadcast(keys) else materialize(new, "new-rows")
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows and return their number."""

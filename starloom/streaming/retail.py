@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import EXACT, MONEY_TOTAL, money_total
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import narrowed_to, skew_join
 from starloom.retail import analytics, quality, reports, star
 from starloom.retail.feeds import ALL_FEEDS, EVENTS, ORDERS, PAYMENTS, Feed
 from starloom.retail.tables import (
@@ -106,7 +106,8 @@ def update_last_activity(landing: Landing, store: Store) -> DataFrame:
 
     def add(batch: CleanedBatch) -> None:
         facts = star.event_facts(batch.new(EVENTS).where(star.is_after_mark(FACT_EVENT)))
-        facts = star.resolve_keys(facts, customer_id=store.read(DIM_CUSTOMER))
+        customers = narrowed_to(store.read(DIM_CUSTOMER).select("customer_id"), facts, "customer_id")
+        facts = star.resolve_keys(facts, customer_id=customers)
         activity.accumulate(
             analytics.customer_activity(facts),
             batch.number,
@@ -132,8 +133,8 @@ def match_payments(landing: Landing, store: Store) -> DataFrame:
 
     def match(batch: CleanedBatch) -> None:
         arrived = batch.new(PAYMENTS).select(own_columns)
-        named = batch.so_far(ORDERS).join(arrived.select("order_id").distinct(), "order_id", "left_semi")
-        fresh = skew_join(arrived, order_details(named), "order_id", "left")
+        orders = narrowed_to(order_details(batch.so_far(ORDERS)), arrived, "order_id")
+        fresh = skew_join(arrived, orders, "order_id", "left")
         # An order comes only once, so every stored payment that names a new one is still waiting.
         waiting = payments.rows_of(0, batch.number - 1).where("NOT matched").select(own_columns)
         found_late = skew_join(waiting, order_details(batch.new(ORDERS)), "order_id")

@@ -6,10 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import components, dedup, joins, pairs
+from starloom.operators.cleaning import clean
 from starloom.plans import cleaning, forecast, identity, music, quality, sales
+from starloom.retail import staging
+from starloom.retail.feeds import ORDERS
+from starloom.retail.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, STG_ORDERS
+from starloom.retail.warehouse import Warehouse
 from starloom.session import settings
+from starloom.sources.batches import BatchTable
 from starloom.workspace import checkpoint
-from tests.support import executed_plan, tuples
+from tests.support import column, executed_plan, export, tuples
 
 ROWS = 300_000
 
@@ -112,6 +118,33 @@ def test_a_small_batch_does_not_shuffle_the_history(spark):
     assert re.search("BroadcastHashJoin .* LeftSemi", plan)
 
 
+def test_a_streamed_batch_only_scans_large_stored_tables(spark, store):
+    ids = spark.range(ROWS).select(F.col("id").cast("string"))
+    store.append(DIM_CUSTOMER, ids.toDF("customer_id"))
+    store.append(DIM_PRODUCT, ids.toDF("product_id"))
+    store.append(FACT_ORDER, ids.toDF("order_id").withColumn("date_id", F.current_date()))
+    arrivals = BatchTable(store, STG_ORDERS)
+    arrivals.write(ids.toDF("order_id"), 0)
+    orders = export(spark, "orders", "5", {"order_id": "new", "customer_id": "7", "product_id": "none"})
+    arrivals.write(clean(orders, ORDERS.rules), 1)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        new = joins.absent_from(arrivals.rows_of(1, 1), store.read(FACT_ORDER), "order_id")
+        facts = Warehouse(store).rows_for(FACT_ORDER, store.unstored(FACT_ORDER, arrivals.rows_of(1, 1)))
+        planned = "".join(step._jdf.queryExecution().executedPlan().toString() for step in (new, facts))
+        assert re.findall(r"(\w+Join) .* LeftSemi", planned) == ["BroadcastHashJoin"] * 3
+        assert tuples(facts, "order_id", "customer_id", "product_id") == [("new", "7", "UNKNOWN")]
+
+
+def test_an_increment_is_the_same_when_nothing_can_be_broadcast(spark, store):
+    with settings(spark, CLUSTER):
+        for end in (2, 4):
+            orders = ({"order_id": str(n), "order_timestamp": f"2024-01-{n}"} for n in range(1, end))
+            staging.stage(store, "orders", export(spark, "orders", *orders))
+            Warehouse(store).load([FACT_ORDER])
+    assert column(store.read(FACT_ORDER), "order_id") == ["1", "2", "3"]
+
+
 @pytest.mark.parametrize("query", [sales.top_customers, sales.top_products, sales.top_customer_activity])
 def test_rankings_broadcast_only_their_top_rows(spark, sample_folder, query):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
