@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -12,12 +14,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if the folder is absent."""
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside a folder, in no set order; none if the folder is absent."""
     system, path = _resolve(spark, folder)
-    if not system.exists(path):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(path))
+    if system.exists(path):
+        for entry in system.listStatus(path):
+            yield entry.getPath().getName()
 
 
 def total_size(spark: SparkSession, location: str) -> int:
@@ -61,5 +63,5 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -16,7 +16,7 @@ from starloom.retail.feeds import FEEDS
 from starloom.retail.tables import QUARANTINE
 from starloom.session import map_together
 from starloom.sources.store import Store
-from starloom.workspace import has_rows
+from starloom.workspace import RowCounter, has_rows
 
 log = logging.getLogger(__name__)
 
@@ -26,12 +26,12 @@ def stage(store: Store, name: str, raw: DataFrame) -> DataFrame:
 
     If no row survives cleaning, the previous staging table stays and the result is empty.
     """
-    feed = FEEDS[name]
-    kept = store.replace(feed.staging, cleaning.clean(raw, feed.rules))
+    feed, read = FEEDS[name], RowCounter()
+    kept = store.replace(feed.staging, cleaning.clean(read.attach(raw), feed.rules))
     if not kept:
         log.warning("No usable row in %s; keeping the previous %s", name, feed.staging.name)
         return store.read(feed.staging).limit(0)
-    log.info("Staged %d rows in %s", kept, feed.staging.name)
+    log.info("Staged %d rows in %s, out of %d read", kept, feed.staging.name, read.count)
     return store.read(feed.staging)
 
 

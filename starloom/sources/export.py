@@ -8,9 +8,11 @@ from typing import NamedTuple
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom import filesystem
+from starloom.operators.columns import quoted
 from starloom.workspace import RowCounter, checkpoint, has_rows
 
 log = logging.getLogger(__name__)
@@ -23,7 +25,7 @@ CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
 
@@ -62,6 +64,9 @@ def export_csv(
     stored = filesystem.names_in(rows.sparkSession, location)
     if not all(entry.startswith(("part-", "_SUCCESS", "_temporary")) for entry in stored):
         raise ValueError(f"{location} exists and is not an earlier export, so it is left alone")
+    # As text, a time shows a fraction of a second only if it has one.
+    if times := [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]:
+        rows = rows.withColumns({column: F.col(quoted(column)).cast("string") for column in times})
     if byte_order_mark:
         rows = rows.toDF(BYTE_ORDER_MARK + rows.columns[0], *rows.columns[1:])
     if single_file:
@@ -100,7 +105,7 @@ def reports_in(spark: SparkSession, folder: str) -> list[SqlReport]:
     """One report per ``.sql`` file of a folder, named after the file and in name order."""
     return [
         SqlReport(filesystem.read_text(spark, filesystem.join(folder, name)), name[: -len(".sql")])
-        for name in filesystem.names_in(spark, folder)
+        for name in sorted(filesystem.names_in(spark, folder))
         if name.endswith(".sql")
     ]
 

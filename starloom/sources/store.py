@@ -9,7 +9,7 @@ A store expects one writing job at a time.
 """
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -74,7 +74,7 @@ class Store:
                 raise ValueError(f"{table.name} is stored as ({stored}), not as ({table.schema})")
 
     def has_rows(self, table: Table) -> bool:
-        return bool(self._folders(table))
+        return any(self._folders(table))
 
     def read(self, table: Table, where: Column | str | None = None) -> DataFrame:
         """The table's rows as of now; none if it is absent. ``where`` may name partitions."""
@@ -123,7 +123,7 @@ class Store:
 
         This is for unpartitioned tables that are only ever replaced.
         """
-        if table.partitions or self._folders(table) - {f"{LOAD}={_ONLY_LOAD}"}:
+        if table.partitions or set(self._folders(table)) - {f"{LOAD}={_ONLY_LOAD}"}:
             raise ValueError(f"{table.name} is partitioned or appended to, so cannot be replaced")
         return self.write_load(table, rows, _ONLY_LOAD)
 
@@ -164,8 +164,8 @@ class Store:
             Store(session, self.root).read(table).createTempView(table.name)
         return session
 
-    def _folders(self, table: Table) -> set[str]:
-        return {name for name in filesystem.names_in(self.spark, self.location(table)) if "=" in name}
+    def _folders(self, table: Table) -> Iterator[str]:
+        return (name for name in filesystem.names_in(self.spark, self.location(table)) if "=" in name)
 
     def _write(self, table: Table, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -62,7 +62,8 @@ def has_rows(rows: DataFrame) -> bool:
 class RowCounter:
     """Counts rows while they are written, which saves a second pass.
 
-    Attach it after the last shuffle: only in the writing stage does a retried task count once.
+    It is exact after the last shuffle. Before that, a stage that is run again counts again, which
+    is good enough only for a log.
     """
 
     def __init__(self) -> None:

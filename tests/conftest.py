@@ -8,6 +8,17 @@ from starloom.sources.store import Store
 from tests.made_up_tables import write_awkward_tables, write_empty_tables
 from tests.support import assert_matches_sql
 
+# The tests run thousands of tiny jobs, whose time goes into planning and compiling.
+QUICK_ON_TINY_JOBS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +28,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "20")
+        .config(map=QUICK_ON_TINY_JOBS)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         # A zone with daylight saving that once skipped a whole day; no result may depend on it.
         .config("spark.sql.session.timeZone", "Pacific/Apia")

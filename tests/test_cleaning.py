@@ -120,6 +120,12 @@ def test_staging_is_replaced_unless_nothing_survives(spark, store):
     assert column(store.read(STG_ORDERS), "order_id") == ["3"]
 
 
+def test_staging_logs_what_it_kept(spark, store, caplog):
+    with caplog.at_level("INFO", "starloom"):
+        staging.stage(store, "orders", export(spark, "orders", "1", "1", None))
+    assert "Staged 1 rows in stg_orders, out of 3 read" in caplog.text
+
+
 def test_the_quarantine_keeps_raw_values(spark, store):
     raw = export(spark, "payments", {"payment_id": "07", "amount": " 12,50"})
     assert staging.quarantine(store, {"payments": raw}) == 1

@@ -1,13 +1,14 @@
 """Stored tables, exports, SQL databases and scratch space."""
 
 import csv
+from datetime import datetime
 from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
-from starloom import workspace
+from starloom import filesystem, workspace
 from starloom.session import run_together, settings, small_frame
 from starloom.sources import export
 from starloom.sources.batches import UpsertTable
@@ -114,6 +115,15 @@ def test_an_export_is_standard_csv_in_order(spark, tmp_path):
     assert all(path.read_bytes().startswith(b"k,v\n") for path in data_files(tmp_path))
 
 
+def test_exported_times_are_short_but_exact(spark, tmp_path):
+    moments = [datetime(2011, 12, 30, 1, 2, 3), datetime(2024, 1, 2, 3, 4, 5, 60)]
+    times = small_frame(spark, enumerate(moments), "k long, `at.time` timestamp_ntz")
+    export.export_csv(times.orderBy("k"), tmp_path, "times")
+    written = [text for _, text in exported_records(tmp_path / "times.csv")]
+    assert written == ["2011-12-30 01:02:03", "2024-01-02 03:04:05.00006"]
+    assert tuples(export.read_export(spark, tmp_path, "times", times.schema)) == tuples(times)
+
+
 def test_an_export_replaces_nothing_but_an_export(tmp_path, rows):
     (tmp_path / "history.csv").write_text("kept")
     with pytest.raises(ValueError, match="not an earlier export"):
@@ -179,6 +189,14 @@ def test_jdbc_requests_are_passed_to_spark(spark, rows):
     assert [call.kwargs["mode"] for call in save.call_args_list] == ["overwrite", "append"]
 
 
+def test_a_listing_keeps_odd_names(spark, tmp_path):
+    names = ["%41", "a, b", "k=1", "two\nlines"]
+    assert [*filesystem.names_in(spark, tmp_path), *filesystem.names_in(spark, tmp_path / "absent")] == []
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert sorted(filesystem.names_in(spark, tmp_path)) == names
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     stored = workspace.materialize(spark.range(3), "numbers")
     shared = workspace.shared_folder(spark).removeprefix("file:")
