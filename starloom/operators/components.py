@@ -7,8 +7,8 @@ back down from the last pass to the first.
 
 Edges are shuffled to the end with the smaller hash, which puts neighbouring edges together even on
 a long chain. The graph therefore shrinks by a constant factor per pass: the number of passes is
-logarithmic and the total work linear. Since the result is right however edges are placed, Spark
-is free to split the partition of a hub.
+logarithmic and the total work linear. Since the result is right however edges are placed, those of
+a hub can be split among many tasks.
 """
 
 from collections.abc import Iterator

@@ -1,7 +1,7 @@
 """Spreading hot keys by hand, for sessions in which adaptive execution does not do it.
 
-That is so wherever it is turned off, and always inside a stateful streaming query. Salting costs
-an extra pass to find the hot keys, which is why it is the second choice.
+That is so wherever it is turned off, as it is for the batches of a stateful streaming query.
+Salting costs an extra pass to find the hot keys, which is why it is the second choice.
 """
 
 from collections.abc import Sequence

@@ -10,8 +10,6 @@ from tests.support import assert_matches_sql
 
 # The tests run thousands of tiny jobs, whose time goes into planning and compiling.
 QUICK_ON_TINY_JOBS = {
-    "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

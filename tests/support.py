@@ -3,7 +3,6 @@
 from collections import Counter
 from collections.abc import Iterable
 from datetime import date
-from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -78,12 +77,11 @@ def smallest_reachable(edges: list[tuple]) -> dict:
     return {vertex: min(group) for vertex, group in groups.items()}
 
 
-@cache
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for every table of a folder."""
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
-        connection.read_parquet(str(path)).create_view(path.stem)
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 
