@@ -42,6 +42,18 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
         system.deleteOnExit(path)
 
 
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    system, path = _resolve(spark, location)
+    if not system.rename(path, _resolve(spark, new_location)[1]):
+        raise OSError(f"Cannot rename {location} to {new_location}")
+
+
+def remove(spark: SparkSession, location: str) -> None:
+    """Delete scratch space that the caller made itself."""
+    system, path = _resolve(spark, location)
+    system.delete(path, True)
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a new, small UTF-8 file."""
     system, path = _resolve(spark, location)

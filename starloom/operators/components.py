@@ -88,14 +88,14 @@ def _merge_in_chunks(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iter
         chunk.append(batch)
         size += batch.num_rows
         if size >= chunk_size:
-            yield _local_roots(pa.Table.from_batches(chunk))
+            yield local_roots(pa.Table.from_batches(chunk))
             chunk, size = [], 0
     if size:
-        yield _local_roots(pa.Table.from_batches(chunk))
+        yield local_roots(pa.Table.from_batches(chunk))
 
 
-def _local_roots(edges: pa.Table) -> pa.RecordBatch:
-    """Every vertex of some edges, with the smallest vertex that those edges connect it to."""
+def local_roots(edges: pa.Table) -> pa.RecordBatch:
+    """Every vertex of some edges ``(a, b)``, with the smallest vertex that those edges connect it to."""
     ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
     ascending = pc.sort_indices(ends.dictionary).to_numpy()
     rank = np.empty(len(ascending), dtype=np.int64)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +41,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Besides cutting the lineage, this lets later steps read single columns, and tells Spark the
     true size when it decides whether to broadcast. Row order is not kept.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As ``materialize``, for a table too large to keep: it is removed when the block ends."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield _written(rows, folder)
+    finally:
+        filesystem.remove(rows.sparkSession, folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
