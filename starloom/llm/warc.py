@@ -58,12 +58,14 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def write_warc(records: DataFrame, folder: str, level: int = FAST_COMPRESSION) -> None:
     """Write records to a new folder of ``.warc.gz`` files, working out each block's length and digest.
 
-    A null or absent header column is left out, other columns are ignored, and a null payload is empty.
+    A null or absent header field is left out, a null or absent part of the block is empty, and other
+    columns are ignored.
     """
-    block = F.concat(*(F.coalesce(part, F.lit(b"")) for part in ("http_head", "payload")))
-    records = records.select(*(name for name in HEADER_FIELDS if name in records.columns), block.alias("block"))
-    records = records.withColumn("block_digest", sha1_digest("block"))
-    values = {HEADER_FIELDS[name]: F.regexp_replace(name, "[\r\n]", " ") for name in records.drop("block").columns}
+    fields = [name for name in HEADER_FIELDS if name in records.columns]
+    parts = (F.coalesce(part, F.lit(b"")) for part in ("http_head", "payload") if part in records.columns)
+    records = records.select(*fields, F.concat(F.lit(b""), *parts).alias("block"))
+    values = {HEADER_FIELDS[name]: F.regexp_replace(name, "[\r\n]", " ") for name in fields}
+    values[HEADER_FIELDS["block_digest"]] = sha1_digest("block")
     values["Content-Length"] = F.length("block").cast("string")
     lines = (F.concat(F.lit(f"{field}: "), value) for field, value in values.items())
     head = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines).cast("binary")
