@@ -14,6 +14,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its file system and from the root, so that it means the same everywhere."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly inside a folder, in no set order; none if the folder is absent."""
     system, path = _resolve(spark, folder)
@@ -54,10 +60,10 @@ def remove(spark: SparkSession, location: str) -> None:
     system.delete(path, True)
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a new, small UTF-8 file."""
+def write_text(spark: SparkSession, location: str, text: str, *, overwrite: bool = False) -> None:
+    """Write a small UTF-8 file."""
     system, path = _resolve(spark, location)
-    stream = system.create(path, False)
+    stream = system.create(path, overwrite)
     try:
         stream.write(bytearray(text.encode()))
     finally:

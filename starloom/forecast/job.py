@@ -30,7 +30,7 @@ class ForecastRun:
 
 
 def read_history(
-    spark: SparkSession, path: str, keys: Mapping[str, str] = SERIES_ID, *, multiline: bool = True
+    spark: SparkSession, path: str, keys: Mapping[str, str] = SERIES_ID, *, multiline: bool = False
 ) -> DataFrame:
     """Read CSV history by column name. A value that is not of its declared type is null."""
     types = {**keys, **HISTORY_COLUMNS}
@@ -46,14 +46,15 @@ def run_forecast(
     horizon: int = holt_winters.HORIZON,
     holdout: int = HOLDOUT,
     *,
-    multiline: bool = True,
+    multiline: bool = False,
 ) -> ForecastRun:
     """Backtest every series, refit it on its whole history and export the coming months.
 
     ``keys`` gives the names and types of the columns that tell series apart; with none, the file
     is one series. Three exports are written: ``forecast.csv`` with whole numbers (halves go to
     even), ``backtest.csv`` with the errors on the holdout, and ``status.csv``, which also says
-    why a series has no forecast. ``multiline`` is as for ``read_csv``.
+    why a series has no forecast. A large history file is read by many tasks, unless ``multiline``
+    says that a field may hold a line break.
     """
     history = read_history(spark, history_path, keys, multiline=multiline)
     series = materialize(reported_series(history, list(keys)), "series")

@@ -41,15 +41,21 @@ def run_etl(
     """Run the daily job on the export files in one folder, against the store in another.
 
     A missing, empty or unreadable export is skipped: its previous staging table stays, and the
-    checks that need it do not run. If none can be read, nothing is written. After a failure, run
-    the job again; no warehouse row is lost or doubled.
+    checks that need it do not run. If none can be read, nothing is written. An export without an
+    optional column is cleaned without that column's rules, and extra columns are staged too. One
+    that lacks a required column fails the job before any table changes. After a failure, run the
+    job again; no warehouse row is lost or doubled.
     """
     store = Store(spark, store_folder)
-    extraction = extract_all(spark, source_folder, sources, sink=partial(staging.stage, store))
-    if not extraction.loaded:
+    if not (staged := stage_sources(store, source_folder, sources)):
         log.error("No source could be read, so there is nothing to load")
         return EtlRun()
-    return _check_and_load(extraction.loaded, Warehouse(store, policy))
+    return _check_and_load(staged, Warehouse(store, policy))
+
+
+def stage_sources(store: Store, source_folder: str, sources: Iterable[Source] = SOURCES) -> dict[str, DataFrame]:
+    """The job's first half: read, clean and stage the export files, and return the cleaned rows."""
+    return extract_all(store.spark, source_folder, sources, sink=partial(staging.stage, store)).loaded
 
 
 def run_etl_on_tables(raw: Mapping[str, DataFrame], warehouse: Warehouse) -> EtlRun:

@@ -1,6 +1,6 @@
 """The shop's five exports: how each is read, how it is cleaned and which tables it fills."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,13 +13,16 @@ from starloom.operators.cleaning import SOURCE_ORDER, CleaningRules
 from starloom.retail import tables
 from starloom.sources.extract import Source
 from starloom.sources.store import Table
-from starloom.sources.text_files import read_csv, read_json, read_xml
+from starloom.sources.text_files import read_csv, read_json, read_json_lines, read_xml
 from starloom.sources.xlsx import read_xlsx
 
 
 @dataclass(frozen=True, eq=False)
 class Feed:
-    """One export. ``file_name`` is a file, or a folder of files, inside the source folder."""
+    """One export. ``file_name`` is a file, or a folder of files, inside the source folder.
+
+    ``line_reader`` reads the layout with one record per line, if the format has one.
+    """
 
     name: str
     file_name: str
@@ -27,6 +30,7 @@ class Feed:
     rules: CleaningRules
     staging: Table
     target: Table
+    line_reader: Callable[..., DataFrame] | None = None
 
     @property
     def raw_name(self) -> str:
@@ -38,9 +42,13 @@ class Feed:
         fields = ", ".join(f"{name} string" for name in self.staging.columns)
         return f"{SOURCE_ORDER} bigint, export_date date, {fields}"
 
-    @property
-    def source(self) -> Source:
-        return Source(self.name, self.file_name, self.reader, list(self.staging.columns))
+    def source(self, *, line_per_record: bool = False, fixed_columns: bool = False) -> Source:
+        """How to read the export: with the columns that its files have, or with exactly those of staging."""
+        reader = self.line_reader if line_per_record else self.reader
+        if reader is None:
+            raise ValueError(f"{self.file_name} has no layout with one record per line")
+        columns = list(self.staging.columns) if fixed_columns else None
+        return Source(self.name, self.file_name, reader, columns, (self.rules.key, *self.rules.required))
 
 
 CUSTOMERS = Feed(
@@ -60,6 +68,7 @@ CUSTOMERS = Feed(
     ),
     staging=tables.STG_CUSTOMERS,
     target=tables.DIM_CUSTOMER,
+    line_reader=partial(read_csv, multiline=False),
 )
 PRODUCTS = Feed(
     name="products",
@@ -102,6 +111,7 @@ ORDERS = Feed(
     ),
     staging=tables.STG_ORDERS,
     target=tables.FACT_ORDER,
+    line_reader=read_json_lines,
 )
 PAYMENTS = Feed(
     name="payments",
@@ -122,6 +132,7 @@ PAYMENTS = Feed(
     ),
     staging=tables.STG_PAYMENTS,
     target=tables.FACT_PAYMENT,
+    line_reader=partial(read_csv, separator="^", multiline=False),
 )
 EVENTS = Feed(
     name="events",
@@ -145,4 +156,18 @@ EVENTS = Feed(
 
 ALL_FEEDS = (CUSTOMERS, PRODUCTS, ORDERS, PAYMENTS, EVENTS)
 FEEDS = {feed.name: feed for feed in ALL_FEEDS}
-SOURCES = tuple(feed.source for feed in ALL_FEEDS)
+
+
+def sources(line_per_record: Collection[str] = (), fixed_columns: bool = False) -> tuple[Source, ...]:
+    """All five sources. A large file of a feed that is named in ``line_per_record`` is read by many tasks.
+
+    ``fixed_columns`` saves the pass that learns the columns of JSON, XML and workbooks, but then a
+    field that their records lack reads as null instead of being absent.
+    """
+    return tuple(
+        feed.source(line_per_record=feed.name in line_per_record, fixed_columns=fixed_columns)
+        for feed in ALL_FEEDS
+    )
+
+
+SOURCES = sources()

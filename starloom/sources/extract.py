@@ -3,15 +3,14 @@
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import filesystem
-from starloom.session import run_together
-from starloom.sources.xlsx import UNREADABLE_WORKBOOK
+from starloom.session import map_together
+from starloom.sources.whole_files import DAMAGED_SOURCE, DamagedSource
 from starloom.workspace import has_rows, materialize
 
 log = logging.getLogger(__name__)
@@ -21,18 +20,27 @@ _READ_FAILURES = (
     "FAILED_READ_FILE",
     "MALFORMED_RECORD_IN_PARSING",
     "UNABLE_TO_INFER_SCHEMA",
-    UNREADABLE_WORKBOOK,
+    DAMAGED_SOURCE,
 )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Source:
-    """A named export. ``file_name`` is a file, or a folder of files, inside the source folder."""
+    """A named export.
+
+    Attributes:
+        name: What it is called in results and logs.
+        file_name: A file, or a folder of files, inside the source folder.
+        reader: One of the readers, which is given the path and ``columns``.
+        columns: The columns to read, or ``None`` for whichever the files have.
+        required: The columns that it must have if it has any record.
+    """
 
     name: str
     file_name: str
-    reader: Callable[[SparkSession, str, Sequence[str]], DataFrame]
-    columns: Sequence[str]
+    reader: Callable[[SparkSession, str, Sequence[str] | None], DataFrame]
+    columns: Sequence[str] | None = None
+    required: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -55,14 +63,24 @@ def extract_all(
 ) -> Extraction:
     """Read every source, and skip with a warning those that are missing, empty or unreadable.
 
+    All sources are opened first. If one has records but lacks a required column, that is raised
+    before any source reaches the ``sink``.
+
     Damage may sit in the last of many files, so only a full read tells that a source is readable.
-    That read is the ``sink``'s: it takes a source's name and records, writes them somewhere and
-    returns what it stored. A job that passes its own first write parses each file just once.
+    That read is the ``sink``'s: it takes a source's name and records, writes all of them or none
+    somewhere, and returns what it stored.
     """
-    sources = list(sources)
-    steps = (partial(_extract, spark, folder, source, sink) for source in sources)
+
+    def open_source(source: Source) -> DataFrame | str:
+        return _unless_unreadable(source, lambda: _open(spark, folder, source))
+
+    def store(source: Source) -> DataFrame | str:
+        return _unless_unreadable(source, lambda: sink(source.name, opened[source]))
+
+    opened = map_together(spark, open_source, sources)
+    stored = map_together(spark, store, (source for source in opened if isinstance(opened[source], DataFrame)))
     extraction = Extraction(loaded={}, skipped={})
-    for source, outcome in zip(sources, run_together(spark, steps), strict=True):
+    for source, outcome in (opened | stored).items():
         if isinstance(outcome, DataFrame):
             extraction.loaded[source.name] = outcome
         else:
@@ -71,16 +89,24 @@ def extract_all(
     return extraction
 
 
-def _extract(spark: SparkSession, folder: str, source: Source, sink: Sink) -> DataFrame | str:
+def _open(spark: SparkSession, folder: str, source: Source) -> DataFrame | str:
     path = filesystem.join(folder, source.file_name)
     if not filesystem.exists(spark, path):
         return "missing"
+    records = source.reader(spark, path, source.columns)
+    if not has_rows(records):
+        return "empty"
+    if absent := [name for name in source.required if name not in records.columns]:
+        raise ValueError(f"The source {source.name} lacks required columns: {', '.join(absent)}")
+    return records
+
+
+def _unless_unreadable(source: Source, read: Callable[[], DataFrame | str]) -> DataFrame | str:
     try:
-        records = source.reader(spark, path, source.columns)
-        return sink(source.name, records) if has_rows(records) else "empty"
-    except (PySparkException, Py4JJavaError) as error:
+        return read()
+    except (PySparkException, Py4JJavaError, DamagedSource) as error:
         for line in str(error).splitlines():
             if any(f"[{condition}" in line for condition in _READ_FAILURES):
-                log.error("Cannot read %s: %s", path, line)
+                log.error("Cannot read %s: %s", source.file_name, line)
                 return "unreadable"
         raise

@@ -1,44 +1,54 @@
 """Readers for CSV, JSON and XML exports.
 
 Each takes a file or a folder of files and returns every field as text, exactly as written, plus
-``src_order``. Types are left to cleaning, so that one bad value cannot retype a column.
+``src_order``. Types are left to cleaning, so that one bad value cannot retype a column. Field names
+are standardised. Without declared ``columns`` they are learned from the files, in a pass of its own.
+
+A damaged file fails the whole read. No reader looks at a file's size: one file is read by one task,
+unless the caller declares a layout with one record per line, which Spark splits.
 """
 
+import csv
+import io
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import chain
+from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from starloom.functions.text import null_if_in
 from starloom.operators.cleaning import SOURCE_ORDER
-from starloom.operators.columns import quoted, standard_name, standardize_columns
-from starloom.sources.order import place_in_file, place_in_scan
-from starloom.sources.splitting import RecordSyntax, has_file_above, split_records
-from starloom.workspace import has_rows, materialize
+from starloom.operators.columns import quoted
+from starloom.session import ship_with_tasks
+from starloom.sources.order import place_in_scan
+from starloom.sources.whole_files import (
+    DAMAGED_SOURCE,
+    DamagedSource,
+    column_name,
+    learn_columns,
+    names_in_order,
+    read_records,
+    text_schema,
+)
+
+ship_with_tasks(__name__)
 
 # The CSV field values that mean "no value".
 NULL_TOKENS = ("", "N/A", "n/a", "NA", "NaN", "nan", "NULL", "null", "None")
 
-# The file sizes in bytes from which the extra passes of ``split_records`` are worth their cost.
-SPLIT_CSV_ABOVE = 2**31
-SPLIT_JSON_ABOVE = 2**27
-
-_CSV_FIELD = r'(?:(?:"[^"]*+")++|[^"\r\n{separator}]*+)'
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-
-# An object without nested objects, with the bracket or comma before it; or else the array's end.
-_JSON_ARRAY_END = r"\s*+\[?\s*+\]\s*+"
-_FLAT_JSON = RecordSyntax("}", rf'\s*+[\[,]\s*+\{{(?:[^"{{]++|{_JSON_STRING})*+|{_JSON_ARRAY_END}', r"\\.")
+# A CSV field or JSON record with more characters is taken for one that was never closed.
+LONGEST_RECORD = 1 << 26
 
-# From the end of the last match: everything up to the next such token outside a string, and the token.
-_NEXT_JSON_NUMBER = rf'\G((?:[^"0-9-]++|-I|{_JSON_STRING})*+)([0-9-][0-9.eE+-]*+)'
-_NEXT_JSON_NAN = rf'\G((?:[^"N]++|{_JSON_STRING})*+)NaN'
+_JSON_CHUNK = 1 << 20
+_FIRST_OBJECT, _NEXT_OBJECT = re.compile(r"\s*\[\s*(?=\{)"), re.compile(r"\s*,\s*(?=\{)")
+_EMPTY_ARRAY, _ARRAY_END = re.compile(r"\s*\[\s*\]\s*"), re.compile(r"\s*\]\s*")
 
-
-def text_schema(columns: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in columns])
+_CORRUPT_XML = "corrupt record"
+_XML_TEXT = "element text"
 
 
 def read_csv(
@@ -49,114 +59,131 @@ def read_csv(
     separator: str = ",",
     null_tokens: Sequence[str] = NULL_TOKENS,
     multiline: bool = True,
-    split_above: int = SPLIT_CSV_ABOVE,
 ) -> DataFrame:
-    """Read UTF-8 CSV files that all have the same header, under standardised column names.
+    """Read UTF-8 CSV files that all have the same header.
 
     Declared ``columns`` are found by name, wherever they stand; one that the header lacks stays
-    absent. Without them every column is returned.
-
-    Quoted fields may hold line breaks, so each file is read by one task unless one has more than
-    ``split_above`` bytes. If no field does, ``multiline=False`` splits files at no extra cost.
-    """
-    reader = spark.read.options(
-        header=True, sep=separator, escape='"', multiLine=multiline, enforceSchema=False
-    )
-    header = [
-        "" if name == f"_c{place}" else name for place, name in enumerate(reader.csv(path).columns)
-    ]
-    wanted = header
-    if columns is not None:
-        wanted = [name for column in columns for name in header if standard_name(name) == column]
-    fields = [null_if_in(F.col(quoted(name)), null_tokens).alias(name) for name in wanted]
-    records = None
-    if multiline and has_file_above(spark, path, split_above):
-        records = _split_csv(spark, path, header, separator)
-    if records is None:
-        records = reader.schema(text_schema(header)).csv(path).select("*", place_in_scan())
-    return standardize_columns(records.select(*fields, SOURCE_ORDER))
-
-
-def read_json(
-    spark: SparkSession, path: str, columns: Sequence[str], *, split_above: int = SPLIT_JSON_ABOVE
-) -> DataFrame:
-    """Read UTF-8 files that each hold one JSON array of records.
-
-    ``columns`` are the exact field names. Numbers keep their exact digits, and a bare ``NaN`` is null.
+    absent. Lines may end in LF, CRLF or a mix, and a quoted field keeps its own line breaks. An
+    unclosed quote or a surplus field fails the read, while fields missing from a line's end are null.
 
-    A document is parsed in the memory of one task. If one has more than ``split_above`` bytes and
-    no record has nested objects, they are cut into records instead. Malformed input fails the read.
+    ``multiline=False`` declares that no field holds a line break, so that files can be split. A
+    line with too few fields then contradicts that, and fails the read as well.
     """
-    if has_file_above(spark, path, split_above) and (records := _split_json(spark, path, columns)):
-        return records
-    document = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
-    parsed = _parse_json(document, ArrayType(text_schema(columns)))
-    return (
-        spark.read.text(path, wholetext=True)
-        .select(F.col("_metadata.file_path"), F.posexplode(parsed).alias("position", "record"))
-        .select("record.*", place_in_file(F.col("file_path"), F.col("position")))
-    )
-
+    if multiline:
+        header = learn_columns(spark, path, lambda stream: next(_csv_rows(stream, separator), []))
+        records = read_records(spark, path, header, partial(_csv_records, header=header, separator=separator))
+    else:
+        records = _read_csv_lines(spark, path, separator)
+    present = [name for name in records.columns if name != SOURCE_ORDER]
+    wanted = present if columns is None else [name for name in columns if name in present]
+    return records.select(*(null_if_in(F.col(quoted(name)), null_tokens).alias(name) for name in wanted), SOURCE_ORDER)
 
-def read_json_lines(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read files with one JSON record per line. Unlike an array, such a file is read in parallel."""
-    records = spark.read.schema(text_schema(columns)).json(path, mode="FAILFAST")
-    return records.select("*", place_in_scan())
 
+def read_json(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read UTF-8 files that each hold one JSON array of objects and nothing else.
 
-def read_xml(spark: SparkSession, path: str, columns: Sequence[str], *, element: str) -> DataFrame:
+    An absent field and a bare ``NaN`` are null, and numbers keep their exact digits.
+    """
+    if columns is None:
+        columns = learn_columns(spark, path, lambda stream: chain.from_iterable(_json_objects(stream)))
+    return read_records(spark, path, columns, partial(_json_records, columns=list(columns)))
+
+
+def read_json_lines(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read files with one JSON object on each line that is not blank. An absent field is null."""
+    lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
+    in_brackets = F.concat(F.lit("["), "value", F.lit(",{}]"))
+    parsed = lines.select(F.from_json(in_brackets, "array<map<string, string>>").alias("objects"))
+    is_one_object = (F.size("objects") == 2) & F.isnotnull(F.get("objects", 0))
+    damage = F.raise_error(f"[{DAMAGED_SOURCE}] {path}: a line is not exactly one JSON object")
+    keys = F.when(is_one_object, F.map_keys(F.get("objects", 0))).otherwise(damage)
+    spellings = names_in_order(path, parsed.select(F.posexplode_outer(keys).alias("place", "name")))
+    if len({name.lower() for name in spellings}) < len(spellings):
+        raise DamagedSource(path, "its lines spell a field name in different cases")
+    records = spark.read.schema(text_schema(spellings or ["none"])).json(path, mode="FAILFAST")
+    return _standardized(records, spellings, columns)
+
+
+def read_xml(spark: SparkSession, path: str, columns: Sequence[str] | None = None, *, element: str) -> DataFrame:
     """Read one record per ``element``, at any depth. Fields are child elements or attributes.
 
-    An absent or empty field is null. Each file is streamed by one task, and a malformed one fails
-    the read.
+    An absent or empty field is null.
     """
-    records = spark.read.schema(text_schema(columns)).xml(
-        path, rowTag=element, attributePrefix="", ignoreSurroundingSpaces=False, mode="FAILFAST"
+    reader = partial(
+        spark.read.xml, path, rowTag=element, attributePrefix="", valueTag=_XML_TEXT, ignoreSurroundingSpaces=False
     )
-    fields = [F.nullif(quoted(name), F.lit("")).alias(name) for name in columns]
-    return records.select(*fields, place_in_scan())
-
-
-def _split_csv(spark: SparkSession, path: str, header: list[str], separator: str) -> DataFrame | None:
-    """The records of strictly quoted files with equal headers; ``None`` for any others."""
-    comma = re.escape(separator)
-    field = _CSV_FIELD.format(separator=comma)
-    syntax = RecordSyntax("\n", rf"{field}(?:{comma}{field})*+\r?")
-    if (lines := split_records(spark, path, syntax)) is None:
-        return None
-    lines = lines.withColumn("text", F.rtrim("text", F.lit("\r"))).where("text != ''")
-    first_line = F.min(F.struct(SOURCE_ORDER, "text")).alias("line")
-    openings = lines.where(f"{SOURCE_ORDER}.split = 0").groupBy(f"{SOURCE_ORDER}.file")
-    headers = materialize(openings.agg(first_line).select("line.*"), "headers")
-    if headers.select("text").distinct().count() > 1:
-        return None
-    cells = F.regexp_extract_all(F.concat("text", F.lit(separator)), F.lit(f"({field}){comma}"))
-    records = lines.join(headers, SOURCE_ORDER, "left_anti").select(cells.alias("cells"), SOURCE_ORDER)
-    values = (_unquoted(F.get("cells", place)).alias(name) for place, name in enumerate(header))
-    return records.select(*values, SOURCE_ORDER)
-
-
-def _unquoted(cell: Column) -> Column:
-    inside = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), inside).otherwise(cell)
-
-
-def _split_json(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame | None:
-    """The records of complete arrays of flat objects; ``None`` for any other input."""
-    if (pieces := split_records(spark, path, _FLAT_JSON)) is None:
-        return None
-    is_end = ~F.col("text").contains("{")
-    files = pieces.groupBy(f"{SOURCE_ORDER}.file").agg(F.count_if(is_end).alias("ends"))
-    if has_rows(files.where("ends != 1")):
-        return None
-    record = F.concat(F.substr("text", F.instr("text", "{")), F.lit("}"))
-    parsed = _parse_json(record, text_schema(columns))
-    return pieces.where(~is_end).select(F.inline(F.array(parsed)), SOURCE_ORDER)
-
-
-def _parse_json(text: Column, schema: DataType) -> Column:
-    has_nan = text.contains(":NaN") | text.contains(": NaN")
-    text = F.when(has_nan, F.regexp_replace(text, _NEXT_JSON_NAN, "$1null")).otherwise(text)
-    # Spark's readers of whole documents either pass a number through a double or go back to the
-    # file for its text, which is twenty times slower. Quoting the numbers first avoids both.
-    return F.from_json(F.regexp_replace(text, _NEXT_JSON_NUMBER, '$1"$2"'), schema, {"mode": "FAILFAST"})
+    if columns is None:
+        found = reader(inferSchema=False, mode="PERMISSIVE", columnNameOfCorruptRecord=_CORRUPT_XML).columns
+        if _CORRUPT_XML in found:
+            raise DamagedSource(path, "it is not well-formed XML")
+        columns = [name for name in found if name != _XML_TEXT]
+    records = _standardized(reader(schema=text_schema(columns or ["none"]), mode="FAILFAST"), columns)
+    return records.replace("", None)
+
+
+def _standardized(scan: DataFrame, spellings: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+    """A scan's fields under their standard names. Of several spellings of one, the first with a value counts."""
+    fields = {}
+    for spelling in spellings:
+        fields.setdefault(column_name(spelling), []).append(quoted(spelling))
+    absent = [F.lit(None).cast("string")]
+    names = filter(None, fields) if columns is None else columns
+    return scan.select(*(F.coalesce(*fields.get(name, absent)).alias(name) for name in names), place_in_scan())
+
+
+def _read_csv_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    reader = spark.read.options(header=True, sep=separator, escape='"', enforceSchema=False)
+    header = ["" if name == f"_c{place}" else name for place, name in enumerate(reader.csv(path).columns)]
+    # Spark notices a wrong number of fields only if it parses them all.
+    strict = reader.schema(text_schema(header)).options(mode="FAILFAST", columnPruning=False)
+    return _standardized(strict.csv(path), header)
+
+
+def _csv_rows(stream: BinaryIO, separator: str) -> Iterator[list[str]]:
+    """Spark's own multi-line parser would rewrite quoted line breaks, and accept an unclosed quote."""
+    csv.field_size_limit(LONGEST_RECORD)
+    text = io.TextIOWrapper(stream, "utf-8-sig", newline="")
+    return filter(None, csv.reader(text, delimiter=separator, strict=True))
+
+
+def _csv_records(stream: BinaryIO, header: list[str], separator: str) -> Iterator[list[str]]:
+    rows = _csv_rows(stream, separator)
+    names = [column_name(name) for name in next(rows, header)]
+    if list(filter(None, names)) != header:
+        raise ValueError(f"the header repeats a name, or differs from that of another file: {names}")
+    for number, row in enumerate(rows, start=1):
+        if len(row) > len(names):
+            raise ValueError(f"record {number} has {len(row)} fields, but the header has {len(names)}")
+        if len(row) == len(names) == len(header):
+            yield row
+        else:
+            yield [row[place] if place < len(row) else None for place, name in enumerate(names) if name]
+
+
+def _json_objects(stream: BinaryIO) -> Iterator[dict]:
+    """Spark's own parser would hold the whole array in memory, and ignore whatever follows it."""
+    text = io.TextIOWrapper(stream, "utf-8-sig", newline="")
+    constants = {"NaN": None, "Infinity": "Infinity", "-Infinity": "-Infinity"}
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=constants.get)
+    unread, at, before_object, ending = "", 0, _FIRST_OBJECT, _EMPTY_ARRAY
+    while len(unread) - at <= LONGEST_RECORD and (more := text.read(max(_JSON_CHUNK, len(unread) - at))):
+        unread, at = unread[at:] + more, 0
+        while start := before_object.match(unread, at):
+            try:
+                record, at = decoder.raw_decode(unread, start.end())
+            except json.JSONDecodeError:
+                break
+            before_object, ending = _NEXT_OBJECT, _ARRAY_END
+            yield record
+    if not ending.fullmatch(unread, at) or text.read(1):
+        raise ValueError(f"expected one array of objects, but found {unread[at : at + 40]!r}")
+
+
+def _json_records(stream: BinaryIO, columns: list[str]) -> Iterator[list[str | None]]:
+    keys, spellings = None, []
+    for record in _json_objects(stream):
+        if record.keys() != keys:
+            keys = record.keys()
+            spellings = list(map({column_name(key): key for key in keys}.get, columns))
+        values = map(record.get, spellings)
+        yield [value if value is None or type(value) is str else json.dumps(value) for value in values]

@@ -4,74 +4,45 @@ Spark spreads the workbooks over its tasks, and each task streams the rows out o
 allows about a million rows per sheet, which bounds the work on any one workbook.
 """
 
-import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import islice
+from typing import BinaryIO
 from xml.etree import ElementTree
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starloom.operators.columns import quoted, standard_name
 from starloom.session import ship_with_tasks
-from starloom.sources.order import place_in_file
-from starloom.sources.text_files import text_schema
+from starloom.sources.whole_files import column_name, learn_columns, read_records
 
 ship_with_tasks(__name__)
 
-UNREADABLE_WORKBOOK = "UNREADABLE_WORKBOOK"
-
-_ROWS_PER_BATCH = 10_000
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
-_SIGNS_OF_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError)
 
 
-def read_xlsx(spark: SparkSession, path: str, columns: Sequence[str], *, sheet: str) -> DataFrame:
+def read_xlsx(spark: SparkSession, path: str, columns: Sequence[str] | None = None, *, sheet: str) -> DataFrame:
     """Read the named sheet of a workbook, or of a folder of them, as text plus ``src_order``.
 
-    The sheet's first row names its columns, which are matched with ``columns`` once standardised.
-    An absent cell or column is null. Numbers read as ``7`` or ``60.39`` whatever their display
-    format, and booleans as ``True`` and ``False``. A damaged workbook, or one without the sheet,
-    fails the read.
+    The sheet's first row names its columns, which are standardised. Without declared ``columns``,
+    those of all workbooks are read. An absent cell or column is null. Numbers read as ``7`` or
+    ``60.39`` whatever their display format, and booleans as ``True`` and ``False``. A damaged
+    workbook, or one without the sheet, fails the read.
     """
-    workbooks = spark.read.format("binaryFile").load(path).select("path", "content")
-    schema = text_schema(columns).add("_file", "string").add("_row", "long")
-    records = workbooks.mapInArrow(partial(_decode, sheet=sheet, columns=list(columns)), schema)
-    return records.select(*map(quoted, columns), place_in_file(F.col("_file"), F.col("_row")))
-
-
-def _decode(
-    batches: Iterator[pa.RecordBatch], sheet: str, columns: list[str]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            try:
-                with zipfile.ZipFile(io.BytesIO(content.as_py())) as workbook:
-                    yield from _record_batches(_rows(workbook, sheet), columns, path)
-            except _SIGNS_OF_DAMAGE as error:
-                raise ValueError(f"[{UNREADABLE_WORKBOOK}] {path}: {error!r}") from error
-
-
-def _record_batches(
-    rows: Iterator[dict[int, str]], columns: list[str], path: str
-) -> Iterator[pa.RecordBatch]:
-    header = next((row for row in rows if row), {})
-    places = {standard_name(title): place for place, title in header.items()}
-    done = 0
-    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-        fields = {
-            name: pa.array([row.get(places.get(name)) for row in chunk], pa.string())
-            for name in columns
-        }
-        numbers = pa.array(range(done, done + len(chunk)), pa.int64())
-        yield pa.record_batch({**fields, "_file": pa.repeat(path, len(chunk)), "_row": numbers})
-        done += len(chunk)
+    if columns is None:
+        columns = learn_columns(spark, path, lambda stream: _header(_rows(zipfile.ZipFile(stream), sheet)))
+    return read_records(spark, path, columns, partial(_records, sheet=sheet, columns=list(columns)))
+
+
+def _records(stream: BinaryIO, sheet: str, columns: list[str]) -> Iterator[list[str | None]]:
+    rows = _rows(zipfile.ZipFile(stream), sheet)
+    places = list(map(_header(rows).get, columns))
+    return (list(map(row.get, places)) for row in rows)
+
+
+def _header(rows: Iterator[dict[int, str]]) -> dict[str, int]:
+    return {column_name(title): place for place, title in next(filter(None, rows), {}).items()}
 
 
 def _rows(workbook: zipfile.ZipFile, sheet: str) -> Iterator[dict[int, str]]:

@@ -1,21 +1,22 @@
 """The file readers and extraction. Every file, the damaged ones included, is made up for the test."""
 
 import csv
+import gzip
 import json
-import zipfile
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from starloom.retail.feeds import SOURCES
 from starloom.session import settings
+from starloom.sources import text_files, whole_files
 from starloom.sources.extract import extract_all
 from starloom.sources.order import with_row_numbers
 from starloom.sources.text_files import NULL_TOKENS, read_csv, read_json, read_json_lines, read_xml
 from starloom.sources.xlsx import read_xlsx
 from tests.made_up_tables import ODD_TEXTS
-
-SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8k"}
+from tests.support import write_workbook
 
 
 def in_file_order(records) -> list[tuple]:
@@ -29,21 +30,6 @@ def write(path: Path, text: str) -> str:
     return str(path)
 
 
-def write_workbook(path: Path, rows: str, strings: str = "", sheet: str = "products") -> None:
-    links = [("worksheet", "worksheets/a.xml"), ("worksheet", "/xl/b.xml"), ("sharedStrings", "s.xml")]
-    relations = "".join(
-        f'<Relationship Id="r{n}" Type="urn:x/{kind}" Target="{target}"/>'
-        for n, (kind, target) in enumerate(links)
-    )
-    sheets = f'<sheet name="notes" r:id="r0"/><sheet name="{sheet}" sheetId="9" r:id="r1"/>'
-    with zipfile.ZipFile(path, "w") as archive:
-        archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{relations}</Relationships>")
-        archive.writestr("xl/workbook.xml", f'<workbook xmlns="urn:m" xmlns:r="urn:r">{sheets}</workbook>')
-        archive.writestr("xl/worksheets/a.xml", "<worksheet><row><c><v>1</v></c></row></worksheet>")
-        archive.writestr("xl/b.xml", f'<worksheet xmlns="urn:m"><sheetData>{rows}</sheetData></worksheet>')
-        archive.writestr("xl/s.xml", f'<sst xmlns="urn:m">{strings}</sst>')
-
-
 @pytest.mark.parametrize("separator", [",", "^"])
 def test_csv_values_come_back_exactly(spark, tmp_path, separator):
     rows = [(left, right) for left in ODD_TEXTS for right in ODD_TEXTS]
@@ -91,40 +77,66 @@ def test_json_keeps_the_text_of_numbers_and_strings(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_huge_csv_file_is_read_by_many_tasks(spark, tmp_path, line_end):
-    rows = [(left, right) for left in [*ODD_TEXTS, "a\n" * 3000] for right in ODD_TEXTS]
-    for name, part in [("b.csv", rows[100:]), ("a.csv", rows[:100])]:
+def test_quoted_line_breaks_survive_whatever_ends_the_lines(spark, tmp_path, line_end):
+    rows = [(left, right) for left in [*ODD_TEXTS, "a\n" * 3000] for right in ["x\r\ny", "x\ny", "x\r", "\n\n"]]
+    for name, part in [("b.csv", rows[20:]), ("a.csv", rows[:20])]:
         with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
             csv.writer(file, delimiter="^", lineterminator=line_end).writerows([("A", "b\nb"), [], *part])
-    with settings(spark, SMALL_SPLITS):
-        records = read_csv(spark, str(tmp_path), separator="^", split_above=1000)
-        assert records.rdd.getNumPartitions() > 5
+    records = read_csv(spark, str(tmp_path), separator="^")
     assert in_file_order(records) == [tuple(None if v in NULL_TOKENS else v for v in row) for row in rows]
 
 
-@pytest.mark.parametrize("indent", [None, 2])
-def test_a_huge_json_array_is_read_by_many_tasks(spark, tmp_path, indent):
-    texts = [*ODD_TEXTS, "}", "},{", '\\"}', "}\\", "}" * 9000]
-    objects = [{"a": left, "b": right, "c": [1]} for left in texts for right in texts[:-1]]
-    write(tmp_path / "1.json", "[ ]\n")
-    write(tmp_path / "2.json", json.dumps(objects[:-40], indent=indent))
-    with settings(spark, SMALL_SPLITS):
-        records = read_json(spark, str(tmp_path), ["a", "b"], split_above=1000)
-        assert records.rdd.getNumPartitions() > 5
-    assert in_file_order(records) == [(record["a"], record["b"]) for record in objects[:-40]]
+@pytest.mark.parametrize("multiline", [True, False])
+def test_mixed_line_ends_and_stray_quotes_merge_no_rows(spark, tmp_path, multiline):
+    write(tmp_path / "1.csv", 'a,b\r\n5" disk,1\nx,2\n3" disk,3\n')
+    write(tmp_path / "2.csv", 'a,b\n"y,z",4\r\nw,"5"\r\n')
+    expected = [('5" disk', "1"), ("x", "2"), ('3" disk', "3"), ("y,z", "4"), ("w", "5")]
+    assert in_file_order(read_csv(spark, str(tmp_path), multiline=multiline)) == expected
 
 
-@pytest.mark.parametrize("rows", [['5" disk,1', "x,2"], ['5" disk,1', "x,2", '3" disk,3']])
-def test_a_huge_csv_file_with_stray_quotes_is_read_from_start_to_end(spark, tmp_path, rows):
-    records = read_csv(spark, write(tmp_path / "a.csv", "\n".join(["a,b", *rows])), split_above=1)
-    assert in_file_order(records) == [tuple(row.split(",")) for row in rows]
+def test_fields_missing_from_the_end_of_a_line_are_null(spark, tmp_path):
+    assert in_file_order(read_csv(spark, write(tmp_path / "a.csv", "a,b\n1\n2,3"))) == [("1", None), ("2", "3")]
 
 
-def test_a_huge_json_array_that_cannot_be_cut_is_read_whole(spark, tmp_path):
-    nested = write(tmp_path / "1.json", '[{"x": [{"a": 0}, {"a": 0}], "a": 1}, {"a": 2}]')
-    assert in_file_order(read_json(spark, nested, ["a"], split_above=1)) == [("1",), ("2",)]
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        read_json(spark, write(tmp_path / "2.json", '[{"a": 1}, {"a": 2}'), ["a"], split_above=1).collect()
+@pytest.mark.parametrize("indent", [None, 2])
+def test_a_json_array_is_read_in_chunks_that_may_end_anywhere(spark, tmp_path, monkeypatch, indent):
+    monkeypatch.setattr(text_files, "_JSON_CHUNK", 7)
+    texts = [*ODD_TEXTS, "}", "},{", '\\"}', "}\\", "}" * 9000]
+    objects = [{"c": [{"a": 0}], "a": left, "b": right} for left in texts for right in texts[:-1]]
+    write(tmp_path / "1.json", "[ ]\n")
+    write(tmp_path / "2.json", json.dumps(objects, indent=indent))
+    records = read_json(spark, str(tmp_path), ["a", "b"])
+    assert in_file_order(records) == [(record["a"], record["b"]) for record in objects]
+
+
+@pytest.mark.parametrize("tasks_reach_the_store", [True, False])
+def test_files_may_be_compressed_oddly_named_and_in_any_store(spark, tmp_path, monkeypatch, tasks_reach_the_store):
+    monkeypatch.setattr(whole_files, "_arrow_reaches", lambda uri: tasks_reach_the_store)
+    (tmp_path / "1.csv.gz").write_bytes(gzip.compress(b"a\n1\n"))
+    write(tmp_path / "2 %41#.csv", "a\n2\n")
+    assert in_file_order(read_csv(spark, str(tmp_path))) == [("1",), ("2",)]
+
+
+@pytest.mark.parametrize(
+    ("reader", "first", "second"),
+    [
+        (read_json, '[{"Order ID": 1, "NOTE": null}]', '[{"order_id": 2}, {" Src Order": "x"}]'),
+        (read_json_lines, '{"Order ID": 1, "NOTE": null}', '{"order_id": 2}\n\n{" Src Order": "x"}'),
+        (
+            partial(read_xml, element="e"),
+            "<r><e><ORDER_ID>1</ORDER_ID><NOTE/></e></r>",
+            "<r><e order_id='2'/><e><Src_Order>x</Src_Order></e></r>",
+        ),
+    ],
+    ids=["json", "json lines", "xml"],
+)
+def test_columns_are_learned_from_all_records_and_standardised(spark, tmp_path, reader, first, second):
+    write(tmp_path / "1", first)
+    write(tmp_path / "2", second)
+    records = reader(spark, str(tmp_path))
+    columns = ["order_id", "note", "src_order_", "src_order"]
+    assert sorted(records.columns) == sorted(columns)
+    assert in_file_order(records.select(columns)) == [("1", None, None), ("2", None, None), (None, None, "x")]
 
 
 def test_xml_fields_are_children_or_attributes_at_any_depth(spark, tmp_path):
