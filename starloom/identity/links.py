@@ -62,8 +62,9 @@ class IdentityMap:
 
         stored_ids = known.select(F.explode(F.array("id", "new_id")).alias("id")).distinct()
         added = merged.join(stored_ids, "id", "left_anti")
-        moves = merged.where("new_id < id").toDF("new_id", "moved_to")
-        moved = skew_join(self.table.read(), moves, "new_id").select("id", "moved_to")
+        # A superseded entry names a group that has since been merged, so it matches no current one.
+        moves = merged.where("new_id < id").toDF("new_id", "moved_to").join(known, "new_id", "left_semi")
+        moved = skew_join(self.table.entries(), materialize(moves, "moves"), "new_id").select("id", "moved_to")
         return added.union(moved)
 
 

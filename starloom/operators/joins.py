@@ -61,31 +61,6 @@ def orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return skew_join(rows.where(F.isnotnull(key)), parents.select(key), key, "left_anti")
 
 
-def absent_from(batch: DataFrame, history: DataFrame, keys: Keys) -> DataFrame:
-    """The rows of a batch whose key is not in a history that may be far larger."""
-    keys = key_list(keys)
-    known = narrowed_to(history.select(keys), batch, keys)
-    return batch.join(known, keys, "left_anti").select(batch.columns)
-
-
-def narrowed_to(large: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
-    """A table that a batch will be looked up in, without the other keys if that saves a shuffle.
-
-    A left or anti join can broadcast only its right side, so it shuffles all of a large one for
-    the smallest batch. If the batch's keys fit a broadcast, the large table is merely scanned.
-    """
-    wanted = batch.select(key_list(keys))
-    if fits_broadcast(large) or not fits_broadcast(wanted):
-        return large
-    return large.join(wanted, key_list(keys), "left_semi")
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def _null_safe_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
     other_keys = {key: f"_other_{key}" for key in keys}
     equal = [F.equal_null(key, other_key) for key, other_key in other_keys.items()]

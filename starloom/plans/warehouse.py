@@ -3,9 +3,9 @@
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.plans.shop import Shop
-from starloom.retail import star
 from starloom.retail.integrity import check_integrity
 from starloom.retail.tables import (
     DIM_CUSTOMER,
@@ -61,9 +61,14 @@ def load_fact_event(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_marks(spark: SparkSession, folder: str) -> DataFrame:
-    """The high-water marks that a load stores for the next one, with the rows loaded up to each."""
-    warehouse = Shop(spark, folder).staged("customers", "orders", "payments", "events")
-    warehouse.load(star.TIME_COLUMNS)
+    """The high-water marks that a whole load stores for the next one, with the rows loaded up to each.
+
+    Products have no time of their own, so their mark is the time of the run: here, the last export's date.
+    """
+    shop = Shop(spark, folder)
+    last_export = shop.raw("products").agg(F.max("export_date").cast("timestamp_ntz")).first()[0]
+    warehouse = shop.staged()
+    warehouse.load(run_time=last_export)
     return warehouse.store.read(ETL_CONTROL)
 
 

@@ -26,8 +26,20 @@ FIRST_LOAD = with_tables(f"""
     {_FACT_LOADS}""")
 
 STORED_MARKS = f"""
-    SELECT table_name, mark AS last_load_date, inserted AS rows_loaded
-    FROM ({FIRST_LOAD}) WHERE mark IS NOT NULL AND inserted > 0"""
+    SELECT table_name, coalesce(mark, (SELECT max(export_date) FROM raw_products)) AS last_load_date,
+        inserted AS rows_loaded
+    FROM ({FIRST_LOAD}) WHERE table_name <> 'dim_date' AND inserted > 0"""
+
+CUSTOMER_HISTORY = with_tables("""
+    SELECT customer_id, export_date AS valid_from,
+        lead(export_date) OVER (PARTITION BY customer_id ORDER BY export_date) AS valid_to,
+        full_name, email, city
+    FROM (
+        FROM (
+            FROM typed_customers WHERE customer_id IS NOT NULL
+            QUALIFY src_order = min(src_order) OVER (PARTITION BY customer_id, export_date))
+        QUALIFY [full_name, email, city] IS DISTINCT FROM
+            lag([full_name, email, city]) OVER (PARTITION BY customer_id ORDER BY export_date))""")
 
 # Each table's primary key, followed by its foreign keys.
 _KEYS = {

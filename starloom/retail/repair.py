@@ -49,9 +49,7 @@ def backfill(warehouse: Warehouse, table: Table) -> DataFrame:
     missing = materialize(store.unstored(table, warehouse.staged(table)), "backfill")
     if table in FACTS:
         warehouse.insert_dates([missing.select(star.TIME_COLUMNS[table])])
-    if inserted := warehouse.append(table, missing):
-        mark = warehouse.marks()[table]
-        warehouse.store_mark(table, Mark(mark.time, mark.rows_loaded + inserted))
+    warehouse.append(table, missing)
     return store.read(table).join(missing.select(key), key, "left_semi")
 
 

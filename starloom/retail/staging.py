@@ -24,7 +24,8 @@ log = logging.getLogger(__name__)
 def stage(store: Store, name: str, raw: DataFrame) -> DataFrame:
     """Clean one export into its staging table, and return this export's cleaned rows as stored.
 
-    If no row survives cleaning, the previous staging table stays and the result is empty.
+    The table is stored with the export's own columns, but reads with the declared ones. If no row
+    survives cleaning, the previous staging table stays and the result is empty.
     """
     feed, read = FEEDS[name], RowCounter()
     kept = store.replace(feed.staging, cleaning.clean(read.attach(raw), feed.rules))

@@ -1,6 +1,6 @@
 """How cleaned rows become rows of the star schema. These functions store nothing."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_parts, timestamp_literal
 from starloom.functions.numbers import line_total, money
-from starloom.operators.joins import lookup_or_default, narrowed_to, skew_join
+from starloom.operators.joins import lookup_or_default, skew_join
 from starloom.operators.sets import union_all
 from starloom.retail.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_EVENT, FACT_ORDER, FACT_PAYMENT
 from starloom.session import small_frame
@@ -92,7 +92,7 @@ def payment_facts(payments: DataFrame) -> DataFrame:
 
 def with_paying_customer(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Give payment facts the customer of their order, still to be resolved."""
-    ordered_by = narrowed_to(orders.select("order_id", "customer_id"), payments, "order_id")
+    ordered_by = orders.select("order_id", "customer_id")
     return skew_join(payments, ordered_by, "order_id", "left").select(*FACT_PAYMENT.columns)
 
 
@@ -106,3 +106,21 @@ def resolve_keys(facts: DataFrame, **dimensions: DataFrame) -> DataFrame:
     for key, dimension in dimensions.items():
         facts = lookup_or_default(facts, dimension, key, UNKNOWN)
     return facts
+
+
+def per_member(
+    facts: DataFrame, members: DataFrame, dimension: Table, totals: Sequence[Column], how: str = "left"
+) -> DataFrame:
+    """Total facts per member of a dimension, with the columns of ``members``; keys need not be resolved.
+
+    Facts are totalled per key first, so the dimension meets one row per key, once. Keys that it
+    lacks are then folded into ``UNKNOWN`` by the same aggregates, which must therefore be able to
+    total their own results, as sums and maxima can. ``how="full"`` keeps members without facts.
+    """
+    (key,) = dimension.key
+    joined = facts.groupBy(key).agg(*totals).join(members.withColumn("_is_member", F.lit(True)), key, how)
+    resolved = (
+        F.when(F.col("_is_member"), F.col(name)).otherwise(PLACEHOLDERS[dimension].get(name)).alias(name)
+        for name in members.columns
+    )
+    return joined.groupBy(*resolved).agg(*totals)

@@ -16,6 +16,8 @@ STG_CUSTOMERS = Table(
         "created_at": "timestamp_ntz",
     },
     key=("customer_id",),
+    maxima=("created_at",),
+    is_open=True,
 )
 STG_PRODUCTS = Table(
     "stg_products",
@@ -28,6 +30,7 @@ STG_PRODUCTS = Table(
         "is_active": "boolean",
     },
     key=("product_id",),
+    is_open=True,
 )
 STG_ORDERS = Table(
     "stg_orders",
@@ -42,6 +45,8 @@ STG_ORDERS = Table(
         "status": "string",
     },
     key=("order_id",),
+    maxima=("order_timestamp",),
+    is_open=True,
 )
 STG_PAYMENTS = Table(
     "stg_payments",
@@ -54,6 +59,8 @@ STG_PAYMENTS = Table(
         "payment_timestamp": "timestamp_ntz",
     },
     key=("payment_id",),
+    maxima=("payment_timestamp",),
+    is_open=True,
 )
 STG_EVENTS = Table(
     "stg_events",
@@ -65,6 +72,8 @@ STG_EVENTS = Table(
         "product_id": "string",
     },
     key=("event_id",),
+    maxima=("event_timestamp",),
+    is_open=True,
 )
 
 DIM_CUSTOMER = Table(
@@ -77,8 +86,14 @@ DIM_CUSTOMER = Table(
         "created_at": "timestamp_ntz",
     },
     key=("customer_id",),
+    bucketed_by=("customer_id",),
+)
+DIM_PRODUCT = Table(
+    "dim_product",
+    {**STG_PRODUCTS.columns, "price": MONEY},
+    key=("product_id",),
+    bucketed_by=("product_id",),
 )
-DIM_PRODUCT = Table("dim_product", {**STG_PRODUCTS.columns, "price": MONEY}, key=("product_id",))
 DIM_DATE = Table(
     "dim_date",
     {
@@ -107,6 +122,7 @@ FACT_ORDER = Table(
     },
     key=("order_id",),
     partitions=_BY_YEAR,
+    bucketed_by=("order_id",),
 )
 FACT_PAYMENT = Table(
     "fact_payment",
@@ -121,6 +137,7 @@ FACT_PAYMENT = Table(
     },
     key=("payment_id",),
     partitions=_BY_YEAR,
+    bucketed_by=("payment_id",),
 )
 FACT_EVENT = Table(
     "fact_event",
@@ -133,6 +150,22 @@ FACT_EVENT = Table(
     },
     key=("event_id",),
     partitions=_BY_YEAR,
+    bucketed_by=("event_id",),
+)
+
+# A version is valid from its first day up to, but not including, ``valid_to``; the latest has none.
+CUSTOMER_HISTORY = Table(
+    "customer_history",
+    {
+        "customer_id": "string",
+        "valid_from": "date",
+        "valid_to": "date",
+        "full_name": "string",
+        "email": "string",
+        "city": "string",
+    },
+    key=("customer_id", "valid_from"),
+    bucketed_by=("customer_id",),
 )
 
 # One row each time a table's mark is stored, with the number of rows loaded up to then.

@@ -1,30 +1,33 @@
 """The incremental load from staging into the stored star schema.
 
 A load inserts the staged rows that are newer than their table's high-water mark and whose key is
-not stored yet. It never changes a stored row. Rows are stored before their mark, so after a stop at
-any point the same load can simply run again: the key check absorbs what was already written.
+not stored yet. It never changes a stored row. Rows are stored before their mark, and with a note of
+where they move it. So after a stop at any point the same load can simply run again: the key check
+absorbs what was already written, and the mark catches up with the note. Rows that a stream or a
+repair inserted carry no such note and move no mark.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import fits_broadcast, narrowed_to
 from starloom.retail import star, tables
 from starloom.retail.feeds import ALL_FEEDS
 from starloom.retail.tables import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, ETL_CONTROL, FACT_ORDER, FACT_PAYMENT
 from starloom.session import map_together, small_frame
-from starloom.sources.store import Store, Table
-from starloom.workspace import materialize
+from starloom.sources.store import Notes, Store, Table
+from starloom.workspace import RowCounter, materialize, temporary_table
 
 log = logging.getLogger(__name__)
 
 STAGED_IN = {feed.target: feed.staging for feed in ALL_FEEDS}
 
+_DUE_MARK = "due_mark"
+
 
 @dataclass(frozen=True)
 class LoadPolicy:
@@ -90,14 +93,21 @@ class Warehouse:
         spark, inserted = self.store.spark, {}
 
         def store_rows(table: Table) -> int:
-            return self._insert_due_rows(table, marks[table])
-
-        def conclude(table: Table) -> TableLoad:
-            return self._conclude(table, inserted[table], marks[table], run_time)
+            return self._insert_due_rows(table, self._due_mark(table, marks[table]), run_time)
 
         for group in (tables.DIMENSIONS, tables.FACTS):
             inserted |= map_together(spark, store_rows, (table for table in group if table in targets))
-        return list(map_together(spark, conclude, inserted).values())
+
+        loads, moved = [], {}
+        for table, new_rows in inserted.items():
+            row_count, mark = self.store.count(table), self._due_mark(table, marks[table])
+            if table is not DIM_DATE and (new_rows or mark > marks[table].time):
+                moved[table] = Mark(mark, row_count - (table in star.PLACEHOLDERS))
+            log.info("Loaded %d new rows into %s", new_rows, table.name)
+            loads.append(TableLoad(table.name, new_rows, row_count, mark if table in star.TIME_COLUMNS else None))
+        if moved:
+            self.store_marks(moved)
+        return loads
 
     def marks(self) -> dict[Table, Mark]:
         """The mark of every table of the star schema; one never stored is at 1900-01-01."""
@@ -108,9 +118,9 @@ class Warehouse:
             stored = {name: Mark(time, rows_loaded) for name, time, rows_loaded in newest}
         return {table: stored.get(table.name, Mark()) for table in tables.STAR_SCHEMA}
 
-    def store_mark(self, table: Table, mark: Mark) -> None:
-        entry = [table.name, mark.time, mark.rows_loaded]
-        self.store.append(ETL_CONTROL, small_frame(self.store.spark, [entry], ETL_CONTROL.schema))
+    def store_marks(self, marks: Mapping[Table, Mark]) -> None:
+        entries = [(table.name, mark.time, mark.rows_loaded) for table, mark in marks.items()]
+        self.store.append(ETL_CONTROL, small_frame(self.store.spark, entries, ETL_CONTROL.schema).coalesce(1))
 
     def staged(self, table: Table) -> DataFrame:
         """The staged rows that a dimension or fact table is loaded from."""
@@ -122,59 +132,61 @@ class Warehouse:
             return star.customer_members(cleaned)
         if table is DIM_PRODUCT:
             return star.product_members(cleaned)
+        is_increment = self.store.has_rows(table)
+
+        def looked_up(stored: Table, rows: DataFrame) -> DataFrame:
+            """An increment takes only its own keys out of a stored table, instead of shuffling all of it."""
+            if is_increment and stored.bucketed_by:
+                return self.store.matching(stored, rows)
+            return self.store.read(stored)
+
         if table is FACT_PAYMENT:
-            facts = star.with_paying_customer(star.payment_facts(cleaned), self.store.read(orders))
+            facts = star.with_paying_customer(star.payment_facts(cleaned), looked_up(orders, cleaned))
+            facts = materialize(facts, "payments") if is_increment else facts
         else:
             facts = star.order_facts(cleaned) if table is FACT_ORDER else star.event_facts(cleaned)
-        members = {}
-        for key, dimension in star.dimensions_of(table).items():
-            stored = self.store.read(dimension).select(key)
-            members[key] = narrowed_to(stored, cleaned, key) if key in cleaned.columns else stored
+        members = {key: looked_up(dimension, facts) for key, dimension in star.dimensions_of(table).items()}
         return star.resolve_keys(facts, **members)
 
-    def insert(self, table: Table, cleaned: DataFrame, orders: Table = tables.STG_ORDERS) -> int:
+    def insert(
+        self, table: Table, cleaned: DataFrame, orders: Table = tables.STG_ORDERS, notes: Notes | None = None
+    ) -> int:
         """Insert the cleaned rows whose key is new, whatever the mark, and return their number."""
-        return self.append(table, self.store.unstored(table, cleaned), orders)
-
-    def append(self, table: Table, cleaned: DataFrame, orders: Table = tables.STG_ORDERS) -> int:
+        if not self.store.has_rows(table):
+            return self.append(table, cleaned, orders, notes)
+        counter = RowCounter()
+        with temporary_table(counter.attach(self.store.unstored(table, cleaned)), "new-rows") as new:
+            return self.append(table, new, orders, notes) if counter.count else 0
+
+    def append(
+        self, table: Table, cleaned: DataFrame, orders: Table = tables.STG_ORDERS, notes: Notes | None = None
+    ) -> int:
         """Store cleaned rows that are known to be new. A dimension first gets its placeholder."""
+        rows = self.rows_for(table, cleaned, orders)
         if table in star.PLACEHOLDERS:
             if not self.store.has_rows(table):
                 self.store.append(table, star.placeholder(self.store.spark, table))
-            cleaned = cleaned.where(star.is_known(*table.key))
-        return self.store.append(table, self.rows_for(table, cleaned, orders))
+            rows = rows.where(star.is_known(*table.key))
+        return self.store.append(table, rows, notes)
 
     def insert_dates(self, moments: Iterable[DataFrame]) -> int:
         """Add to the calendar the new dates of some one-column tables of timestamps."""
         return self.store.insert_if_absent(DIM_DATE, star.calendar_days(moments))
 
-    def _insert_due_rows(self, table: Table, mark: Mark) -> int:
+    def _insert_due_rows(self, table: Table, mark: datetime, run_time: datetime) -> int:
         if table is DIM_DATE:
             moments = (self.staged(fact).select(star.TIME_COLUMNS[fact]) for fact in tables.FACTS)
             return self.insert_dates(moments)
-        due = star.is_after_mark(table, max(mark.time - self.policy.lookback, star.FIRST_MARK))
+        due = star.is_after_mark(table, max(mark - self.policy.lookback, star.FIRST_MARK))
         if table is DIM_CUSTOMER and self.policy.include_undated:
             due |= F.isnull(star.TIME_COLUMNS[table])
-        rows = self.staged(table).where(due)
-        if mark.time > star.FIRST_MARK and table in star.TIME_COLUMNS and not fits_broadcast(rows):
-            # Spark takes the few rows after a mark to be as large as all of staging until they are stored.
-            rows = materialize(rows, "increment")
-        return self.insert(table, rows)
-
-    def _conclude(self, table: Table, inserted: int, mark: Mark, run_time: datetime) -> TableLoad:
-        """Move the mark of a table that has grown since the mark was stored."""
-        row_count = self.store.count(table)
-        # Comparing counts, rather than asking whether this run inserted anything, also moves the
-        # mark that an earlier run left behind when it stopped just after storing its rows.
-        rows_loaded = row_count - (table in star.PLACEHOLDERS)
-        if table is not DIM_DATE and rows_loaded > mark.rows_loaded:
-            mark = Mark(self._next_mark_time(table, mark, run_time), rows_loaded)
-            self.store_mark(table, mark)
-        log.info("Loaded %d new rows into %s", inserted, table.name)
-        return TableLoad(table.name, inserted, row_count, mark.time if table in star.TIME_COLUMNS else None)
-
-    def _next_mark_time(self, table: Table, mark: Mark, run_time: datetime) -> datetime:
-        if table not in star.TIME_COLUMNS:
-            return run_time
-        newest = self.staged(table).agg(F.max(star.TIME_COLUMNS[table])).first()[0]
-        return max(mark.time, newest or mark.time)
+        newest = self._noted(STAGED_IN[table], star.TIME_COLUMNS[table]) if table in star.TIME_COLUMNS else run_time
+        return self.insert(table, self.staged(table).where(due), notes={_DUE_MARK: str(max(mark, newest))})
+
+    def _due_mark(self, table: Table, stored: Mark) -> datetime:
+        """Where the mark belongs, which is further on if a load has stored rows but not yet its mark."""
+        return max(stored.time, self._noted(table, _DUE_MARK))
+
+    def _noted(self, table: Table, note: str) -> datetime:
+        time = self.store.contents(table).notes.get(note)
+        return datetime.fromisoformat(time) if time else star.FIRST_MARK

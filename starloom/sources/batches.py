@@ -1,7 +1,8 @@
 """Stored tables that are written in numbered batches.
 
-Each batch writes only its own folder and reads only earlier ones. Running a batch again, after a
-stop at any point, therefore gives the same table: this is what makes the streams exactly-once.
+A table publishes a batch's rows together with the fact that it has them. Running a batch again,
+after a stop at any point, therefore gives the same table: this is what makes the streams
+exactly-once. However many batches there have been, a read opens a bounded number of folders.
 """
 
 from collections.abc import Iterable
@@ -9,55 +10,75 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom import filesystem
 from starloom.operators.dedup import keep_first
-from starloom.sources.store import LOAD, Store, Table
+from starloom.sources.store import LOAD, Store, Table, load_of
 from starloom.workspace import materialize
 
+# How many of its snapshots an ``UpsertTable`` can be read back to.
+KEPT_SNAPSHOTS = 8
+
 
 class BatchTable:
-    """An unpartitioned table to which each batch adds rows."""
+    """A table that each batch of one ``writer`` changes at most once."""
 
-    def __init__(self, store: Store, table: Table) -> None:
+    def __init__(self, store: Store, table: Table, writer: str = "batch") -> None:
         self.store = store
         self.table = table
+        self.writer = writer
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the batches that stored rows, in order."""
-        names = filesystem.names_in(self.store.spark, self.store.location(self.table))
-        numbers = sorted(int(name.partition("=")[2]) for name in names if name.startswith(LOAD))
-        return [number for number in numbers if before is None or number < before]
+    def has(self, batch: int) -> bool:
+        return self.store.contents(self.table).notes.get(self.writer, -1) >= batch
 
-    def write(self, rows: DataFrame, batch: int) -> int:
-        return self.store.write_load(self.table, rows, str(batch))
+    def append(self, rows: DataFrame, batch: int) -> None:
+        if not self.has(batch):
+            self.store.append(self.table, rows, {self.writer: batch}, self._load(batch))
 
-    def rows_of(self, first: int, last: int) -> DataFrame:
-        """What the batches from ``first`` to ``last`` wrote."""
-        return self._read(number for number in self.batches() if first <= number <= last).drop(LOAD)
+    def exchange(self, leaving: DataFrame, coming: DataFrame, batch: int) -> None:
+        if not self.has(batch):
+            self.store.exchange(self.table, leaving, coming, {self.writer: batch})
 
-    def _read(self, batches: Iterable[int]) -> DataFrame:
-        return self.store.read_with_partitions(self.table, (f"{LOAD}={number}" for number in batches))
+    def appended_by(self, batch: int) -> DataFrame:
+        """The rows that the current batch added. Those of earlier ones may have been merged since."""
+        folders = (name for name in self.store.contents(self.table).folders if load_of(name) == self._load(batch))
+        return self.store.read_with_partitions(self.table, folders).select(*self.table.columns)
+
+    def _load(self, batch: int) -> str:
+        return f"{self.writer}-{batch}"
 
 
-class UpsertTable(BatchTable):
-    """A keyed table in which each batch stores the rows that it changes, and the newest wins.
+class UpsertTable:
+    """An unpartitioned, keyed table in which each batch stores the rows that it changes, and the newest wins.
 
-    A batch thus writes in proportion to its changes, not to the table. To keep reading cheap,
-    every ``snapshot_every``-th batch stores the whole table; folders before the last such
-    snapshot are no longer read. 1 suits a small report, and ``None`` a table whose rows change
-    at most a few times.
+    A batch thus writes in proportion to its changes, not to the table. To keep reading cheap, the
+    first batch to change anything in each run of ``snapshot_every`` stores the whole table; folders
+    before the last such snapshot are no longer read. 1 suits a small report, and ``None`` a table
+    that gets few batches.
     """
 
     def __init__(self, store: Store, table: Table, snapshot_every: int | None = 16) -> None:
-        super().__init__(store, table)
+        self.store = store
+        self.table = table
         self.snapshot_every = snapshot_every
 
+    def batches(self, before: int | None = None) -> list[int]:
+        """The numbers of the batches that stored rows, in order."""
+        stored = self.store.contents(self.table)
+        if before is not None and before <= stored.notes.get("oldest", -1):
+            raise ValueError(f"{self.table.name} is no longer kept as it was before batch {before}")
+        numbers = sorted(int(load_of(folder)) for folder in stored.folders)
+        return [number for number in numbers if before is None or number < before]
+
+    def rows_of(self, first: int, last: int) -> DataFrame:
+        """What the batches from ``first`` to ``last`` wrote."""
+        return self._read(number for number in self.batches() if first <= number <= last).drop(LOAD)
+
+    def entries(self) -> DataFrame:
+        """The current rows among some superseded ones, which unlike ``read`` takes no shuffle."""
+        return self._read(self._since_snapshot()).drop(LOAD)
+
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The newest row of each key, optionally as it was before a batch or for some keys only."""
-        key = list(self.table.key)
-        batches = self.batches(before)
-        snapshot = max(filter(self._is_snapshot, batches), default=0)
-        batches = [number for number in batches if number >= snapshot]
+        key, batches = list(self.table.key), self._since_snapshot(before)
         rows = self._read(batches)
         if keys is not None:
             rows = rows.join(keys, [rows[name].eqNullSafe(keys[name]) for name in key], "left_semi")
@@ -67,22 +88,39 @@ class UpsertTable(BatchTable):
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Store new and changed rows, given once per key."""
-        if self._is_snapshot(batch) and self.batches(before=batch):
+        if self._needs_snapshot(batch):
             aged = self.read(before=batch).withColumn("_age", F.lit(1))
             both = aged.unionByName(changed.withColumn("_age", F.lit(0)))
             changed = keep_first(both, self.table.key, "_age")
-        self.write(changed, batch)
+        self._write(changed, batch)
 
     def accumulate(self, partial: DataFrame, batch: int, *merges: Column) -> None:
         """Fold one batch's partial aggregates into the stored ones, by aggregates such as sums."""
         if self.batches(before=batch):
-            if self._is_snapshot(batch):
+            if self._needs_snapshot(batch):
                 stored = self.read(before=batch)
             else:
                 partial = materialize(partial, "partial-aggregates")
                 stored = self.read(before=batch, keys=partial)
             partial = stored.unionByName(partial).groupBy(*self.table.key).agg(*merges)
-        self.write(partial, batch)
+        self._write(partial, batch)
+
+    def _run_of(self, batch: int) -> int:
+        return batch // self.snapshot_every if self.snapshot_every else 0
+
+    def _needs_snapshot(self, batch: int) -> bool:
+        return any(self._run_of(last) < self._run_of(batch) for last in self.batches(before=batch)[-1:])
+
+    def _since_snapshot(self, before: int | None = None) -> list[int]:
+        batches = self.batches(before)
+        return [number for number in batches if self._run_of(number) == self._run_of(batches[-1])]
+
+    def _read(self, batches: Iterable[int]) -> DataFrame:
+        return self.store.read_with_partitions(self.table, (f"{LOAD}={number}" for number in batches))
 
-    def _is_snapshot(self, batch: int) -> bool:
-        return self.snapshot_every is not None and batch % self.snapshot_every == 0
+    def _write(self, rows: DataFrame, batch: int) -> None:
+        batches = [*self.batches(before=batch), batch]
+        kept_runs = sorted(set(map(self._run_of, batches)))[-KEPT_SNAPSHOTS:]
+        oldest = next(number for number in batches if self._run_of(number) in kept_runs)
+        expired = [f"{LOAD}={number}" for number in batches if number < oldest]
+        self.store.write_load(self.table, rows, str(batch), expired, {"oldest": oldest} if expired else None)

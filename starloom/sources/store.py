@@ -1,31 +1,43 @@
 """A folder of Parquet tables with declared schemas.
 
-Every write is one Spark dynamic partition overwrite of a folder ``load=<id>`` inside its table.
-Spark writes the files aside and moves them into place only when the whole job has succeeded. So a
-write that fails, or has no rows, changes nothing, and the leftovers of a killed run can never be
-committed by the next one, as they can be with a plain append.
+Every write goes to a folder ``load=<id>`` of its own, and is then published by one small marker. So
+a write that fails, has no rows or dies with its application changes nothing.
 
-A store expects one writing job at a time.
+A store expects one writing job at a time. It deletes only folders that the running application
+wrote itself; ``unused_folders`` names what else can go.
 """
 
+import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import filesystem
 from starloom.operators.columns import conform_columns, quoted
-from starloom.operators.joins import absent_from, fits_broadcast
 from starloom.session import small_frame
-from starloom.workspace import RowCounter, materialize, scratch_folder
+from starloom.sources.buckets import read_bucketed, write_bucketed
+from starloom.sources.contents import Contents
+from starloom.workspace import scratch_folder
 
 LOAD = "load"
 
-_ONLY_LOAD = "current"
-_SCHEMA_FILE = "_schema.ddl"
+# A table with more loads has its small ones merged, so that a read opens a bounded number.
+MOST_LOADS = 16
+
+# The setting for the number of buckets of a new table; the default is that of shuffle partitions.
+BUCKETS_SETTING = "spark.starloom.store.buckets"
+
+# The two loads between which a table that is only ever replaced alternates.
+_SIDES = ("a", "b")
+
+_PUBLISHING = threading.Lock()
+_loads_written_here: set[str] = set()
+
+Notes = Mapping[str, str | int | None]
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,12 +49,18 @@ class Table:
         columns: The SQL type of each column.
         key: The columns that identify a row.
         partitions: Folder levels for readers to prune by, each with the SQL that computes it.
+        bucketed_by: Columns by which rows can be looked up without shuffling the table.
+        maxima: Columns whose largest value in the last write is kept in the notes, as text.
+        is_open: Whether a replacement is stored with its own columns, be they more or fewer.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     partitions: Mapping[str, str] = field(default_factory=dict)
+    bucketed_by: tuple[str, ...] = ()
+    maxima: tuple[str, ...] = ()
+    is_open: bool = False
 
     @property
     def schema(self) -> str:
@@ -61,58 +79,78 @@ class Store:
         """A new, empty store that lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "store"))
 
-    def location(self, table: Table) -> str:
-        return filesystem.join(self.root, table.name)
+    def location(self, table: Table, *inside: str) -> str:
+        return filesystem.join(self.root, table.name, *inside)
+
+    def contents(self, table: Table) -> Contents:
+        return Contents.read(self.spark, self.location(table))
+
+    def publish(self, table: Table, contents: Contents) -> None:
+        """The one step by which a table changes."""
+        contents.write(self.spark, self.location(table))
 
     def create(self, tables: Iterable[Table]) -> None:
         """Create the tables that are absent, and refuse one stored with another schema."""
         for table in tables:
-            schema_file = filesystem.join(self.location(table), _SCHEMA_FILE)
-            if not filesystem.exists(self.spark, schema_file):
-                filesystem.write_text(self.spark, schema_file, table.schema)
-            elif (stored := filesystem.read_text(self.spark, schema_file)) not in ("", table.schema):
-                raise ValueError(f"{table.name} is stored as ({stored}), not as ({table.schema})")
+            stored = self.contents(table)
+            if not stored.version:
+                self.publish(table, Contents(version=1, schema=table.schema))
+            elif stored.schema != table.schema and not table.is_open:
+                raise ValueError(f"{table.name} is stored as ({stored.schema}), not as ({table.schema})")
+
+    def count(self, table: Table) -> int:
+        return self.contents(table).rows
 
     def has_rows(self, table: Table) -> bool:
-        return any(self._folders(table))
+        return self.count(table) > 0
 
     def read(self, table: Table, where: Column | str | None = None) -> DataFrame:
-        """The table's rows as of now; none if it is absent. ``where`` may name partitions."""
+        """The table's rows as of now, in its declared columns. ``where`` may name partitions."""
         rows = self.read_with_partitions(table)
-        return (rows if where is None else rows.where(where)).drop(*table.partitions, LOAD)
+        return (rows if where is None else rows.where(where)).drop(LOAD, *table.partitions)
 
     def read_with_partitions(self, table: Table, folders: Iterable[str] | None = None) -> DataFrame:
-        """The table's rows, followed by its partition columns and ``load``, all as text.
-
-        Unlike a filter, naming ``folders`` spares listing the others and tells Spark the true size.
-        """
-        schema = ", ".join([table.schema, *(f"{name} string" for name in (*table.partitions, LOAD))])
-        location = self.location(table)
-        if folders is None:
-            paths = [location] if self.has_rows(table) else []
-        else:
-            paths = [filesystem.join(location, folder) for folder in folders]
-        if not paths:
+        """The rows of the table or of some of its folders, followed by ``load`` and the partitions."""
+        schema = ", ".join([table.schema, *(f"{name} string" for name in (LOAD, *table.partitions))])
+        folders = self.contents(table).folders if folders is None else folders
+        if not (paths := [self.location(table, folder) for folder in folders]):
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", location).parquet(*paths)
-
-    def count(self, table: Table) -> int:
-        return self.read(table).count() if self.has_rows(table) else 0
+        return self.spark.read.schema(schema).option("basePath", self.location(table)).parquet(*paths)
+
+    def read_as_stored(self, table: Table) -> DataFrame:
+        """An open table's rows, in the columns that they came with."""
+        stored = self.contents(table)
+        if not stored.folders:
+            return self.read(table)
+        return self.spark.read.schema(stored.schema).parquet(self.location(table, *stored.folders))
+
+    def read_by_bucket(self, table: Table) -> DataFrame:
+        """A bucketed table's rows, which Spark need not shuffle to join or group by its buckets."""
+        stored = self.contents(table)
+        if not stored.folders:
+            return self.read(table)
+        layout = table.schema, table.bucketed_by, stored.buckets
+        return read_bucketed(self.spark, self.location(table), stored.folders, *layout)
+
+    def matching(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows that share their bucket columns with one of ``rows``. Only these are shuffled."""
+        columns = list(table.bucketed_by)
+        wanted = self._in_buckets_of(table, rows.select(columns).distinct())
+        return self.read_by_bucket(table).join(wanted, columns, "left_semi").select(*table.columns)
 
     def unstored(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Those of the rows whose key the table does not hold yet.
-
-        Against a large table they are computed at once, so that it is scanned only one time.
-        """
+        """Those of the rows whose key the table does not hold. A bucketed table is not shuffled."""
         if not self.has_rows(table):
             return rows
-        keys = self.read(table).select(*table.key)
-        new = absent_from(rows, keys, table.key)
-        return new if fits_broadcast(keys) else materialize(new, "new-rows")
+        stored = self.read_by_bucket(table) if table.bucketed_by else self.read(table)
+        new = self._in_buckets_of(table, rows).join(stored.select(*table.key), list(table.key), "left_anti")
+        return new.select(*map(quoted, rows.columns))
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows and return their number."""
-        return self.write_load(table, rows, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
+    def append(self, table: Table, rows: DataFrame, notes: Notes | None = None, load: str | None = None) -> int:
+        """Add rows and return their number. ``notes`` are recorded in the same step, if there are rows."""
+        if added := self.write_load(table, rows, load or _new_load(), notes=notes):
+            self._merge_small_loads(table)
+        return added
 
     def insert_if_absent(self, table: Table, rows: DataFrame) -> int:
         """Add the rows with a new key, given once each, and return their number."""
@@ -123,33 +161,72 @@ class Store:
 
         This is for unpartitioned tables that are only ever replaced.
         """
-        if table.partitions or set(self._folders(table)) - {f"{LOAD}={_ONLY_LOAD}"}:
+        folders = self.contents(table).folders
+        loads = {load_of(folder) for folder in folders}
+        if table.partitions or not loads <= set(_SIDES):
             raise ValueError(f"{table.name} is partitioned or appended to, so cannot be replaced")
-        return self.write_load(table, rows, _ONLY_LOAD)
-
-    def write_load(self, table: Table, rows: DataFrame, load: str) -> int:
-        """Store rows under a load id and return their number. Repeating it doubles nothing."""
-        folders = {name: F.expr(sql) for name, sql in table.partitions.items()}
-        counter = RowCounter()
-        # The id is added last, where Spark can see that it is constant and need not be sorted by.
-        counted = counter.attach(conform_columns(rows, table.columns))
-        self._write(table, counted.withColumns({**folders, LOAD: F.lit(load)}))
-        return counter.count
+        if table.is_open:
+            table = replace(table, columns={name: table.columns.get(name, kind) for name, kind in rows.dtypes})
+        return self.write_load(table, rows, next(side for side in _SIDES if side not in loads), folders)
 
-    def update(self, table: Table, changed: DataFrame) -> None:
-        """Replace the stored rows that have the keys of ``changed``, each where it is stored.
+    def write_load(
+        self, table: Table, rows: DataFrame, load: str, replacing: Collection[str] = (), notes: Notes | None = None
+    ) -> int:
+        """Store rows under a load id, in place of some folders, and return their number.
 
-        Only the folders that hold such a row are rewritten. ``changed`` is read more than once
-        and must not depend on the table's files, so materialise it first.
+        Nothing happens if there are no rows, or if the table already has that load.
+        """
+        before = self.contents(table)
+        if load in map(load_of, before.folders):
+            return 0
+        written = self._write(table, rows, load, before.buckets)
+        if written.rows:
+            self._swap(table, replacing, written, notes)
+        return written.rows
+
+    def exchange(self, table: Table, leaving: DataFrame, coming: DataFrame, notes: Notes | None = None) -> None:
+        """In one step, take out the rows that have the keys of ``leaving``, and add ``coming``.
+
+        Only the folders that lose a row are rewritten. ``leaving`` is read twice, so materialise it.
         """
-        key, levels = list(table.key), [*table.partitions, LOAD]
-        stored = self.read_with_partitions(table)
-        placed = conform_columns(changed, table.columns).join(stored.select(*key, *levels), key)
-        folder = F.concat_ws("/", *levels)
-        touched = [row[0] for row in placed.select(folder).distinct().collect()]
-        if touched:
-            unchanged = stored.where(folder.isin(touched)).join(changed, key, "left_anti")
-            self._write(table, unchanged.unionByName(placed).select(stored.columns))
+        before, key = self.contents(table), list(table.key)
+        hit = self.read_with_partitions(table, before.folders).join(leaving.select(key), key, "left_semi")
+        touched = [_folder_name(row.asDict()) for row in hit.select(LOAD, *table.partitions).distinct().collect()]
+        staying = self.read_with_partitions(table, touched).join(leaving.select(key), key, "left_anti")
+        rows = staying.select(*table.columns).unionByName(conform_columns(coming, table.columns))
+        written = self._write(table, rows, _new_load(), before.buckets)
+        if touched or written.rows:
+            self._swap(table, touched, written, notes)
+            self._merge_small_loads(table)
+
+    def update(self, table: Table, changed: DataFrame) -> None:
+        """Replace the stored rows that have the keys of ``changed``, which should be materialised."""
+        self.exchange(table, changed, changed.join(self.read(table), list(table.key), "left_semi"))
+        self.discard_unused(table)
+
+    def compact(self, table: Table, folders: Collection[str]) -> None:
+        """Rewrite some of a table's folders as one load, changing no row."""
+        before = self.contents(table)
+        rows = self.read_with_partitions(table, folders)
+        merged = self._write(table, rows if table.bucketed_by else rows.hint("rebalance"), _new_load(), before.buckets)
+        self._swap(table, folders, replace(merged, notes={}))
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """The folders that were replaced or abandoned. They can go whenever no job is running."""
+        used, unused = self.contents(table).folders, []
+        waiting = [name for name in filesystem.names_in(self.spark, self.location(table)) if "=" in name]
+        for folder in waiting:
+            if any(name.startswith(f"{folder}/") for name in used):
+                waiting += self._subfolders(table, folder)
+            elif folder not in used:
+                unused.append(folder)
+        return sorted(unused)
+
+    def discard_unused(self, table: Table) -> None:
+        """Delete those of the unused folders that this application wrote."""
+        for folder in self.unused_folders(table):
+            if self.location(table, folder.partition("/")[0]) in _loads_written_here:
+                filesystem.remove(self.spark, self.location(table, folder))
 
     def sql_session(self, tables: Iterable[Table]) -> SparkSession:
         """A session with this one's settings in which SQL can name the tables, as they are now.
@@ -164,9 +241,90 @@ class Store:
             Store(session, self.root).read(table).createTempView(table.name)
         return session
 
-    def _folders(self, table: Table) -> Iterator[str]:
-        return (name for name in filesystem.names_in(self.spark, self.location(table)) if "=" in name)
+    def _in_buckets_of(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Without this, Spark may shuffle the table to suit rows that have more partitions."""
+        buckets = self.contents(table).buckets
+        return rows.repartition(buckets, *table.bucketed_by) if buckets else rows
+
+    def _write(self, table: Table, rows: DataFrame, load: str, buckets: int) -> Contents:
+        """Write a load's files, without publishing them, and describe them."""
+        folders = [_folder_name({LOAD: load})]
+        location = self.location(table, *folders)
+        _loads_written_here.add(location)
+        rows = conform_columns(rows, table.columns)
+        if table.bucketed_by:
+            default = self.spark.conf.get("spark.sql.shuffle.partitions")
+            buckets = buckets or int(self.spark.conf.get(BUCKETS_SETTING, default))
+            rows = rows.repartition(buckets, *table.bucketed_by)
+        # Rows are counted after the last shuffle, where a repeated stage cannot count them again.
+        seen = Observation()
+        maxima = (F.max(name).cast("string").alias(name) for name in table.maxima if name in table.columns)
+        rows = rows.observe(seen, F.count("*").alias("rows"), *maxima)
+        rows = rows.withColumns({name: F.expr(sql) for name, sql in table.partitions.items()})
+        if table.bucketed_by:
+            write_bucketed(rows, location, table.bucketed_by, buckets, table.partitions)
+        else:
+            rows.write.parquet(location, "overwrite", list(table.partitions))
+
+        notes = dict.fromkeys(table.maxima) | seen.get
+        if not (count := notes.pop("rows", 0)):
+            filesystem.remove(self.spark, location)
+            return Contents(buckets=buckets)
+        for _ in table.partitions:
+            folders = [inner for folder in folders for inner in self._subfolders(table, folder)]
+        sizes = {folder: filesystem.total_size(self.spark, self.location(table, folder)) for folder in folders}
+        return Contents(rows=count, buckets=buckets, folders=sizes, notes=notes)
+
+    def _swap(self, table: Table, leaving: Collection[str], coming: Contents, notes: Notes | None = None) -> None:
+        """Publish a written load in place of some folders. Threads of one job may do so at once."""
+        partly = leaving and self.contents(table).folders.keys() - set(leaving)
+        rows_leaving = self.read_with_partitions(table, leaving).count() if partly else 0
+        with _PUBLISHING:
+            before = self.contents(table)
+            if not before.folders.keys() >= set(leaving):
+                raise RuntimeError(f"Another writer has replaced folders of {table.name}")
+            staying = {folder: size for folder, size in before.folders.items() if folder not in leaving}
+            after = Contents(
+                version=before.version + 1,
+                schema=table.schema,
+                rows=coming.rows + (before.rows - rows_leaving if staying else 0),
+                buckets=coming.buckets,
+                folders={**staying, **coming.folders},
+                notes={**before.notes, **coming.notes, **(notes or {})},
+            )
+            self.publish(table, after)
+
+    def _merge_small_loads(self, table: Table) -> None:
+        """Merge the smaller half of too many loads, and each further one that is no larger than those together.
+
+        Large loads are thus rewritten ever more rarely. The newest load stays as it is, for its
+        writer to read back.
+        """
+        folders, sizes = self.contents(table).folders, {}
+        for folder, size in folders.items():
+            sizes[load_of(folder)] = sizes.get(load_of(folder), 0) + size
+        if len(sizes) <= MOST_LOADS:
+            return
+        sizes.popitem()
+        small = []
+        for load in sorted(sizes, key=sizes.get):
+            if len(small) < max(2, MOST_LOADS // 2) or sizes[load] <= sum(map(sizes.get, small)):
+                small.append(load)
+        self.compact(table, [folder for folder in folders if load_of(folder) in small])
+
+    def _subfolders(self, table: Table, folder: str) -> list[str]:
+        names = filesystem.names_in(self.spark, self.location(table, folder))
+        return sorted(f"{folder}/{name}" for name in names if "=" in name)
+
+
+def load_of(folder: str) -> str:
+    return folder.partition("/")[0].removeprefix(f"{LOAD}=")
+
+
+def _folder_name(values: Mapping[str, str | None]) -> str:
+    """A folder as Spark names it, for values that need no escaping."""
+    return "/".join(f"{name}={value or '__HIVE_DEFAULT_PARTITION__'}" for name, value in values.items())
+
 
-    def _write(self, table: Table, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*table.partitions, LOAD).parquet(self.location(table))
+def _new_load() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"

@@ -2,7 +2,8 @@
 
 A key's first row decides for ever, even if it was invalid, so no watermark could bound this state.
 It is therefore kept as a Parquet table of first rows rather than in the executors' state store,
-whose ``dropDuplicates`` would also pick an arbitrary row within a batch.
+whose ``dropDuplicates`` would also pick an arbitrary row within a batch. The table is bucketed by
+key and merges its small folders, so a batch neither shuffles it nor lists a folder per earlier batch.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.cleaning import SOURCE_ORDER, first_rows, valid_rows
-from starloom.operators.joins import absent_from
 from starloom.retail.feeds import Feed
 from starloom.session import map_together
 from starloom.sources.batches import BatchTable
 from starloom.sources.store import Store, Table
 from starloom.streaming.arrivals import Landing, drain
+from starloom.workspace import temporary_table
 
 
 @dataclass(frozen=True)
@@ -30,11 +31,11 @@ class CleanedBatch:
 
     def new(self, feed: Feed) -> DataFrame:
         """The feed's records that came in this batch."""
-        return valid_rows(_seen(self.state, feed).rows_of(self.number, self.number), feed.rules)
+        return valid_rows(BatchTable(self.state, _first_rows_of(feed)).appended_by(self.number), feed.rules)
 
-    def so_far(self, feed: Feed) -> DataFrame:
-        """The feed's records of this and all earlier batches."""
-        return valid_rows(_seen(self.state, feed).rows_of(0, self.number), feed.rules)
+    def so_far(self, feed: Feed, keys: DataFrame) -> DataFrame:
+        """The feed's records, of this or any earlier batch, that have one of some keys."""
+        return valid_rows(self.state.matching(_first_rows_of(feed), keys), feed.rules)
 
 
 def drain_cleaned(
@@ -52,20 +53,25 @@ def drain_cleaned(
     together = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), streams)
 
     def clean_and_handle(arrived: DataFrame, number: int) -> None:
-        map_together(state.spark, lambda feed: _admit(arrived, feed, _seen(state, feed), number), feeds)
+        if len(feeds) == 1:
+            _admit(arrived, *feeds, state, number)
+        else:
+            # A filter on a batch does not reach its sources, so every feed would read all feeds' files.
+            with temporary_table(arrived, "arrivals", partition_by="feed") as by_feed:
+                map_together(state.spark, lambda feed: _admit(by_feed, feed, state, number), feeds)
         handle(CleanedBatch(state, number))
 
     drain(together, state, clean_and_handle)
+    for feed in feeds:
+        state.discard_unused(_first_rows_of(feed))
 
 
-def _admit(arrived: DataFrame, feed: Feed, seen: BatchTable, number: int) -> None:
+def _admit(arrived: DataFrame, feed: Feed, state: Store, number: int) -> None:
     """Store the first row of each key that no earlier batch had."""
     raw = arrived.where(F.col("feed") == feed.name).select(SOURCE_ORDER, *feed.staging.columns)
-    firsts = first_rows(raw, feed.rules)
-    if seen.batches(before=number):
-        firsts = absent_from(firsts, seen.rows_of(0, number - 1), feed.rules.key)
-    seen.write(firsts, number)
+    seen = _first_rows_of(feed)
+    BatchTable(state, seen).append(state.unstored(seen, first_rows(raw, feed.rules)), number)
 
 
-def _seen(state: Store, feed: Feed) -> BatchTable:
-    return BatchTable(state, Table(f"first_{feed.name}", feed.staging.columns, feed.staging.key))
+def _first_rows_of(feed: Feed) -> Table:
+    return Table(f"first_{feed.name}", feed.staging.columns, feed.staging.key, bucketed_by=feed.staging.key)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import EXACT, MONEY_TOTAL, money_total
-from starloom.operators.joins import narrowed_to, skew_join
+from starloom.operators.joins import skew_join
 from starloom.retail import analytics, quality, reports, star
 from starloom.retail.feeds import ALL_FEEDS, EVENTS, ORDERS, PAYMENTS, Feed
 from starloom.retail.tables import (
@@ -25,10 +25,11 @@ from starloom.retail.tables import (
 )
 from starloom.retail.warehouse import Warehouse, utc_now
 from starloom.session import map_together
-from starloom.sources.batches import UpsertTable
+from starloom.sources.batches import BatchTable, UpsertTable
 from starloom.sources.store import Store, Table
 from starloom.streaming.arrivals import Landing, job_state
 from starloom.streaming.cleaning import CleanedBatch, drain_cleaned
+from starloom.workspace import temporary_table
 
 MONTHLY_REVENUE = Table(
     "monthly_revenue",
@@ -40,6 +41,7 @@ LAST_ACTIVITY = Table(
     {"customer_id": "string", "event_count": "bigint", "last_activity_date": "date"},
     key=("customer_id",),
 )
+# The payments whose order has come, and those that name none.
 MATCHED_PAYMENTS = Table(
     "matched_payments",
     {
@@ -52,6 +54,9 @@ MATCHED_PAYMENTS = Table(
     },
     key=("payment_id",),
 )
+WAITING_PAYMENTS = Table(
+    "waiting_payments", {"payment_id": "string", "order_id": "string", "amount": EXACT}, key=("payment_id",)
+)
 
 
 def load_arrivals(landing: Landing, warehouse: Warehouse, feeds: Sequence[Feed] = ALL_FEEDS) -> None:
@@ -82,7 +87,7 @@ def log_orphan_events(landing: Landing, store: Store) -> None:
     def check(batch: CleanedBatch) -> None:
         tables = {"events": batch.new(EVENTS), "customers": store.read(STG_CUSTOMERS)}
         found = quality.violations(tables, [quality.ORPHAN_EVENT])
-        store.write_load(ERROR_LOG, quality.log_entries(found, utc_now()), f"events-{batch.number}")
+        BatchTable(store, ERROR_LOG, "events").append(quality.log_entries(found, utc_now()), batch.number)
 
     drain_cleaned(landing, [EVENTS], job_state(store, "orphan_events"), check)
 
@@ -106,40 +111,38 @@ def update_last_activity(landing: Landing, store: Store) -> DataFrame:
 
     def add(batch: CleanedBatch) -> None:
         facts = star.event_facts(batch.new(EVENTS).where(star.is_after_mark(FACT_EVENT)))
-        customers = narrowed_to(store.read(DIM_CUSTOMER).select("customer_id"), facts, "customer_id")
-        facts = star.resolve_keys(facts, customer_id=customers)
-        activity.accumulate(
-            analytics.customer_activity(facts),
-            batch.number,
-            F.sum("event_count").alias("event_count"),
-            F.max("last_activity_date").alias("last_activity_date"),
-        )
+        customers = store.matching(DIM_CUSTOMER, facts).select("customer_id")
+        totals = F.sum("event_count").alias("event_count"), F.max("last_activity_date").alias("last_activity_date")
+        active = star.per_member(analytics.activity_shares(facts), customers, DIM_CUSTOMER, totals)
+        activity.accumulate(active, batch.number, *totals)
 
     drain_cleaned(landing, [EVENTS], job_state(store, LAST_ACTIVITY.name), add)
     return activity.read()
 
 
 def match_payments(landing: Landing, store: Store) -> DataFrame:
-    """Keep a table of all payments, each with its order's customer and time once that has come.
+    """Keep all payments, each with its order's customer and time once that has come, and return them.
 
-    A payment waits for its order without a time limit. Spark's stream-to-stream outer join cannot
-    do that, as it needs a watermark to give up by.
+    A payment waits for its order without a time limit, in a table that it leaves when it is matched.
+    Spark's stream-to-stream outer join cannot do that, as it needs a watermark to give up by.
     """
-    payments = UpsertTable(store, MATCHED_PAYMENTS, snapshot_every=None)
-    own_columns = ["payment_id", "order_id", "amount"]
 
-    def order_details(orders: DataFrame) -> DataFrame:
-        return orders.select("order_id", "customer_id", "order_timestamp")
+    def with_order(payments: DataFrame, orders: DataFrame, how: str) -> DataFrame:
+        details = orders.select("order_id", "customer_id", "order_timestamp")
+        return skew_join(payments.select(*WAITING_PAYMENTS.columns), details, "order_id", how)
 
     def match(batch: CleanedBatch) -> None:
-        arrived = batch.new(PAYMENTS).select(own_columns)
-        orders = narrowed_to(order_details(batch.so_far(ORDERS)), arrived, "order_id")
-        fresh = skew_join(arrived, orders, "order_id", "left")
-        # An order comes only once, so every stored payment that names a new one is still waiting.
-        waiting = payments.rows_of(0, batch.number - 1).where("NOT matched").select(own_columns)
-        found_late = skew_join(waiting, order_details(batch.new(ORDERS)), "order_id")
-        changed = fresh.unionByName(found_late).withColumn("matched", F.isnotnull("order_timestamp"))
-        payments.upsert(changed, batch.number)
+        arrived = batch.new(PAYMENTS)
+        fresh = with_order(arrived, batch.so_far(ORDERS, arrived), "left")
+        found_late = with_order(store.read(WAITING_PAYMENTS), batch.new(ORDERS), "inner")
+        both = fresh.unionByName(found_late.withColumn("has_waited", F.lit(True)), allowMissingColumns=True)
+        must_wait = ~F.col("matched") & F.isnotnull("order_id")
+        with temporary_table(both.withColumn("matched", F.isnotnull("order_timestamp")), "matches") as changed:
+            BatchTable(store, MATCHED_PAYMENTS).append(changed.where(~must_wait), batch.number)
+            waiting = BatchTable(store, WAITING_PAYMENTS)
+            waiting.exchange(changed.where("has_waited"), changed.where(must_wait), batch.number)
 
     drain_cleaned(landing, [ORDERS, PAYMENTS], job_state(store, MATCHED_PAYMENTS.name), match)
-    return payments.read()
+    store.discard_unused(WAITING_PAYMENTS)
+    unmatched = store.read(WAITING_PAYMENTS).withColumn("matched", F.lit(False))
+    return store.read(MATCHED_PAYMENTS).unionByName(unmatched, allowMissingColumns=True)

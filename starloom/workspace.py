@@ -45,17 +45,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+def temporary_table(rows: DataFrame, purpose: str, partition_by: str | None = None) -> Iterator[DataFrame]:
     """As ``materialize``, for a table too large to keep: it is removed when the block ends."""
     folder = scratch_folder(rows.sparkSession, purpose)
     try:
-        yield _written(rows, folder)
+        yield _written(rows, folder, partition_by)
     finally:
         filesystem.remove(rows.sparkSession, folder)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _written(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,5 +1,6 @@
 """Helpers shared by the tests."""
 
+import zipfile
 from collections import Counter
 from collections.abc import Iterable
 from datetime import date
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.retail.feeds import FEEDS
 from starloom.session import small_frame
+from starloom.sources.contents import Contents
 from starloom.sources.store import Store, Table
 
 # A valid row of each export, to be varied. The contact details are made up for the tests.
@@ -35,17 +37,23 @@ class Interrupted(Exception):
 
 
 class InterruptedStore(Store):
-    """The same store, for a run that dies just after writing a given table."""
+    """The same store, for a run that dies when a given table's rows are published, or just before.
 
-    def __init__(self, store: Store, after_writing: str) -> None:
-        super().__init__(store.spark, store.root)
-        self.after_writing = after_writing
+    The table's first ``spare`` changes go through.
+    """
 
-    def write_load(self, table: Table, rows: DataFrame, load: str) -> int:
-        written = super().write_load(table, rows, load)
-        if table.name == self.after_writing:
+    def __init__(self, store: Store, after_writing: str = "", before_publishing: str = "", spare: int = 0) -> None:
+        super().__init__(store.spark, store.root)
+        self.after_writing, self.before_publishing, self.spare = after_writing, before_publishing, spare
+
+    def publish(self, table: Table, contents: Contents) -> None:
+        is_watched = contents.folders and table.name in (self.after_writing, self.before_publishing)
+        self.spare -= bool(is_watched)
+        dies = is_watched and self.spare < 0
+        if not dies or table.name == self.after_writing:
+            super().publish(table, contents)
+        if dies:
             raise Interrupted
-        return written
 
 
 def export(spark: SparkSession, name: str, *rows: str | dict | None, start: int = 1) -> DataFrame:
@@ -59,6 +67,21 @@ def export(spark: SparkSession, name: str, *rows: str | dict | None, start: int
     return small_frame(spark, values, feed.raw_schema)
 
 
+def write_workbook(path: Path, rows: str, strings: str = "", sheet: str = "products") -> None:
+    links = [("worksheet", "worksheets/a.xml"), ("worksheet", "/xl/b.xml"), ("sharedStrings", "s.xml")]
+    relations = "".join(
+        f'<Relationship Id="r{n}" Type="urn:x/{kind}" Target="{target}"/>'
+        for n, (kind, target) in enumerate(links)
+    )
+    sheets = f'<sheet name="notes" r:id="r0"/><sheet name="{sheet}" sheetId="9" r:id="r1"/>'
+    with zipfile.ZipFile(path, "w") as archive:
+        archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{relations}</Relationships>")
+        archive.writestr("xl/workbook.xml", f'<workbook xmlns="urn:m" xmlns:r="urn:r">{sheets}</workbook>')
+        archive.writestr("xl/worksheets/a.xml", "<worksheet><row><c><v>1</v></c></row></worksheet>")
+        archive.writestr("xl/b.xml", f'<worksheet xmlns="urn:m"><sheetData>{rows}</sheetData></worksheet>')
+        archive.writestr("xl/s.xml", f'<sst xmlns="urn:m">{strings}</sst>')
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, sorted with nulls last."""
     return _in_order(map(tuple, (rows.select(*columns) if columns else rows).collect()))

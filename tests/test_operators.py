@@ -80,12 +80,11 @@ def test_skew_join_gives_what_a_plain_join_gives(spark, how):
     assert tuples(joins.skew_join(rows, other, "k", how)) == tuples(rows.join(other, "k", how))
 
 
-def test_lookups_orphans_and_absent_keys(spark):
+def test_lookups_and_orphans(spark):
     rows = small_frame(spark, [(1, "a"), (2, None), (3, "z")], "n long, k string")
     parents = small_frame(spark, [("a",), (None,)], "k string")
     assert tuples(joins.lookup_or_default(rows, parents, "k", "?")) == [(1, "a"), (2, "?"), (3, "?")]
     assert tuples(joins.orphans(rows, parents, "k")) == [(3, "z")]
-    assert tuples(joins.absent_from(rows, parents, "k")) == [(2, None), (3, "z")]
 
 
 def test_null_is_one_key_among_repeats(spark):

@@ -1,6 +1,7 @@
 """Stored tables, exports, SQL databases and scratch space."""
 
 import csv
+import os
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -10,16 +11,16 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from starloom import filesystem, workspace
 from starloom.session import run_together, settings, small_frame
-from starloom.sources import export
-from starloom.sources.batches import UpsertTable
+from starloom.sources import batches, export
+from starloom.sources.batches import BatchTable, UpsertTable
 from starloom.sources.export import SqlReport
 from starloom.sources.sql import CatalogDatabase, JdbcDatabase
-from starloom.sources.store import Table
+from starloom.sources.store import Store, Table
 from tests.made_up_tables import ODD_TEXTS
-from tests.support import column, executed_plan, tuples
+from tests.support import Interrupted, InterruptedStore, column, executed_plan, tuples
 
 PLAIN = Table("plain", {"k": "bigint", "v": "string"}, key=("k",))
-BY_TENS = Table("by_tens", PLAIN.columns, PLAIN.key, partitions={"tens": "k div 10"})
+BY_TENS = Table("by_tens", PLAIN.columns, PLAIN.key, partitions={"tens": "k div 10"}, bucketed_by=PLAIN.key)
 
 
 @pytest.fixture
@@ -85,6 +86,74 @@ def test_an_update_rewrites_only_the_folders_that_it_touches(store, rows):
     assert len({path.parent for path in before - data_files(store.root)}) == 1
 
 
+@pytest.mark.parametrize("change", ["replace", "update"])
+def test_a_job_that_dies_before_publishing_leaves_the_old_table_and_a_rerun_completes(store, rows, change):
+    table = PLAIN if change == "replace" else BY_TENS
+    (store.replace if change == "replace" else store.append)(table, rows("a", 1, 11))
+    with pytest.raises(Interrupted):
+        getattr(InterruptedStore(store, before_publishing=table.name), change)(table, rows("b", 1, 11))
+    assert tuples(store.read(table)) == [(1, "a"), (11, "a")]
+    getattr(store, change)(table, rows("b", 1, 11))
+    assert tuples(store.read(table)) == [(1, "b"), (11, "b")]
+    assert store.count(table) == 2
+
+
+@pytest.mark.parametrize("length", [0, 30])
+def test_a_marker_that_was_cut_short_leaves_the_version_before_it(store, rows, length):
+    for value in "abc":
+        store.replace(PLAIN, rows(value, 1))
+    marker = Path(store.location(PLAIN), "_contents-1.json")
+    marker.write_bytes(marker.read_bytes()[:length])
+    assert tuples(store.read(PLAIN)) == [(1, "b")]
+    store.replace(PLAIN, rows("d", 1))
+    assert tuples(store.read(PLAIN)) == [(1, "d")]
+
+
+def test_many_batches_leave_few_folders_and_a_stop_while_merging_changes_no_row(store, rows, monkeypatch):
+    monkeypatch.setattr("starloom.sources.store.MOST_LOADS", 3)
+    table = BatchTable(store, BY_TENS)
+    for batch in range(8):
+        if batch == 3:
+            dying = InterruptedStore(store, before_publishing=BY_TENS.name, spare=1)
+            with pytest.raises(Interrupted):
+                BatchTable(dying, BY_TENS).append(rows("a", batch), batch)
+        table.append(rows("a", batch), batch)
+        assert column(table.appended_by(batch), "k") == [batch]
+        assert len(store.contents(BY_TENS).folders) <= 3 + (batch == 3)
+    assert column(store.read(BY_TENS), "k") == list(range(8)) == list(range(store.count(BY_TENS)))
+    assert column(store.unstored(BY_TENS, rows("b", *range(9))), "k") == [8]
+
+
+def test_only_folders_of_the_running_application_are_deleted(store, rows, monkeypatch):
+    store.append(PLAIN, rows("a", 1))
+    earlier = list(store.contents(PLAIN).folders)
+    monkeypatch.setattr("starloom.sources.store._loads_written_here", set())
+    store.append(PLAIN, rows("a", 2))
+    store.compact(PLAIN, store.contents(PLAIN).folders)
+    assert len(store.unused_folders(PLAIN)) == 2
+    store.discard_unused(PLAIN)
+    assert store.unused_folders(PLAIN) == earlier
+    assert column(store.read(PLAIN), "k") == [1, 2]
+
+
+def test_a_bucketed_table_may_lie_under_an_odd_or_relative_path(spark, tmp_path, rows):
+    store = Store(spark, os.path.relpath(tmp_path / "it's a, store"))
+    store.append(BY_TENS, rows("a", 1, 12))
+    assert tuples(store.matching(BY_TENS, rows("b", 12, 12, 13))) == [(12, "a")]
+
+
+def test_old_snapshots_expire(store, rows, monkeypatch):
+    monkeypatch.setattr(batches, "KEPT_SNAPSHOTS", 2)
+    table = UpsertTable(store, PLAIN, snapshot_every=2)
+    for batch in (0, 1, 3, 4):
+        table.upsert(rows("a", batch), batch)
+    assert table.batches() == [3, 4]
+    assert column(table.read(), "k") == [0, 1, 3, 4]
+    assert column(table.read(before=4), "k") == [0, 1, 3]
+    with pytest.raises(ValueError, match="no longer kept"):
+        table.read(before=3)
+
+
 def test_reading_prunes_partitions(store, rows):
     store.append(BY_TENS, rows("a", 1, 11))
     pruned = store.read(BY_TENS, "tens = 1")

@@ -24,7 +24,8 @@ from starloom.retail.tables import (
 from starloom.retail.warehouse import Warehouse
 from starloom.streaming import listening, retail, retail_sql
 from starloom.streaming.arrivals import Landing
-from tests.support import InterruptedStore, assert_matches_sql, column
+from starloom.streaming.cleaning import drain_cleaned
+from tests.support import InterruptedStore, assert_matches_sql, column, export
 
 PARTS = 3
 
@@ -118,10 +119,42 @@ def test_last_activity(deliveries, store_with_dimensions, awkward_folder):
     assert_matches_sql(activity, retail_sql.LAST_ACTIVITY, awkward_folder)
 
 
-def test_payment_matching(deliveries, store, awkward_folder):
-    feeds = ["orders", "payments"]
-    payments = deliveries.run_with_a_stop(retail.match_payments, store, feeds, "matched_payments")
+@pytest.mark.parametrize("stop_after", ["matched_payments", "waiting_payments"])
+def test_payment_matching(deliveries, store, awkward_folder, stop_after):
+    payments = deliveries.run_with_a_stop(retail.match_payments, store, ["orders", "payments"], stop_after)
     assert_matches_sql(payments, retail_sql.MATCHED_PAYMENTS, awkward_folder)
+    still_open = payments.where("NOT matched AND order_id IS NOT NULL")
+    assert column(store.read(retail.WAITING_PAYMENTS), "payment_id") == column(still_open, "payment_id")
+
+
+def test_a_long_stream_reads_few_folders_and_survives_a_stop_while_merging_them(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("starloom.sources.store.MOST_LOADS", 3)
+    landing, handled, folders_read = Landing(str(tmp_path / "landing"), files_per_batch=1), {}, []
+    (tmp_path / "landing" / "orders").mkdir(parents=True)
+    for number in range(8):
+        path = tmp_path / "landing" / "orders" / f"{number}.parquet"
+        pq.write_table(export(spark, "orders", "0", str(number // 2), str(number), start=3 * number).toArrow(), path)
+        os.utime(path, (1_000_000_000 + number,) * 2)
+
+    def handle(batch):
+        handled[batch.number] = column(batch.new(ORDERS), "order_id")
+        files = batch.so_far(ORDERS, export(spark, "orders", "0")).inputFiles()
+        folders_read.append(len({Path(file).parent for file in files}))
+
+    with pytest.raises(StreamingQueryException, match="Interrupted"):
+        drain_cleaned(landing, [ORDERS], InterruptedStore(store, before_publishing="first_orders", spare=4), handle)
+    drain_cleaned(landing, [ORDERS], store, handle)
+    assert handled == {number: [str(number)] for number in range(8)}
+    assert max(folders_read[:3] + folders_read[4:]) == 3
+
+
+def test_each_landed_file_is_read_once(spark, store, tmp_path):
+    export(spark, "orders", "1", "2").write.parquet(str(tmp_path / "landing" / "orders"))
+    export(spark, "events", *map(str, range(100))).write.parquet(str(tmp_path / "landing" / "events"))
+    running = []
+    landing = Landing(str(tmp_path / "landing"))
+    drain_cleaned(landing, [ORDERS, EVENTS], store, lambda _: running.extend(spark.streams.active))
+    assert sum(progress.numInputRows for progress in running[0].recentProgress) == 102
 
 
 def test_payments_wait_for_orders_that_all_come_later(deliveries, store, awkward_folder):
