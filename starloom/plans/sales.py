@@ -1,15 +1,18 @@
 """Sales reports and analyses, computed straight from the shop's exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.functions.numbers import line_total, money_total
 from starloom.plans.shop import Shop
-from starloom.retail import analytics, reports
+from starloom.retail import analytics, reports, star
+from starloom.retail.tables import FACT_ORDER
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten customers who spent the most."""
     shop = Shop(spark, folder)
-    return reports.top_customers(shop.fact_order("customer_id"), shop.dim_customer)
+    return reports.top_customers(shop.fact_order(), shop.dim_customer)
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,13 +23,13 @@ def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the most units sold."""
     shop = Shop(spark, folder)
-    return reports.top_products(shop.fact_order("product_id"), shop.dim_product)
+    return reports.top_products(shop.fact_order(), shop.dim_product)
 
 
 def top_customer_activity(spark: SparkSession, folder: str) -> DataFrame:
     """When each of the five biggest spenders was last active."""
     shop = Shop(spark, folder)
-    return reports.top_customer_activity(shop.fact_order("customer_id"), shop.fact_event("customer_id"))
+    return reports.top_customer_activity(shop.fact_order(), shop.fact_event(), shop.dim_customer)
 
 
 def customers_without_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,27 +45,38 @@ def order_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """One profile row per customer across orders, payments and events."""
+    """One profile row per customer across orders, payments and events.
+
+    Payments find their customer through the cleaned orders, also those too old to be facts. They
+    are totalled per order and travel with it, so the orders are read and cleaned once.
+    """
     shop = Shop(spark, folder)
-    return analytics.customer_summary(
-        shop.dim_customer,
-        shop.fact_order("customer_id"),
-        shop.fact_payment("customer_id"),
-        shop.fact_event("customer_id"),
+    paid = shop.fact_payment().groupBy("order_id").agg(money_total("amount").alias("total_paid"))
+    is_fact = star.is_after_mark(FACT_ORDER)
+    paid_orders = shop.cleaned("orders").join(paid, "order_id", "full")
+    shares = paid_orders.select(
+        "customer_id",
+        F.when(is_fact, 1).alias("order_count"),
+        F.when(is_fact, line_total(F.col("quantity"), F.col("unit_price"))).alias("total_spent"),
+        F.when(is_fact, F.to_date("order_timestamp")).alias("last_order_date"),
+        "total_paid",
     )
+    return analytics.customer_profiles(shop.dim_customer, [shares, analytics.activity_shares(shop.fact_event())])
 
 
 def category_city_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Quarterly sales by product category and customer city."""
     shop = Shop(spark, folder)
-    orders = shop.fact_order("customer_id")
-    return analytics.category_city_revenue(orders, shop.dim_customer, shop.dim_product)
+    return analytics.category_city_revenue(shop.fact_order(), shop.dim_customer, shop.dim_product)
 
 
 def product_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """For each product, the share of its viewers who went on to order it."""
     shop = Shop(spark, folder)
-    return analytics.product_conversion(shop.fact_event("customer_id", "product_id"), shop.fact_order())
+    firsts = shop.fact_event().groupBy("customer_id", "product_id", "event_type")
+    firsts = firsts.agg(F.min("date_id").alias("date_id"))
+    firsts = star.resolve_keys(firsts, customer_id=shop.dim_customer, product_id=shop.dim_product)
+    return analytics.product_conversion(firsts, shop.fact_order())
 
 
 def order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,9 @@ Each fact table is reduced to the grain of the result before it meets another, s
 and a hot customer or order is a single row at the join.
 """
 
+from collections.abc import Iterable
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +14,24 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import MONEY, MONEY_TOTAL, money_total
 from starloom.operators.columns import zero_if_null
 from starloom.operators.joins import skew_join
-from starloom.retail.star import is_known
+from starloom.retail.star import is_known, per_member
+from starloom.retail.tables import DIM_CUSTOMER
 
 ORDER_VALUE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # A KLL sketch of this size is exact up to as many values, and within 0.1% in rank beyond.
 QUANTILE_SKETCH_SIZE = 4096
 
+# The columns of a customer's profile, each with the aggregate that totals the facts' shares of it.
+_PROFILE = {
+    "order_count": F.sum,
+    "total_spent": money_total,
+    "last_order_date": F.max,
+    "total_paid": money_total,
+    "event_count": F.sum,
+    "last_activity_date": F.max,
+}
+
 
 def order_payment_reconciliation(fact_order: DataFrame, fact_payment: DataFrame) -> DataFrame:
     """Each order against its payments: ``settled``, ``unpaid``, ``underpaid`` or ``overpaid``."""
@@ -41,36 +54,45 @@ def order_payment_reconciliation(fact_order: DataFrame, fact_payment: DataFrame)
     )
 
 
-def customer_activity(fact_event: DataFrame) -> DataFrame:
-    """Each active customer's number of events and the date of the last."""
-    return fact_event.groupBy("customer_id").agg(
-        F.count("*").alias("event_count"), F.max("date_id").alias("last_activity_date")
-    )
+def order_shares(fact_order: DataFrame) -> DataFrame:
+    """Order facts with their shares of a customer's profile."""
+    shares = {"order_count": F.lit(1), "total_spent": F.col("total_amount"), "last_order_date": F.col("date_id")}
+    return fact_order.withColumns(shares)
+
+
+def activity_shares(fact_event: DataFrame) -> DataFrame:
+    """Event facts with their shares of a customer's profile."""
+    return fact_event.withColumns({"event_count": F.lit(1), "last_activity_date": F.col("date_id")})
+
+
+def customer_totals(dim_customer: DataFrame, shares: Iterable[DataFrame], how: str = "left") -> DataFrame:
+    """Per customer, the totals of those profile columns that any of the tables has. See ``per_member``."""
+    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), shares)
+    totals = [total(name).alias(name) for name, total in _PROFILE.items() if name in rows.columns]
+    return per_member(rows, dim_customer.select("customer_id"), DIM_CUSTOMER, totals, how)
 
 
 def customer_summary(
     dim_customer: DataFrame, fact_order: DataFrame, fact_payment: DataFrame, fact_event: DataFrame
 ) -> DataFrame:
     """One profile row per customer across orders, payments and events."""
-    orders = fact_order.groupBy("customer_id").agg(
-        F.count("*").alias("order_count"),
-        money_total("total_amount").alias("total_spent"),
-        F.max("date_id").alias("last_order_date"),
-    )
-    payments = fact_payment.groupBy("customer_id").agg(money_total("amount").alias("total_paid"))
-    return (
-        dim_customer.select("customer_id")
-        .join(orders, "customer_id", "left")
-        .join(payments, "customer_id", "left")
-        .join(customer_activity(fact_event), "customer_id", "left")
-        .transform(zero_if_null, "order_count", "total_spent", "total_paid", "event_count")
-    )
+    paid = fact_payment.withColumnRenamed("amount", "total_paid")
+    return customer_profiles(dim_customer, [order_shares(fact_order), paid, activity_shares(fact_event)])
+
+
+def customer_profiles(dim_customer: DataFrame, shares: Iterable[DataFrame]) -> DataFrame:
+    """``customer_summary`` from tables that hold, between them, shares of every profile column."""
+    totals = customer_totals(dim_customer, shares, "full")
+    return zero_if_null(totals, "order_count", "total_spent", "total_paid", "event_count")
 
 
 def category_city_revenue(
     fact_order: DataFrame, dim_customer: DataFrame, dim_product: DataFrame
 ) -> DataFrame:
-    """Orders, units, revenue and distinct customers per quarter, product category and city."""
+    """Orders, units, revenue and distinct customers per quarter, product category and city.
+
+    Customers whom the dimension lacks count as one, ``UNKNOWN``, who has no city.
+    """
     quarter = [F.year("date_id").alias("year"), F.quarter("date_id").alias("quarter")]
     per_customer = (
         skew_join(fact_order, dim_product.select("product_id", "category"), "product_id", "left")
@@ -81,14 +103,15 @@ def category_city_revenue(
             money_total("total_amount").alias("revenue"),
         )
     )
+    known = dim_customer.where(is_known("customer_id")).select("customer_id", "city", F.lit(1).alias("known"))
     return (
-        skew_join(per_customer, dim_customer.select("customer_id", "city"), "customer_id")
+        skew_join(per_customer, known, "customer_id", "left")
         .groupBy("year", "quarter", "category", "city")
         .agg(
             F.sum("order_count").alias("order_count"),
             F.sum("units").alias("units"),
             money_total("revenue").alias("revenue"),
-            F.count("*").alias("customers"),
+            (F.count("known") + F.max(F.isnull("known").cast("long"))).alias("customers"),
         )
     )
 

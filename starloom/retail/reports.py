@@ -4,7 +4,8 @@ All statuses and currencies count, unconverted. ``UNKNOWN`` competes like any me
 how much business is unattributed, unless ``exclude_unknown`` is set.
 
 Facts are aggregated before a dimension is joined, so a customer or product with a third of all
-orders is one row by then. All that is broadcast is a ranking's own ``k`` rows.
+orders is one row by then. Their keys need not be resolved: those that the dimension lacks are
+folded into ``UNKNOWN`` after the join. Every input is read once.
 """
 
 from pyspark.sql import DataFrame
@@ -13,19 +14,19 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_name
 from starloom.functions.numbers import money_total
 from starloom.operators.ranking import top_k
-from starloom.retail.star import is_known
+from starloom.retail import analytics
+from starloom.retail.star import is_known, per_member
+from starloom.retail.tables import DIM_CUSTOMER, DIM_PRODUCT
 
 
 def top_customers(
     fact_order: DataFrame, dim_customer: DataFrame, k: int = 10, *, exclude_unknown: bool = False
 ) -> DataFrame:
     """The ``k`` customers who spent the most."""
-    return (
-        F.broadcast(_top_spenders(fact_order, k, exclude_unknown))
-        .join(dim_customer, "customer_id")
-        .select("customer_id", "full_name", "total_spent")
-        .transform(top_k, "total_spent", "customer_id", k)
-    )
+    orders = fact_order.withColumnRenamed("total_amount", "total_spent")
+    names = dim_customer.select("customer_id", "full_name")
+    spend = per_member(orders, names, DIM_CUSTOMER, [money_total("total_spent").alias("total_spent")])
+    return _ranking(spend, "total_spent", "customer_id", k, exclude_unknown)
 
 
 def monthly_revenue(fact_order: DataFrame) -> DataFrame:
@@ -46,35 +47,27 @@ def top_products(
     fact_order: DataFrame, dim_product: DataFrame, k: int = 10, *, exclude_unknown: bool = False
 ) -> DataFrame:
     """The ``k`` products with the most units sold, and their number of orders."""
-    if exclude_unknown:
-        fact_order = fact_order.where(is_known("product_id"))
     # An order is one row of the fact table, so counting rows counts distinct orders.
-    sales = fact_order.groupBy("product_id").agg(
-        F.sum("quantity").alias("total_quantity_sold"), F.count("*").alias("number_of_orders")
-    )
-    return (
-        F.broadcast(top_k(sales, "total_quantity_sold", "product_id", k))
-        .join(dim_product, "product_id")
-        .select("product_id", "product_name", "category", "total_quantity_sold", "number_of_orders")
-        .transform(top_k, "total_quantity_sold", "product_id", k)
-    )
+    shares = {"total_quantity_sold": F.col("quantity"), "number_of_orders": F.lit(1)}
+    labels = dim_product.select("product_id", "product_name", "category")
+    totals = [F.sum(name).alias(name) for name in shares]
+    sales = per_member(fact_order.withColumns(shares), labels, DIM_PRODUCT, totals)
+    return _ranking(sales, "total_quantity_sold", "product_id", k, exclude_unknown)
 
 
 def top_customer_activity(
-    fact_order: DataFrame, fact_event: DataFrame, k: int = 5, *, exclude_unknown: bool = False
+    fact_order: DataFrame,
+    fact_event: DataFrame,
+    dim_customer: DataFrame,
+    k: int = 5,
+    *,
+    exclude_unknown: bool = False,
 ) -> DataFrame:
     """The date of the last event of each of the ``k`` biggest spenders, in order of spend."""
-    spenders = _top_spenders(fact_order, k, exclude_unknown)
-    activity = (
-        fact_event.join(F.broadcast(spenders), "customer_id", "left_semi")
-        .groupBy("customer_id")
-        .agg(F.max("date_id").alias("last_activity_date"))
-    )
-    return (
-        spenders.join(F.broadcast(activity), "customer_id", "left")
-        .transform(top_k, "total_spent", "customer_id", k)
-        .select("customer_id", "last_activity_date")
-    )
+    shares = [analytics.order_shares(fact_order), analytics.activity_shares(fact_event)]
+    buyers = analytics.customer_totals(dim_customer, shares).where("order_count > 0")
+    spenders = _ranking(buyers, "total_spent", "customer_id", k, exclude_unknown)
+    return spenders.select("customer_id", "last_activity_date")
 
 
 def customers_without_orders(dim_customer: DataFrame, fact_order: DataFrame) -> DataFrame:
@@ -87,8 +80,5 @@ def customers_without_orders(dim_customer: DataFrame, fact_order: DataFrame) ->
     )
 
 
-def _top_spenders(fact_order: DataFrame, k: int, exclude_unknown: bool) -> DataFrame:
-    if exclude_unknown:
-        fact_order = fact_order.where(is_known("customer_id"))
-    spend = fact_order.groupBy("customer_id").agg(money_total("total_amount").alias("total_spent"))
-    return top_k(spend, "total_spent", "customer_id", k)
+def _ranking(totals: DataFrame, measure: str, key: str, k: int, exclude_unknown: bool) -> DataFrame:
+    return top_k(totals.where(is_known(key)) if exclude_unknown else totals, measure, key, k)

@@ -1,6 +1,8 @@
 """The properties of the physical plans that matter on a cluster."""
 
 import re
+from collections.abc import Iterator
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,10 +12,10 @@ from starloom.operators.cleaning import clean
 from starloom.plans import cleaning, forecast, identity, music, quality, sales
 from starloom.retail import staging
 from starloom.retail.feeds import ORDERS
-from starloom.retail.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, STG_ORDERS
+from starloom.retail.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER
 from starloom.retail.warehouse import Warehouse
 from starloom.session import settings
-from starloom.sources.batches import BatchTable
+from starloom.sources.store import Table
 from starloom.workspace import checkpoint
 from tests.support import column, executed_plan, export, tuples
 
@@ -112,28 +114,40 @@ def test_each_series_is_fitted_once(spark, sample_folder, query):
     assert executed_plan(query(spark, sample_folder)).count("ArrowEvalPython") == 1
 
 
-def test_a_small_batch_does_not_shuffle_the_history(spark):
-    history, batch = spark.range(5_000_000), spark.range(4_999_990, 5_000_010)
-    plan = executed_plan(joins.absent_from(batch, history, "id"))
-    assert re.search("BroadcastHashJoin .* LeftSemi", plan)
+def shuffles_of(table: Table, plan: str) -> list[str]:
+    """The exchanges that lie between the scans of a stored table and the joins that they feed."""
+    lines, found = plan.splitlines(), []
+    scans = [place for place, line in enumerate(lines) if "FileScan" in line and f"/{table.name}/" in line]
+    assert scans
+    for place in scans:
+        above = takewhile(lambda line: "Join" not in line, ancestors(lines, place))
+        found += [line for line in above if "Exchange" in line]
+    return found
 
 
-def test_a_streamed_batch_only_scans_large_stored_tables(spark, store):
-    ids = spark.range(ROWS).select(F.col("id").cast("string"))
+def ancestors(lines: list[str], place: int) -> Iterator[str]:
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    for earlier in reversed(range(place)):
+        if depths[earlier] < depths[place]:
+            yield lines[place := earlier]
+
+
+@pytest.mark.parametrize("partitions", [4, 32])
+def test_an_increment_shuffles_no_stored_table(spark, store, partitions):
+    ids = spark.range(10_000).select(F.col("id").cast("string"))
     store.append(DIM_CUSTOMER, ids.toDF("customer_id"))
     store.append(DIM_PRODUCT, ids.toDF("product_id"))
-    store.append(FACT_ORDER, ids.toDF("order_id").withColumn("date_id", F.current_date()))
-    arrivals = BatchTable(store, STG_ORDERS)
-    arrivals.write(ids.toDF("order_id"), 0)
-    orders = export(spark, "orders", "5", {"order_id": "new", "customer_id": "7", "product_id": "none"})
-    arrivals.write(clean(orders, ORDERS.rules), 1)
+    for year in (1999, 2024):
+        stored = ids.where(f"id % 2 = {year % 2}").toDF("order_id")
+        store.append(FACT_ORDER, stored.withColumn("date_id", F.lit(f"{year}-01-01")))
+    orders = export(spark, "orders", "5", "6", {"order_id": "new", "customer_id": "7", "product_id": "none"})
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
-        new = joins.absent_from(arrivals.rows_of(1, 1), store.read(FACT_ORDER), "order_id")
-        facts = Warehouse(store).rows_for(FACT_ORDER, store.unstored(FACT_ORDER, arrivals.rows_of(1, 1)))
-        planned = "".join(step._jdf.queryExecution().executedPlan().toString() for step in (new, facts))
-        assert re.findall(r"(\w+Join) .* LeftSemi", planned) == ["BroadcastHashJoin"] * 3
-        assert tuples(facts, "order_id", "customer_id", "product_id") == [("new", "7", "UNKNOWN")]
+    whole_paths = {"spark.sql.maxMetadataStringLength": "9999", "spark.sql.shuffle.partitions": partitions}
+    with settings(spark, CLUSTER | whole_paths):
+        facts = Warehouse(store).rows_for(FACT_ORDER, store.unstored(FACT_ORDER, clean(orders, ORDERS.rules)))
+        plan = executed_plan(facts)
+    assert tuples(facts, "order_id", "customer_id", "product_id") == [("new", "7", "UNKNOWN")]
+    assert [shuffles_of(table, plan) for table in (FACT_ORDER, DIM_CUSTOMER, DIM_PRODUCT)] == [[], [], []]
 
 
 def test_an_increment_is_the_same_when_nothing_can_be_broadcast(spark, store):
@@ -145,15 +159,27 @@ def test_an_increment_is_the_same_when_nothing_can_be_broadcast(spark, store):
     assert column(store.read(FACT_ORDER), "order_id") == ["1", "2", "3"]
 
 
-@pytest.mark.parametrize("query", [sales.top_customers, sales.top_products, sales.top_customer_activity])
-def test_rankings_broadcast_only_their_top_rows(spark, sample_folder, query):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+@pytest.mark.parametrize(
+    ("query", "dimension", "facts"),
+    [
+        (sales.top_customers, "customers", ["orders"]),
+        (sales.top_products, "products", ["orders"]),
+        (sales.top_customer_activity, "customers", ["orders", "events"]),
+        (sales.customer_summary, "customers", ["orders", "payments", "events"]),
+        (sales.category_city_revenue, "customers", ["orders", "products"]),
+    ],
+)
+def test_reports_scan_each_table_once_and_aggregate_below_the_join(spark, sample_folder, query, dimension, facts):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
         plan = executed_plan(query(spark, sample_folder))
-    assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plan)
-    broadcasts = plan.split("BroadcastExchange")[1:]
-    assert broadcasts
-    for below in broadcasts:
-        assert re.search(r"TakeOrderedAndProject\(limit=|LeftSemi", below.partition("FileScan")[0])
+    assert not re.search("Python|InArrow|InPandas|Cartesian|Broadcast", plan)
+    assert sorted(re.findall(r"raw_(\w+)\.parquet", plan)) == sorted([dimension, *facts])
+
+    lines = plan.splitlines()
+    scans = {name: place for place, line in enumerate(lines) for name in re.findall(r"raw_(\w+)\.parquet", line)}
+    join = next(line for line in ancestors(lines, scans[dimension]) if "Join" in line)
+    for name in facts:
+        assert any("Aggregate" in line for line in takewhile(join.__ne__, ancestors(lines, scans[name])))
 
 
 def test_only_the_needed_columns_are_read(spark, sample_folder):
