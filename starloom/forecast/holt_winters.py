@@ -67,6 +67,10 @@ def with_intervals(predictions: DataFrame, coverage: float = 0.95) -> DataFrame:
 
     An error ``j`` months back still moves a forecast by ``alpha * (1 + j * beta)``, plus ``gamma``
     if it fell in the same month of a season, so the interval widens with the step.
+
+    The fit has used up a degree of freedom for each month of the first season, one for the trend
+    that it took from the second, and one for each weight. The variance is estimated from the rest,
+    which in a short history are few, so the margin follows Student's distribution.
     """
     season = F.size("seasonals")
 
@@ -76,8 +80,8 @@ def with_intervals(predictions: DataFrame, coverage: float = 0.95) -> DataFrame:
         return total + echo * echo
 
     growth = F.aggregate(F.sequence(F.lit(0), F.col("step") - 1), F.lit(0.0), add_echo)
-    one_step_variance = F.col("sse") / (F.col("n_months") - season)
-    margin = NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(one_step_variance * growth)
+    freedom = F.greatest(F.col("n_months") - season - 1 - len(WEIGHTS), F.lit(1))
+    margin = _student_quantile((1 + coverage) / 2, freedom) * F.sqrt(F.col("sse") / freedom * growth)
     return predictions.withColumns({"lower": F.col("forecast") - margin, "upper": F.col("forecast") + margin})
 
 
@@ -107,6 +111,13 @@ def anomalies(series: DataFrame, deviations: float = 3.0, season: int = SEASON)
     )
 
 
+def _student_quantile(probability: float, freedom: Column) -> Column:
+    """Fisher's expansion around the normal quantile; at 95% it is within 0.1% from five degrees on."""
+    z = NormalDist().inv_cdf(probability)
+    terms = (z**3 + z) / 4, (5 * z**5 + 16 * z**3 + 3 * z) / 96, (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384
+    return z + sum(term / freedom**power for power, term in enumerate(terms, start=1))
+
+
 def _with_models(series: DataFrame, weights: Weights | None, season: int, keep_fitted: bool) -> DataFrame:
     if weights is not None and not all(0 <= weight <= 1 for weight in weights):
         raise ValueError(f"Smoothing weights must lie between 0 and 1, not {weights}")

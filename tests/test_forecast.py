@@ -6,9 +6,11 @@ from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate, product
-from statistics import NormalDist, fmean, median
+from pathlib import Path
+from statistics import fmean, median
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.forecast import evaluation, holt_winters, job, series
 from starloom.plans import forecast, forecast_sql
@@ -54,6 +56,16 @@ def model_of(y: list[float], row) -> Textbook:
     return model
 
 
+def student_quantile(probability: float, freedom: int, step: float = 1e-4) -> float:
+    """By adding up the density from the middle outwards."""
+    peak = math.exp(math.lgamma((freedom + 1) / 2) - math.lgamma(freedom / 2)) / math.sqrt(freedom * math.pi)
+    reached, mass = 0.0, 0.5
+    while mass < probability:
+        mass += step * peak * (1 + (reached + step / 2) ** 2 / freedom) ** (-(freedom + 1) / 2)
+        reached += step
+    return reached
+
+
 def close_to(values):
     return pytest.approx(values, rel=1e-7, abs=1e-6)
 
@@ -170,18 +182,25 @@ def test_intervals_follow_from_how_a_shock_carries_forward(spark, awkward_folder
     for (key,), rows in intervals.items():
         model = models[key]
         echoes = [1, *Textbook.of([0] * 24 + [1], model.alpha, model.beta, model.gamma).ahead(11)]
-        variances = accumulate(echo**2 * model.sse / (model.n_months - 12) for echo in echoes)
-        margins = [NormalDist().inv_cdf(0.975) * math.sqrt(variance) for variance in variances]
-        assert [row.upper - row.forecast for row in rows] == close_to(margins)
-        assert [row.forecast - row.lower for row in rows] == close_to(margins)
-
-
-def test_intervals_cover_held_out_months(spark, sample_folder):
-    history = series.reported_series(read_table(spark, sample_folder, "monthly_series"), ["series_id"])
-    training = series.holdout_split(history.where(series.missing_months() == 0), 12)
-    rows = holt_winters.with_intervals(holt_winters.predict(holt_winters.fit(training))).collect()
+        freedom = model.n_months - 16
+        variances = accumulate(echo**2 * model.sse / freedom for echo in echoes)
+        quantile = student_quantile(0.975, freedom)
+        margins = pytest.approx([quantile * math.sqrt(variance) for variance in variances], rel=1e-3, abs=1e-6)
+        assert [row.upper - row.forecast for row in rows] == margins
+        assert [row.forecast - row.lower for row in rows] == margins
+
+
+@pytest.mark.parametrize("months", [24, 30, 36, 48, 72])
+def test_intervals_cover_held_out_months_after_a_history_of_any_length(spark, sample_folder, months):
+    larger_sample = Path(sample_folder).with_name("sf0.1")
+    history = series.reported_series(read_table(spark, larger_sample, "monthly_series"), ["series_id"])
+    history = history.withColumn("values", F.slice("values", 1, months + 12))
+    complete = history.where((series.missing_months() == 0) & (F.size("values") == months + 12))
+    models = holt_winters.fit(series.holdout_split(complete, 12))
+    rows = holt_winters.with_intervals(holt_winters.predict(models)).collect()
     covered = [row.lower - 1e-6 <= row.held_out[row.step - 1] <= row.upper + 1e-6 for row in rows]
-    assert 0.9 < fmean(covered) < 0.99
+    assert len(covered) > 500 * 12
+    assert 0.935 < fmean(covered) < 0.965
 
 
 def test_a_model_does_not_depend_on_the_series_beside_it(spark, sample_folder):
