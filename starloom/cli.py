@@ -12,7 +12,7 @@ from starloom.identity.links import IdentityMap
 from starloom.music.job import export_listening_reports
 from starloom.plans.inputs import read_tables
 from starloom.plans.music import MUSIC_TABLES
-from starloom.retail import etl, repair, sql_reports
+from starloom.retail import compaction, etl, feeds, history, repair, sql_reports
 from starloom.retail.tables import DIM_CUSTOMER, FACTS, FACT_EVENT, FACT_ORDER
 from starloom.retail.warehouse import LoadPolicy, Warehouse
 from starloom.session import session_builder
@@ -29,7 +29,8 @@ Command = Callable[[SparkSession, argparse.Namespace], bool]
 def run_etl(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Read the export files, stage and check them, and load the warehouse."""
     policy = LoadPolicy(timedelta(days=args.lookback_days), args.include_undated)
-    return bool(etl.run_etl(spark, args.sources, args.store, policy).sources_read)
+    sources = feeds.sources(args.line_per_record, args.fixed_columns)
+    return bool(etl.run_etl(spark, args.sources, args.store, policy, sources).sources_read)
 
 
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -48,6 +49,19 @@ def run_repair(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def run_compaction(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Merge the small files of the fact tables, and print the folders that are no longer needed."""
+    for folder in compaction.compact_warehouse(spark, args.store):
+        print(folder)
+    return True
+
+
+def merge_customer_history(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Merge a Parquet table of raw customer rows into the stored history of names, emails and cities."""
+    history.merge_customer_history(Store(spark, args.store), spark.read.parquet(args.customers))
+    return True
+
+
 def run_reports(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Export the standing sales reports, or a folder of .sql files, as CSV."""
     reports = reports_in(spark, args.queries) if args.queries else None
@@ -65,7 +79,9 @@ def run_listening_reports(spark: SparkSession, args: argparse.Namespace) -> bool
 def run_forecast(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Backtest and forecast the monthly series of a CSV history."""
     keys = dict.fromkeys(args.keys, "string")
-    forecast_job.run_forecast(spark, args.history, args.output, keys, args.horizon, args.holdout)
+    forecast_job.run_forecast(
+        spark, args.history, args.output, keys, args.horizon, args.holdout, multiline=args.multiline
+    )
     return True
 
 
@@ -90,11 +106,21 @@ def build_parser() -> argparse.ArgumentParser:
     options = add("etl", run_etl, "sources", "store")
     options.add_argument("--lookback-days", type=int, default=0, help="also load rows this far behind a mark")
     options.add_argument("--include-undated", action="store_true", help="load customers without a date")
+    options.add_argument(
+        "--line-per-record",
+        nargs="+",
+        default=[],
+        choices=[feed.name for feed in feeds.ALL_FEEDS if feed.line_reader],
+        help="exports that are JSON Lines, or CSV without line breaks in fields; their files are split",
+    )
+    options.add_argument("--fixed-columns", action="store_true", help="skip learning the exports' columns")
 
     options = add("stream", run_stream, "landing", "store")
     options.add_argument("--files-per-batch", type=int, help="default: everything new in one batch")
 
     add("repair", run_repair, "store")
+    add("compact", run_compaction, "store")
+    add("customer-history", merge_customer_history, "customers", "store")
 
     options = add("reports", run_reports, "store", "output")
     options.add_argument("--queries", help="a folder with one query per .sql file")
@@ -106,6 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--keys", nargs="*", default=[], help="the columns that tell series apart")
     options.add_argument("--horizon", type=int, default=12, help="months to forecast")
     options.add_argument("--holdout", type=int, default=24, help="months to backtest on")
+    options.add_argument("--multiline", action="store_true", help="fields may hold line breaks")
 
     add("merge-links", merge_links, "links", "store")
     return parser

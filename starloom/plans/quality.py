@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.cleaning import SOURCE_ORDER
 from starloom.plans.shop import Shop
-from starloom.retail import audits, quality
+from starloom.retail import audits, profiles, quality
 from starloom.retail.feeds import FEEDS
 from starloom.retail.tables import ERROR_LOG
 from starloom.retail.warehouse import utc_now
@@ -18,6 +18,11 @@ def error_log(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(ERROR_LOG)
 
 
+def export_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The missing, unreadable, distinct and most frequent values of every column of the raw exports."""
+    return profiles.profile_exports(Shop(spark, folder).raw_tables())
+
+
 def invalid_emails(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned customers whose email is missing or has no at sign."""
     return _after_cleaning(Shop(spark, folder), quality.INVALID_EMAIL)

@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of the quality queries, without JSON copies, log ids and run times."""
 
-from starloom.plans.shop_sql import KEYS, with_tables
+from starloom.plans.shop_sql import KEYS, column_profile, with_tables
+from starloom.retail.feeds import ALL_FEEDS
 
 ERROR_LOG = with_tables("FROM violations")
 INVALID_EMAILS = with_tables("FROM violations WHERE table_name = 'stg_customers'")
@@ -8,6 +9,10 @@ ORPHAN_ORDERS = with_tables("FROM violations WHERE table_name = 'stg_orders'")
 ORPHAN_PAYMENTS = with_tables("FROM violations WHERE table_name = 'stg_payments'")
 ORPHAN_EVENTS = with_tables("FROM violations WHERE table_name = 'stg_events'")
 
+EXPORT_PROFILES = " UNION ALL ".join(
+    column_profile(feed.raw_name, column) for feed in ALL_FEEDS for column in feed.staging.columns
+)
+
 DUPLICATE_CUSTOMERS = with_tables("""
     SELECT 'stg_customers' AS table_name, src_order, customer_id AS record_id,
         'Duplicate customer_id: ' || coalesce(customer_id, 'null') AS error_message

@@ -70,6 +70,24 @@ def _member(column: str, dimension: str) -> str:
     return f"if({column} IN (SELECT {column} FROM {dimension}), {column}, 'UNKNOWN') AS {column}"
 
 
+def column_profile(table: str, column: str) -> str:
+    """One row of counts about the values of a raw column."""
+    if column in ("price", "unit_price", "amount", "quantity"):
+        unreadable = f"count(*) FILTER (v <> '' AND {_value('v')} IS NULL)"
+    elif column == "created_at" or column.endswith("_timestamp"):
+        unreadable = f"count(*) FILTER (v <> '' AND (SELECT {_timestamp('v')}) IS NULL)"
+    else:
+        unreadable = "NULL::BIGINT"
+    values = f"(SELECT {_strip(column)} AS v FROM {table})"
+    top = f"FROM {values} WHERE v <> '' GROUP BY v ORDER BY count(*) DESC, v LIMIT 1"
+    return f"""
+        SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+            count(*) - count(v) AS null_count, count(*) FILTER (v = '') AS blank_count,
+            {unreadable} AS unreadable_count, count(DISTINCT nullif(v, '')) AS distinct_values,
+            (SELECT v {top}) AS top_value, coalesce((SELECT count(*) {top}), 0) AS top_count
+        FROM {values}"""
+
+
 def first_rows(table: str, key: str, among: str = "true") -> str:
     return f"""(SELECT * FROM {table} WHERE {key} IS NOT NULL AND {among}
         QUALIFY src_order = min(src_order) OVER (PARTITION BY {key}))"""

@@ -7,7 +7,7 @@ import pytest
 
 from starloom.cli import main
 from starloom.identity.links import IdentityMap
-from starloom.retail.tables import FACT_ORDER
+from starloom.retail.tables import CUSTOMER_HISTORY, FACT_ORDER
 from starloom.session import small_frame
 from tests.support import column, export, tuples
 
@@ -33,7 +33,8 @@ def test_load_repair_and_report(run, tmp_path):
     )
     assert run("etl", tmp_path, store) == run("reports", store, output) == 0
     assert records(output / "top_customers.csv") == [["UNKNOWN", "Unknown Customer", "2.50"]]
-    assert run("repair", store) == run("reports", store, output, "--single-file") == 0
+    assert run("repair", store) == run("compact", store) == 0
+    assert run("reports", store, output, "--single-file") == 0
     assert records(output / "top_customers.csv") == [["1", "Ann", "2.50"]]
 
     (tmp_path / "broken.sql").write_text("SELECT nothing FROM fact_order")
@@ -42,6 +43,20 @@ def test_load_repair_and_report(run, tmp_path):
     assert records(output / "days.csv") == [["Wednesday"]]
 
 
+def test_an_export_can_be_declared_as_json_lines(run, store, tmp_path):
+    lines = (f'{{"order_id": {key}, "product_id": 1, "order_timestamp": "2024-03-13"}}\n' for key in (1, 2))
+    (tmp_path / "orders.json").write_text("".join(lines))
+    assert run("etl", tmp_path, store.root) == 1
+    assert run("etl", tmp_path, store.root, "--line-per-record", "orders") == 0
+    assert column(store.read(FACT_ORDER), "order_id") == ["1", "2"]
+
+
+def test_customer_history(spark, run, store, tmp_path):
+    export(spark, "customers", "1").write.parquet(str(tmp_path / "customers"))
+    assert run("customer-history", tmp_path / "customers", store.root) == 0
+    assert tuples(store.read(CUSTOMER_HISTORY), "full_name", "valid_to") == [("Ann", None)]
+
+
 def test_stream(spark, run, store, tmp_path):
     export(spark, "orders", "1", "2").write.parquet(str(tmp_path / "landing" / "orders"))
     assert run("stream", tmp_path / "landing", store.root) == 0

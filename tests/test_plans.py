@@ -41,6 +41,7 @@ IN_ANY_ORDER = {
     cleaning.rejected_rows: cleaning_sql.REJECTED_ROWS,
     cleaning.recoverable_keys: cleaning_sql.RECOVERABLE_KEYS,
     cleaning.daily_volumes: cleaning_sql.DAILY_VOLUMES,
+    quality.export_profiles: quality_sql.EXPORT_PROFILES,
     quality.broken_business_rules: quality_sql.BROKEN_BUSINESS_RULES,
     quality.broken_constraints: quality_sql.BROKEN_CONSTRAINTS,
     quality.monthly_error_rates: quality_sql.MONTHLY_ERROR_RATES,

@@ -6,12 +6,28 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.plans import sales_sql, warehouse_sql
 from starloom.plans.shop import Shop
-from starloom.retail import etl, integrity, repair, reports, sql_reports, staging, tables
+from starloom.retail import (
+    analytics,
+    compaction,
+    etl,
+    history,
+    integrity,
+    repair,
+    reports,
+    sql_reports,
+    staging,
+    tables,
+)
+from starloom.retail.feeds import ORDERS
 from starloom.retail.tables import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_EVENT, FACT_ORDER, FACT_PAYMENT
 from starloom.retail.warehouse import LoadPolicy, Warehouse
-from starloom.sources.store import Store
-from tests.support import Interrupted, InterruptedStore, column, export, tuples
+from starloom.session import settings
+from starloom.sources.store import BUCKETS_SETTING, Store
+from starloom.streaming.arrivals import Landing
+from starloom.streaming.retail import load_arrivals
+from tests.support import Interrupted, InterruptedStore, assert_matches_sql, column, export, tuples
 
 
 def order(key: str, day: int, **fields: str | None) -> dict:
@@ -99,6 +115,52 @@ def test_the_mark_stays_if_nothing_was_inserted_even_after_a_backfill(store):
     assert (load.inserted, load.row_count, load.mark) == (0, 3, datetime(2024, 2, 10))
 
 
+def test_rows_that_a_stream_inserted_move_no_mark(spark, store, tmp_path):
+    warehouse = Warehouse(store)
+    export(spark, "orders", order("1", 20)).write.parquet(str(tmp_path / "landing" / "orders"))
+    load_arrivals(Landing(str(tmp_path / "landing")), warehouse, [ORDERS])
+
+    load = load_orders(warehouse, order("1", 20))
+    assert (load.inserted, load.row_count, load.mark) == (0, 1, datetime(1900, 1, 1))
+    load = load_orders(warehouse, order("2", 10))
+    assert (load.inserted, load.row_count, load.mark) == (1, 2, datetime(2024, 2, 10))
+
+
+def test_compaction_survives_a_stop_and_changes_only_the_number_of_files(spark, store, undisturbed):
+    with settings(spark, {BUCKETS_SETTING: "1"}):
+        for day in (1, 3):
+            etl.run_etl_on_tables(exports_up_to(spark, day), Warehouse(store))
+    with pytest.raises(Interrupted):
+        compaction.compact_table(InterruptedStore(store, before_publishing="fact_order"), FACT_ORDER)
+    assert tuples(store.read(FACT_ORDER)) == tuples(undisturbed.read(FACT_ORDER))
+
+    assert compaction.compact_warehouse(spark, store.root) == []
+    assert [len(list(Path(store.location(table)).rglob("part-*"))) for table in tables.FACTS] == [1, 1, 1]
+    etl.run_etl_on_tables(exports_up_to(spark, 3), Warehouse(store))
+    assert state(store) == state(undisturbed)
+
+
+def test_a_history_merged_in_parts_equals_one_load(spark, store, folder):
+    raw = Shop(spark, folder).raw("customers")
+    for part in ("export_date < '2024-01-01'", "year(export_date) = 2024", "export_date >= '2025-01-01'"):
+        history.merge_customer_history(store, raw.where(part))
+    assert_matches_sql(store.read(tables.CUSTOMER_HISTORY), warehouse_sql.CUSTOMER_HISTORY, folder)
+    before = store.contents(tables.CUSTOMER_HISTORY)
+    history.merge_customer_history(store, raw)
+    assert store.contents(tables.CUSTOMER_HISTORY) == before
+
+
+def test_returning_to_earlier_values_starts_a_new_version(spark, store):
+    for day, cities in enumerate([["A", "ignored"], [" A "], [None], ["A"]], start=1):
+        rows = export(spark, "customers", *({"customer_id": "7.0", "city": city} for city in cities))
+        history.merge_customer_history(store, rows.withColumn("export_date", F.lit(date(2024, 1, day))))
+    assert tuples(store.read(tables.CUSTOMER_HISTORY), "customer_id", "valid_from", "valid_to", "city") == [
+        ("7", date(2024, 1, 1), date(2024, 1, 3), "A"),
+        ("7", date(2024, 1, 3), date(2024, 1, 4), None),
+        ("7", date(2024, 1, 4), None, "A"),
+    ]
+
+
 def test_a_lookback_admits_late_rows_without_moving_the_mark_back(store):
     warehouse = Warehouse(store, LoadPolicy(lookback=timedelta(days=3)))
     load_orders(warehouse, order("1", 10))
@@ -177,12 +239,12 @@ def test_a_failed_staging_write_fails_the_run(spark, store, tmp_path):
 def test_the_sql_reports_equal_the_dataframe_reports(spark, awkward_folder):
     warehouse = Shop(spark, awkward_folder).staged()
     warehouse.load()
-    customers, products, _, orders, _, events = map(warehouse.store.read, tables.STAR_SCHEMA)
+    customers, products, _, orders, payments, events = map(warehouse.store.read, tables.STAR_SCHEMA)
     expected = [
         reports.top_customers(orders, customers),
         reports.monthly_revenue(orders),
         reports.top_products(orders, products),
-        reports.top_customer_activity(orders, events),
+        reports.top_customer_activity(orders, events, customers),
         reports.customers_without_orders(customers, orders),
     ]
     session = warehouse.store.sql_session(tables.STAR_SCHEMA)
@@ -190,16 +252,18 @@ def test_the_sql_reports_equal_the_dataframe_reports(spark, awkward_folder):
         result = session.sql(sql_reports.sales_report_sql(name))
         assert (result.dtypes, result.collect()) == (report.dtypes, report.collect())
     assert not spark.catalog.tableExists("fact_order")
+    summary = analytics.customer_summary(customers, orders, payments, events)
+    assert_matches_sql(summary, sales_sql.CUSTOMER_SUMMARY, awkward_folder)
 
 
 def test_unknown_can_be_left_out_of_rankings(spark, awkward_folder):
     shop = Shop(spark, awkward_folder)
-    orders = shop.fact_order("customer_id", "product_id")
-    for report, other in [
-        (reports.top_customers, shop.dim_customer),
-        (reports.top_products, shop.dim_product),
-        (reports.top_customer_activity, shop.fact_event("customer_id")),
+    orders = shop.fact_order()
+    for report, others in [
+        (reports.top_customers, [shop.dim_customer]),
+        (reports.top_products, [shop.dim_product]),
+        (reports.top_customer_activity, [shop.fact_event(), shop.dim_customer]),
     ]:
-        everyone = report(orders, other, k=1000).collect()
-        known = report(orders, other, k=1000, exclude_unknown=True).collect()
+        everyone = report(orders, *others, k=1000).collect()
+        known = report(orders, *others, k=1000, exclude_unknown=True).collect()
         assert known == [row for row in everyone if row[0] != "UNKNOWN"] != everyone
