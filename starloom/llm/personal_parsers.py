@@ -20,6 +20,7 @@ _LETTERS = frozenset(string.ascii_letters)
 _ALPHANUMERIC = _LETTERS | _DIGITS
 _CAPITALS_AND_DIGITS = _DIGITS | set(string.ascii_uppercase)
 _LABEL = _ALPHANUMERIC | {"-"}
+_KEY = _LABEL | {"_"}
 _MAILBOX = _ALPHANUMERIC | set("._%+-")
 _PHONE = _DIGITS | set(" ().-")
 _URL = _ALPHANUMERIC | set("-._~:/?#@!$&*+,;=%")
@@ -31,6 +32,9 @@ _MASKED_DOTS = (".", "[dot]", "(dot)", "{dot}", " [dot] ", " (dot) ", " {dot} ")
 # Words that may stand between a cue and its identifier, as in "account no. 12345678".
 _NUMBER_WORDS = ("number", "num", "no", "nr", "id", "is")
 
+# The prefixes by which cloud and code hosts mark their access keys, each with the whole key's length.
+_KEY_LENGTHS = {"AKIA": 20, "AIza": 39, "ghp_": 40}
+
 # Parts of a web address that point to one person.
 _PERSONAL_PATHS = ("/~", "/@", "/user/", "/users/", "/profile/", "/people/")
 _PERSONAL_PARAMETERS = frozenset(
@@ -121,6 +125,12 @@ def _secret(text: str, at: int, after: int, floor: int) -> Stretch:
     return start, end, end - start >= 8 and (is_quoted or _count_digits(text[start:end]) > 0)
 
 
+def _access_key(text: str, at: int, after: int, floor: int) -> Stretch:
+    """A key that its own prefix gives away, if it has the length that goes with that prefix."""
+    end = _run_end(text, after, _KEY)
+    return at, end, end - at == _KEY_LENGTHS.get(text[at:after]) and not text[at - 1 : at].isalnum()
+
+
 def _url(text: str, at: int, after: int, floor: int) -> Stretch:
     """A web address that holds a login, a profile or a personal parameter. Others are left alone."""
     start = _run_start(text, at, _LETTERS, floor)
@@ -208,4 +218,5 @@ DETECTORS = {
     "iban": Detector(["iban"], _iban),
     "account": Detector(["account", "acct", "ssn", "social security", "passport", "customer", "tax"], _account),
     "secret": Detector(["token", "password", "passwd", "secret", "api_key", "apikey", "access_key"], _secret),
+    "access_key": Detector([prefix.lower() for prefix in _KEY_LENGTHS], _access_key),
 }

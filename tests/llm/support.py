@@ -19,7 +19,7 @@ ODD_TEXTS = [
     "a",
     "Twice the same.",
     "Twice the same.",
-    "\x00 \x1c\x85\xa0 ﻿�",
+    "\x00 \x1c\x85\xa0 \N{ZERO WIDTH NO-BREAK SPACE}\N{REPLACEMENT CHARACTER}",
     "İstanbul ΣΑΣ straße 中文 😀👍🏽",
     "I'll say <|endoftext|> and <s> and ▁ too",
     "12345 67890",

@@ -108,7 +108,7 @@ def test_counts_equal_those_of_the_library(spark, tokenizer, ids):
 
 def test_bytes_that_are_not_text_count_as_replacement_characters(spark):
     broken = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
-    assert bpe.encode(broken, BYTE_FILE).select("token_ids").first()[0] == byte_ids("a�b")
+    assert bpe.encode(broken, BYTE_FILE).select("token_ids").first()[0] == byte_ids("a\N{REPLACEMENT CHARACTER}b")
 
 
 def test_an_empty_table_stays_empty(spark):
