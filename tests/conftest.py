@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from starloom.session import map_together, session_builder
-from starloom.sources.store import Store
+from starloom.sources.store import BUCKETS_SETTING, Store
 from tests.made_up_tables import write_awkward_tables, write_empty_tables
 from tests.support import assert_matches_sql
 
@@ -15,6 +15,9 @@ QUICK_ON_TINY_JOBS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "20",
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    BUCKETS_SETTING: "3",
 }
 
 
