@@ -154,6 +154,7 @@ FACT_EVENT = Table(
 )
 
 # A version is valid from its first day up to, but not including, ``valid_to``; the latest has none.
+# Closed versions lie apart, so that closing more does not rewrite them.
 CUSTOMER_HISTORY = Table(
     "customer_history",
     {
@@ -165,6 +166,7 @@ CUSTOMER_HISTORY = Table(
         "city": "string",
     },
     key=("customer_id", "valid_from"),
+    partitions={"is_latest": "valid_to IS NULL"},
     bucketed_by=("customer_id",),
 )
 

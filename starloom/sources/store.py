@@ -28,7 +28,8 @@ LOAD = "load"
 # A table with more loads has its small ones merged, so that a read opens a bounded number.
 MOST_LOADS = 16
 
-# The setting for the number of buckets of a new table; the default is that of shuffle partitions.
+# The setting for the number of buckets of a new table. Without it, a table gets one for each shuffle
+# partition if their number was set, and otherwise one for each core.
 BUCKETS_SETTING = "spark.starloom.store.buckets"
 
 # The two loads between which a table that is only ever replaced alternates.
@@ -143,7 +144,9 @@ class Store:
         if not self.has_rows(table):
             return rows
         stored = self.read_by_bucket(table) if table.bucketed_by else self.read(table)
-        new = self._in_buckets_of(table, rows).join(stored.select(*table.key), list(table.key), "left_anti")
+        keys = stored.select(*table.key, F.lit(True).alias("_is_stored"))
+        # Spark would move an anti join to before the rows are in their buckets, and shuffle both sides.
+        new = self._in_buckets_of(table, rows).join(keys, list(table.key), "left").where(keys["_is_stored"].isNull())
         return new.select(*map(quoted, rows.columns))
 
     def append(self, table: Table, rows: DataFrame, notes: Notes | None = None, load: str | None = None) -> int:
@@ -208,7 +211,9 @@ class Store:
         """Rewrite some of a table's folders as one load, changing no row."""
         before = self.contents(table)
         rows = self.read_with_partitions(table, folders)
-        merged = self._write(table, rows if table.bucketed_by else rows.hint("rebalance"), _new_load(), before.buckets)
+        if not table.bucketed_by:
+            rows = rows.hint("rebalance", *table.partitions)
+        merged = self._write(table, rows, _new_load(), before.buckets)
         self._swap(table, folders, replace(merged, notes={}))
 
     def unused_folders(self, table: Table) -> list[str]:
@@ -246,6 +251,10 @@ class Store:
         buckets = self.contents(table).buckets
         return rows.repartition(buckets, *table.bucketed_by) if buckets else rows
 
+    def _buckets_for_new_table(self) -> int:
+        settings = (self.spark.conf.get(name, None) for name in (BUCKETS_SETTING, "spark.sql.shuffle.partitions"))
+        return int(next(filter(None, settings), self.spark.sparkContext.defaultParallelism))
+
     def _write(self, table: Table, rows: DataFrame, load: str, buckets: int) -> Contents:
         """Write a load's files, without publishing them, and describe them."""
         folders = [_folder_name({LOAD: load})]
@@ -253,8 +262,7 @@ class Store:
         _loads_written_here.add(location)
         rows = conform_columns(rows, table.columns)
         if table.bucketed_by:
-            default = self.spark.conf.get("spark.sql.shuffle.partitions")
-            buckets = buckets or int(self.spark.conf.get(BUCKETS_SETTING, default))
+            buckets = buckets or self._buckets_for_new_table()
             rows = rows.repartition(buckets, *table.bucketed_by)
         # Rows are counted after the last shuffle, where a repeated stage cannot count them again.
         seen = Observation()

@@ -116,7 +116,7 @@ def test_each_series_is_fitted_once(spark, sample_folder, query):
 
 def shuffles_of(table: Table, plan: str) -> list[str]:
     """The exchanges that lie between the scans of a stored table and the joins that they feed."""
-    lines, found = plan.splitlines(), []
+    lines, found = nodes(plan), []
     scans = [place for place, line in enumerate(lines) if "FileScan" in line and f"/{table.name}/" in line]
     assert scans
     for place in scans:
@@ -125,6 +125,11 @@ def shuffles_of(table: Table, plan: str) -> list[str]:
     return found
 
 
+def nodes(plan: str) -> list[str]:
+    """A plan's lines, not counting the line breaks inside its literals."""
+    return re.split(r"\n(?=[ :]*[+:]- )", plan)
+
+
 def ancestors(lines: list[str], place: int) -> Iterator[str]:
     depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
     for earlier in reversed(range(place)):
@@ -140,13 +145,13 @@ def test_an_increment_shuffles_no_stored_table(spark, store, partitions):
     for year in (1999, 2024):
         stored = ids.where(f"id % 2 = {year % 2}").toDF("order_id")
         store.append(FACT_ORDER, stored.withColumn("date_id", F.lit(f"{year}-01-01")))
-    orders = export(spark, "orders", "5", "6", {"order_id": "new", "customer_id": "7", "product_id": "none"})
+    orders = export(spark, "orders", "5", "6", "a", {"order_id": "b", "customer_id": "7", "product_id": "none"})
 
     whole_paths = {"spark.sql.maxMetadataStringLength": "9999", "spark.sql.shuffle.partitions": partitions}
     with settings(spark, CLUSTER | whole_paths):
         facts = Warehouse(store).rows_for(FACT_ORDER, store.unstored(FACT_ORDER, clean(orders, ORDERS.rules)))
         plan = executed_plan(facts)
-    assert tuples(facts, "order_id", "customer_id", "product_id") == [("new", "7", "UNKNOWN")]
+    assert tuples(facts, "order_id", "customer_id", "product_id") == [("a", "1", "1"), ("b", "7", "UNKNOWN")]
     assert [shuffles_of(table, plan) for table in (FACT_ORDER, DIM_CUSTOMER, DIM_PRODUCT)] == [[], [], []]
 
 
@@ -175,7 +180,7 @@ def test_reports_scan_each_table_once_and_aggregate_below_the_join(spark, sample
     assert not re.search("Python|InArrow|InPandas|Cartesian|Broadcast", plan)
     assert sorted(re.findall(r"raw_(\w+)\.parquet", plan)) == sorted([dimension, *facts])
 
-    lines = plan.splitlines()
+    lines = nodes(plan)
     scans = {name: place for place, line in enumerate(lines) for name in re.findall(r"raw_(\w+)\.parquet", line)}
     join = next(line for line in ancestors(lines, scans[dimension]) if "Join" in line)
     for name in facts:
