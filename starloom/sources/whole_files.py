@@ -1,5 +1,7 @@
 """Reading formats that cannot be split: Spark deals out the files, and a task streams each from start to end."""
 
+import bz2
+import gzip
 import io
 import zipfile
 import zlib
@@ -7,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from csv import Error as CsvError
 from itertools import batched
 from typing import BinaryIO
+from urllib.parse import quote
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
@@ -28,8 +31,11 @@ DAMAGED_SOURCE = "DAMAGED_SOURCE"
 MOST_COLUMNS = 10_000
 
 _ROWS_PER_BATCH = 10_000
-_SIGNS_OF_DAMAGE = (zipfile.BadZipFile, zlib.error, CsvError, ParseError, LookupError, ValueError)
-_CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
+_SIGNS_OF_DAMAGE = (
+    *(gzip.BadGzipFile, zipfile.BadZipFile, zlib.error, EOFError),
+    *(CsvError, ParseError, LookupError, ValueError),
+)
+_DECOMPRESSORS = {"gz": gzip.open, "bz2": bz2.open}
 
 
 class DamagedSource(ValueError):
@@ -112,17 +118,18 @@ def _open(uri: str, content: bytes | None = None) -> BinaryIO:
         stream = system.open_input_file(location)
     else:
         stream = pa.BufferReader(content)
-    if codec := _CODECS.get(uri.rpartition(".")[2]):
-        stream = pa.CompressedInputStream(stream, codec)
-    return io.BufferedReader(stream, 1 << 20)
+    stream = io.BufferedReader(stream, 1 << 20)
+    decompress = _DECOMPRESSORS.get(uri.rpartition(".")[2])
+    return decompress(stream) if decompress else stream
 
 
 def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _arrow_reaches(uri: str) -> bool:
+def _arrow_reaches(location: str) -> bool:
     try:
-        return uri.startswith("file:") or bool(_locate(uri))
+        system, path = _locate(quote(location, safe="/:@"))
+        return system.get_file_info(path).type != pyarrow.fs.FileType.NotFound
     except (OSError, pa.ArrowException):
         return False
