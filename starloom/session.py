@@ -16,12 +16,15 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these settings, only speed.
+# No result depends on these settings, only speed, memory and disk.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Beyond 2,000 shuffle partitions Spark otherwise averages block sizes, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Keeps the memory of Python workers small when rows are whole documents.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Lets a task keep a sketch per group in memory; by default it sorts its input after 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }

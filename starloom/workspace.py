@@ -16,7 +16,7 @@ _RUN_FOLDER = f"starloom-{uuid.uuid4().hex}"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a folder that goes away with the application.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -24,7 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
+    local_folder = filesystem.join(tempfile.gettempdir(), _RUN_FOLDER)
+    filesystem.make_temporary_folder(spark, local_folder)
+    context.setCheckpointDir(local_folder)
     return context.getCheckpointDir()
 
 
