@@ -18,8 +18,8 @@ class Shop:
     """The tables ``raw_customers``, ``raw_orders`` and so on, of one folder.
 
     Dimensions and facts are what a first load would store, but as unevaluated DataFrames, so a
-    report on them is one Spark plan that reads and cleans only the columns it needs. Facts resolve
-    just the keys that are asked for; the others keep their cleaned values.
+    report on them is one Spark plan that reads and cleans only the columns it needs. Facts keep
+    their cleaned keys, for a report to resolve once it has totalled them, and payments have no customer.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -54,20 +54,11 @@ class Shop:
     def dim_product(self) -> DataFrame:
         return star.with_placeholder(star.product_members(self.cleaned("products")), DIM_PRODUCT)
 
-    def fact_order(self, *resolve: str) -> DataFrame:
-        orders = self.cleaned("orders").where(star.is_after_mark(FACT_ORDER))
-        return self._resolved(star.order_facts(orders), resolve)
+    def fact_order(self) -> DataFrame:
+        return star.order_facts(self.cleaned("orders").where(star.is_after_mark(FACT_ORDER)))
 
-    def fact_payment(self, *resolve: str) -> DataFrame:
-        facts = star.payment_facts(self.cleaned("payments").where(star.is_after_mark(FACT_PAYMENT)))
-        if resolve:
-            facts = star.with_paying_customer(facts, self.cleaned("orders"))
-        return self._resolved(facts, resolve)
+    def fact_payment(self) -> DataFrame:
+        return star.payment_facts(self.cleaned("payments").where(star.is_after_mark(FACT_PAYMENT)))
 
-    def fact_event(self, *resolve: str) -> DataFrame:
-        events = self.cleaned("events").where(star.is_after_mark(FACT_EVENT))
-        return self._resolved(star.event_facts(events), resolve)
-
-    def _resolved(self, facts: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-        dimensions = {key: self.dim_customer if key == "customer_id" else self.dim_product for key in keys}
-        return star.resolve_keys(facts, **dimensions)
+    def fact_event(self) -> DataFrame:
+        return star.event_facts(self.cleaned("events").where(star.is_after_mark(FACT_EVENT)))

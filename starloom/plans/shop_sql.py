@@ -75,7 +75,7 @@ def column_profile(table: str, column: str) -> str:
     if column in ("price", "unit_price", "amount", "quantity"):
         unreadable = f"count(*) FILTER (v <> '' AND {_value('v')} IS NULL)"
     elif column == "created_at" or column.endswith("_timestamp"):
-        unreadable = f"count(*) FILTER (v <> '' AND (SELECT {_timestamp('v')}) IS NULL)"
+        unreadable = f"count(*) FILTER (v <> '' AND {_timestamp('v').removesuffix(' AS v')} IS NULL)"
     else:
         unreadable = "NULL::BIGINT"
     values = f"(SELECT {_strip(column)} AS v FROM {table})"
