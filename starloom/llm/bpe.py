@@ -41,7 +41,7 @@ def encode(documents: DataFrame, tokenizer: str, text: str = "text", output: str
     null or empty text gives an empty array. Time is linear in the length, also within one word.
     """
     work = partial(_encode_portion, read_byte_vocabulary(tokenizer)[0], _compiled(tokenizer))
-    return documents.withColumn(output, map_texts(text, work, "array<int>"))
+    return documents.withColumn(output, map_texts(text, work, "array<int>", feeds_python=True))
 
 
 def decode(rows: DataFrame, tokenizer: str, ids: str = "token_ids", output: str = "text") -> DataFrame:
@@ -52,7 +52,6 @@ def decode(rows: DataFrame, tokenizer: str, ids: str = "token_ids", output: str
     """
     labels = pa.array([*read_byte_vocabulary(tokenizer)[0].tokens, b""], pa.binary())
 
-    # Spark would chain a UDF of the encoder's kind onto it, and then encode twice if the ids are kept.
     @F.arrow_udf("string")
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for paths in batches:

@@ -56,13 +56,23 @@ def portions(sizes: np.ndarray, most_rows: int | None = None) -> Iterator[slice]
 
 
 def map_texts(
-    text: Column | str, work: Callable[[list[str]], pa.Array], returns: str, most_rows: int | None = None
+    text: Column | str,
+    work: Callable[[list[str]], pa.Array],
+    returns: str,
+    most_rows: int | None = None,
+    *,
+    feeds_python: bool = False,
 ) -> Column:
-    """A column that ``work`` computes on executors, from one portion of whole texts at a time."""
+    """A column that ``work`` computes on executors, from one portion of whole texts at a time.
+
+    Spark copies a deterministic call into every Python function that takes its result, and so runs
+    it again. ``feeds_python`` prevents that, but also keeps later filters from being moved before it.
+    """
 
     @F.arrow_udf(returns)
-    def in_portions(texts: pa.Array) -> pa.Array:
-        parts = portions(pc.binary_length(texts).to_numpy(), most_rows)
-        return pa.concat_arrays([work(texts[part].to_pylist()) for part in parts])
+    def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in portions(pc.binary_length(texts).to_numpy(), most_rows):
+                yield work(texts[part].to_pylist())
 
-    return in_portions(whole_text(text))
+    return (in_portions.asNondeterministic() if feeds_python else in_portions)(whole_text(text))
