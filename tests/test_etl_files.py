@@ -49,13 +49,13 @@ def test_all_four_formats_load_with_respelled_absent_and_extra_fields(spark, sto
     assert tuples(store.read_as_stored(tables.STG_ORDERS), "load", "`gift.note`") == [("heavy", "hi")]
 
 
-def test_orders_without_a_price_field_are_kept_but_those_with_a_null_price_are_not(spark, store, tmp_path):
-    changes = [{"currency": "usd"}, {"quantity": 9}, {"order_id": 2, "order_timestamp": "?"}, {"order_id": 3}]
-    unpriced = [{name: value for name, value in (ORDER | row).items() if name != "unit_price"} for row in changes]
-    (tmp_path / "orders.json").write_text(json.dumps(unpriced))
+def test_orders_without_amount_fields_are_kept_but_those_with_a_null_price_are_not(spark, store, tmp_path):
+    bare = {name: ORDER[name] for name in ("order_id", "product_id", "order_timestamp")}
+    changes = [{"currency": "usd"}, {"product_id": 9}, {"order_id": 2, "order_timestamp": "?"}, {"order_id": 3}]
+    (tmp_path / "orders.json").write_text(json.dumps([bare | change for change in changes]))
     etl.run_etl(spark, tmp_path, store.root)
-    staged = tuples(store.read(tables.STG_ORDERS), "order_id", "quantity", "currency", "customer_id")
-    assert staged == [("1", 1, "USD", None), ("3", 1, None, None)]
+    staged = tuples(store.read(tables.STG_ORDERS), "order_id", "product_id", "currency", "quantity")
+    assert staged == [("1", "1", "USD", None), ("3", "1", None, None)]
     assert tuples(store.read(tables.FACT_ORDER), "order_id", "total_amount") == [("1", None), ("3", None)]
 
     (tmp_path / "orders.json").write_text(json.dumps([ORDER | {"unit_price": None}]))

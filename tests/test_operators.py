@@ -6,6 +6,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 from hypothesis import given
+from hypothesis import settings as example_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -28,9 +29,11 @@ def graph(shape: str) -> list[tuple]:
     }[shape]
 
 
+# The first example also pays for Arrow importing pandas, which can take longer than the default deadline.
+@example_settings(deadline=5000)
 @given(st.lists(st.tuples(st.integers(-20, 20), st.integers(-20, 20)), min_size=1))
 def test_a_task_merges_its_own_edges(edges):
-    roots = components._local_roots(pa.table(list(zip(*edges, strict=True)), names=["a", "b"])).to_pydict()
+    roots = components.local_roots(pa.table(list(zip(*edges, strict=True)), names=["a", "b"])).to_pydict()
     assert dict(zip(roots["vertex"], roots["root"], strict=True)) == smallest_reachable(edges)
 
 
