@@ -6,6 +6,7 @@ import corpus_pipeline
 from starloom.llm.queries import read_documents
 from starloom.session import small_frame
 from starloom.workspace import materialize
+from tests.llm.support import odd_documents
 from tests.support import column, tuples
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -59,6 +60,14 @@ def test_everything_that_is_left_is_packed(after_stage):
     assert column(packed, "doc_id") == column(after_stage["pii_redaction"], "doc_id")
 
 
+def test_every_stage_takes_odd_rows_and_keeps_extra_columns(spark, sample_folder):
+    odd = odd_documents(spark).where("NOT length(text) > 999 OR text IS NULL")
+    docs = small_frame(spark, [], SCHEMA).unionByName(odd, allowMissingColumns=True)
+    results = [stage(spark, docs, sample_folder) for _, stage in corpus_pipeline.STAGES]
+    assert [result.dtypes for result in results[:-1]] == [docs.dtypes] * 4
+    assert [len(result.collect()) for result in results] == [8, 9, 9, 14, 14]
+
+
 def test_an_empty_table_gives_an_empty_plan(spark, tmp_path):
     small_frame(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     plan = corpus_pipeline.run(spark, str(tmp_path))
