@@ -38,8 +38,6 @@ _BLOCK = 64
 _ROW_MASK = np.uint64(_BLOCK - 1)
 _WINDOW = 1 << 19
 
-_LANES = 1024
-
 # Texts with more characters are the last choice as landmarks, since those travel with every task.
 _LONG_LANDMARK = 20_000
 
@@ -81,7 +79,7 @@ def fit_languages(
     rows = labelled.where(F.isnotnull(label) & F.col(text).rlike(r"\p{L}"))
     rows = rows.select(F.col(label).cast("string").alias("label"), whole_text(text).alias("text"))
     rows = rows.withColumn("draw", F.xxhash64("text"))
-    last_draws = dict(_last_draws(rows, texts_per_language).take(MOST_LANGUAGES + 1))
+    last_draws = _last_draws(rows, texts_per_language)
     if len(last_draws) > MOST_LANGUAGES:
         raise ValueError(f"The column {label} holds more than {MOST_LANGUAGES} languages")
     if not last_draws:
@@ -89,8 +87,9 @@ def fit_languages(
 
     languages = tuple(sorted(last_draws))
     last_draw = F.map_from_arrays(F.lit(list(last_draws)), F.lit(list(last_draws.values())))[F.col("label")]
-    drawn = rows.where(F.col("draw") <= last_draw).distinct().withColumn("turn", _turn("label"))
-    with temporary_table(drawn, "language-sample") as sample:
+    turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    drawn = rows.where(F.col("draw") <= last_draw).distinct().withColumn("turn", turn)
+    with temporary_table(drawn.where(F.col("turn") <= texts_per_language), "language-sample") as sample:
         chosen = sample.orderBy(F.length("text") > _LONG_LANDMARK, "turn", "label").take(landmarks)
         basis = _Landmarks([row.text for row in chosen], longest_ngram)
         cells = sample.repartition("turn").mapInArrow(
@@ -128,16 +127,13 @@ def keep_identified(
     return documents.where((verdict["language"] != UNDETERMINED) & (verdict["score"] >= min_score))
 
 
-def _last_draws(rows: DataFrame, texts_per_language: int) -> DataFrame:
-    """The hash up to which each language's texts are in the sample. A language is first thinned in lanes."""
-    draws = rows.select("label", "draw").distinct()
-    for turn in (_turn("label", F.pmod("draw", F.lit(_LANES))), _turn("label")):
-        draws = draws.withColumn("turn", turn).where(F.col("turn") <= texts_per_language)
-    return draws.groupBy("label").max("draw")
-
-
-def _turn(*group: Column | str) -> Column:
-    return F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
+def _last_draws(rows: DataFrame, wanted: int) -> dict[str, int]:
+    """Per language, a hash below which a few more texts than wanted are expected, and at least one lies."""
+    expected = wanted + wanted // 8 + 32
+    sizes = rows.groupBy("label").agg(F.count_distinct("draw"), F.min("draw")).take(MOST_LANGUAGES + 1)
+    return {
+        label: max(first, (2**64 - 1) * min(expected, texts) // texts - 2**63) for label, texts, first in sizes
+    }
 
 
 class _Landmarks:
