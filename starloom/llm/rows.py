@@ -52,17 +52,20 @@ def document_key(id_column: str, text: str) -> Column:
 
 
 def one_row_per_key(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """One whole row for each of the keys in the only column of ``wanted``, in a single shuffle.
+    """One whole row for each of the distinct keys in the only column of ``wanted``, in a single shuffle.
 
     Each task drops its own repeats of a key first. Among rows that share a key the choice is
     arbitrary but repeatable.
     """
     name, rank = spare_name("key"), spare_name("rank")
     by_content = Window.partitionBy(name).orderBy(rank)
+    # The window and the join share a shuffle only if the key needs no cast between them, and the join
+    # is no semi join, which Spark would move to before the window.
+    key = key.cast(wanted.schema[0].dataType)
     return (
         documents.withColumns({name: key, rank: F.xxhash64(F.struct("*").cast("string"))})
         .withColumn(rank, F.row_number().over(by_content))
         .where(F.col(rank) == 1)
-        .join(wanted.toDF(name), name, "left_semi")
+        .join(wanted.toDF(name), name)
         .drop(name, rank)
     )

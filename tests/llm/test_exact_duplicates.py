@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from starloom.llm import exact_duplicates as naming
 from starloom.llm import queries, queries_sql
 from starloom.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
+from starloom.llm.rows import document_key, one_row_per_key
+from starloom.session import settings
+from starloom.workspace import materialize
 from tests.llm.support import LONG_TEXT, documents, odd_documents
-from tests.support import assert_matches_sql, column, tuples
+from tests.support import assert_matches_sql, column, executed_plan, tuples
 
 
 @pytest.fixture
@@ -52,6 +55,14 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert column(kept, "doc_id") == [2, 3, 3, 4, 6, 7, 8, 9, None]
 
 
+def test_picking_the_rows_that_stay_shuffles_each_side_once(spark):
+    rows, key = documents(spark, ["a", "a", "b"], [1, 1, 2]).coalesce(2), document_key("doc_id", "text")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        picked = one_row_per_key(rows, key, materialize(rows.where("doc_id = 2").select(key), "wanted"))
+        assert executed_plan(picked).count("Exchange") == 2
+    assert tuples(picked) == [(2, "b")]
+
+
 def test_whitespace_can_be_made_to_count(spark):
     rows = documents(spark, ["a b", "ab", "a b"])
     assert tuples(exact_duplicates(rows, ignored=""), "doc_id", "keep_id") == [(0, 0), (1, 1), (2, 0)]
