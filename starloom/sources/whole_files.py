@@ -68,7 +68,7 @@ def learn_columns(spark: SparkSession, path: str, names_in: Callable[[BinaryIO],
         names = pa.array(map(column_name, dict.fromkeys(names_in(stream))), pa.string())
         yield pa.record_batch({"name": names, "place": pa.array(range(len(names)), pa.int64())})
 
-    return names_in_order(path, _map_files(spark, path, listed, "name string, place long"))
+    return names_in_order(path, map_files(spark, path, listed, "name string, place long"))
 
 
 def read_records(
@@ -87,17 +87,22 @@ def read_records(
             yield pa.record_batch([*fields, pa.repeat(file, len(records)), numbers], [*columns, "_File", "_Row"])
             done += len(records)
 
-    records = _map_files(spark, path, in_batches, text_schema(columns).add("_File", "string").add("_Row", "long"))
+    records = map_files(spark, path, in_batches, text_schema(columns).add("_File", "string").add("_Row", "long"))
     return records.select(*map(quoted, columns), place_in_file(F.col("_File"), F.col("_Row")))
 
 
-def _map_files(
+def map_files(
     spark: SparkSession,
     path: str,
     read: Callable[[str, BinaryIO], Iterator[pa.RecordBatch]],
     schema: StructType | str,
+    *,
+    recursive: bool = False,
 ) -> DataFrame:
-    """Tasks open their files through Arrow. From a store that only Spark reaches, Spark hands them over whole."""
+    """The rows that ``read`` makes of each file's URI and bytes, which are unpacked if its name says so.
+
+    Tasks open their files through Arrow. From a store that only Spark reaches, Spark hands them over whole.
+    """
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (file for batch in batches for file in batch.to_pylist()):
@@ -108,8 +113,8 @@ def _map_files(
                     raise DamagedSource(file["uri"], f"{type(error).__name__}: {error}") from error
 
     content = [] if _arrow_reaches(filesystem.qualified(spark, path)) else ["content"]
-    files = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("uri"), *content)
-    return files.mapInArrow(read_all, schema)
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=recursive)
+    return files.select(F.col("_metadata.file_path").alias("uri"), *content).mapInArrow(read_all, schema)
 
 
 def _open(uri: str, content: bytes | None = None) -> BinaryIO:
