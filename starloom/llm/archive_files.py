@@ -1,13 +1,12 @@
 """The container that ARC and WARC share: a file of records with declared lengths, each gzipped alone.
 
-Files go through Spark's own reader and writer, so they may be in any store that Spark reaches, and
-a failed or repeated task leaves no partial archive.
+Spark lists and writes the files, so they may be in any store that it reaches, and a failed or
+repeated task leaves no partial archive.
 """
 
 import gzip
 import io
 import re
-import zlib
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
@@ -20,11 +19,13 @@ from pyspark.sql.types import StructType
 from starloom import filesystem
 from starloom.llm.texts import PORTION_SIZE
 from starloom.session import ship_with_tasks
+from starloom.sources.whole_files import map_files
 
 ship_with_tasks(__name__)
 
 FAST_COMPRESSION = 1
 
+_GZIP_MAGIC = b"\x1f\x8b"
 _HTTP_HEAD = re.compile(rb"HTTP/\d(?:\.\d)? +\d{3}.*?(?:\n\r?\n|\Z)", re.DOTALL)
 
 
@@ -33,34 +34,25 @@ def read_archives(
 ) -> DataFrame:
     """The records of all files under a path, gzipped or not, after the ``archive`` that holds each.
 
-    A task holds one file as it is stored, and unpacks it as a stream. A damaged file fails the read
-    with its name, rather than giving some of its records.
+    A task streams each of its files, as ``map_files`` describes, and holds a portion of records at a
+    time. A damaged file fails the read with its name, rather than giving some of its records.
     """
     schema = StructType.fromDDL(f"archive string, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
-    def unpack(archive: str, content: bytes) -> Iterator[pa.RecordBatch]:
-        stream = io.BytesIO(content)
-        if content.startswith(b"\x1f\x8b"):
-            stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 16)
+    def unpack(archive: str, stream: BinaryIO) -> Iterator[pa.RecordBatch]:
+        if stream.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC):
+            stream = gzip.open(stream)
+        stream = io.BufferedReader(stream, 1 << 16)
         lot, lot_start = [], 0
-        try:
-            for record in records_in(stream):
-                lot.append(record | {"archive": archive})
-                if stream.tell() - lot_start > PORTION_SIZE:
-                    yield pa.RecordBatch.from_pylist(lot, arrow_schema)
-                    lot, lot_start = [], stream.tell()
-        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-            raise ValueError(f"The archive {archive} is damaged: {error}") from error
+        for record in records_in(stream):
+            lot.append(record | {"archive": archive})
+            if stream.tell() - lot_start > PORTION_SIZE:
+                yield pa.RecordBatch.from_pylist(lot, arrow_schema)
+                lot, lot_start = [], stream.tell()
         yield pa.RecordBatch.from_pylist(lot, arrow_schema)
 
-    def unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for archive, content in zip(*batch.columns, strict=True):
-                yield from unpack(archive.as_py(), content.as_py())
-
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return files.select("path", "content").mapInArrow(unpack_all, schema)
+    return map_files(spark, path, unpack, schema, recursive=True)
 
 
 def write_archives(rows: DataFrame, record: Column, folder: str, suffix: str, level: int = FAST_COMPRESSION) -> None:
@@ -83,10 +75,16 @@ def write_archives(rows: DataFrame, record: Column, folder: str, suffix: str, le
 
 
 def read_block(stream: BinaryIO, length: int) -> bytes:
-    block = stream.read(length)
-    if len(block) != length:
-        raise ValueError(f"a record declares {length} bytes, but only {len(block)} are left")
-    return block
+    """Reads in portions, so that a damaged length cannot claim more memory than the file has bytes."""
+    if length < 0:
+        raise ValueError(f"a record declares {length} bytes")
+    parts, missing = [], length
+    while missing and (part := stream.read(min(missing, PORTION_SIZE))):
+        parts.append(part)
+        missing -= len(part)
+    if missing:
+        raise ValueError(f"a record declares {length} bytes, but only {length - missing} are left")
+    return b"".join(parts)
 
 
 def split_response(block: bytes) -> dict:

@@ -15,7 +15,7 @@ from starloom.llm.arc import convert_arc, read_arc
 from starloom.llm.warc import HTTP_RESPONSE, mark_revisits, read_warc, write_warc
 from starloom.session import small_frame
 from tests.llm.support import with_clashing_columns
-from tests.support import tuples
+from tests.support import executed_plan, tuples
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 TRAPS = b"\x00\xff\r\n\r\nWARC/1.1\nhttp://x.test/ 1.2.3.4 19990101000000 text/html 5\n"
@@ -124,6 +124,13 @@ def test_revisits_follow_the_precedence_and_spare_small_payloads(spark):
     assert tuples(mark_revisits(records, from_bytes=1), "record_id", "refers_to") == [*large, ("e", None)]
 
 
+def test_archives_are_streamed_and_gzip_is_known_without_its_suffix(spark, legacy):
+    Path(legacy, "an odd name").write_bytes(b"".join(map(gzip.compress, VERSION_2)))
+    records = read_arc(spark, legacy)
+    assert "content#" not in executed_plan(records)
+    assert records.count() == len(VERSION_1) + 2 * len(VERSION_2)
+
+
 def test_no_archives_give_no_records(spark, tmp_path):
     (tmp_path / "arc").mkdir()
     convert_arc(spark, str(tmp_path / "arc"), str(tmp_path / "warc"))
@@ -134,6 +141,8 @@ DAMAGE = {
     "cut short": b"".join(VERSION_1[:2])[:-9],
     "cut short in gzip": gzip.compress(b"".join(VERSION_1))[:-9],
     "too small a length": VERSION_1[0] + b"http://a.test/ - 19990101000000 text/html 2\nabc\n",
+    "a negative length": VERSION_1[0] + b"http://a.test/ - 19990101000000 text/html -1\nabc\n",
+    "a length beyond any memory": VERSION_1[0] + b"http://a.test/ - 19990101000000 text/html 999999999999999\nabc\n",
     "no version block": VERSION_1[1],
     "a line of the other version": VERSION_2[0] + VERSION_1[2],
 }
@@ -142,6 +151,6 @@ DAMAGE = {
 @pytest.mark.parametrize("damage", DAMAGE)
 def test_a_damaged_archive_is_named_and_nothing_is_converted(spark, legacy, tmp_path, damage):
     Path(legacy, "bad.arc").write_bytes(DAMAGE[damage])
-    with pytest.raises(Exception, match="bad.arc is damaged"):
+    with pytest.raises(Exception, match=r"DAMAGED_SOURCE\] \S+/bad\.arc"):
         convert_arc(spark, legacy, str(tmp_path / "warc"), revisit_from_bytes=None)
     assert not list((tmp_path / "warc").glob("part-*"))
