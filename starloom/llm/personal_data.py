@@ -2,8 +2,8 @@
 
 One Aho-Corasick pass over a text finds the anchors: at signs, digits, URL schemes and cue words. A
 small parser for each kind of data then grows the anchor to its boundaries and validates it. Text
-without anchors is never looked at again, and no parser returns to what it has read, so the time is
-linear.
+without anchors is never looked at again, and no parser reads a character more than a few times, so
+the time is linear.
 """
 
 from collections.abc import Sequence

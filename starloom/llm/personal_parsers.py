@@ -26,6 +26,7 @@ _PHONE = _DIGITS | set(" ().-")
 _URL = _ALPHANUMERIC | set("-._~:/?#@!$&*+,;=%")
 _SECRET = _ALPHANUMERIC | set("-._~+/=!@#$%^&*")
 
+_PLUS_DIGITS = tuple("+" + digit for digit in string.digits)
 _MASKED_ATS = ("[at]", "(at)", "{at}")
 _MASKED_DOTS = (".", "[dot]", "(dot)", "{dot}", " [dot] ", " (dot) ", " {dot} ")
 
@@ -35,6 +36,10 @@ _NUMBER_WORDS = ("number", "num", "no", "nr", "id", "is")
 # The prefixes by which cloud and code hosts mark their access keys, each with the whole key's length.
 _KEY_LENGTHS = {"AKIA": 20, "AIza": 39, "ghp_": 40}
 
+# How card numbers are grouped in print, and how the numbers of the large card networks begin.
+_CARD_LAYOUTS = ((4, 4, 4, 4), (4, 6, 5), (4, 6, 4))
+_CARD_NETWORKS = ("22", "23", "24", "25", "26", "27", "3", "4", "5", "6")
+
 # Parts of a web address that point to one person.
 _PERSONAL_PATHS = ("/~", "/@", "/user/", "/users/", "/profile/", "/people/")
 _PERSONAL_PARAMETERS = frozenset(
@@ -72,9 +77,22 @@ def _ip(text: str, at: int, after: int, floor: int) -> Stretch:
 def _card(text: str, at: int, after: int, floor: int) -> Stretch:
     """14 to 19 digits, parted by single spaces or dashes, that pass the Luhn check."""
     end, groups = _groups(text, at, _DIGITS, (" ", "-"))
-    digits = "".join(groups)
-    terms = (sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(digits)))
-    return at, end, 14 <= len(digits) <= 19 and sum(terms) % 10 == 0
+    return at, end, _is_card("".join(groups))
+
+
+def _run_on_card(text: str, at: int, after: int, floor: int) -> Stretch:
+    """A card number that a neighbouring number, such as its expiry date, hides from ``_card``.
+
+    It must be unbroken, or be grouped and begin as real cards do, which spares lists of years.
+    """
+    _, groups = _groups(text, at, _DIGITS, (" ", "-"), most=5)
+    follows_number = at > 1 and text[at - 1] in " -" and text[at - 2] in _DIGITS
+    sizes = tuple(map(len, groups))
+    layouts = _CARD_LAYOUTS if text.startswith(_CARD_NETWORKS, at) else ()
+    own = next((len(layout) for layout in layouts if sizes[: len(layout)] == layout), 1)
+    if (follows_number or own < len(groups)) and _is_card("".join(groups[:own])):
+        return at, at + sum(sizes[:own]) + own - 1, True
+    return at, at + sizes[0], False
 
 
 def _phone(text: str, at: int, after: int, floor: int) -> Stretch:
@@ -83,6 +101,18 @@ def _phone(text: str, at: int, after: int, floor: int) -> Stretch:
     return at, end, 10 <= digits <= 15
 
 
+def _run_on_phone(text: str, at: int, after: int, floor: int) -> Stretch:
+    """A phone number that runs into another number: up to the last space within 10 to 15 digits."""
+    end, _ = _phone_digits(text, at + 1)
+    own, digits = [], 0
+    for part in text[at:end].split(" "):
+        if digits + _count_digits(part) > 15:
+            return at, at + len(" ".join(own).rstrip(" ().-")), digits >= 10
+        own.append(part)
+        digits += _count_digits(part)
+    return at, end, False
+
+
 def _local_phone(text: str, at: int, after: int, floor: int) -> Stretch:
     """7 to 15 digits after a cue."""
     start = _after_cue(text, after)
@@ -187,6 +217,11 @@ def _phone_digits(text: str, start: int) -> tuple[int, int]:
     return end, _count_digits(text[start:end])
 
 
+def _is_card(digits: str) -> bool:
+    terms = (sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(digits)))
+    return 14 <= len(digits) <= 19 and sum(terms) % 10 == 0
+
+
 def _count_digits(text: str) -> int:
     return sum(character in _DIGITS for character in text)
 
@@ -210,7 +245,9 @@ DETECTORS = {
     "email": Detector(["@"], _email),
     "ip": Detector(string.digits, _ip),
     "card": Detector(string.digits, _card),
-    "phone": Detector(["+" + digit for digit in string.digits], _phone),
+    "phone": Detector(_PLUS_DIGITS, _phone),
+    "run_on_card": Detector(string.digits, _run_on_card),
+    "run_on_phone": Detector(_PLUS_DIGITS, _run_on_phone),
     "masked_email": Detector(_MASKED_ATS, _masked_email),
     "url": Detector(["://"], _url),
     "street": Detector([" street", " avenue", " road", " boulevard", " lane"], _street),
