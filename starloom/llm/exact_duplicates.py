@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.llm.rows import document_key, one_row_per_key
 from starloom.operators.joins import skew_join
 from starloom.operators.sets import union_all
-from starloom.workspace import materialize, temporary_table
+from starloom.workspace import has_rows, materialize, temporary_table
 
 BLOCK_CHARACTERS = 1024
 
@@ -26,8 +26,9 @@ ASCII_WHITESPACE = " \t\n\v\f\r"
 # Values are sorted in this many independent runs; 100 TB of blocks make runs of 6 MB.
 _RUNS = 1 << 24
 
-# The commonest blocks enter the sort only once. No other holds over a thousandth of all blocks.
-_COMMON_BLOCKS = 1000
+# A common block enters the sort only once. Any other has at most ``COMMON_ABOVE`` copies, or one in
+# ``_MOST_COMMON`` of all blocks if that is more: 100 MB out of 100 TB.
+_MOST_COMMON = 1_000_000
 COMMON_ABOVE = 500
 
 
@@ -48,7 +49,8 @@ def exact_duplicates(
     rows repeat. ``identity`` names the group within this result; the digest of the shortened text
     is only reported, for comparing across runs.
 
-    A block with more than ``common_above`` copies is kept out of any single task.
+    A block with more than ``common_above`` copies, and over a millionth of all blocks, is kept out
+    of any single task.
     """
     blocks = _blocks(documents, id_column, text, ignored, block_characters)
     with temporary_table(blocks, "blocks") as blocks:
@@ -108,13 +110,14 @@ def _name(*value: str) -> Column:
 def _block_names(blocks: DataFrame, common_above: int) -> DataFrame:
     """``(row, size, position, name)``. Each block's text is shuffled once, with its place attached."""
     place = ["row", "size", "position"]
-    copies = blocks.groupBy("hash").count().where(F.col("count") > common_above)
-    common = [row.hash for row in copies.orderBy(F.desc("count"), "hash").take(_COMMON_BLOCKS)]
-    if not common:
+    # Fewer than ``_MOST_COMMON`` hashes can have such a share each, which bounds the broadcasts.
+    is_common = F.col("count") > max(common_above, blocks.count() // _MOST_COMMON)
+    common = materialize(blocks.groupBy("hash").count().where(is_common).select("hash"), "common-blocks")
+    if not has_rows(common):
         return blocks.select(*place, _name("block").alias("name"))
 
-    rare = blocks.where(~F.col("hash").isin(common)).select(*place, "block")
-    frequent = blocks.where(F.col("hash").isin(common)).select(*place, "block")
+    rare = blocks.join(F.broadcast(common), "hash", "left_anti").select(*place, "block")
+    frequent = blocks.join(F.broadcast(common), "hash", "left_semi").select(*place, "block")
     is_stand_in = F.isnull("row")
     named = rare.unionByName(frequent.select("block").distinct(), allowMissingColumns=True)
     named = named.select(*place, _name("block").alias("name"), F.when(is_stand_in, F.col("block")).alias("block"))

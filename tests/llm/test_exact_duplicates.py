@@ -43,6 +43,18 @@ def test_names_stay_distinct_when_all_values_share_one_run(spark, check, monkeyp
     check(documents(spark, [*texts, "rare", "r are"]), block_characters=2, common_above=common_above)
 
 
+def test_thousands_of_common_blocks_each_enter_the_sort_once(spark, check, monkeypatch):
+    stored = {}
+
+    def remember(rows, purpose):
+        stored[purpose] = materialize(rows, purpose)
+        return stored[purpose]
+
+    monkeypatch.setattr(naming, "materialize", remember)
+    check(documents(spark, [*map(str, range(3000))] * 4 + ["rare", "rare"]), common_above=3)
+    assert stored["sorted-blocks"].count() == 3000 + 2
+
+
 def test_an_empty_table(spark, check):
     check(documents(spark, []))
     assert drop_exact_duplicates(documents(spark, [])).collect() == []
