@@ -87,25 +87,30 @@ def assemble_sequences(
 ) -> DataFrame:
     """Carry out a plan: ``sequence_id``, the padded ``token_ids``, and ``piece_lengths`` for masking.
 
-    ``encoded`` must hold each id once, with the array of tokens that was counted for the plan.
+    ``encoded`` must hold each id once, with the array of tokens that was counted for the plan. If a
+    piece is missing, too short or there twice, the job fails and names its sequence.
     """
     tokens = spare_name("tokens")
     pieces = skew_join(
         plan.where(F.isnotnull("sequence_id")),
         encoded.select(id_column, F.col(ids).alias(tokens)),
         id_column,
+        "left",
         match_nulls=True,
     )
     piece = F.slice(tokens, (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
     in_order = F.array_sort(F.collect_list(F.struct("sequence_offset", "n_tokens", piece.alias("ids"))))
-    padding = F.array_repeat(F.lit(pad_id), (F.col("sequence_length") - F.sum("n_tokens")).cast("int"))
-    return (
-        pieces.groupBy("sequence_id", "sequence_length")
-        .agg(
-            F.concat(F.flatten(in_order["ids"]), padding).alias("token_ids"),
-            in_order["n_tokens"].alias("piece_lengths"),
-        )
-        .drop("sequence_length")
+    sequences = pieces.groupBy("sequence_id", "sequence_length").agg(in_order.alias("pieces"))
+
+    is_whole = F.forall("pieces", lambda piece: F.equal_null(F.size(piece["ids"]), piece["n_tokens"]))
+    is_single = F.size(F.array_distinct("pieces.sequence_offset")) == F.size("pieces")
+    mismatch = F.raise_error(F.format_string("The tokens of sequence %d do not match the plan", "sequence_id"))
+    content = F.flatten("pieces.ids")
+    padding = F.array_repeat(F.lit(pad_id), (F.col("sequence_length") - F.size(content)).cast("int"))
+    return sequences.select(
+        "sequence_id",
+        F.when(is_whole & is_single, F.concat(content, padding)).otherwise(mismatch).alias("token_ids"),
+        F.col("pieces.n_tokens").alias("piece_lengths"),
     )
 
 

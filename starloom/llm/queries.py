@@ -28,7 +28,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
-    return pack_documents(count_tokens(documents, tokenizer_file(PIECE_TOKENIZER)))
+    """Counts in the vocabulary that ``bpe.encode`` can produce, so that the plan can be carried out."""
+    return pack_documents(count_tokens(documents, tokenizer_file(BYTE_TOKENIZER)))
 
 
 def packing_plan(spark: SparkSession, folder: str) -> DataFrame:

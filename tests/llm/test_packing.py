@@ -71,6 +71,15 @@ def test_every_token_is_in_exactly_one_assembled_sequence(spark):
     assert packed == [token for ids in tokens.values() for token in ids]
 
 
+@pytest.mark.parametrize("arrays", [[], [None], [[7]], [[7, 8], [7, 8]]], ids=["missing", "null", "short", "twice"])
+def test_tokens_that_do_not_match_the_plan_are_refused(spark, arrays):
+    columns = ("doc_id", "token_start", "n_tokens", *packing.Placement._fields)
+    plan = small_frame(spark, [(1, 0, 2, 5, 0, 4)], ", ".join(f"{name} long" for name in columns))
+    encoded = small_frame(spark, [(1, ids) for ids in arrays], "doc_id long, token_ids array<int>")
+    with pytest.raises(Exception, match="sequence 5 do not match the plan"):
+        assemble_sequences(plan, encoded).collect()
+
+
 def test_odd_rows_are_all_planned(spark):
     rows = [(1, None), (2, 0), (3, -5), (4, 8), (5, 19), (6, 3), (6, 3), (None, 2)]
     plan = pack_documents(with_clashing_columns(small_frame(spark, rows, COUNTS)), lengths=(4, 8))
@@ -92,7 +101,7 @@ def test_the_plan_does_not_depend_on_partitions_even_if_a_third_of_the_rows_are_
 def test_the_sample_is_packed_tightly_into_several_lengths(spark, sample_folder):
     plan = queries.packing_plan(spark, sample_folder)
     lengths = [pieces[0].sequence_length for pieces in checked_sequences(plan, packing.SEQUENCE_LENGTHS).values()]
-    counts = tuples(queries.document_token_counts(spark, sample_folder), "doc_id", "n_tokens")
+    counts = tuples(queries.token_round_trip(spark, sample_folder), "doc_id", "n_tokens")
     assert tuples(plan.groupBy("doc_id").sum("n_tokens")) == counts
     assert len(set(lengths)) >= 3
     assert sum(tokens for _, tokens in counts) / sum(lengths) > 0.99
