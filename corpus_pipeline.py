@@ -2,16 +2,27 @@
 
 Each stage takes all the documents that the one before kept, and all but the last return them with
 their columns unchanged. An empty table passes through every stage as an empty table.
+
+``spark-submit corpus_pipeline.py TABLES OUT`` runs the stages and writes the sequences themselves.
 """
 
+import argparse
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom import filesystem
+from starloom.llm import bpe, sharding
 from starloom.llm.exact_duplicates import drop_exact_duplicates
 from starloom.llm.language import fit_languages, keep_identified
 from starloom.llm.near_duplicates import drop_near_duplicates
+from starloom.llm.packing import assemble_sequences
 from starloom.llm.personal_data import redact_personal_data
-from starloom.llm.queries import packed_pieces, read_documents
+from starloom.llm.queries import BYTE_TOKENIZER, SHARDS, packed_pieces, read_documents
+from starloom.llm.vocabularies import tokenizer_file
+from starloom.session import session_builder
 from starloom.workspace import materialize
 
 
@@ -58,3 +69,48 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def write_training_set(spark: SparkSession, sf_dir: str, destination: str, shards: int = SHARDS) -> dict[str, int]:
+    """Run the stages, carry out their plan, and return how many rows each stage gave.
+
+    ``destination`` gets a folder per stage, and in ``sequences`` the padded token ids by shard. A
+    repeated run continues after the last finished folder, so new input needs a new destination. A
+    folder that a stopped run left unfinished fails the run by name, and is for its owner to delete.
+    Sequences can be assembled only if the documents that stay have distinct ids.
+    """
+
+    def written_once(name: str, compute: Callable[[], DataFrame], partition_by: str | None = None) -> str:
+        folder = filesystem.join(destination, name)
+        if not filesystem.exists(spark, folder):
+            compute().write.parquet(folder, partitionBy=partition_by)
+        elif not filesystem.exists(spark, filesystem.join(folder, "_SUCCESS")):
+            raise FileExistsError(f"{folder} is unfinished; delete it and run again")
+        return folder
+
+    results = [read_documents(spark, sf_dir)]
+    for name, stage in STAGES:
+        results.append(spark.read.parquet(written_once(name, partial(stage, spark, results[-1], sf_dir))))
+    *_, docs, plan = results
+    written_once("sequences", partial(_sharded_sequences, docs, plan, shards), "shard")
+    return {name: rows.count() for (name, _), rows in zip(STAGES, results[1:], strict=True)}
+
+
+def _sharded_sequences(docs: DataFrame, plan: DataFrame, shards: int) -> DataFrame:
+    sequences = assemble_sequences(plan, bpe.encode(docs, tokenizer_file(BYTE_TOKENIZER)))
+    return sharding.assign_shards(sequences, "sequence_id", sharding.regular_tree(shards)).drop("region", "rack")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack documents for training.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("out", help="where each stage's result and the sequences go")
+    parser.add_argument("--shards", type=int, default=SHARDS)
+    arguments = parser.parse_args()
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    for name, rows in write_training_set(spark, arguments.tables, arguments.out, arguments.shards).items():
+        print(f"{name}: {rows} rows")
+
+
+if __name__ == "__main__":
+    main()

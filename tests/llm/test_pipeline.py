@@ -1,11 +1,14 @@
 """The pipeline, on the sample with a few made-up documents that each stage must act on."""
 
+from collections import Counter
+
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from starloom.llm.queries import read_documents
+from starloom.llm.queries import BYTE_TOKENIZER, SHARDS, read_documents
+from starloom.llm.vocabularies import tokenizer_file
 from starloom.session import small_frame
-from starloom.workspace import materialize
 from tests.llm.support import odd_documents
 from tests.support import column, tuples
 
@@ -13,7 +16,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 @pytest.fixture(scope="module")
-def after_stage(spark, sample_folder):
+def training_set(spark, sample_folder, tmp_path_factory):
     original = " ".join(column(read_documents(spark, sample_folder).where("lang = 'en' AND doc_id < 50"), "text"))
     added = {
         -1: original,
@@ -25,10 +28,15 @@ def after_stage(spark, sample_folder):
         -6: "It is the one that was at ann@example.test in the end.",
     }
     rows = small_frame(spark, [(key, text, None, None, None) for key, text in added.items()], SCHEMA)
-    docs, results = read_documents(spark, sample_folder).union(rows).union(rows), {}
-    for name, stage in corpus_pipeline.STAGES:
-        docs = results[name] = materialize(stage(spark, docs, sample_folder), name)
-    return results
+    folder = tmp_path_factory.mktemp("training-set")
+    read_documents(spark, sample_folder).union(rows).union(rows).write.parquet(str(folder / "documents.parquet"))
+    corpus_pipeline.write_training_set(spark, str(folder), str(folder))
+    return folder
+
+
+@pytest.fixture(scope="module")
+def after_stage(spark, training_set):
+    return {name: spark.read.parquet(str(training_set / name)) for name, _ in corpus_pipeline.STAGES}
 
 
 def added_ids(docs) -> list[int]:
@@ -60,6 +68,28 @@ def test_everything_that_is_left_is_packed(after_stage):
     assert column(packed, "doc_id") == column(after_stage["pii_redaction"], "doc_id")
 
 
+def test_the_sequences_hold_exactly_the_tokens_of_the_redacted_texts(spark, training_set, after_stage):
+    library = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+    encoded = library.encode_batch(column(after_stage["pii_redaction"], "text"), add_special_tokens=False)
+    sequences = spark.read.parquet(str(training_set / "sequences")).collect()
+    written = Counter(token for row in sequences for token in row.token_ids[: sum(row.piece_lengths)])
+    assert written == Counter(token for text in encoded for token in text.ids)
+    assert {row.shard for row in sequences} == set(range(SHARDS))
+
+
+def test_a_repeated_run_computes_no_finished_stage_again(spark, training_set, after_stage, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, lambda *_: pytest.fail()) for name in after_stage])
+    rows = corpus_pipeline.write_training_set(spark, str(training_set), str(training_set))
+    assert rows == {name: result.count() for name, result in after_stage.items()}
+
+
+def test_an_unfinished_stage_is_neither_read_nor_deleted(spark, sample_folder, tmp_path):
+    (tmp_path / "language_id" / "_temporary").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="language_id is unfinished"):
+        corpus_pipeline.write_training_set(spark, sample_folder, str(tmp_path))
+    assert (tmp_path / "language_id" / "_temporary").exists()
+
+
 def test_every_stage_takes_odd_rows_and_keeps_extra_columns(spark, sample_folder):
     odd = odd_documents(spark).where("NOT length(text) > 999 OR text IS NULL")
     docs = small_frame(spark, [], SCHEMA).unionByName(odd, allowMissingColumns=True)
