@@ -50,7 +50,7 @@ def decode(rows: DataFrame, tokenizer: str, ids: str = "token_ids", output: str
     A null array gives an empty text. Null and unknown ids are skipped, and bytes that do not form
     UTF-8, as at the cut end of a packed piece, become U+FFFD.
     """
-    labels = pa.array([*read_byte_vocabulary(tokenizer)[0].tokens, b""], pa.binary())
+    labels = _arc_labels(tokenizer)
 
     @F.arrow_udf("string")
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -61,6 +61,21 @@ def decode(rows: DataFrame, tokenizer: str, ids: str = "token_ids", output: str
     return rows.withColumn(output, spell(ids))
 
 
+def round_trip(
+    documents: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids", output: str = "decoded"
+) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task where the two calls would take two."""
+    vocabulary, automaton, labels = read_byte_vocabulary(tokenizer)[0], _compiled(tokenizer), _arc_labels(tokenizer)
+
+    def there_and_back(texts: list[str]) -> pa.Array:
+        paths = _encode_portion(vocabulary, automaton, texts)
+        spelled = _spelled(paths, pc.list_value_length(paths).to_numpy(), labels)
+        return pa.StructArray.from_arrays([paths, spelled], ["ids", "text"])
+
+    both = map_texts(text, there_and_back, "struct<ids: array<int>, text: string>")
+    return documents.withColumns({ids: both["ids"], output: both["text"]})
+
+
 class TokenAutomaton:
     """The transition tables over ``size`` tokens. State 0 is the start, and every state accepts.
 
@@ -179,6 +194,11 @@ def _compiled(tokenizer: str) -> TokenAutomaton:
     return TokenAutomaton(len(vocabulary), alphabet, merges)
 
 
+def _arc_labels(tokenizer: str) -> pa.Array:
+    """The bytes of each token, and last an empty label for ids that the vocabulary lacks."""
+    return pa.array([*read_byte_vocabulary(tokenizer)[0].tokens, b""], pa.binary())
+
+
 def _encode_portion(vocabulary: ByteVocabulary, automaton: TokenAutomaton, texts: list[str]) -> pa.Array:
     words = vocabulary.split(texts)
     paths = automaton.paths(vocabulary.symbols(words))

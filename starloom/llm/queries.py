@@ -39,9 +39,7 @@ def packing_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, and digests of its token ids and of the text that they decode to."""
-    tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(read_documents(spark, folder), tokenizer), tokenizer, output="decoded")
-    return decoded.select(
+    return bpe.round_trip(read_documents(spark, folder), tokenizer_file(BYTE_TOKENIZER)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -78,8 +78,15 @@ def test_a_key_index_finds_its_keys_and_no_others(size):
     assert KeyIndex(keys[:size]).find(keys).tolist() == [min(place, size) for place in range(len(keys))]
 
 
-def test_odd_rows_encode_as_the_library_does_and_decode_to_themselves(spark):
-    rows = bpe.decode(bpe.encode(odd_documents(spark), BYTE_FILE), BYTE_FILE, output="decoded").collect()
+def in_two_steps(rows, tokenizer):
+    return bpe.decode(bpe.encode(rows, tokenizer), tokenizer, output="decoded")
+
+
+@pytest.mark.parametrize("there_and_back", [in_two_steps, bpe.round_trip])
+def test_odd_rows_encode_once_as_the_library_does_and_decode_to_themselves(spark, there_and_back):
+    result = there_and_back(odd_documents(spark), BYTE_FILE)
+    assert executed_plan(result).count("in_portions") == 1
+    rows = result.collect()
     assert len(rows) == len(odd_rows())
     for row in rows:
         assert (row.token_ids, row.decoded, row["a.b"]) == (byte_ids(row.text), row.text or "", "extra")
@@ -114,6 +121,7 @@ def test_bytes_that_are_not_text_count_as_replacement_characters(spark):
 def test_an_empty_table_stays_empty(spark):
     nothing = count_tokens(documents(spark, []), PIECE_FILE)
     assert bpe.decode(bpe.encode(nothing, BYTE_FILE), BYTE_FILE).collect() == []
+    assert bpe.round_trip(nothing, BYTE_FILE).collect() == []
 
 
 def test_a_tokenizer_of_another_kind_is_refused(spark):
