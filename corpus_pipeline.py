@@ -8,6 +8,7 @@ their columns unchanged. An empty table passes through every stage as an empty t
 
 import argparse
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from starloom.llm.personal_data import redact_personal_data
 from starloom.llm.queries import BYTE_TOKENIZER, SHARDS, packed_pieces, read_documents
 from starloom.llm.vocabularies import tokenizer_file
 from starloom.session import session_builder
-from starloom.workspace import materialize
+from starloom.workspace import materialize, temporary_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,11 +65,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, with each result stored as Parquet for the next."""
+    """Apply the stages to the folder's ``documents``, with each result stored as Parquet for the next.
+
+    A stored result is removed once the next is written, so at most two copies of the corpus exist.
+    """
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    with ExitStack() as stored:
+        for name, stage in STAGES[:-1]:
+            with stored.pop_all():
+                docs = stored.enter_context(temporary_table(stage(spark, docs, sf_dir), name))
+        name, stage = STAGES[-1]
+        return materialize(stage(spark, docs, sf_dir), name)
 
 
 def write_training_set(spark: SparkSession, sf_dir: str, destination: str, shards: int = SHARDS) -> dict[str, int]:
