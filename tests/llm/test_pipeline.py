@@ -6,6 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from starloom import filesystem
 from starloom.llm.queries import BYTE_TOKENIZER, SHARDS, read_documents
 from starloom.llm.vocabularies import tokenizer_file
 from starloom.session import small_frame
@@ -98,6 +99,21 @@ def test_every_stage_takes_odd_rows_and_keeps_extra_columns(spark, sample_folder
     assert [len(result.collect()) for result in results] == [8, 9, 9, 14, 14]
 
 
+def test_a_stored_result_goes_once_the_next_is_written_and_the_input_stays(spark, sample_folder, monkeypatch):
+    inputs, present = [], []
+
+    def pass_on(spark, docs, folder):
+        inputs.append(docs.inputFiles()[0])
+        present.append([turn for turn, file in enumerate(inputs) if filesystem.exists(spark, file)])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, pass_on) for name, _ in corpus_pipeline.STAGES])
+    result = corpus_pipeline.run(spark, sample_folder)
+    assert present == [[0], [0, 1], [0, 2], [0, 3], [0, 4]]
+    assert [file for file in inputs if filesystem.exists(spark, file)] == inputs[:1]
+    assert column(result, "doc_id") == column(read_documents(spark, sample_folder), "doc_id")
+
+
 def test_an_empty_table_gives_an_empty_plan(spark, tmp_path):
     small_frame(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     plan = corpus_pipeline.run(spark, str(tmp_path))
