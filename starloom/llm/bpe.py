@@ -11,8 +11,8 @@ state with a loop for every byte. Each merge ``u v``, in rank order, then adds i
 Arcs are numbered so that those a gadget closes are one range, which makes a state's row of the
 transition table a short list of ranges instead of a cell for every token.
 
-Only one path spells a given word. Encoding finds it from left to right by table lookups, for many
-words in step and without ever comparing ranks; decoding writes out the bytes on the arcs.
+Only one path spells a given word. Encoding finds it from left to right by table lookups, an arc at a
+time and without ever comparing ranks; decoding writes out the bytes on the arcs.
 """
 
 from array import array
@@ -33,6 +33,9 @@ from starloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# A step over arrays costs about as much as this many single steps, however few words take it.
+_FEWEST_IN_STEP = 32
+
 
 def encode(documents: DataFrame, tokenizer: str, text: str = "text", output: str = "token_ids") -> DataFrame:
     """Add each text's token ids, as the ``tokenizers`` JSON file at ``tokenizer`` defines them.
@@ -101,55 +104,76 @@ class TokenAutomaton:
     def paths(self, words: Ragged) -> Ragged:
         """The tokens of the one path that spells each word.
 
-        Each beginning of a word is spelled by one path too. So of the tokens that end at a byte,
-        exactly one has an arc from the state that was reached where it starts.
+        A walk tries the tokens that start at its place, the longest first, and goes back by one arc
+        when none is left. Each beginning of a word is spelled by one path too, so no place is reached
+        by two arcs. Words walk in step while they are many, and the last few finish alone.
         """
         symbols = np.insert(words.values, words.bounds[1:], self.size)
         bounds = words.bounds + np.arange(len(words.bounds))
         in_word = symbols != self.size
-        arrivals = self._longest_labels(symbols)
+        departures, arrivals = self._longest_labels(symbols), np.full(len(symbols), -1, np.int32)
 
         at = bounds[:-1]
-        while len(at := at[in_word[at]]):
-            trying = at
-            while len(trying):
-                tokens = arrivals[trying]
-                refused = ~self.has_arc(self.target[arrivals[trying - self.length[tokens]]], tokens)
-                trying = trying[refused]
-                arrivals[trying] = self.shorter[tokens[refused]]
-            at = at + 1
-
-        on_path, at = np.zeros(len(symbols), bool), bounds[1:] - 2
-        while len(at := at[in_word[at]]):
-            on_path[at] = True
-            at = at - self.length[arrivals[at]]
-        return Ragged(arrivals[on_path].astype(np.int32), running_total(on_path)[bounds])
+        arrivals[at] = self.size
+        while len(at := at[in_word[at]]) >= _FEWEST_IN_STEP:
+            at = self._step_together(at, departures, arrivals)
+        for place, end in zip(at.tolist(), (bounds[bounds.searchsorted(at, "right")] - 1).tolist(), strict=True):
+            self._walk_alone(place, end, memoryview(departures), memoryview(arrivals))
+
+        on_path = (arrivals >= 0) & (departures != self.size)
+        return Ragged(departures[on_path], running_total(on_path)[bounds])
 
     def has_arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         return self.closed.searchsorted(states * self.size + self.arc[tokens], "right") & 1 == 0
 
+    def _step_together(self, at: np.ndarray, departures: np.ndarray, arrivals: np.ndarray) -> np.ndarray:
+        """Try one token at each of some places, and return where the walks stand then."""
+        is_stuck = departures[at] == self.size
+        stuck, at = at[is_stuck], at[~is_stuck]
+        tokens = departures[at]
+        fits = self.has_arc(self.target[arrivals[at]], tokens)
+        reached = at[fits] + self.length[tokens[fits]]
+        arrivals[reached] = tokens[fits]
+        refused = np.concatenate([at[~fits], stuck - self.length[arrivals[stuck]]])
+        departures[refused] = self.shorter[departures[refused]]
+        return np.concatenate([reached, refused])
+
+    def _walk_alone(self, at: int, end: int, departures: memoryview, arrivals: memoryview) -> None:
+        """The same steps for one word, up to its end."""
+        tables = self.closed, self.target, self.arc, self.length, self.shorter
+        closed, target, arc, length, shorter = (memoryview(table).cast("B").cast("q") for table in tables)
+        while at < end:
+            token = departures[at]
+            if token == self.size:
+                at -= length[arrivals[at]]
+            elif bisect_right(closed, target[arrivals[at]] * self.size + arc[token]) % 2 == 0:
+                at += length[token]
+                arrivals[at] = token
+                continue
+            departures[at] = shorter[departures[at]]
+
     def _index_labels(self, token_of: dict[tuple[int, ...], int]) -> None:
-        """A tree of the labels read backwards, and for each token the next ``shorter`` one that ends it."""
-        endings = dict.fromkeys(label[start:] for label in token_of for start in range(len(label)))
-        node_of = {ending: node for node, ending in enumerate([*endings, ()])}
-        self.branches = KeyIndex(np.array([node_of[end[1:]] * (self.size + 1) + end[0] for end in endings]))
-        self.token_at = np.array([token_of.get(ending, self.size) for ending in endings])
+        """A tree of the labels, and for each token the next ``shorter`` one that begins it."""
+        beginnings = dict.fromkeys(label[: end + 1] for label in token_of for end in range(len(label)))
+        node_of = {beginning: node for node, beginning in enumerate([*beginnings, ()])}
+        self.branches = KeyIndex(np.array([node_of[head[:-1]] * (self.size + 1) + head[-1] for head in beginnings]))
         self.length, self.shorter = np.zeros((2, self.size), np.int64)
+        longest = {(): self.size}
+        for head in beginnings:
+            longest[head] = token_of.get(head, longest[head[:-1]])
+        self.longest_at = np.array([longest[head] for head in beginnings], np.int32)
         for label, token in token_of.items():
-            tails = (label[start:] for start in range(1, len(label)))
-            self.length[token] = len(label)
-            self.shorter[token] = next((token_of[tail] for tail in tails if tail in token_of), self.size)
+            self.length[token], self.shorter[token] = len(label), longest[label[:-1]]
 
     def _longest_labels(self, symbols: np.ndarray) -> np.ndarray:
-        """The longest token that ends at each place."""
-        longest = np.full(len(symbols), self.size)
-        ends, nodes, depth = np.arange(len(symbols)), np.full(len(symbols), self.branches.absent), 0
-        while len(ends):
-            nodes = self.branches.find(nodes * (self.size + 1) + symbols[ends - depth])
+        """The longest token that starts at each place."""
+        longest = np.full(len(symbols), self.size, np.int32)
+        starts, nodes, depth = np.arange(len(symbols)), np.full(len(symbols), self.branches.absent), 0
+        while len(starts):
+            nodes = self.branches.find(nodes * (self.size + 1) + symbols[depth:][starts])
             going = np.flatnonzero(nodes != self.branches.absent)
-            ends, nodes, depth = ends[going], nodes[going], depth + 1
-            tokens = self.token_at[nodes]
-            longest[ends] = np.where(tokens == self.size, longest[ends], tokens)
+            starts, nodes, depth = starts[going], nodes[going], depth + 1
+            longest[starts] = self.longest_at[nodes]
         return longest
 
 

@@ -13,7 +13,7 @@ from starloom.llm import bpe, queries
 from starloom.llm.key_index import KeyIndex
 from starloom.llm.texts import Ragged, running_total
 from starloom.llm.token_counts import MergeTable, count_tokens
-from starloom.llm.vocabularies import Merge, tokenizer_file
+from starloom.llm.vocabularies import Merge, read_byte_vocabulary, tokenizer_file
 from starloom.session import small_frame
 from tests.llm.support import documents, odd_documents, odd_rows, sample_texts, tokenizer_traps
 from tests.support import executed_plan, tuples
@@ -63,6 +63,25 @@ def test_the_automaton_accepts_exactly_what_merging_produces(seed):
     assert found == [merged_one_by_one(word, merges) for word in ALL_SHORT_WORDS]
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_a_word_alone_takes_the_path_that_merging_produces(seed):
+    merges, dice = random_merges(seed), random.Random(seed)
+    automaton = bpe.TokenAutomaton(2 + len(merges), [0, 1], merges)
+    for word in (tuple(dice.choices((0, 1), k=length)) for length in range(60)):
+        path = automaton.paths(Ragged(np.array(word, np.int32), running_total([len(word)])))
+        assert path.values.tolist() == merged_one_by_one(word, merges)
+
+
+@pytest.mark.parametrize("letters", ["a", "-", " ", "acgt", "0123456789", "中文字词"])
+def test_a_long_word_takes_no_array_step_for_each_byte(monkeypatch, letters):
+    steps, has_arc = [], bpe.TokenAutomaton.has_arc
+    monkeypatch.setattr(bpe.TokenAutomaton, "has_arc", lambda *args: steps.append(1) or has_arc(*args))
+    texts = [" ".join(map(str, range(5000))), "".join(random.Random(1).choices(letters, k=20_001)), "The end."]
+    paths = bpe._encode_portion(read_byte_vocabulary(BYTE_FILE)[0], bpe._compiled(BYTE_FILE), texts)
+    assert paths.to_pylist() == [byte_ids(text) for text in texts]
+    assert len(steps) < 100
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_merging_in_step_and_alone_agree_even_with_tied_and_unordered_ranks(seed):
     dice = random.Random(seed)
