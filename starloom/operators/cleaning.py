@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starloom.operators.columns import standardize_columns, with_columns_once
 from starloom.operators.dedup import keep_first, repeated_keys
 from starloom.operators.joins import skew_join
+from starloom.operators.sieve import sift_repeats
 
 SOURCE_ORDER = "src_order"
 
@@ -43,9 +44,9 @@ class CleaningRules:
     bad_key: str | None = None
 
 
-def clean(raw: DataFrame, rules: CleaningRules, order: str = SOURCE_ORDER) -> DataFrame:
+def clean(raw: DataFrame, rules: CleaningRules, order: str = SOURCE_ORDER, *, sift: bool = False) -> DataFrame:
     """The valid first row of every key, converted. ``order`` is a row's unique source position."""
-    return valid_rows(first_rows(raw, rules, order), rules).drop(order)
+    return valid_rows(first_rows(raw, rules, order, sift=sift), rules).drop(order)
 
 
 def convert(raw: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -54,16 +55,24 @@ def convert(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     return rows.withColumns(_conversions(rows, rules))
 
 
-def first_rows(raw: DataFrame, rules: CleaningRules, order: str = SOURCE_ORDER) -> DataFrame:
+def first_rows(raw: DataFrame, rules: CleaningRules, order: str = SOURCE_ORDER, *, sift: bool = False) -> DataFrame:
     """The converted first row of every key, valid or not.
 
     Only the key is converted before the shuffle. The other columns follow once the repeats are
     gone and the rows are spread evenly, however few or uneven the source files are.
+
+    ``sift`` is for a stored table. It is read three times, but only the rows whose key may be
+    repeated are sorted and shuffled. The others are converted by the tasks that read them.
     """
     rows = _as_text(raw, rules).where(_has_usable_key(rules))
     conversions = _conversions(rows, rules)
     keyed = rows.withColumn(rules.key, conversions.pop(rules.key, F.col(rules.key)))
-    return with_columns_once(keep_first(keyed, rules.key, order), conversions).where(F.isnotnull(rules.key))
+    if sift:
+        single, suspects = sift_repeats(keyed, rules.key)
+        firsts = single.unionByName(keep_first(suspects, rules.key, order))
+    else:
+        firsts = keep_first(keyed, rules.key, order)
+    return with_columns_once(firsts, conversions).where(F.isnotnull(rules.key))
 
 
 def valid_rows(converted: DataFrame, rules: CleaningRules) -> DataFrame:

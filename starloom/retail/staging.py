@@ -25,10 +25,11 @@ def stage(store: Store, name: str, raw: DataFrame) -> DataFrame:
     """Clean one export into its staging table, and return this export's cleaned rows as stored.
 
     The table is stored with the export's own columns, but reads with the declared ones. If no row
-    survives cleaning, the previous staging table stays and the result is empty.
+    survives cleaning, the previous staging table stays and the result is empty. ``raw`` is read more
+    than once, so it should be a stored table.
     """
     feed, read = FEEDS[name], RowCounter()
-    kept = store.replace(feed.staging, cleaning.clean(read.attach(raw), feed.rules))
+    kept = store.replace(feed.staging, cleaning.clean(read.attach(raw), feed.rules, sift=True))
     if not kept:
         log.warning("No usable row in %s; keeping the previous %s", name, feed.staging.name)
         return store.read(feed.staging).limit(0)

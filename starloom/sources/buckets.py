@@ -15,10 +15,17 @@ from starloom.operators.columns import quoted
 
 
 def write_bucketed(
-    rows: DataFrame, folder: str, columns: Sequence[str], buckets: int, partitions: Iterable[str] = ()
+    rows: DataFrame,
+    folder: str,
+    columns: Sequence[str],
+    buckets: int,
+    partitions: Iterable[str] = (),
+    compression: str | None = None,
 ) -> None:
     """Write rows by bucket. Repartition them into the buckets first, or every task writes a file to each."""
     writer = rows.write.partitionBy(*partitions).bucketBy(buckets, *columns)
+    if compression:
+        writer = writer.option("compression", compression)
     with _passing_name(rows.sparkSession) as name:
         writer.saveAsTable(name, "parquet", "overwrite", path=filesystem.qualified(rows.sparkSession, folder))
 

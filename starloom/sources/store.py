@@ -32,6 +32,9 @@ MOST_LOADS = 16
 # partition if their number was set, and otherwise one for each core.
 BUCKETS_SETTING = "spark.starloom.store.buckets"
 
+# Tables are written whole on every run or kept for good, so small files are worth a slower codec.
+COMPRESSION = "zstd"
+
 # The two loads between which a table that is only ever replaced alternates.
 _SIDES = ("a", "b")
 
@@ -270,9 +273,9 @@ class Store:
         rows = rows.observe(seen, F.count("*").alias("rows"), *maxima)
         rows = rows.withColumns({name: F.expr(sql) for name, sql in table.partitions.items()})
         if table.bucketed_by:
-            write_bucketed(rows, location, table.bucketed_by, buckets, table.partitions)
+            write_bucketed(rows, location, table.bucketed_by, buckets, table.partitions, COMPRESSION)
         else:
-            rows.write.parquet(location, "overwrite", list(table.partitions))
+            rows.write.parquet(location, "overwrite", list(table.partitions), COMPRESSION)
 
         notes = dict.fromkeys(table.maxima) | seen.get
         if not (count := notes.pop("rows", 0)):
