@@ -21,6 +21,7 @@ from starloom.functions.text import row_to_json
 from starloom.operators.dedup import flag_duplicates
 from starloom.operators.joins import orphans
 from starloom.operators.sets import union_all
+from starloom.operators.sieve import sift_orphans, sift_repeats
 from starloom.retail.feeds import CUSTOMERS, EVENTS, ORDERS, PAYMENTS, Feed
 from starloom.retail.tables import ERROR_LOG
 from starloom.sources.store import Store
@@ -33,10 +34,12 @@ class Check:
     """A rule about the first of ``inputs``.
 
     ``find`` takes a table for each input and returns the offending rows plus ``error_message``.
+    ``sift`` takes the same, and parts the first into rows that surely keep the rule and the rest.
     """
 
     inputs: tuple[Feed, ...]
     find: Callable[..., DataFrame]
+    sift: Callable[..., tuple[DataFrame, DataFrame]] | None = None
 
 
 def unique_key(feed: Feed) -> Check:
@@ -45,7 +48,7 @@ def unique_key(feed: Feed) -> Check:
     def find(rows: DataFrame) -> DataFrame:
         return _with_message(flag_duplicates(rows, key), f"Duplicate {key}: %s", key)
 
-    return Check((feed,), find)
+    return Check((feed,), find, lambda rows: sift_repeats(rows, key))
 
 
 def valid_email(feed: Feed, column: str) -> Check:
@@ -70,7 +73,7 @@ def known_parent(feed: Feed, parent: Feed) -> Check:
     def find(rows: DataFrame, parents: DataFrame) -> DataFrame:
         return _with_message(orphans(rows, parents, key), f"{key} %s not found in {parent.name}", key)
 
-    return Check((feed, parent), find)
+    return Check((feed, parent), find, lambda rows, parents: sift_orphans(rows, **{key: parents}))
 
 
 DUPLICATE_CUSTOMER = unique_key(CUSTOMERS)
@@ -98,16 +101,20 @@ def runnable_checks(tables: Mapping[str, DataFrame], checks: Iterable[Check] = C
 
 
 def violations(
-    tables: Mapping[str, DataFrame], checks: Iterable[Check], carry: Sequence[str] = ()
+    tables: Mapping[str, DataFrame], checks: Iterable[Check], carry: Sequence[str] = (), *, sift: bool = False
 ) -> DataFrame:
     """``(table_name, carry..., record_id, error_message, raw_data)`` for every broken rule.
 
     ``raw_data`` is the offending record as JSON. ``carry`` names further columns to pass on.
+    ``sift`` is for stored tables: their keys are checked first, and only suspect rows are shuffled.
     """
 
     def run(check: Check) -> DataFrame:
         feed = check.inputs[0]
-        return check.find(*(tables[needed.name] for needed in check.inputs)).select(
+        rows, *others = (tables[needed.name] for needed in check.inputs)
+        if sift and check.sift:
+            _, rows = check.sift(rows, *others)
+        return check.find(rows, *others).select(
             F.lit(feed.staging.name).alias("table_name"),
             *carry,
             F.col(feed.rules.key).alias("record_id"),
@@ -136,7 +143,7 @@ def log_violations(
     checks = runnable_checks(tables, checks)
     if not checks:
         return 0
-    entries = log_entries(violations(tables, checks), run_time)
+    entries = log_entries(violations(tables, checks, sift=True), run_time)
     try:
         logged = store.append(ERROR_LOG, entries)
     except (PySparkException, Py4JJavaError, OSError) as error:

@@ -1,5 +1,6 @@
 """The daily job shuffles keys, and whole rows only where a key is suspect. All records are made up."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,9 +8,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from starloom.operators import cleaning, sieve
-from starloom.retail import staging
+from starloom.retail import quality, staging
 from starloom.retail.feeds import ORDERS
-from starloom.retail.tables import FACT_ORDER, STG_ORDERS
+from starloom.retail.tables import ERROR_LOG, FACT_ORDER, STG_ORDERS
 from starloom.session import settings
 from starloom.sources.store import Store
 from tests.support import column, export, tuples
@@ -75,3 +76,10 @@ def test_stored_tables_are_packed_tightly(spark, store, table):
     store.append(table, spark.range(10).toDF("order_id"))
     files = map(pq.read_metadata, Path(store.location(table)).rglob("*.parquet"))
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_the_checks_shuffle_only_suspect_rows(spark, store, shuffled):
+    raw = {"orders": export(spark, "orders", *WIDE_ORDERS), "customers": export(spark, "customers", "1")}
+    quality.log_violations(store, staging.stage_all(store, raw), datetime(2025, 1, 1))
+    assert column(store.read(ERROR_LOG), "record_id") == ["stranger"]
+    assert shuffled[ERROR_LOG.name] < A_TENTH_OF_THE_ROWS
