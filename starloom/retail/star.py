@@ -10,6 +10,7 @@ from starloom.functions.dates import date_parts, timestamp_literal
 from starloom.functions.numbers import line_total, money
 from starloom.operators.joins import lookup_or_default, skew_join
 from starloom.operators.sets import union_all
+from starloom.operators.sieve import sift_orphans
 from starloom.retail.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_EVENT, FACT_ORDER, FACT_PAYMENT
 from starloom.session import small_frame
 from starloom.sources.store import Table
@@ -108,6 +109,12 @@ def resolve_keys(facts: DataFrame, **dimensions: DataFrame) -> DataFrame:
     return facts
 
 
+def resolve_stored_keys(facts: DataFrame, **dimensions: DataFrame) -> DataFrame:
+    """``resolve_keys`` for tables that are cheap to read again: only facts that may lack a member are shuffled."""
+    matched, suspects = sift_orphans(facts, **dimensions)
+    return matched.fillna(UNKNOWN, list(dimensions)).unionByName(resolve_keys(suspects, **dimensions))
+
+
 def per_member(
     facts: DataFrame, members: DataFrame, dimension: Table, totals: Sequence[Column], how: str = "left"
 ) -> DataFrame:

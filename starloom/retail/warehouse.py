@@ -19,7 +19,7 @@ from starloom.retail import star, tables
 from starloom.retail.feeds import ALL_FEEDS
 from starloom.retail.tables import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, ETL_CONTROL, FACT_ORDER, FACT_PAYMENT
 from starloom.session import map_together, small_frame
-from starloom.sources.store import Notes, Store, Table
+from starloom.sources.store import COMPRESSION, Notes, Store, Table
 from starloom.workspace import RowCounter, materialize, temporary_table
 
 log = logging.getLogger(__name__)
@@ -142,11 +142,11 @@ class Warehouse:
 
         if table is FACT_PAYMENT:
             facts = star.with_paying_customer(star.payment_facts(cleaned), looked_up(orders, cleaned))
-            facts = materialize(facts, "payments") if is_increment else facts
+            facts = materialize(facts, "payments", COMPRESSION)
         else:
             facts = star.order_facts(cleaned) if table is FACT_ORDER else star.event_facts(cleaned)
         members = {key: looked_up(dimension, facts) for key, dimension in star.dimensions_of(table).items()}
-        return star.resolve_keys(facts, **members)
+        return (star.resolve_keys if is_increment else star.resolve_stored_keys)(facts, **members)
 
     def insert(
         self, table: Table, cleaned: DataFrame, orders: Table = tables.STG_ORDERS, notes: Notes | None = None

@@ -37,27 +37,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return filesystem.join(run_folder, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute rows once into a scratch table.
 
     Besides cutting the lineage, this lets later steps read single columns, and tells Spark the
     true size when it decides whether to broadcast. Row order is not kept.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+    return _written(rows, scratch_folder(rows.sparkSession, purpose), None, compression)
 
 
 @contextmanager
-def temporary_table(rows: DataFrame, purpose: str, partition_by: str | None = None) -> Iterator[DataFrame]:
+def temporary_table(
+    rows: DataFrame, purpose: str, partition_by: str | None = None, compression: str | None = None
+) -> Iterator[DataFrame]:
     """As ``materialize``, for a table too large to keep: it is removed when the block ends."""
     folder = scratch_folder(rows.sparkSession, purpose)
     try:
-        yield _written(rows, folder, partition_by)
+        yield _written(rows, folder, partition_by, compression)
     finally:
         filesystem.remove(rows.sparkSession, folder)
 
 
-def _written(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
-    rows.write.parquet(folder, partitionBy=partition_by)
+def _written(rows: DataFrame, folder: str, partition_by: str | None, compression: str | None) -> DataFrame:
+    rows.write.parquet(folder, partitionBy=partition_by, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

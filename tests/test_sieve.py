@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from starloom.operators import cleaning, sieve
-from starloom.retail import quality, staging
+from starloom.retail import quality, staging, star
 from starloom.retail.feeds import ORDERS
-from starloom.retail.tables import ERROR_LOG, FACT_ORDER, STG_ORDERS
+from starloom.retail.tables import DIM_CUSTOMER, DIM_PRODUCT, ERROR_LOG, FACT_ORDER, STG_ORDERS
+from starloom.retail.warehouse import Warehouse
 from starloom.session import settings
 from starloom.sources.store import Store
 from tests.support import column, export, tuples
@@ -63,6 +64,10 @@ def test_sifting_changes_no_row_however_full_the_sieve_is(spark, monkeypatch, wo
     raw = raw.union(raw.where("src_order % 10 = 0"))
     assert tuples(cleaning.clean(raw, ORDERS.rules, sift=True)) == tuples(cleaning.clean(raw, ORDERS.rules))
 
+    facts = spark.range(900).selectExpr("id", "string(nullif(id % 400, 7)) AS a", "string(nullif(id % 90, 7)) AS b")
+    members = {key: spark.range(0, end, 2).selectExpr(f"string(id) AS {key}") for key, end in (("a", 400), ("b", 80))}
+    assert tuples(star.resolve_stored_keys(facts, **members)) == tuples(star.resolve_keys(facts, **members))
+
 
 def test_staging_shuffles_only_rows_whose_key_may_be_repeated(spark, store, shuffled):
     staged = staging.stage(store, "orders", export(spark, "orders", *WIDE_ORDERS))
@@ -83,3 +88,17 @@ def test_the_checks_shuffle_only_suspect_rows(spark, store, shuffled):
     quality.log_violations(store, staging.stage_all(store, raw), datetime(2025, 1, 1))
     assert column(store.read(ERROR_LOG), "record_id") == ["stranger"]
     assert shuffled[ERROR_LOG.name] < A_TENTH_OF_THE_ROWS
+
+
+def test_a_first_load_looks_up_only_facts_that_may_lack_a_member(spark, store, shuffled):
+    members = {name: export(spark, name, "1") for name in ("customers", "products")}
+    staging.stage_all(store, {**members, "orders": export(spark, "orders", *WIDE_ORDERS)})
+    Warehouse(store).load([DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER])
+    assert store.count(FACT_ORDER) == len(WIDE_ORDERS) - 1
+    unresolved = store.read(FACT_ORDER, "NOT (customer_id <=> '1' AND product_id <=> '1')")
+    assert tuples(unresolved, "order_id", "customer_id", "product_id") == [
+        ("guest", "UNKNOWN", "1"),
+        ("stranger", "UNKNOWN", "1"),
+        ("unlisted", "1", "UNKNOWN"),
+    ]
+    assert shuffled[FACT_ORDER.name] < A_TENTH_OF_THE_ROWS
