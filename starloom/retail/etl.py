@@ -15,7 +15,8 @@ from starloom.retail.feeds import SOURCES
 from starloom.retail.warehouse import STRICT, LoadPolicy, TableLoad, Warehouse, utc_now
 from starloom.session import run_together
 from starloom.sources.extract import Source, extract_all
-from starloom.sources.store import Store, Table
+from starloom.sources.store import COMPRESSION, Store, Table
+from starloom.workspace import temporary_table
 
 log = logging.getLogger(__name__)
 
@@ -54,8 +55,16 @@ def run_etl(
 
 
 def stage_sources(store: Store, source_folder: str, sources: Iterable[Source] = SOURCES) -> dict[str, DataFrame]:
-    """The job's first half: read, clean and stage the export files, and return the cleaned rows."""
-    return extract_all(store.spark, source_folder, sources, sink=partial(staging.stage, store)).loaded
+    """The job's first half: read, clean and stage the export files, and return the cleaned rows.
+
+    Files are parsed once, into a temporary table that staging can read again and column by column.
+    """
+
+    def stage(name: str, records: DataFrame) -> DataFrame:
+        with temporary_table(records, name, compression=COMPRESSION) as raw:
+            return staging.stage(store, name, raw)
+
+    return extract_all(store.spark, source_folder, sources, sink=stage).loaded
 
 
 def run_etl_on_tables(raw: Mapping[str, DataFrame], warehouse: Warehouse) -> EtlRun:

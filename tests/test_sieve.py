@@ -1,5 +1,6 @@
 """The daily job shuffles keys, and whole rows only where a key is suspect. All records are made up."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 
@@ -8,13 +9,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from starloom.operators import cleaning, sieve
-from starloom.retail import quality, staging, star
+from starloom.retail import etl, quality, staging, star
 from starloom.retail.feeds import ORDERS
 from starloom.retail.tables import DIM_CUSTOMER, DIM_PRODUCT, ERROR_LOG, FACT_ORDER, STG_ORDERS
 from starloom.retail.warehouse import Warehouse
 from starloom.session import settings
 from starloom.sources.store import Store
-from tests.support import column, export, tuples
+from tests.support import VALID_ROWS, column, export, tuples
 
 ROWS, WIDTH = 1000, 2000
 A_TENTH_OF_THE_ROWS = ROWS * WIDTH / 10
@@ -102,3 +103,9 @@ def test_a_first_load_looks_up_only_facts_that_may_lack_a_member(spark, store, s
         ("unlisted", "1", "UNKNOWN"),
     ]
     assert shuffled[FACT_ORDER.name] < A_TENTH_OF_THE_ROWS
+
+
+def test_an_export_file_is_staged_without_shuffling_its_records(store, tmp_path, shuffled):
+    (tmp_path / "orders.json").write_text(json.dumps([VALID_ROWS["orders"] | order for order in WIDE_ORDERS]))
+    assert etl.stage_sources(store, str(tmp_path))["orders"].count() == len(WIDE_ORDERS) - 1
+    assert shuffled[STG_ORDERS.name] < A_TENTH_OF_THE_ROWS
